@@ -51,9 +51,9 @@ def convert_wide(spark: SparkSession, wide: Input, path: str, keys: Keys = ()) -
     return _replace_parquet(coerce_wide(read_input(spark, wide), keys), path)
 
 
-def convert_long(spark: SparkSession, long: Input, path: str) -> Table:
+def convert_long(spark: SparkSession, long: Input, path: str, keys: Keys = ()) -> Table:
     """Write long text as typed Parquet, with ``is_total`` to keep sums from counting twice."""
-    return _replace_parquet(split_total(coerce_long(read_input(spark, long))), path)
+    return _replace_parquet(split_total(coerce_long(read_input(spark, long), keys)), path)
 
 
 def load_archive(
