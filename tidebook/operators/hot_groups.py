@@ -21,10 +21,11 @@ from tidebook.session import materialize, shuffle_partitions
 MIN_SLICE_ROWS_SETTING = "spark.tidebook.minSliceRows"
 
 _DEFAULT_MIN_SLICE_ROWS = "20000"
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 32
 
 _SLICE = "_slice"
+_IS_CUT = "_is_cut"
 _EARLIER = (Window.unboundedPreceding, -1)
 _last_known = partial(F.last, ignorenulls=True)
 
@@ -48,15 +49,7 @@ class OrderedGroups:
 
         The rows are read more than once, so pass a table scan or materialized rows.
         """
-        cuts = _cut_points(rows, group, order)
-        if cuts is not None:
-            slice_no = _count_at_most(F.col("_cuts"), _place(order), _max_slices(rows))
-            rows = (
-                rows.join(F.broadcast(cuts), _group_hash(group) == F.col("_group"), "left")
-                .withColumn(_SLICE, F.when(F.col("_cuts").isNotNull(), slice_no))
-                .drop("_group", "_cuts")
-            )
-        return cls(rows, tuple(group), tuple(order))
+        return cls(_sliced(rows, group, order), tuple(group), tuple(order))
 
     def with_position(self, name: str) -> OrderedGroups:
         """Number the rows of each group from 1."""
@@ -87,14 +80,14 @@ class OrderedGroups:
 
     def result(self) -> DataFrame:
         """The rows with the added columns."""
-        return self.rows.drop(_SLICE)
+        return self.rows.drop(_SLICE, _IS_CUT)
 
     @property
     def _is_sliced(self) -> bool:
         return _SLICE in self.rows.columns
 
     def _window(self) -> WindowSpec:
-        within = (*self.group, _SLICE) if self._is_sliced else self.group
+        within = (*self.group, _IS_CUT, _SLICE) if self._is_sliced else self.group
         return Window.partitionBy(*within).orderBy(*map(F.asc_nulls_last, self.order))
 
     def _add(
@@ -112,7 +105,7 @@ class OrderedGroups:
         direction = F.desc(_SLICE) if backwards else F.asc(_SLICE)
         other_slices = Window.partitionBy(*self.group).orderBy(direction).rowsBetween(*_EARLIER)
         carries = (
-            self.rows.where(F.col(_SLICE).isNotNull())
+            self.rows.where(_IS_CUT)
             .groupBy(*self.group, _SLICE)
             .agg(per_slice.alias("_carry"))
             .withColumn("_carry", across_slices("_carry").over(other_slices))
@@ -169,34 +162,40 @@ def _place(order: Sequence[str]) -> Column:
     return F.struct(*(part.alias(f"_{index}") for index, part in enumerate(parts)))
 
 
-def _cut_points(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """The places at which oversized groups are cut, or None if no group is oversized.
-
-    They are estimated from a sample. Any places give the same results; good ones balance the tasks.
-    """
+def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows with the number of their slice, or unchanged if no group is oversized."""
     smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS))
     n_rows = rows.count()
     if n_rows <= smallest:
-        return None
-    slice_rows = max(smallest, n_rows / _max_slices(rows))
+        return rows
+    placed = rows.withColumns({"_group": _group_hash(group), "_place": _place(order)})
+    cuts = materialize(_cut_points(placed, max(smallest, n_rows / _max_slices(rows))))
+    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
+    if most_cuts is None:
+        return rows
+
+    # A binary search for the number of cuts up to the row's place. As a chain of projections it
+    # stays in the join's generated code, where the cuts are not copied into each row.
+    found = F.col(_SLICE)
+    searched = placed.join(F.broadcast(cuts), "_group", "left")
+    searched = searched.withColumns({_IS_CUT: F.col("_cuts").isNotNull(), _SLICE: F.lit(0)})
+    for power in reversed(range(most_cuts.bit_length())):
+        further = found + 2**power
+        reached = F.get("_cuts", further - 1) <= F.col("_place")
+        searched = searched.withColumn(_SLICE, F.when(reached, further).otherwise(found))
+    return searched.drop("_group", "_place", "_cuts")
+
+
+def _cut_points(placed: DataFrame, slice_rows: float) -> DataFrame:
+    """Per oversized group, the sorted places that cut it into slices of about that many rows.
+
+    They are estimated from a sample. Any places give the same results; good ones balance the tasks.
+    """
     stride = int(min(_SAMPLES_PER_SLICE, slice_rows))
-    cuts = materialize(
-        rows.sample(stride / slice_rows, seed=0)
-        .select(_group_hash(group).alias("_group"), _place(order).alias("_place"))
+    return (
+        placed.sample(stride / slice_rows, seed=0)
         .withColumn("_rank", F.row_number().over(Window.partitionBy("_group").orderBy("_place")))
         .where(F.col("_rank") % stride == 0)
         .groupBy("_group")
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
     )
-    return None if cuts.isEmpty() else cuts
-
-
-def _count_at_most(ascending: Column, value: Column, expected_size: int) -> Column:
-    """How many elements of a sorted array are at most the value, by binary search."""
-    strides = F.lit([2**power for power in range(expected_size.bit_length(), -1, -1)])
-
-    def advance(found: Column, stride: Column) -> Column:
-        reached = F.get(ascending, found + stride - 1) <= value
-        return F.when(reached, found + stride).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)

@@ -14,6 +14,7 @@ from tidebook.functions.dates import (
     years_before,
 )
 from tidebook.operators.dedupe import dated
+from tidebook.operators.shape import typed_date
 from tidebook.settings import CHARTS
 
 # The quick views of a chart and how many months each reaches back; None is the whole history.
@@ -94,7 +95,7 @@ def pending_weeks(
     cursors, end = high_water_mark(rows, keys), F.lit(today)
     if portfolios is not None:
         cursors = cursors.join(portfolios.select(*keys, "end_date"), list(keys), "left")
-        end = F.least(end, "end_date")
+        end = F.least(end, typed_date(portfolios, "end_date"))
     days = weekly_dates(F.date_add("last_date", 1), end)
     return cursors.select(*keys, F.explode(days).alias(REQUESTED), "last_date")
 

@@ -61,9 +61,9 @@ class CheckedRows:
     checks: Sequence[Check]
 
     def breaks(self, *rules: str) -> Column:
-        """Whether a row breaks any of the rules; never null."""
+        """Whether a row breaks any of the rules; null where an unreadable amount leaves it open."""
         flags = (check.flags for check in self.checks if check.rule in rules)
-        return reduce(operator.or_, flags, F.lit(False)).eqNullSafe(True)
+        return reduce(operator.or_, flags, F.lit(False))
 
     def first_broken(self, outcomes: dict[str, object]) -> Column:
         """The outcome for the first listed rule that a row breaks; null if it breaks none."""
@@ -80,9 +80,9 @@ def checked_wide(wide: DataFrame, keys: Keys = (), tolerance: Tolerance = TOLERA
     checks = [
         Check(DATES, F.col(DATE).isNull()),
         *numeric,
-        _not_negative(NEGATIVE_TOTAL, F.col(TOTAL)),
+        _lowest_of(F.col(TOTAL), NEGATIVE_TOTAL, F.col(TOTAL) < 0),
         *(
-            _not_negative(NEGATIVE_COMPONENT, column(name), name)
+            _lowest_of(column(name), NEGATIVE_COMPONENT, column(name) < 0, name)
             for name in component_columns(wide, keys)
         ),
         Check(RECONCILE, F.col("_gap").isNotNull(), worst=F.max("_gap")),
@@ -94,17 +94,18 @@ def checked_wide(wide: DataFrame, keys: Keys = (), tolerance: Tolerance = TOLERA
 def checked_long(long: DataFrame, keys: Keys = ()) -> CheckedRows:
     """A long table, as text or typed, ready for checking."""
     category, amount = F.col(CATEGORY), F.col(AMOUNT)
-    is_component = category.isNotNull() & ~is_total(category)
+    negative = {
+        NEGATIVE_TOTAL: (amount < 0) & is_total(category),
+        NEGATIVE_COMPONENT: (amount < 0) & category.isNotNull() & ~is_total(category),
+    }
     checks = [
         Check(DATES, F.col(DATE).isNull()),
         Check(NUMERIC, amount.isNull()),
-        _not_negative(NEGATIVE_TOTAL, F.when(is_total(category), amount)),
-        _not_negative(NEGATIVE_COMPONENT, F.when(is_component, amount)),
+        *(_lowest_of(amount, rule, flags) for rule, flags in negative.items()),
         Check(PROFILE, F.lit(True)),
     ]
     return CheckedRows(coerce_long(long, keys), checks)
 
 
-def _not_negative(rule: str, amount: Column, subject: str = "") -> Check:
-    # Whenever a row is flagged, the lowest amount of all is one of the flagged ones.
-    return Check(rule, amount < 0, subject, F.min(amount))
+def _lowest_of(amount: Column, rule: str, flags: Column, subject: str = "") -> Check:
+    return Check(rule, flags, subject, F.min(F.when(flags, amount)))

@@ -50,7 +50,8 @@ def backfill(
     """
     store = Store(spark, folder, () if series is None else series.columns)
     requests = _requests(store, series, start, end)
-    if store.wide.exists():
+    resuming = store.has_rows()
+    if resuming:
         amounts = store.amounts()
         stored = store.between(start, end).withColumnRenamed(DATE, REQUESTED)
         requests = requests.join(stored, requests.columns, "left_anti")
@@ -59,8 +60,8 @@ def backfill(
         amounts = _usual_amounts(payloads)
     if TOTAL not in amounts:
         raise SchemaError(f"a store needs a {TOTAL!r} column, but would get {list(amounts)}")
-    rows = _first_rows(store, payloads, amounts)
-    store.add(_accepted(store, rows, amounts))
+    write = store.add if resuming else store.replace
+    write(_accepted(store, _first_rows(store, payloads, amounts), amounts))
     return store
 
 
@@ -78,10 +79,10 @@ def update(
     payload row a later one. Given ``portfolios``, a series is not asked for past its ``end_date``.
     """
     store = Store.open(spark, folder)
-    stored, amounts = store.wide.read(), store.amounts()
-    if stored.isEmpty():
+    if not store.has_rows():
         raise EmptyStoreError(f"the store at {folder} has no row to continue from; backfill first")
-    pending = pending_weeks(stored, run_date, store.keys, portfolios)
+    amounts = store.amounts()
+    pending = pending_weeks(store.wide.read(), run_date, store.keys, portfolios)
     requests = materialize(pending.select(*store.keys, REQUESTED))
     if requests.isEmpty():
         return store

@@ -1,6 +1,7 @@
 """Reading data that other tools wrote, without trusting its types."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -11,71 +12,79 @@ from tidebook.sources.table import CSV_DIALECT, Table
 
 Input = DataFrame | str
 
-_FILE = "_metadata.file_path"
 # monotonically_increasing_id counts the rows of a task in this many low bits.
 _ROW_BITS = 33
 
 
-def read_input(spark: SparkSession, source: Input) -> DataFrame:
+def read_input(spark: SparkSession, source: Input, number_lines: bool = False) -> DataFrame:
     """A DataFrame as it is, or the table, Parquet data or CSV data at a path, CSV as text."""
     if isinstance(source, DataFrame):
         return source
     table = Table(spark, source)
     if table.exists():
         return table.read_as_text()
-    names = [table.path, *Folder(spark, source).children()]
-    if any(name.endswith(".parquet") for name in names):
+    if _holds_parquet(Folder(spark, source)):
         return spark.read.parquet(table.path)
-    return read_csv_as_text(spark, table.path)
+    rows = read_csv_as_text(spark, table.path)
+    return _in_file_order(rows) if number_lines and LINE not in rows.columns else rows
 
 
 def read_deliveries(spark: SparkSession, source: Input) -> DataFrame:
-    """As :func:`read_input`, with a ``line_id`` in any case.
+    """As :func:`read_input`, with a ``line_id`` that gives the order of arrival.
 
-    Rows that come without an order of arrival get an arbitrary one, the same in every run.
+    CSV lines without one arrive by file name and place in the file. Other rows without one get an
+    arbitrary order, the same in every run.
     """
-    rows = read_input(spark, source)
-    return rows if LINE in rows.columns else rows.withColumn(LINE, F.xxhash64(F.struct("*")))
+    rows = read_input(spark, source, number_lines=True)
+    line = F.col(LINE).cast("long") if LINE in rows.columns else F.xxhash64(F.to_json(F.struct("*")))
+    return rows.withColumn(LINE, line)
 
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """A CSV file, or a folder of files with one header, with every cell as text.
 
-    Short rows are padded with nulls; a row longer than the header or a differing header ends the
-    read with an error. Unless the files have a ``line_id``, rows get one that follows file name
-    and place in the file.
+    Short rows are padded with nulls. A row longer than the header or a differing header ends the
+    read with an error, where Spark would otherwise drop or swap values silently.
     """
     options = CSV_DIALECT | {"multiLine": True, "enforceSchema": False}
     names = spark.read.options(**options).csv(path).columns
     schema = StructType([StructField(name, StringType()) for name in (*names, "_uneven")])
     rows = spark.read.options(**options, columnNameOfCorruptRecord="_uneven").csv(path, schema)
-
     uneven = F.col("_uneven")
     refusal = F.raise_error(F.concat(F.lit("a CSV row is longer than its header: "), uneven))
-    fits = F.when(field_count(uneven) > len(names), refusal).isNull()
-    if LINE in names:
-        return rows.where(fits).withColumn(LINE, F.col(LINE).cast("long")).drop("_uneven")
-
-    # Listing the files reads none of their content.
-    files = spark.read.format("binaryFile").load(path).select(F.col(_FILE).alias("_file"))
-    file_numbers = files.withColumn("_file_no", F.row_number().over(Window.orderBy("_file")) - 1)
-    row_no = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    return (
-        rows.withColumns({"_file": F.col(_FILE), LINE: row_no})
-        .where(fits)
-        .join(file_numbers, "_file")
-        .withColumn(LINE, F.shiftleft(F.col("_file_no").cast("long"), _ROW_BITS) + F.col(LINE))
-        .drop("_uneven", "_file", "_file_no")
-    )
+    return rows.where(F.when(field_count(uneven) > len(names), refusal).isNull()).drop("_uneven")
 
 
 def read_archive(spark: SparkSession, source: Input, layout: str = "wide") -> DataFrame:
     """A table of CSV files as it is, or a folder of small CSV files as a row per file."""
     if isinstance(source, DataFrame):
         return source
-    files = spark.read.text(str(source), wholetext=True, recursiveFileLookup=True)
-    return files.select(
-        F.col(_FILE).alias("file_id"),
-        F.lit(layout).alias("layout"),
-        F.col("value").alias("content"),
+    texts = spark.read.text(str(source), wholetext=True, recursiveFileLookup=True)
+    files = texts.select(F.input_file_name().alias("file_id"), F.col("value").alias("content"))
+    # Spark lists files of length 0 but gives no row for them.
+    empty = _listing(texts).join(files, "file_id", "left_anti").select("file_id")
+    return files.unionByName(empty, allowMissingColumns=True).withColumn("layout", F.lit(layout))
+
+
+def _holds_parquet(folder: Folder) -> bool:
+    inner = ""
+    while partitions := [name for name in folder.children(inner) if "=" in name and "." not in name]:
+        inner += f"/{partitions[0]}"
+    return any(name.endswith(".parquet") for name in (folder.path, *folder.children(inner)))
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a scan, numbered in the order of their names."""
+    names = pa.array(sorted(scan.inputFiles()), pa.string())
+    numbers = pa.array(range(len(names)), pa.int64())
+    return scan.sparkSession.createDataFrame(pa.table({"file_id": names, "_file_no": numbers}))
+
+
+def _in_file_order(scan: DataFrame) -> DataFrame:
+    row_no = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+    return (
+        scan.withColumns({"_file": F.input_file_name(), LINE: row_no})
+        .join(_listing(scan).withColumnRenamed("file_id", "_file"), "_file", "left")
+        .withColumn(LINE, F.shiftleft("_file_no", _ROW_BITS) + F.col(LINE))
+        .drop("_file", "_file_no")
     )

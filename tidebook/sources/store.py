@@ -48,6 +48,10 @@ class Store:
             raise MissingStoreError(f"there is no store at {folder}; backfill or import one first")
         return cls(spark, folder, [name for name in wide.layout.key if name != DATE])
 
+    def has_rows(self) -> bool:
+        """Whether any snapshot has been stored."""
+        return self.wide.exists() and not self.wide.read().isEmpty()
+
     def amounts(self) -> list[str]:
         """The amount columns, which every delivery has to match."""
         return amount_columns(self.wide.read(), self.keys)
@@ -88,6 +92,12 @@ class Store:
             self.long.upsert(self._long_form(rows))
         self.wide.upsert(rows)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows, and their columns, the whole store."""
+        if self.long.exists():
+            self.long.replace(self._long_form(rows))
+        self.wide.replace(rows)
+
     def replace_range(self, rows: DataFrame, start: date, end: date) -> None:
         """Swap all rows dated from start to end for the given ones. Other years are not read."""
         years = _years(start, end)
