@@ -31,12 +31,14 @@ CALENDARS = {
 }
 ODD_CELLS = [
     *(None, "", " ", "\t", "NaN", "inf", "1,000", "1d", "1e40", "1e22", "0x1F", "--5", ".", "1e"),
-    *("١٢", "1 ", "5 ", " 12 ", "-.5", "7.", "+1e3", "0.005", "-0.004", "-0.005"),
+    *("\N{ARABIC-INDIC DIGIT ONE}", "1\N{NO-BREAK SPACE}", "5\N{LINE SEPARATOR}"),
+    *(" 12 ", "-.5", "7.", "+1e3", "0.005", "-0.004", "-0.005"),
 ]
 ODD_DATES = [None, "", "2025-02-30", "2025-1-1", "20250101", "2025-01-01T00:00", " 2025-10-01\t"]
 ODD_CATEGORIES = [
     *(None, "", " total", "TOTAL", "Total", "MBS", "null", "a,b", 'say "x"', "back\\slash"),
-    *("two\nlines", "cr\r\nlf", "#hash", "réserve", "réserve", "～", "\U0001f4b5"),
+    *("two\nlines", "cr\r\nlf", "#hash", "réserve", "re\N{COMBINING ACUTE ACCENT}serve"),
+    *("\N{FULLWIDTH TILDE}", "\N{BANKNOTE WITH DOLLAR SIGN}"),
 ]
 
 
@@ -180,7 +182,7 @@ def _csv_text(rng, header, records):
     ]
     end = rng.choice(["\n", "\r\n", "\n\n"])
     text = end.join(rng.choice(damaged) if rng.random() < 0.25 else lines)
-    return rng.choice(["", "", "﻿"]) + text + rng.choice([end, ""])
+    return rng.choice(["", "", "\N{BYTE ORDER MARK}"]) + text + rng.choice([end, ""])
 
 
 def _payload(rng, portfolio, day):
@@ -220,7 +222,8 @@ def _files(rng):
     for file_id in range(1, 90):
         layout = rng.choice(["wide", "long", "Long"])
         names = ["category", "amount"] if layout == "long" else ["total"]
-        names += ["as_of_date", *rng.sample(["mbs", "a,b", "", "TOTAL", "amount"], rng.randrange(3))]
+        names.append("as_of_date")
+        names += rng.sample(["mbs", "a,b", "", "TOTAL", "amount"], rng.randrange(3))
         rng.shuffle(names)
         if rng.random() < 0.2:
             names[0] = rng.choice([names[0].title(), names[0] + " ", names[-1]])
@@ -247,7 +250,8 @@ def _other_tables(rng):
     prices = [None, float("nan"), float("inf"), 1e22, 0.125, -0.125, 1234.56, 99999.99]
     priorities = ["1-URGENT", "2-HIGH", "3-MEDIUM", "4-NOT SPECIFIED", "5-LOW", "5-low", None]
     times = [None, *(datetime(1998, 1, 1) + timedelta(hours=23 * step) for step in range(90))]
-    number, small, day, time, text = pa.int64(), pa.int32(), pa.date32(), pa.timestamp("us"), pa.string()
+    number, small, text = pa.int64(), pa.int32(), pa.string()
+    day, time = pa.date32(), pa.timestamp("us")
     return {
         "portfolios": _table(
             portfolios,

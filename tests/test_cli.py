@@ -1,4 +1,4 @@
-"""The command line, from a first backfill to chart data. The source is a folder of made-up files."""
+"""The command line, from a first backfill to chart data. All input files are made up."""
 
 import shlex
 
@@ -45,16 +45,20 @@ def test_the_life_of_one_series(run, read, tmp_path, capsys):
 
 def test_many_series_from_csv_files(spark, run, read, tmp_path):
     header = "fund,as_of_date,total\n"
-    (tmp_path / "history.csv").write_text(header + "1,2025-01-01,5\n1,2025-01-01,6\n2,2025-01-01,x\n")
+    history = "1,2025-01-01,5\n1,2025-01-01,6\n2,2025-01-01,x\n"
+    (tmp_path / "history.csv").write_text(header + history)
     (tmp_path / "batch.csv").write_text(header + "1,2025-01-01,7\n2,2025-01-01,8\n")
     (tmp_path / "funds.csv").write_text("fund,end_date\n1,2025-01-02\n2,\n")
     answers = [(fund, fund, "2025-01-08", 200, "Total\n9") for fund in (1, 2)]
     land(tmp_path / "log", "responses", frame(spark, RESPONSES, *answers))
 
     assert run("import @/data @/history.csv --keys fund --quarantine") == 0
-    assert read("data/audit/quarantine", "total", "reason") == [("6", "duplicate"), ("x", "not_numeric")]
+    held_back = read("data/audit/quarantine", "total", "reason")
+    assert held_back == [("6", "duplicate"), ("x", "not_numeric")]
     assert run("merge @/data @/batch.csv --latest-wins") == 0
-    assert run("update @/data --responses @/log --run-date 2025-01-08 --portfolios @/funds.csv") == 0
+    source = "--responses @/log --portfolios @/funds.csv"
+    assert run(f"update @/data {source} --run-date 2025-01-08") == 0
+    assert run("drift @/data @/log --strict") == 0
     assert read("data/wide", "fund", "total") == [("1", 7), ("2", 8), ("2", 9)]
     assert run("convert @/batch.csv @/typed --keys fund") == 0
     assert read("typed") == [("1", "2025-01-01", 7), ("2", "2025-01-01", 8)]
@@ -65,6 +69,9 @@ def test_a_refused_run_gives_its_reason_and_status_1(run, tmp_path, capsys):
     assert run("validate @/checks --wide @/wide.csv") == 0
     assert run("validate @/checks --wide @/wide.csv --strict") == 1
     assert "negative_total" in capsys.readouterr().err
+    (tmp_path / "long.csv").write_text("as_of_date,category,amount\n2025-01-01,total,1\n")
+    assert run("gate @/wide.csv @/long.csv") == 1
+    assert "skipped" in capsys.readouterr().err
     assert run("export @/nowhere") == 1
     assert "no store" in capsys.readouterr().err
 

@@ -74,7 +74,7 @@ def test_a_recorded_source_ignores_repeats_and_stops_at_the_first_success(record
     assert values(recorded.fetch(requests), *OUTCOME) == EXPECTED
 
 
-def test_a_web_source_calls_once_per_attempt_however_often_it_is_read(web, requests, tmp_path, pauses):
+def test_rereading_a_web_sources_answers_makes_no_further_calls(web, requests, tmp_path, pauses):
     outcomes = web.fetch(requests)
     assert values(outcomes, *OUTCOME) == values(outcomes, *OUTCOME) == EXPECTED
     assert calls(tmp_path) == [1, 3, 3, 3, 2]

@@ -94,7 +94,8 @@ def test_the_tolerance_is_exact_for_huge_sums_of_many_columns(spark):
     schema = ", ".join(f"{name} {MONEY}" for name in ("total", *names))
     total, rest = Decimal("1000000000000000000001.00"), [10**19] * 99
     at_limit = total + Decimal("5000000000000001000.00") - sum(rest)
-    rows = frame(spark, schema, (total, at_limit, *rest), (total, at_limit + Decimal("0.01"), *rest))
+    a_cent_over = at_limit + Decimal("0.01")
+    rows = frame(spark, schema, (total, at_limit, *rest), (total, a_cent_over, *rest))
     difference = row_sum(names) - F.col("total")
     verdicts = rows.select(
         exceeds_tolerance(difference, F.col("total")),

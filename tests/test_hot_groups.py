@@ -50,7 +50,8 @@ def test_sliced_groups_give_the_results_of_a_plain_window(skewed, tiny_slices, g
 def largest_task_share(rows):
     """The share of the rows that the busiest task handles, all columns being computed."""
     digest = F.max(F.xxhash64(*rows.columns))
-    counts = [row[1] for row in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), digest).collect()]
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n_rows"), digest)
+    counts = [task.n_rows for task in tasks.collect()]
     return max(counts) / sum(counts)
 
 
@@ -62,7 +63,7 @@ def one_big_group(spark):
     }
     for name, value in settings.items():
         spark.conf.set(name, value)
-    yield spark.range(900_000).withColumn("g", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
+    yield spark.range(900_000).selectExpr("id", "if(id % 10 > 0, 0, id) AS g")
     for name in settings:
         spark.conf.unset(name)
 

@@ -71,7 +71,8 @@ def test_a_missing_store_and_an_empty_store_are_different_errors(spark, tmp_path
         ingest.update(spark, tmp_path, source, END)
     unknown = frame(spark, "fund int", (9,))
     store = ingest.backfill(spark, tmp_path, source, START, END, unknown, ["mbs", "total"])
-    assert store.snapshots().dtypes[1:] == [("as_of_date", "date"), ("mbs", MONEY), ("total", MONEY)]
+    types = {"fund": "int", "as_of_date": "date", "mbs": MONEY, "total": MONEY}
+    assert dict(store.snapshots().dtypes) == types
     with pytest.raises(EmptyStoreError):
         ingest.update(spark, tmp_path, source, END)
 
@@ -124,7 +125,10 @@ def test_a_rebuild_replaces_only_its_range_in_both_forms(spark, store, responses
     with stopped_before_publishing("wide"):
         run()
     assert totals(store)["2025-01-01"] == 2
-    assert values(run()) == [(1, "2025-01-01", "revised", 2, 20), (1, "2025-01-08", "added", None, 3)]
+    assert values(run()) == [
+        (1, "2025-01-01", "revised", 2, 20),
+        (1, "2025-01-08", "added", None, 3),
+    ]
     assert totals(store) == {"2024-12-25": 1, "2025-01-01": 20, "2025-01-08": 3, "2025-01-15": 4}
     assert values(store.long.read().drop("origin")) == values(wide_to_long(store.snapshots(), KEYS))
     assert f"{store.folder}/wide/v00000001/as_of_year=2024" in store.wide.current_folders()
@@ -149,7 +153,8 @@ def test_the_weekly_run_can_be_restarted_and_writes_every_output(spark, store, r
     for form in ("wide", "long"):
         findings = Table(spark, tmp_path / "checks" / f"{form}_findings").read()
         assert values(findings, "fund", "rule", "n_rows") == [(1, "numeric", 1)]
-    assert [Path(folder).name for folder in Table(spark, tmp_path / "charts").current_folders()] == [
+    charts = Table(spark, tmp_path / "charts")
+    assert [Path(folder).name for folder in charts.current_folders()] == [
         "chart=composition_levels",
         "chart=composition_shares",
         "chart=cumulative_change",
@@ -170,7 +175,7 @@ def incoming(spark):
     ("job", "expected"),
     [(loading.merge_incoming, [1, 2, 6, 4]), (loading.upsert_revisions, [1, 5, None, 4])],
 )
-def test_a_batch_is_merged_once_and_undated_rows_are_set_aside(spark, store, incoming, job, expected):
+def test_a_batch_is_merged_once_with_undated_rows_set_aside(spark, store, incoming, job, expected):
     with stopped_before_publishing("wide"):
         job(spark, store.folder, incoming)
     assert list(totals(store).values()) == [1, 2, 4]
@@ -223,7 +228,8 @@ def test_a_refreshed_trend_equals_one_written_from_scratch(spark, tmp_path):
     days = [date.fromordinal(START.toordinal() + 7 * week) for week in range(12)]
     rows = [(week, 1, day, 0, week**2) for week, day in enumerate(days)]
     late = frame(spark, WIDE, rows[2], (-1, 1, days[9], 0, 777))
-    table = upkeep.write_trend(spark, frame(spark, WIDE, *rows[:2], *rows[3:]), tmp_path / "a", KEYS)
+    with_hole = frame(spark, WIDE, *rows[:2], *rows[3:])
+    table = upkeep.write_trend(spark, with_hole, tmp_path / "a", KEYS)
     with stopped_before_publishing("a"):
         upkeep.refresh_trend(spark, late, table.path, KEYS)
     updates = upkeep.refresh_trend(spark, late, table.path, KEYS)

@@ -1,4 +1,4 @@
-"""Results that SQL cannot state, checked by brute force, by their properties or on held-out rows."""
+"""Results that SQL cannot state, checked by brute force, by properties or on held-out rows."""
 
 import random
 from collections import defaultdict
@@ -113,8 +113,10 @@ def test_points_exactly_at_the_allowed_error_may_be_omitted():
 
 def test_every_mix_is_nearest_to_its_own_clusters_mean(spark, data_dir, histories):
     latest = {p: row for p, rows in sorted(histories.items()) for row in rows if row["total"] > 0}
-    mixes = np.array([[float(r[name] / r["total"]) for name in COMPONENTS] for r in latest.values()])
-    portfolios, days, clusters, distances = zip(*values(models.composition_clusters(spark, data_dir)))
+    shares = [[row[name] / row["total"] for name in COMPONENTS] for row in latest.values()]
+    mixes = np.array(shares, dtype=float)
+    found = values(models.composition_clusters(spark, data_dir))
+    portfolios, days, clusters, distances = zip(*found, strict=True)
     assert list(zip(portfolios, days)) == [(p, str(row["as_of_date"])) for p, row in latest.items()]
     assert list(dict.fromkeys(clusters)) == [1, 2, 3, 4, 5]
 
@@ -162,7 +164,8 @@ def test_without_a_unique_fit_there_is_no_prediction(spark, total):
 
 def test_projections_keep_cents_of_trillions_and_exact_zeros(spark):
     rows = [(1, week(n), "7000000000000.33", None, f"9000000000000000.0{n}") for n in range(9)]
-    slopes = values(project_trends(frame(spark, TWO_PARTS, *rows), ["fund"]), "category", "slope_per_week")
+    lines = project_trends(frame(spark, TWO_PARTS, *rows), ["fund"])
+    slopes = values(lines, "category", "slope_per_week")
     assert slopes == [("a", 0), ("total", pytest.approx(0.01, rel=1e-12))]
 
 

@@ -1,10 +1,15 @@
-"""Every query that SQL can state gives the rows of its DuckDB statement."""
+"""Every query that SQL can state gives the rows of its DuckDB statement.
 
+Each runs on the sample dataset, and on the edge cases with even tiny groups counting as oversized.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
+from tidebook.operators.hot_groups import MIN_SLICE_ROWS_SETTING
 from tidebook.queries.catalog import all_queries
 
 QUERIES = all_queries()
@@ -15,16 +20,32 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), run_sql(STATEMENTS[name], sample_dir))
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_edge_cases_with_large_groups_sliced(spark, awkward_dir, tiny_slices, name):
-    expected = run_sql(STATEMENTS[name], awkward_dir)
+def compare(name, session, data_dir):
+    expected = run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+    assert_same_rows(QUERIES[name](session, data_dir), expected)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """Starts the selected comparisons a few at a time, since one small query leaves cores idle."""
+    slicing = spark.newSession()
+    slicing.conf.set(MIN_SLICE_ROWS_SETTING, "3")
+    datasets = {"sample": (spark, sample_dir), "edge_cases": (slicing, awkward_dir)}
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["dataset"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_statement
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, case[0], *datasets[case[1]]) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", ["sample", "edge_cases"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(comparisons, name, dataset):
+    comparisons[name, dataset].result()
 
 
 def test_only_searches_and_estimates_lack_a_statement():

@@ -29,7 +29,10 @@ def test_lenient_loading_counts_unreadable_amounts_as_zero(spark):
         ("2025-01-01", None, None, 1000),
         (None, -1.01, 0.13, None),
     ]
-    assert values(shape.load_leniently(rows)) == [("2025-01-01", 0, 0, 1000), (None, -1.01, 0.13, 0)]
+    assert values(shape.load_leniently(rows)) == [
+        ("2025-01-01", 0, 0, 1000),
+        (None, -1.01, 0.13, 0),
+    ]
 
 
 def test_loading_without_a_total_names_the_columns_found(spark):

@@ -53,7 +53,8 @@ def test_a_series_that_ends_before_the_anchor_starts_at_its_first_row(series):
 
 def test_components_stack_in_column_order(series):
     first_day = composition.stacked_bands(series).where("as_of_date = '2017-05-24'")
-    assert values(first_day, "position", "category", "level_lower", "level_upper", "share_upper") == [
+    edges = ("level_lower", "level_upper", "share_upper")
+    assert values(first_day, "position", "category", *edges) == [
         (1, "mbs", 0, 600, 0.6),
         (2, "tips", 600, 900, 0.9),
         (3, "other_assets", 900, 1000, 1),

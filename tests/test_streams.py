@@ -31,7 +31,8 @@ def deliver(request, awkward_dir, tmp_path):
             rows = rows.take(random.Random(3).sample(range(len(rows)), len(rows)))
         folder = tmp_path / "landing"
         folder.mkdir()
-        landing, size = Landing(folder, LANDING_SCHEMAS[name], files_per_batch=1), len(rows) // 3 + 1
+        landing = Landing(folder, LANDING_SCHEMAS[name], files_per_batch=1)
+        size = len(rows) // 3 + 1
         for part in range(3):
             pq.write_table(rows.slice(part * size, size), folder / f"{part}.parquet")
             if part == 1:
@@ -39,7 +40,6 @@ def deliver(request, awkward_dir, tmp_path):
                     start(landing).awaitTermination()
             else:
                 start(landing).awaitTermination()
-        return landing
 
     return run
 

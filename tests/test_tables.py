@@ -42,8 +42,9 @@ def test_a_stopped_write_changes_nothing_and_can_be_repeated(spark, table, write
 
 
 def test_a_write_that_fails_in_a_task_leaves_the_table_readable(table):
+    failing = table.read().withColumn("total", F.raise_error("made-up failure").cast("int"))
     with pytest.raises(Exception, match="made-up failure"):
-        table.replace(table.read().withColumn("total", F.raise_error("made-up failure").cast("int")))
+        table.replace(failing)
     assert table.read().count() == 3
 
 
@@ -61,7 +62,12 @@ def test_upserts_replace_by_key_without_rewriting_the_table(spark, table):
         day = None if total == 10 else "2025-01-01"
         table.upsert(frame(spark, "total int, as_of_date date", (total, day)))
     table.upsert(frame(spark, DATED, ("2026-01-07", 4)))
-    assert values(table.read()) == [("2024-01-03", 1), ("2025-01-01", 21), ("2026-01-07", 4), (None, 10)]
+    assert values(table.read()) == [
+        ("2024-01-03", 1),
+        ("2025-01-01", 21),
+        ("2026-01-07", 4),
+        (None, 10),
+    ]
     assert set(original) < set(table.current_folders())
     assert values(table.read([2025])) == [("2025-01-01", 21)]
 
@@ -70,17 +76,18 @@ def test_replacing_a_partition_also_drops_its_upserts(spark, table):
     table.upsert(frame(spark, DATED, ("2024-01-03", 5), ("2025-01-01", 6)))
     table.replace_partitions(frame(spark, DATED), [2025])
     assert values(table.read()) == [("2024-01-03", 5), (None, 3)]
+    assert table.obsolete_folders() == [f"{table.path}/v0000000{n}/as_of_year=2025" for n in (1, 2)]
 
 
 def test_a_write_that_another_writer_overtook_is_not_published(spark, table, monkeypatch):
-    list_children = Folder.children
+    list_names = Folder.names
 
-    def overtake_after_the_files_are_written(folder, name=""):
-        if name == "v00000002":
+    def overtake_after_the_files_are_written(folder, pattern, within=""):
+        if within == "v00000002":
             Table(spark, table.path).append(frame(spark, DATED, ("2025-02-05", 7)))
-        return list_children(folder, name)
+        return list_names(folder, pattern, within)
 
-    monkeypatch.setattr(Folder, "children", overtake_after_the_files_are_written)
+    monkeypatch.setattr(Folder, "names", overtake_after_the_files_are_written)
     with pytest.raises(ConcurrentWriteError):
         table.append(frame(spark, DATED, ("2025-03-05", 8)))
     assert values(table.read(), "total") == [(1,), (2,), (3,), (7,)]
@@ -105,7 +112,8 @@ def test_compaction_keeps_first_rows_sorted_and_survives_a_stop(spark, tmp_path)
 
 
 def test_any_category_survives_csv_and_other_tools_can_read_it(spark, tmp_path):
-    names = [" a ", "a,b", 'q"q', '"', "\\", '\\"', "two\nlines", "cr\r\nlf", "\r", "null", "#", "債券"]
+    names = [" a ", "a,b", 'q"q', '"', "\\", '\\"', "two\nlines", "cr\r\nlf", "\r"]
+    names += ["null", "#", "債券"]
     schema = f"category string, as_of_date date, amount {MONEY}"
     rows = frame(spark, schema, *((name, "2025-01-01", "9" * 22 + ".01") for name in names), ("",))
     exports.replace_csv(spark, frame(spark, schema, ("stale",)), tmp_path)

@@ -16,6 +16,7 @@ from tidebook.settings import CHARTS, RETRIES, TOLERANCE, ChartSettings, RetryPo
 from tidebook.sources.fetch import SnapshotSource
 from tidebook.sources.inputs import read_input
 from tidebook.sources.recorded import LatestRecordedSource, RecordedSource
+from tidebook.sources.store import Store
 from tidebook.sources.table import Table
 from tidebook.sources.web import WebSource
 from tidebook.streaming import monitors, views
@@ -27,6 +28,16 @@ Options = Callable[[ArgumentParser], object]
 
 _COMMANDS: dict[str, tuple[Command, Sequence[Options]]] = {}
 
+# Each streaming job with the options that it takes.
+_STREAMS = {
+    "responses": (ingest_responses, "amounts", "keys"),
+    "rows": (ingest_rows,),
+    "trend": (views.follow_trend, "keys"),
+    "latest": (views.follow_latest, "keys"),
+    "quality": (monitors.monitor_quality, "keys"),
+    "health": (monitors.monitor_source, "amounts"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. A refused run prints its reason and gives exit status 1."""
@@ -75,6 +86,7 @@ _OUTPUT = _option("output", "folder to write")
 _KEYS = _option("--keys", "columns that name a series; none for one series", nargs="+", default=[])
 _AMOUNTS = _option("--amounts", "the amount columns, including total", nargs="+")
 _LAYOUT = _option("--layout", "form of the input", choices=("wide", "long"), default="wide")
+_STRICT = _option("--strict", "end with status 1 on a failure", action="store_true")
 _SOURCE = (
     _one_source,
     _option("--connections", "calls in flight", type=int, default=WebSource.max_connections),
@@ -99,7 +111,7 @@ _CHART_SETTINGS = (
     _option("--years", "years shown by the recent charts", type=int, default=CHARTS.years),
 )
 _TOLERANCES = (
-    _option("--absolute", "dollars by which sums may be off", type=Decimal, default=TOLERANCE.absolute),
+    _option("--absolute", "dollars a sum may be off", type=Decimal, default=TOLERANCE.absolute),
     _option("--relative", "plus this share of the total", type=Decimal, default=TOLERANCE.relative),
 )
 
@@ -194,7 +206,7 @@ def _scan(spark: SparkSession, args: Namespace) -> None:
     _option("--long", "long input to check"),
     _KEYS,
     *_TOLERANCES,
-    _option("--strict", "end with status 1 at the first table that fails", action="store_true"),
+    _STRICT,
 )
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check a wide table, a long table or both, and write the findings."""
@@ -207,6 +219,21 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
         _show(validation.validate_long(spark, args.long, **common))
 
 
+@_command(
+    "gate", _option("wide", "wide input"), _option("long", "long input"), _KEYS, *_TOLERANCES
+)
+def _gate(spark: SparkSession, args: Namespace) -> None:
+    """End with status 1 unless every series passes both the wide and the long checks."""
+    validation.validate_all(spark, args.wide, args.long, args.keys, _tolerance(args), strict=True)
+
+
+@_command("drift", _STORE, _option("responses", "Parquet log of responses"), _STRICT)
+def _drift(spark: SparkSession, args: Namespace) -> None:
+    """Show the responses whose columns differ from the store's."""
+    store = Store.open(spark, args.store)
+    _show(validation.check_drift(spark, args.responses, store.amounts(), store.keys, args.strict))
+
+
 @_command("charts", _INPUT, _OUTPUT, _KEYS, *_CHART_SETTINGS)
 def _charts(spark: SparkSession, args: Namespace) -> None:
     """Write the data of the five dashboard charts."""
@@ -237,7 +264,7 @@ def _folders(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "stream",
-    _option("job", "what to keep", choices=("responses", "rows", "trend", "latest", "quality", "health")),
+    _option("job", "what the stream ingests or keeps current", choices=_STREAMS),
     _option("landing", "folder in which Parquet files arrive"),
     _option("folder", "the store, or the folder for the job's tables"),
     _option("--schema", "columns of the landed files, as SQL DDL", required=True),
@@ -248,23 +275,24 @@ def _folders(spark: SparkSession, args: Namespace) -> None:
 )
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a store or a derived table current from a landing folder."""
-    if args.job in ("responses", "health") and not args.amounts:
+    start, *options = _STREAMS[args.job]
+    if "amounts" in options and not args.amounts:
         raise TidebookError(f"the {args.job} stream needs --amounts")
-    start, *details = {
-        "responses": (ingest_responses, args.amounts, args.keys),
-        "rows": (ingest_rows,),
-        "trend": (views.follow_trend, args.keys),
-        "latest": (views.follow_latest, args.keys),
-        "quality": (monitors.monitor_quality, args.keys),
-        "health": (monitors.monitor_source, args.amounts),
-    }[args.job]
+    details = {name: getattr(args, name) for name in options}
     landing = Landing(args.landing, args.schema, args.files_per_batch, args.interval)
-    start(spark, landing, args.folder, *details).awaitTermination()
+    start(spark, landing, args.folder, **details).awaitTermination()
+
+
+@_command("queries")
+def _queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__}")
 
 
 @_command(
     "query",
-    _option("name", "one of %(choices)s", choices=all_queries(), metavar="name"),
+    _option("name", "see the queries command", choices=all_queries(), metavar="name"),
     _option("data_dir", "folder of the dataset's Parquet tables"),
     _option("--output", "write the result as Parquet to this new folder instead of showing it"),
 )

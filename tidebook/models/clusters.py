@@ -4,7 +4,8 @@ Unlike MLlib's, this k-means gives the same grouping however the input is partit
 ends with an empty cluster. Only the centres leave the executors.
 """
 
-import numpy as np
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,4 +104,4 @@ def _steady(centres: list[list[float]]) -> list[list[float]]:
 
 
 def _largest_shift(before: list[list[float]], after: list[list[float]]) -> float:
-    return max((np.linalg.norm(np.subtract(a, b)) for a, b in zip(before, after, strict=True)), default=0)
+    return max(map(math.dist, before, after), default=0.0)

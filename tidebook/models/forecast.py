@@ -66,7 +66,8 @@ def fit_growth(examples: DataFrame) -> GrowthModel | None:
         return None
     inputs, with_growth = moments.covariance[:2, :2], moments.covariance[:2, 2]
     variances = np.diag(inputs)
-    if variances.min() < _NO_VARIANCE or np.linalg.det(inputs) < _NO_INDEPENDENCE * variances.prod():
+    collinear = np.linalg.det(inputs) < _NO_INDEPENDENCE * variances.prod()
+    if collinear or variances.min() < _NO_VARIANCE:
         return None
     weights = np.linalg.solve(inputs, with_growth)
     return GrowthModel(float(moments.mean[2] - weights @ moments.mean[:2]), *weights.tolist())
@@ -89,7 +90,7 @@ def project_trends(
     Null amounts are left out rather than taken as 0, so pass deduplicated rows that keep them.
     """
     amounts, whole = amount_columns(snapshots, keys), whole_series(keys)
-    # Fitting the exact distance from the lowest amount keeps cents that a double of trillions loses.
+    # Fitting the distance from the lowest amount keeps cents that a double of trillions loses.
     floors = {name: F.min(column(name)).over(whole) for name in amounts}
     points = trailing_years(snapshots, keys, years).withColumns(
         {

@@ -26,7 +26,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 
 def file_entries(parsed: DataFrame, keys: Keys = ()) -> DataFrame:
-    """The amounts of all loadable files as one typed long table, each with its place in its file."""
+    """The amounts of all loadable files as one typed long table, with their places."""
     header, record = F.col("header"), F.col("_record")
     date_no, category_no, amount_no = (
         F.array_position(header, name).cast("int") for name in LONG_REQUIRED

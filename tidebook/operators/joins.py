@@ -17,7 +17,8 @@ def join_null_safe(
     """
     aliases = {name: f"_right_{index}" for index, name in enumerate(on)}
     matches = [column(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), matches or None, how).drop(*aliases.values())
+    joined = left.join(right.withColumnsRenamed(aliases), matches or None, how)
+    return joined.drop(*aliases.values())
 
 
 def join_days_within(

@@ -46,9 +46,9 @@ def distinct_responses(responses: DataFrame, keys: Keys = ()) -> DataFrame:
     return responses.select(RESPONSE, *keys, REQUESTED, "http_status", "body").distinct()
 
 
-def answered_payloads(responses: DataFrame, keys: Keys = ()) -> DataFrame:
-    """The payloads of a log's distinct responses that have no error status."""
-    return parse_responses(distinct_responses(responses.where(is_answered()), keys))
+def answered_payloads(responses: DataFrame) -> DataFrame:
+    """The payloads of the responses that have no error status."""
+    return parse_responses(responses.where(is_answered()))
 
 
 def header_names() -> Column:
@@ -152,7 +152,10 @@ def trimmed_headers(payloads: DataFrame) -> DataFrame:
 
 
 def date_disagreements(payloads: DataFrame, keys: Keys = ()) -> DataFrame:
-    """The data rows whose stated date is not the requested one, in conforming payloads or not."""
+    """The data rows whose stated date is not the requested one, in conforming payloads or not.
+
+    Repeated responses are dropped from the few findings, so no body is shuffled.
+    """
     stated, requested = F.col("stated_date"), F.col(REQUESTED)
     finding = (
         F.when(stated.isNull(), "invalid")
@@ -171,12 +174,16 @@ def date_disagreements(payloads: DataFrame, keys: Keys = ()) -> DataFrame:
             to_day(cell(F.col("_record"), F.col("_place"))).alias("stated_date"),
         )
         .where(F.col("row_no").isNotNull() & ~stated.eqNullSafe(requested))
+        .distinct()
         .withColumn("finding", finding)
     )
 
 
 def schema_drift(payloads: DataFrame, amounts: Sequence[str], keys: Keys = ()) -> DataFrame:
-    """The usable payloads that do not conform, with their missing, extra and repeated names."""
+    """The usable payloads that do not conform, with their missing, extra and repeated names.
+
+    Repeated responses are dropped from the few findings, so no body is shuffled.
+    """
     names = F.col("_names")
     expected = [normalized_name(name) for name in amounts]
     lists = {
@@ -188,7 +195,9 @@ def schema_drift(payloads: DataFrame, amounts: Sequence[str], keys: Keys = ()) -
     }
     joined = [F.array_join(F.sort_array(found), "|").alias(name) for name, found in lists.items()]
     drifted = _usable(payloads).where(~conforms(header_names(), amounts))
-    return drifted.withColumn("_names", header_names()).select(RESPONSE, *keys, REQUESTED, *joined)
+    request = (RESPONSE, *keys, REQUESTED)
+    named = drifted.select(*request, header_names().alias("_names")).distinct()
+    return named.select(*request, *joined)
 
 
 def health_classes(payloads: DataFrame, amounts: Sequence[str]) -> DataFrame:

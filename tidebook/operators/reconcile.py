@@ -50,8 +50,9 @@ def total_disagreements(wide: DataFrame, long: DataFrame, keys: Keys = ()) -> Da
         )
         for side, rows in (("wide", wide), ("long", long_totals))
     )
+    series = whole_series(keys)
     in_wide_span, in_long_span = (
-        F.col(DATE).between(F.min(day).over(whole_series(keys)), F.max(day).over(whole_series(keys)))
+        F.col(DATE).between(F.min(day).over(series), F.max(day).over(series))
         for day in ("_wide_date", "_long_date")
     )
     finding = (

@@ -117,9 +117,9 @@ def trend_updates(
     """
     old, new = F.col("_old"), F.col("_new")
     touched = trend.join(totals, list(keys), "left_semi") if keys else trend
-    both = touched.select(*keys, DATE, F.struct(*trend.drop(*keys, DATE).columns).alias("_old")).join(
-        totals.select(*keys, DATE, F.struct(LINE, TOTAL).alias("_new")), [*keys, DATE], "full"
-    )
+    stored = touched.select(*keys, DATE, F.struct(*trend.drop(*keys, DATE).columns).alias("_old"))
+    arrived = totals.select(*keys, DATE, F.struct(LINE, TOTAL).alias("_new"))
+    both = stored.join(arrived, [*keys, DATE], "full")
     arrival_wins = old.isNull() | (F.lit(same_feed) & (new[LINE] < old[LINE]))
     winner = {name: F.when(arrival_wins, new[name]).otherwise(old[name]) for name in (LINE, TOTAL)}
     # Cross-multiplying compares the two means exactly.

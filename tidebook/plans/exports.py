@@ -2,10 +2,9 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from tidebook.columns import DATE, Keys
+from tidebook.columns import Keys
 from tidebook.operators.archives import file_entries, parse_files, rejected_files
 from tidebook.operators.shape import coerce_long, coerce_wide, split_total, wide_to_long
 from tidebook.session import run_together
@@ -48,12 +47,13 @@ def append_csv(spark: SparkSession, rows: Input, path: str) -> Table:
 
 def convert_wide(spark: SparkSession, wide: Input, path: str, keys: Keys = ()) -> Table:
     """Write wide text as typed Parquet. Every row stays; what does not convert becomes null."""
-    return _replace_parquet(coerce_wide(read_input(spark, wide), keys), path)
+    return Table(spark, path, PARQUET).replace(coerce_wide(read_input(spark, wide), keys))
 
 
 def convert_long(spark: SparkSession, long: Input, path: str, keys: Keys = ()) -> Table:
     """Write long text as typed Parquet, with ``is_total`` to keep sums from counting twice."""
-    return _replace_parquet(split_total(coerce_long(read_input(spark, long), keys)), path)
+    rows = split_total(coerce_long(read_input(spark, long), keys))
+    return Table(spark, path, PARQUET).replace(rows)
 
 
 def load_archive(
@@ -70,9 +70,3 @@ def load_archive(
         lambda: Table(spark, f"{folder}/rejected").replace(rejected_files(parsed, keys)),
     )
     return entries
-
-
-def _replace_parquet(rows: DataFrame, path: str) -> Table:
-    # Without this, every task would write a small file into every year. Large years are split.
-    by_year = rows.withColumn("_year", F.year(DATE)).hint("rebalance", "_year").drop("_year")
-    return Table(rows.sparkSession, path, PARQUET).replace(by_year)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidebook.columns import DATE, LINE, Keys, amount_columns, column, require_same_columns
 from tidebook.operators.dedupe import dated, first_snapshots, keep_last
 from tidebook.operators.revisions import figures
-from tidebook.operators.rules import DATES, NEGATIVE_TOTAL, NUMERIC, checked_wide
+from tidebook.operators.rules import DATES, FAILURES, NEGATIVE_TOTAL, NUMERIC, checked_wide
 from tidebook.operators.shape import coerce_wide, typed_date
 from tidebook.session import materialize
 from tidebook.sources.inputs import Input, read_deliveries
@@ -67,17 +67,18 @@ def quarantine_load(spark: SparkSession, folder: str, unchecked: Input, keys: Ke
     store = Store(spark, folder, keys)
     original = _fitting(store, read_deliveries(spark, unchecked))
     checked, amounts = checked_wide(original, keys), amount_columns(original, keys)
-    line, values = [LINE, *keys], [DATE, *map(column, amounts)]
-    broken = checked.first_broken(_QUARANTINE_REASONS).alias("reason")
-    judged = materialize(checked.rows.select(*line, *values, broken))
-    passing = judged.where(F.col("reason").isNull())
-    firsts = materialize(store.as_rows(first_snapshots(passing, keys), amounts, INCOMING))
-    store.add(store.wide.absent(firsts))
-
-    # Whatever the store does not hold now belongs in the quarantine, in a first run or a rerun.
-    left_out = judged.join(store.wide.matching(firsts), [*line, DATE, *amounts], "left_anti")
-    reasons = left_out.select(*line, F.coalesce("reason", F.lit("duplicate")).alias("reason"))
-    _set_aside(store, QUARANTINE, original.join(reasons.distinct(), line))
+    passing = checked.rows.where(~checked.breaks(*FAILURES))
+    loaded = materialize(store.as_rows(first_snapshots(passing, keys), amounts, INCOMING))
+    is_new = not store.wide.exists()
+    store.add(store.wide.absent(loaded))
+    if not is_new:
+        # A line counts as loaded only if the store holds that very line, from this run or another.
+        loaded = loaded.join(store.wide.matching(loaded), loaded.columns, "left_semi")
+
+    others = original.join(loaded, [LINE, *keys], "left_anti").withColumn("_text", F.struct("*"))
+    rechecked = checked_wide(others, (*keys, "_text"))
+    reason = F.coalesce(rechecked.first_broken(_QUARANTINE_REASONS), F.lit("duplicate"))
+    _set_aside(store, QUARANTINE, rechecked.rows.select("_text.*", reason.alias("reason")))
     return store
 
 

@@ -83,7 +83,7 @@ def check_drift(
     strict: bool = False,
 ) -> DataFrame:
     """Find the responses whose columns are not the store's ``amounts``. Nothing is written."""
-    drifted = schema_drift(answered_payloads(read_input(spark, responses), keys), amounts, keys)
+    drifted = schema_drift(answered_payloads(read_input(spark, responses)), amounts, keys)
     return _enforce(drifted, "true", "a payload's columns differ from the store's", strict)
 
 

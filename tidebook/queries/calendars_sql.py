@@ -12,7 +12,8 @@ _BOUNDS = """bounds AS (
 WEEKLY_CALENDAR = f"""
 SELECT portfolio_id, day AS as_of_date,
        row_number() OVER (PARTITION BY portfolio_id ORDER BY day)::INT AS week_no
-FROM (SELECT *, {days_between("start_date", f"coalesce(end_date, {_TODAY})")} AS day FROM portfolios)
+FROM (SELECT *, {days_between("start_date", f"coalesce(end_date, {_TODAY})")} AS day
+      FROM portfolios)
 WHERE {_IS_REPORT_DAY}"""
 
 FETCH_MANIFEST = f"""

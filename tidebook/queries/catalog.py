@@ -20,7 +20,18 @@ from tidebook.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (ingestion, payloads, calendars, formats, upkeep, quality, trends, charts, streams, models)
+_TOPICS = (
+    ingestion,
+    payloads,
+    calendars,
+    formats,
+    upkeep,
+    quality,
+    trends,
+    charts,
+    streams,
+    models,
+)
 
 
 def all_queries() -> dict[str, Query]:

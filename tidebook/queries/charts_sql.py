@@ -100,7 +100,8 @@ FROM series JOIN views USING (portfolio_id) WHERE as_of_date >= range_start"""
 
 ANCHOR_MARKER = f"""WITH {RECENT}, {_MARKERS},
 spans AS (
-    SELECT portfolio_id, 'weekly_trend' AS chart, min(as_of_date) AS opens, max(as_of_date) AS closes
+    SELECT portfolio_id, 'weekly_trend' AS chart,
+           min(as_of_date) AS opens, max(as_of_date) AS closes
     FROM series GROUP BY portfolio_id
     UNION ALL SELECT portfolio_id, 'total_recent', min(as_of_date), max(as_of_date)
     FROM recent GROUP BY portfolio_id)

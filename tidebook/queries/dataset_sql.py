@@ -54,7 +54,8 @@ def baseline_of(
 ) -> str:
     """The source's rows with their baseline date and the change since then."""
     return f"""SELECT *, CASE WHEN as_of_date >= baseline_date THEN {value} - max({value})
-            FILTER (as_of_date = baseline_date) OVER (PARTITION BY {series}) END AS cumulative_change
+            FILTER (as_of_date = baseline_date) OVER (PARTITION BY {series})
+        END AS cumulative_change
         FROM (SELECT *, coalesce(min(as_of_date) FILTER (as_of_date >= {anchor}) OVER s,
                                  min(as_of_date) OVER s) AS baseline_date
               FROM {source} WINDOW s AS (PARTITION BY {series}))"""
@@ -145,7 +146,8 @@ payloads AS (
                    WHEN len(records) = 0 THEN 'no_rows' END AS error,
            [{normalized("name")} FOR name IN header] AS names,
            error IS NULL AND len(names) = len(list_distinct(names))
-               AND list_sort([n FOR n IN names IF n != 'as_of_date']) = {sorted(AMOUNTS)} AS conforms,
+               AND list_sort([n FOR n IN names IF n != 'as_of_date']) = {sorted(AMOUNTS)}
+               AS conforms,
            row_number() OVER (
                PARTITION BY portfolio_id, requested_date ORDER BY response_id) AS call_no
     FROM parsed),

@@ -49,7 +49,8 @@ SORT_BY_DATE = f"SELECT {_LINE}, {DOUBLES}, {_POSITION} FROM holdings_wide"
 
 SORT_LONG = f"""WITH {TYPED_LONG}
 SELECT {_LONG_LINE}, row_number() OVER (
-    PARTITION BY portfolio_id ORDER BY as_of_date NULLS LAST, category NULLS LAST, line_id) AS position
+    PARTITION BY portfolio_id ORDER BY as_of_date NULLS LAST, category NULLS LAST, line_id
+) AS position
 FROM typed_long"""
 
 SELECT_COMPONENTS = f"SELECT {_LINE}, {each('@::DOUBLE AS @', COMPONENTS)} FROM holdings_wide"

@@ -20,7 +20,8 @@ _AMOUNTS = each("@")
 
 _REQUESTS = f"""requests AS (
     SELECT * FROM (
-        SELECT portfolio_id, {days_between("DATE '2025-01-01'", "DATE '2025-12-31'")} AS requested_date
+        SELECT portfolio_id,
+               {days_between("DATE '2025-01-01'", "DATE '2025-12-31'")} AS requested_date
         FROM portfolios)
     WHERE isodow(requested_date) = 3)"""
 

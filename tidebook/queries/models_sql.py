@@ -27,7 +27,8 @@ TREND_PROJECTION = f"""WITH {STORE},
 timed AS (
     SELECT *, (as_of_date - max(as_of_date) OVER (PARTITION BY portfolio_id))::HUGEINT AS x
     FROM ({recent_of("store")})),
-points AS (SELECT *, (amount * 100)::HUGEINT AS y FROM ({long_of("timed")}) WHERE amount IS NOT NULL)
+points AS (
+    SELECT *, (amount * 100)::HUGEINT AS y FROM ({long_of("timed")}) WHERE amount IS NOT NULL)
 SELECT portfolio_id, category, count(*) AS n_points,
        0.07 * (n_points * sum(x * y) - sum(x) * sum(y))::DOUBLE
            / (n_points * sum(x * x) - sum(x) * sum(x))::DOUBLE AS slope_per_week,

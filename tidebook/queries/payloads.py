@@ -39,13 +39,14 @@ def stamp_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_date_if_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of conforming payloads as an update dates them: by their own date if they have one."""
+    """The rows of conforming payloads as an update dates them: by their own date, if any."""
     return _accepted(payloads.stamp_date_if_missing(_rows(spark, data_dir)))
 
 
 def stamp_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload rows that a backfill and an update would date differently."""
-    return payloads.date_disagreements(_answered(spark, data_dir), KEYS)
+    responses = table(spark, data_dir, "fetch_responses")
+    return payloads.date_disagreements(payloads.answered_payloads(responses), KEYS)
 
 
 def check_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def check_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _answered(spark: SparkSession, data_dir: str) -> DataFrame:
-    return payloads.answered_payloads(table(spark, data_dir, "fetch_responses"), KEYS)
+    responses = table(spark, data_dir, "fetch_responses")
+    return payloads.answered_payloads(payloads.distinct_responses(responses, KEYS))
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:

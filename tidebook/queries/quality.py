@@ -129,7 +129,7 @@ def long_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_long_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and estimated portfolios, categories and series of the long feed, per year and overall."""
+    """Rows and estimated portfolios, categories and series of the long feed, by year and in all."""
     return profiles.approximate_long_profile(table(spark, data_dir, "holdings_long"), KEYS)
 
 

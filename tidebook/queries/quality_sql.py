@@ -93,7 +93,8 @@ SELECT portfolio_id, count(*) AS n_rows, count(*) - count(as_of_date) AS n_inval
        count(as_of_date) - count(DISTINCT as_of_date) AS n_repeated,
        count(*) FILTER (as_of_date < earlier) AS n_out_of_order, n_invalid = 0 AS passed
 FROM (SELECT *, lag(as_of_date) OVER (
-          PARTITION BY portfolio_id, as_of_date IS NULL ORDER BY line_id) AS earlier FROM typed_wide)
+          PARTITION BY portfolio_id, as_of_date IS NULL ORDER BY line_id) AS earlier
+      FROM typed_wide)
 GROUP BY portfolio_id"""
 
 CHECK_NUMERIC_CELLS = rf"""WITH cells AS (
@@ -118,7 +119,8 @@ UNION ALL SELECT 'long', line_id, portfolio_id, as_of_date, amount
 FROM typed_long WHERE is_total AND amount < 0"""
 
 CHECK_TOTAL_WIDE = """
-SELECT line_id, portfolio_id, as_of_date, total::DOUBLE AS total FROM holdings_wide WHERE total < 0"""
+SELECT line_id, portfolio_id, as_of_date, total::DOUBLE AS total
+FROM holdings_wide WHERE total < 0"""
 
 CHECK_TOTAL_LONG = """
 SELECT line_id, portfolio_id, as_of_date, amount::DOUBLE AS total
@@ -135,7 +137,8 @@ FROM typed_long WHERE amount < 0 AND lower(category) != 'total' GROUP BY ALL"""
 RANK_NEGATIVE_CATEGORIES = """
 SELECT portfolio_id, category, count(*) AS n_rows, min(amount)::DOUBLE AS min_amount,
        rank() OVER (PARTITION BY portfolio_id ORDER BY n_rows DESC) AS rank
-FROM holdings_long WHERE amount < 0 AND lower(category) != 'total' GROUP BY portfolio_id, category"""
+FROM holdings_long WHERE amount < 0 AND lower(category) != 'total'
+GROUP BY portfolio_id, category"""
 
 COMPONENT_SUM = f"SELECT {_SUMS} FROM wide_incoming"
 

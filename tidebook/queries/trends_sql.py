@@ -82,12 +82,13 @@ PERIOD_END_SUMMARY = f"""WITH {SERIES},
 periods AS (
     SELECT portfolio_id, grain, date_trunc(grain, as_of_date)::DATE AS period_start,
            count(*) AS n_rows, max(as_of_date) AS close_date, arg_max(total, as_of_date) AS closing,
-           min(total)::DOUBLE AS min_total, max(total)::DOUBLE AS max_total, avg(total) AS mean_total
+           min(total)::DOUBLE AS min_total, max(total)::DOUBLE AS max_total,
+           avg(total) AS mean_total
     FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS grain FROM series) GROUP BY ALL)
 SELECT portfolio_id, grain, period_start, n_rows, close_date, closing::DOUBLE AS close_total,
        min_total, max_total, mean_total,
-       (closing - lag(closing) OVER (PARTITION BY portfolio_id, grain ORDER BY period_start))::DOUBLE
-           AS net_change
+       (closing - lag(closing) OVER (
+           PARTITION BY portfolio_id, grain ORDER BY period_start))::DOUBLE AS net_change
 FROM periods"""
 
 OUTLIER_WEEKS = f"""WITH {TREND},

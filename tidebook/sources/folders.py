@@ -8,18 +8,20 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path, self._glob_filter = hadoop.Path, hadoop.GlobFilter
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of that relative name."""
         return self._fs.exists(self._locate(name))
 
-    def children(self, name: str = "") -> list[str]:
-        """The sorted names within a folder, a file's own name, or none if it does not exist."""
-        if not self.exists(name):
+    def names(self, pattern: str, within: str = "") -> list[str]:
+        """The sorted names that match a glob pattern, here or within a subfolder."""
+        if not self.exists(within):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._locate(name)))
+        entries = self._fs.listStatus(self._locate(within), self._glob_filter(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -7,7 +7,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidebook.columns import LINE
 from tidebook.functions.csv_text import field_count
-from tidebook.sources.folders import Folder
 from tidebook.sources.table import CSV_DIALECT, Table
 
 Input = DataFrame | str
@@ -23,7 +22,7 @@ def read_input(spark: SparkSession, source: Input, number_lines: bool = False) -
     table = Table(spark, source)
     if table.exists():
         return table.read_as_text()
-    if _holds_parquet(Folder(spark, source)):
+    if _holds_parquet(spark, table.path):
         return spark.read.parquet(table.path)
     rows = read_csv_as_text(spark, table.path)
     return _in_file_order(rows) if number_lines and LINE not in rows.columns else rows
@@ -36,8 +35,8 @@ def read_deliveries(spark: SparkSession, source: Input) -> DataFrame:
     arbitrary order, the same in every run.
     """
     rows = read_input(spark, source, number_lines=True)
-    line = F.col(LINE).cast("long") if LINE in rows.columns else F.xxhash64(F.to_json(F.struct("*")))
-    return rows.withColumn(LINE, line)
+    line = F.col(LINE) if LINE in rows.columns else F.xxhash64(F.to_json(F.struct("*")))
+    return rows.withColumn(LINE, line.cast("long"))
 
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
@@ -66,11 +65,9 @@ def read_archive(spark: SparkSession, source: Input, layout: str = "wide") -> Da
     return files.unionByName(empty, allowMissingColumns=True).withColumn("layout", F.lit(layout))
 
 
-def _holds_parquet(folder: Folder) -> bool:
-    inner = ""
-    while partitions := [name for name in folder.children(inner) if "=" in name and "." not in name]:
-        inner += f"/{partitions[0]}"
-    return any(name.endswith(".parquet") for name in (folder.path, *folder.children(inner)))
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.parquet")
+    return not files.select("path").isEmpty()
 
 
 def _listing(scan: DataFrame) -> DataFrame:

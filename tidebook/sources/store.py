@@ -1,4 +1,4 @@
-"""The system of record: a folder with the wide table, its audit trail and, if wanted, a long form."""
+"""The system of record: the wide table, its audit trail and, if wanted, a long form."""
 
 from __future__ import annotations
 

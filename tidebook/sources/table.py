@@ -11,7 +11,6 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
@@ -45,7 +44,7 @@ _CSV_READING = CSV_DIALECT | {
 }
 
 _MANIFEST = "_manifest.json"
-_VERSION_NAME = re.compile(r"v\d{8}")
+_VERSION_DIGITS = 8
 _MAX_PATCHES = 8
 
 
@@ -83,6 +82,9 @@ class _Manifest:
         layout, schema = Layout(**fields["layout"]), StructType.fromJson(fields["schema"])
         return cls(**fields | {"layout": layout, "schema": schema})
 
+    def all_folders(self) -> list[str]:
+        return [folder for part in (self.folders, *self.patches) for folder in part]
+
     def narrowed(self, partitions: Collection[object], keep: bool = True) -> _Manifest:
         """The same with only, or with all but, the folders of some partitions."""
         values = set(map(str, partitions))
@@ -134,7 +136,8 @@ class Table:
         key, partitions = self.layout.key, None
         if self.layout.partition:
             partitions = rows.agg(F.collect_set(F.expr(self.layout.partition[1]))).first()[0]
-        return join_null_safe(self.read(partitions), rows.select(*map(column, key)), key, "left_semi")
+        wanted = rows.select(*map(column, key))
+        return join_null_safe(self.read(partitions), wanted, key, "left_semi")
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of the given rows whose key the table lacks."""
@@ -186,18 +189,24 @@ class Table:
 
     def current_folders(self) -> list[str]:
         """Where the current files lie. After a :meth:`replace`, any tool can read them as is."""
-        current = self._required()
-        patches = [folder for patch in current.patches for folder in patch]
-        return [f"{self.path}/{folder}" for folder in (*current.folders, *patches)]
+        return [f"{self.path}/{folder}" for folder in self._required().all_folders()]
 
     def obsolete_folders(self) -> list[str]:
         """Replaced versions and unfinished writes, which a retention policy may remove."""
-        version, in_use = self._required().version, self.current_folders()
-        older = (f"{self.path}/{name}" for name in self._versions() if name < version)
-        return [path for path in older if not any(used.startswith(path) for used in in_use)]
+        current, obsolete = self._required(), []
+        in_use = set(current.all_folders())
+        for version in self._versions():
+            if version < current.version and version not in in_use:
+                partitions = self._partition_folders(version)
+                unused = [folder for folder in partitions if folder not in in_use]
+                obsolete += [version] if unused == partitions else unused
+        return [f"{self.path}/{folder}" for folder in obsolete]
 
     def _versions(self) -> list[str]:
-        return [name for name in self._folder.children() if _VERSION_NAME.fullmatch(name)]
+        return self._folder.names("v" + "[0-9]" * _VERSION_DIGITS)
+
+    def _partition_folders(self, version: str) -> list[str]:
+        return [f"{version}/{name}" for name in self._folder.names("*=*", within=version)]
 
     def _current_version(self) -> str | None:
         newest_first = reversed(self._versions())
@@ -215,7 +224,7 @@ class Table:
 
     def _load(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in manifest.schema]
+            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in manifest.schema]
             return self.spark.range(0).where(F.lit(False)).select(*nulls)
         file_format = manifest.layout.file_format
         options = _CSV_READING if file_format == "csv" else {}
@@ -241,15 +250,14 @@ class Table:
     def _overlap(self, stored: _Manifest, written: _Manifest) -> bool:
         if self.layout.partition:
             stored = stored.narrowed([_partition_of(folder) for folder in written.folders])
-        folders = [folder for part in (stored.folders, *stored.patches) for folder in part]
-        key = self.layout.key
+        key, stored_rows = self.layout.key, self._load(stored, stored.all_folders())
         new_keys = self._rows(written).select(*map(column, key))
-        return not join_null_safe(self._load(stored, folders), new_keys, key, "left_semi").isEmpty()
+        return not join_null_safe(stored_rows, new_keys, key, "left_semi").isEmpty()
 
     def _write(self, rows: DataFrame) -> _Manifest:
         """Write the next numbered folder. It is not part of the table until it is published."""
-        taken = self._versions()
-        version = f"v{int(taken[-1][1:]) + 1 if taken else 1:08d}"
+        highest = max((int(name[1:]) for name in self._versions()), default=0)
+        version = f"v{highest + 1:0{_VERSION_DIGITS}d}"
         layout, partition_by = self.layout, []
         if layout.partition:
             name, expression = layout.partition
@@ -261,9 +269,7 @@ class Table:
         options = _CSV_WRITING if layout.file_format == "csv" else {}
         target = f"{self.path}/{version}"
         rows.write.save(target, layout.file_format, "errorifexists", partition_by, **options)
-        if not layout.partition:
-            return _Manifest(version, layout, schema, [version])
-        folders = [f"{version}/{name}" for name in self._folder.children(version) if "=" in name]
+        folders = self._partition_folders(version) if layout.partition else [version]
         return _Manifest(version, layout, schema, folders)
 
     def _publish(self, parent: _Manifest | None, manifest: _Manifest) -> Table:

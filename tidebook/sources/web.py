@@ -7,7 +7,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidebook.columns import RESPONSE
 from tidebook.operators.payloads import parse_responses
@@ -57,7 +56,7 @@ class WebSource(SnapshotSource):
 
     def _call(self, requests: DataFrame, policy: RetryPolicy, attempt: int) -> DataFrame:
         manifest = with_urls(requests, self.template).repartition(self.max_connections)
-        schema = StructType(list(manifest.schema)).add("http_status", "integer").add("body", "string")
+        schema = f"{manifest.schema.toDDL()}, http_status int, body string"
         call = partial(call_each, transport=self.transport, timeout=policy.timeout)
         # A live source numbers nothing, so the time of the call stands for the order of arrival.
         numbers = {RESPONSE: F.unix_micros(F.current_timestamp()), "attempt": F.lit(attempt)}

@@ -17,12 +17,7 @@ from tidebook.columns import (
     require_same_columns,
 )
 from tidebook.operators.dedupe import first_snapshots, keep_first
-from tidebook.operators.payloads import (
-    distinct_responses,
-    parse_responses,
-    payload_rows,
-    stamp_date_if_missing,
-)
+from tidebook.operators.payloads import parse_responses, payload_rows, stamp_date_if_missing
 from tidebook.operators.shape import coerce_wide
 from tidebook.session import materialize, run_together
 from tidebook.sources.store import INCOMING, STREAMED, Store
@@ -43,13 +38,14 @@ def ingest_responses(
     request = [RESPONSE, *keys, REQUESTED]
 
     def apply_batch(responses: DataFrame) -> None:
-        payloads = parse_responses(distinct_responses(responses, keys))
+        payloads = parse_responses(responses)
         rows = materialize(stamp_date_if_missing(payload_rows(payloads, amounts, request)))
         accepted = F.col("reason").isNull()
         firsts = keep_first(rows.where(accepted), (*keys, DATE), (RESPONSE, "row_no"))
+        refusals = rows.where(~accepted).select(*request, "row_no", "reason").distinct()
         run_together(
             spark,
-            lambda: refused.upsert(rows.where(~accepted).select(*request, "row_no", "reason")),
+            lambda: refused.upsert(refusals),
             lambda: _absorb(store, store.as_rows(firsts, amounts, STREAMED, RESPONSE)),
         )
 
