@@ -1,6 +1,7 @@
 """Atomic tables, compaction, and reading what other tools wrote."""
 
 import csv
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import MONEY, files_under, frame, stopped_before_publishing, values
 from tidebook.errors import ConcurrentWriteError, MissingStoreError, SchemaError
+from tidebook.operators import joins
 from tidebook.plans import exports
 from tidebook.plans.upkeep import compact
 from tidebook.sources.folders import Folder
-from tidebook.sources.inputs import read_deliveries
+from tidebook.sources.inputs import SPLIT_CSV_SETTING, read_deliveries
 from tidebook.sources.table import BY_YEAR, Layout, Table
 
 DATED = "as_of_date date, total int"
@@ -72,6 +74,16 @@ def test_upserts_replace_by_key_without_rewriting_the_table(spark, table):
     assert values(table.read([2025])) == [("2025-01-01", 21)]
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_batch_is_broadcast_only_if_it_is_small(spark, table, monkeypatch, capsys, limit, join):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    new = table.absent(frame(spark, DATED, ("2025-01-01", 7), ("2025-01-08", 8), (None, 9)))
+    new.explain()
+    assert set(re.findall(r"\w+Join", capsys.readouterr().out)) == {join}
+    assert not any("2024" in Path(name).parent.name for name in new.inputFiles())
+    assert values(new) == [("2025-01-08", 8)]
+
+
 def test_replacing_a_partition_also_drops_its_upserts(spark, table):
     table.upsert(frame(spark, DATED, ("2024-01-03", 5), ("2025-01-01", 6)))
     table.replace_partitions(frame(spark, DATED), [2025])
@@ -137,22 +149,31 @@ def test_a_csv_batch_with_other_columns_leaves_the_table_untouched(spark, tmp_pa
     assert files_under(tmp_path) == before
 
 
-def test_csv_lines_are_numbered_by_file_name_and_place(spark, tmp_path):
+@pytest.fixture(params=["whole_files", "split_files"])
+def csv_reader(request, spark):
+    """Reads deliveries in a session that does or does not share a file between tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    session.conf.set(SPLIT_CSV_SETTING, request.param == "split_files")
+    return lambda path: read_deliveries(session, path)
+
+
+def test_csv_lines_are_numbered_by_file_name_and_place(csv_reader, tmp_path):
     folder = tmp_path / "weekly files"
     folder.mkdir()
     (folder / "a.csv").write_text("\N{BYTE ORDER MARK}as_of_date,total\r\nx,0\r\n\r\nshort\r\n")
     (folder / "b.csv").write_text("as_of_date,total\n" + "".join(f"x,{n}\n" for n in range(1, 99)))
-    rows = read_deliveries(spark, folder)
+    rows = csv_reader(folder)
     totals = [total for _, total in values(rows, "line_id", "total")]
     assert totals == ["0", None, *map(str, range(1, 99))]
 
 
 @pytest.mark.parametrize("text", ["as_of_date,total\nx,1,2\n", "total,as_of_date\n1,x\n"])
-def test_csv_that_would_be_misread_is_refused(spark, tmp_path, text):
+def test_csv_that_would_be_misread_is_refused(csv_reader, tmp_path, text):
     (tmp_path / "a.csv").write_text("as_of_date,total\n2025-01-01,1000000\n")
     (tmp_path / "b.csv").write_text(text)
     with pytest.raises(Exception, match="longer than its header|FAILED_READ_FILE"):
-        values(read_deliveries(spark, tmp_path), "total")
+        values(csv_reader(tmp_path), "total")
 
 
 def test_partitioned_parquet_is_recognised_and_gets_a_stable_order(spark, tmp_path):

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.columns import CATEGORY, DATE, TOTAL, Keys, amount_columns, column
+from tidebook.columns import AMOUNT, CATEGORY, DATE, TOTAL, Keys, amount_columns, column
 from tidebook.functions.amounts import ratio
 from tidebook.models.moments import moments_of
 from tidebook.operators.periods import by_date, trailing_years, whole_series
@@ -89,26 +89,27 @@ def project_trends(
 
     Null amounts are left out rather than taken as 0, so pass deduplicated rows that keep them.
     """
-    amounts, whole = amount_columns(snapshots, keys), whole_series(keys)
-    # Fitting the distance from the lowest amount keeps cents that a double of trillions loses.
-    floors = {name: F.min(column(name)).over(whole) for name in amounts}
-    points = trailing_years(snapshots, keys, years).withColumns(
-        {
-            "_weeks": F.datediff(DATE, F.max(DATE).over(whole)) / 7,
-            **{f"_above_{name}": (column(name) - floors[name]).cast("double") for name in amounts},
-        }
-    )
-
-    def line(name: str) -> Column:
-        above, weeks = column(f"_above_{name}"), F.col("_weeks")
-        slope = F.regr_slope(above, weeks)
-        at_last_date = F.min(column(name)).cast("double") + F.regr_intercept(above, weeks)
-        return F.struct(
-            F.lit(name).alias(CATEGORY),
-            F.count(above).alias("n_points"),
-            slope.alias("slope_per_week"),
-            (at_last_date + slope * weeks_ahead).alias("projected_amount"),
+    days_from_last = F.datediff(DATE, F.max(DATE).over(whole_series(keys))).cast("long")
+    recent = trailing_years(snapshots.withColumn("_day", days_from_last), keys, years)
+    # Unlike unpivot, a generator keeps the window's partitioning, so grouping needs no shuffle.
+    cells = [
+        F.struct(F.lit(name).alias(CATEGORY), column(name).alias(AMOUNT))
+        for name in amount_columns(snapshots, keys)
+    ]
+    points = recent.select(*keys, "_day", F.inline(F.array(*cells)))
+
+    # The sums are exact, so cents count beside trillions and a flat line has a slope of exactly 0.
+    x, y, n = F.col("_day"), F.col(AMOUNT), F.count("*")
+    covariation = n * F.sum(x * y) - F.sum(x) * F.sum(y)
+    slope_per_day = F.try_divide(covariation.cast("double"), n * n * F.var_pop(x))
+    projected = F.sum(y).cast("double") / n + slope_per_day * (7 * weeks_ahead - F.avg(x))
+    return (
+        points.where(y.isNotNull())
+        .groupBy(*keys, CATEGORY)
+        .agg(
+            n.alias("n_points"),
+            (7 * slope_per_day).alias("slope_per_week"),
+            projected.alias("projected_amount"),
         )
-
-    lines = points.groupBy(*keys).agg(F.array(*map(line, amounts)).alias("_lines"))
-    return lines.select(*keys, F.inline("_lines")).where(F.col("n_points") >= 2)
+        .where(F.col("n_points") >= 2)
+    )

@@ -2,11 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.columns import column
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# What a hash table spends on each row and each field, apart from the values.
+_ROW_OVERHEAD_BYTES = 48
+_FIELD_OVERHEAD_BYTES = 24
+
+
+def bytes_in_memory(names: Sequence[str]) -> Column:
+    """An aggregate that measures how large these columns would be as a broadcast."""
+    values = F.octet_length(F.concat_ws("", *(column(name).cast("string") for name in names)))
+    overhead = _ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(names)
+    return F.coalesce(F.sum(values + overhead), F.lit(0))
+
+
+def join_strategy(n_bytes: int) -> str:
+    """The hint for a join side of measured size: broadcast if it is small, else sort and merge."""
+    return "broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge"
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from tidebook.columns import Keys
+from tidebook.columns import DATE, Keys
 from tidebook.operators.archives import file_entries, parse_files, rejected_files
 from tidebook.operators.shape import coerce_long, coerce_wide, split_total, wide_to_long
 from tidebook.session import run_together
@@ -19,14 +19,17 @@ PARQUET = Layout(partition=BY_YEAR)
 def export_store(spark: SparkSession, folder: str) -> dict[str, Table]:
     """Rewrite ``exports/``: the wide and the long form of the store, as CSV and as Parquet.
 
-    The store is already sorted and grouped by year, so no export needs a shuffle.
+    The wide CSV, which people read, is sorted by series and date across its files. The others
+    keep the order of the store's files and need no shuffle.
     """
     store = Store.open(spark, folder)
     wide = store.snapshots()
+    long = wide_to_long(wide, store.keys)
     writes = {
-        f"{form}_{layout.file_format}": (rows, layout)
-        for form, rows in (("wide", wide), ("long", wide_to_long(wide, store.keys)))
-        for layout in (CSV, PARQUET)
+        "wide_csv": (wide, Layout((*store.keys, DATE), file_format="csv")),
+        "wide_parquet": (wide, PARQUET),
+        "long_csv": (long, CSV),
+        "long_parquet": (long, PARQUET),
     }
     actions = (
         partial(Table(spark, f"{folder}/exports/{name}", layout).replace, rows)

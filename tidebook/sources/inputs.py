@@ -1,7 +1,7 @@
 """Reading data that other tools wrote, without trusting its types."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -11,8 +11,10 @@ from tidebook.sources.table import CSV_DIALECT, Table
 
 Input = DataFrame | str
 
-# monotonically_increasing_id counts the rows of a task in this many low bits.
-_ROW_BITS = 33
+SPLIT_CSV_SETTING = "spark.tidebook.splitCsvFiles"
+
+# A line number holds the file's number above this many bits for the place within the file.
+_PLACE_BITS = 41
 
 
 def read_input(spark: SparkSession, source: Input, number_lines: bool = False) -> DataFrame:
@@ -44,8 +46,13 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
 
     Short rows are padded with nulls. A row longer than the header or a differing header ends the
     read with an error, where Spark would otherwise drop or swap values silently.
+
+    Each file is read by one task, since a cell may hold a line break. If none does, set
+    ``spark.tidebook.splitCsvFiles`` to let many tasks share a large file.
     """
-    options = CSV_DIALECT | {"multiLine": True, "enforceSchema": False}
+    splittable = spark.conf.get(SPLIT_CSV_SETTING, "false").lower() == "true"
+    checks = {"enforceSchema": False, "columnPruning": False}
+    options = CSV_DIALECT | checks | {"multiLine": not splittable}
     names = spark.read.options(**options).csv(path).columns
     schema = StructType([StructField(name, StringType()) for name in (*names, "_uneven")])
     rows = spark.read.options(**options, columnNameOfCorruptRecord="_uneven").csv(path, schema)
@@ -78,10 +85,16 @@ def _listing(scan: DataFrame) -> DataFrame:
 
 
 def _in_file_order(scan: DataFrame) -> DataFrame:
-    row_no = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+    """Number CSV lines. A block has fewer lines than bytes, so they count on from its offset."""
+    origin = {
+        "_file": F.input_file_name(),
+        "_block": F.input_file_block_start(),
+        "_read": F.monotonically_increasing_id(),
+    }
+    in_block = F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_read"))
     return (
-        scan.withColumns({"_file": F.input_file_name(), LINE: row_no})
+        scan.withColumns(origin)
         .join(_listing(scan).withColumnRenamed("file_id", "_file"), "_file", "left")
-        .withColumn(LINE, F.shiftleft("_file_no", _ROW_BITS) + F.col(LINE))
-        .drop("_file", "_file_no")
+        .withColumn(LINE, F.shiftleft("_file_no", _PLACE_BITS) + F.col("_block") + in_block)
+        .drop(*origin, "_file_no")
     )

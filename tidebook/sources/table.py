@@ -22,7 +22,7 @@ from pyspark.sql.types import DateType, DecimalType, StringType, StructField, St
 from tidebook.columns import DATE, YEAR, column, require_same_columns
 from tidebook.errors import ConcurrentWriteError, MissingStoreError
 from tidebook.operators.dedupe import keep_last
-from tidebook.operators.joins import join_null_safe
+from tidebook.operators.joins import bytes_in_memory, join_null_safe, join_strategy
 from tidebook.sources.folders import Folder
 
 BY_YEAR = (YEAR, f"coalesce(year({DATE}), 0)")
@@ -36,12 +36,7 @@ CSV_DIALECT = {
 }
 # Quoted line breaks keep a CSV file from being split between tasks, so files are kept moderate.
 _CSV_WRITING = CSV_DIALECT | {"lineSep": "\n", "emptyValue": "", "maxRecordsPerFile": 2_000_000}
-_CSV_READING = CSV_DIALECT | {
-    "lineSep": "\n",
-    "multiLine": True,
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-}
+_CSV_READING = CSV_DIALECT | {"lineSep": "\n", "enforceSchema": False, "mode": "FAILFAST"}
 
 _MANIFEST = "_manifest.json"
 _VERSION_DIGITS = 8
@@ -133,17 +128,14 @@ class Table:
 
         Only their partitions are scanned, and a small batch filters them without a shuffle.
         """
-        key, partitions = self.layout.key, None
-        if self.layout.partition:
-            partitions = rows.agg(F.collect_set(F.expr(self.layout.partition[1]))).first()[0]
-        wanted = rows.select(*map(column, key))
-        return join_null_safe(self.read(partitions), wanted, key, "left_semi")
+        return self._probe(rows)[0]
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of the given rows whose key the table lacks."""
         if not self.exists():
             return rows
-        stored_keys = self.matching(rows).select(*map(column, self.layout.key))
+        stored, strategy = self._probe(rows)
+        stored_keys = stored.select(*map(column, self.layout.key)).hint(strategy)
         return join_null_safe(rows, stored_keys, self.layout.key, "left_anti")
 
     def replace(self, rows: DataFrame) -> Table:
@@ -173,7 +165,7 @@ class Table:
         written = self._write(_conformed(rows, parent.schema))
         if not written.folders:
             return self
-        if not self._overlap(parent, written):
+        if self.matching(self._rows(written)).isEmpty():
             return self._publish(parent, _extended(parent, written))
         patched = replace(parent, patches=[*parent.patches, written.folders])
         if len(patched.patches) > _MAX_PATCHES:
@@ -226,10 +218,10 @@ class Table:
         if not folders:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in manifest.schema]
             return self.spark.range(0).where(F.lit(False)).select(*nulls)
-        file_format = manifest.layout.file_format
-        options = _CSV_READING if file_format == "csv" else {}
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, file_format, manifest.schema, **options)
+        reader = self.spark.read.format(manifest.layout.file_format).schema(manifest.schema)
+        if manifest.layout.file_format == "csv":
+            reader = reader.options(**_CSV_READING, multiLine=_may_break_lines(manifest.schema))
+        return reader.load([f"{self.path}/{folder}" for folder in folders])
 
     def _rows(self, manifest: _Manifest) -> DataFrame:
         rows = self._load(manifest, manifest.folders)
@@ -247,12 +239,18 @@ class Table:
         stacked = reduce(DataFrame.unionByName, numbered)
         return keep_last(stacked, manifest.layout.key, ["_patch"]).drop("_patch")
 
-    def _overlap(self, stored: _Manifest, written: _Manifest) -> bool:
-        if self.layout.partition:
-            stored = stored.narrowed([_partition_of(folder) for folder in written.folders])
-        key, stored_rows = self.layout.key, self._load(stored, stored.all_folders())
-        new_keys = self._rows(written).select(*map(column, key))
-        return not join_null_safe(stored_rows, new_keys, key, "left_semi").isEmpty()
+    def _probe(self, rows: DataFrame) -> tuple[DataFrame, str]:
+        """The matching stored rows, and the join strategy that the size of the given keys allows.
+
+        The keys are measured, because sorted keys compress too well for Spark to go by file size.
+        """
+        key, partition = self.layout.key, self.layout.partition
+        wanted = rows.select(*map(column, key))
+        touched = F.collect_set(F.expr(partition[1])) if partition else F.lit(None)
+        partitions, n_bytes = wanted.agg(touched, bytes_in_memory(key)).first()
+        strategy = join_strategy(n_bytes)
+        stored = join_null_safe(self.read(partitions), wanted.hint(strategy), key, "left_semi")
+        return stored, strategy
 
     def _write(self, rows: DataFrame) -> _Manifest:
         """Write the next numbered folder. It is not part of the table until it is published."""
@@ -283,6 +281,10 @@ def _partition_of(folder: str) -> str:
     return folder.partition("=")[2]
 
 
+def _may_break_lines(schema: StructType) -> bool:
+    return any(isinstance(f.dataType, StringType) or not f.name.isprintable() for f in schema)
+
+
 def _extended(parent: _Manifest, written: _Manifest) -> _Manifest:
     return replace(parent, version=written.version, folders=[*parent.folders, *written.folders])
 
