@@ -91,7 +91,7 @@ def _numbered(rng, rows):
     """Arrival order is unrelated to dates, and load times to arrival order."""
     ids = rng.sample(range(-50, 10 * len(rows)), len(rows))
     for row, line_id in zip(rows, ids, strict=True):
-        loaded_at = datetime(2026, 1, 1) + timedelta(hours=rng.randrange(99))
+        loaded_at = datetime(2024, 12, 30) + timedelta(hours=rng.randrange(99))
         row.update(line_id=line_id, loaded_at=loaded_at)
     return rows
 

@@ -169,13 +169,32 @@ def test_projections_keep_cents_of_trillions_and_exact_zeros(spark):
     assert slopes == [("a", 0), ("total", pytest.approx(0.01, rel=1e-12))]
 
 
-def test_planted_anomalies_outscore_ordinary_weeks(spark):
+def ordinary_weeks():
     rng, rows = random.Random(9), {}
     for fund in range(30):
         a, b = (10 ** (5 + fund % 7) * rng.uniform(1, 2) for _ in range(2))
         for number in range(40):
             a, b = a * rng.gauss(1, 0.003), b * rng.gauss(1, 0.003)
             rows[fund, number] = (a, b, a + b)
+    return rows
+
+
+def flagged_among(spark, rows):
+    series = frame(spark, TWO_PARTS, *((f, week(n), *amounts) for (f, n), amounts in rows.items()))
+    return score_snapshots(series, ["fund"]).where("is_anomaly")
+
+
+def test_frequent_anomalies_do_not_hide_each_other(spark):
+    rows = {
+        (fund, number): (a, b, total) if number % 7 else (a * 0.8, b * 0.8, total)
+        for (fund, number), (a, b, total) in ordinary_weeks().items()
+    }
+    expected = [(fund, str(week(number))) for fund, number in rows if number % 7 == 0]
+    assert values(flagged_among(spark, rows), "fund", "as_of_date") == expected
+
+
+def test_planted_anomalies_are_flagged_for_their_cause(spark):
+    rows = ordinary_weeks()
     planted = {
         "growth": lambda a, b: (2 * a, 2 * b, 2 * (a + b)),
         "mix_shift": lambda a, b: (a + b, 0, a + b),
@@ -183,9 +202,7 @@ def test_planted_anomalies_outscore_ordinary_weeks(spark):
     }
     for fund, spoil in enumerate(planted.values()):
         rows[fund, 39] = spoil(*rows[fund, 39][:2])
-    series = frame(spark, TWO_PARTS, *((f, week(n), *amounts) for (f, n), amounts in rows.items()))
-    flagged = score_snapshots(series, ["fund"]).where("is_anomaly")
-    assert values(flagged, "fund", "as_of_date", "main_factor") == [
+    assert values(flagged_among(spark, rows), "fund", "as_of_date", "main_factor") == [
         (fund, str(week(39)), factor) for fund, factor in enumerate(planted)
     ]
 

@@ -54,14 +54,15 @@ def snapshot_factors(series: DataFrame, keys: Keys = ()) -> DataFrame:
 def score_snapshots(series: DataFrame, keys: Keys = (), threshold: float = 5.0) -> DataFrame:
     """Each snapshot's factors, its ``score`` and the ``main_factor`` behind it.
 
-    The score is the Mahalanobis distance from a normal week. What is normal is learnt twice, the
-    second time without the snapshots that the first model flags, so they cannot hide each other.
+    The score is the Mahalanobis distance from a normal week. Anomalies would widen a model of all
+    snapshots and so hide each other. It is therefore fitted again to the snapshots of at most
+    average distance, and once more to all those that this stricter model finds normal.
     """
     tamed = {f"_{name}": F.asinh(F.col(name) / _NOISE) for name in FACTORS}
     factors = materialize(snapshot_factors(series, keys).withColumns(tamed))
-    no_data = Moments(np.zeros(len(FACTORS)), np.eye(len(FACTORS)))
-    rough = moments_of(factors, _TAMED) or no_data
-    normal = moments_of(factors.where(sum(_parts(rough)) <= threshold**2), _TAMED) or rough
+    normal = moments_of(factors, _TAMED) or Moments(np.zeros(len(FACTORS)), np.eye(len(FACTORS)))
+    for squared_limit in (len(FACTORS), threshold**2):
+        normal = moments_of(factors.where(sum(_parts(normal)) <= squared_limit), _TAMED) or normal
 
     parts = F.col("_parts")
     score = F.sqrt(sum(parts[index] for index in range(len(FACTORS))))

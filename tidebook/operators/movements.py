@@ -10,7 +10,7 @@ from tidebook.columns import AMOUNT, CATEGORY, DATE, TOTAL, YEAR, Keys, amount_c
 from tidebook.functions.dates import week_start
 from tidebook.functions.names import is_total
 from tidebook.operators.dedupe import first_entries
-from tidebook.operators.periods import by_date, so_far
+from tidebook.operators.periods import with_run_start
 from tidebook.operators.shape import unpivot_amounts
 from tidebook.operators.trends import rolling_terms, weekly_change
 from tidebook.settings import CHARTS
@@ -64,11 +64,8 @@ def trend_runs(series: DataFrame, keys: Keys = (), window: int = CHARTS.window)
     rows = series.select(
         *keys, DATE, weekly_change(keys).alias(_CHANGE), direction.alias("direction")
     )
-    turns = ~F.col("direction").eqNullSafe(F.lag("direction").over(by_date(keys)))
     return (
-        rows.where(F.col(_CHANGE).isNotNull())
-        .withColumn("_turn", F.when(turns, F.col(DATE)))
-        .withColumn("start_date", F.max("_turn").over(so_far(keys)))
+        with_run_start(rows.where(F.col(_CHANGE).isNotNull()), F.col("direction"), keys)
         .groupBy(*keys, "start_date", "direction")
         .agg(
             F.max(DATE).alias("end_date"),

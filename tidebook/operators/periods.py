@@ -36,6 +36,13 @@ def whole_series(keys: Keys = ()) -> WindowSpec:
     return by_date(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def with_run_start(series: DataFrame, value: Column, keys: Keys = ()) -> DataFrame:
+    """Add ``start_date``: since when the value has been the same in every row of the series."""
+    changes = ~value.eqNullSafe(F.lag(value).over(by_date(keys)))
+    marked = series.withColumn("start_date", F.when(changes, F.col(DATE)))
+    return marked.withColumn("start_date", F.max("start_date").over(so_far(keys)))
+
+
 def weekly_calendar(portfolios: DataFrame, today: date, keys: Keys = ()) -> DataFrame:
     """Each series' reporting dates from ``start_date`` to ``end_date``, or to today while open."""
     end = F.coalesce("end_date", F.lit(today))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.columns import DATE, LINE, TOTAL
-from tidebook.operators import audits, profiles, reconcile
+from tidebook.operators import audits, deliveries, profiles, reconcile
 from tidebook.operators.findings import wide_findings
 from tidebook.operators.rules import NEGATIVE_COMPONENT, NUMERIC, RECONCILE
 from tidebook.plans import validation
@@ -118,6 +118,16 @@ def wide_long_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(reconcile.total_disagreements(wide, long, KEYS))
 
 
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each portfolio's weeks were first loaded, per year."""
+    return deliveries.delivery_lag(table(spark, data_dir, "holdings_wide"), KEYS)
+
+
+def frozen_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four or more snapshots in a row with the very same amounts, the sign of a stuck feed."""
+    return present(deliveries.frozen_stretches(table(spark, data_dir, "holdings_wide"), KEYS))
+
+
 def wide_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns of each portfolio's wide text."""
     return profiles.wide_profile(table(spark, data_dir, "wide_text"), KEYS)

@@ -179,6 +179,21 @@ compared AS (
 SELECT compared.* FROM compared JOIN spans USING (portfolio_id)
 WHERE finding IS NOT NULL AND as_of_date BETWEEN opens AND closes"""
 
+DELIVERY_LAG = f"""WITH {STORE}
+SELECT portfolio_id, year(as_of_date)::INT AS as_of_year, count(*) AS n_weeks,
+       count(*) FILTER (waited > 7) AS n_overdue, median(waited) AS median_days,
+       max(waited)::INT AS max_days
+FROM (SELECT *, loaded_at::DATE - as_of_date AS waited FROM store) GROUP BY ALL"""
+
+FROZEN_STRETCHES = f"""WITH {STORE},
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY as_of_date)
+        - row_number() OVER (PARTITION BY portfolio_id, {each("@")} ORDER BY as_of_date) AS stretch
+    FROM store)
+SELECT portfolio_id, min(as_of_date) AS start_date, max(as_of_date) AS end_date,
+       count(*) AS n_rows, total::DOUBLE AS total
+FROM numbered GROUP BY portfolio_id, stretch, {each("@")} HAVING count(*) >= 4"""
+
 WIDE_PROFILE = f"""
 SELECT portfolio_id, count(*) AS n_rows, 'as_of_date|{each("@", glue="|")}' AS column_names
 FROM wide_text GROUP BY portfolio_id"""

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidebook.columns import CATEGORY, DATE, LINE, LOADED_AT, ORIGIN, TOTAL
+from tidebook.operators import deliveries
 from tidebook.operators.dedupe import keep_first
 from tidebook.operators.hot_groups import with_position
 from tidebook.operators.revisions import discarded_revisions
 from tidebook.operators.rules import WARNINGS, checked_wide
 from tidebook.operators.shape import coerce_wide
 from tidebook.plans import loading, upkeep
-from tidebook.queries.dataset import KEYS, imported_store, present, table
+from tidebook.queries.dataset import KEYS, YEAR_START, imported_store, present, table
 from tidebook.session import scratch_folder
 from tidebook.sources.store import INCOMING, REVISED
 from tidebook.sources.table import Table
@@ -77,6 +78,12 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(upkeep.write_version_history(spark, wide, path, KEYS).read())
 
 
+def figures_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's latest figures as they were known when this year began."""
+    wide = table(spark, data_dir, "holdings_wide")
+    return present(deliveries.figures_as_known(wide, YEAR_START, KEYS))
+
+
 def incremental_trend_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a written trend table that the landed weeks insert or update."""
     path = scratch_folder(spark, "trend")

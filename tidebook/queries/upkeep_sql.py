@@ -71,6 +71,10 @@ SELECT portfolio_id, as_of_date, (row_number() OVER v)::INT AS version_no, line_
        loaded_at AS valid_from, lead(loaded_at) OVER v AS valid_to
 FROM starts WINDOW v AS (PARTITION BY portfolio_id, as_of_date ORDER BY line_id)"""
 
+FIGURES_AS_KNOWN = f"""WITH known AS (FROM holdings_wide WHERE year(loaded_at) < 2025)
+SELECT line_id, portfolio_id, loaded_at, as_of_date, {DOUBLES}
+FROM ({first_rows("known", order="line_id DESC")})"""
+
 
 def _exact_trend(source: str) -> str:
     """Twelve times the mean of up to four changes is a whole number of cents."""
