@@ -7,11 +7,12 @@ from urllib.error import HTTPError
 import pytest
 
 from tests.builders import RESPONSES, frame, values
+from tidebook.operators import joins
 from tidebook.plans.ingest import backfill, land_payloads
 from tidebook.settings import RetryPolicy
 from tidebook.sources import download
 from tidebook.sources.fetch import with_urls
-from tidebook.sources.recorded import RecordedSource
+from tidebook.sources.recorded import LatestRecordedSource, RecordedSource
 from tidebook.sources.table import Table
 from tidebook.sources.web import WebSource
 
@@ -70,10 +71,30 @@ def calls(tmp_path):
     return [len(path.read_text().split()) for path in sorted(tmp_path.glob("*.calls"))]
 
 
-def test_a_recorded_source_ignores_repeats_and_stops_at_the_first_success(recorded, requests):
+@pytest.fixture(params=["few_requests", "too_many_to_broadcast"])
+def either_join(request, monkeypatch):
+    if request.param == "too_many_to_broadcast":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+
+
+def test_a_replay_ignores_repeats_and_stops_at_the_first_success(recorded, requests, either_join):
     assert values(recorded.fetch(requests), *OUTCOME) == EXPECTED
 
 
+def test_a_replay_of_latest_answers_takes_the_last_usable_one(recorded, requests, either_join):
+    outcomes = LatestRecordedSource(recorded.responses).fetch(requests.where("fund > 2"))
+    assert values(outcomes, "fund", "response_id", "error") == [
+        (3, None, "empty_body"),
+        (4, 304, None),
+        (5, 205, None),
+    ]
+
+
+def test_refetching_from_a_replay_goes_on_until_the_log_ends(recorded, requests, either_join):
+    outcomes = recorded.refetch(requests, ["total"], RetryPolicy(attempts=1))
+    assert values(outcomes, "fund", "n_rounds") == [(1, 1), (2, 3), (3, 6), (4, 4), (5, 3)]
+
+
 def test_rereading_a_web_sources_answers_makes_no_further_calls(web, requests, tmp_path, pauses):
     outcomes = web.fetch(requests)
     assert values(outcomes, *OUTCOME) == values(outcomes, *OUTCOME) == EXPECTED

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tidebook.columns import column
 
+BROADCAST = "broadcast"
+MERGE = "merge"
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 # What a hash table spends on each row and each field, apart from the values.
@@ -23,7 +25,7 @@ def bytes_in_memory(names: Sequence[str]) -> Column:
 
 def join_strategy(n_bytes: int) -> str:
     """The hint for a join side of measured size: broadcast if it is small, else sort and merge."""
-    return "broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge"
+    return BROADCAST if n_bytes <= MAX_BROADCAST_BYTES else MERGE
 
 
 def join_null_safe(

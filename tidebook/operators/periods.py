@@ -15,6 +15,7 @@ from tidebook.functions.dates import (
 )
 from tidebook.operators.dedupe import dated
 from tidebook.operators.shape import typed_date
+from tidebook.session import spread
 from tidebook.settings import CHARTS
 
 # The quick views of a chart and how many months each reaches back; None is the whole history.
@@ -99,7 +100,7 @@ def pending_weeks(
 
     Given ``portfolios``, a series also stops at its own ``end_date``.
     """
-    cursors, end = high_water_mark(rows, keys), F.lit(today)
+    cursors, end = spread(high_water_mark(rows, keys), keys), F.lit(today)
     if portfolios is not None:
         cursors = cursors.join(portfolios.select(*keys, "end_date"), list(keys), "left")
         end = F.least(end, typed_date(portfolios, "end_date"))

@@ -22,7 +22,7 @@ from tidebook.operators.payloads import (
 )
 from tidebook.operators.periods import missing_weeks, pending_weeks, weekly_requests
 from tidebook.operators.revisions import compare_snapshots
-from tidebook.session import materialize, run_together
+from tidebook.session import materialize, run_together, spread
 from tidebook.settings import RETRIES, RetryPolicy
 from tidebook.sources.fetch import SnapshotSource
 from tidebook.sources.store import FETCHED, Store
@@ -172,7 +172,7 @@ def land_payloads(
 
 def _requests(store: Store, series: DataFrame | None, start: date, end: date) -> DataFrame:
     each = series.select(*store.keys).distinct() if store.keys else store.spark.range(1)
-    return weekly_requests(each, start, end, store.keys)
+    return weekly_requests(spread(each, store.keys), start, end, store.keys)
 
 
 def _usual_amounts(payloads: DataFrame) -> list[str]:

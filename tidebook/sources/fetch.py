@@ -27,7 +27,7 @@ class SnapshotSource(ABC):
 
     @abstractmethod
     def answers(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        """The answers to each request, numbered by ``attempt``: at least one row, at most all."""
+        """The answers to the requests, numbered by ``attempt``. Silence needs no row."""
 
     @abstractmethod
     def repeated_answers(
@@ -35,12 +35,12 @@ class SnapshotSource(ABC):
     ) -> DataFrame:
         """The answers when asking again and again, with a ``round_no`` for each set of attempts.
 
-        A source may stop once a request is satisfied. One that got no answer at all has number 0.
+        A source may stop answering a request once it is satisfied.
         """
 
     def fetch(self, requests: DataFrame, policy: RetryPolicy = RETRIES) -> DataFrame:
         """One payload per request: its first usable answer, or else why it was ``'skipped'``."""
-        outcome = settle(self.answers(requests, policy), requests.columns)
+        outcome = _for_each(requests, settle(self.answers(requests, policy), requests.columns))
         succeeded = F.col("error").isNull()
         attempts = F.when(succeeded, F.col("attempt")).otherwise(policy.attempts)
         waits = [policy.waited_before(attempt + 1) for attempt in range(policy.attempts)]
@@ -65,7 +65,8 @@ class SnapshotSource(ABC):
         answers = self.repeated_answers(requests, policy, amounts)
         outcomes = settle(answers, [*requests.columns, "round_no"])
         final = _first_or_last(outcomes, requests.columns, "round_no", is_satisfied(amounts))
-        return final.withColumnRenamed("round_no", "n_rounds")
+        counted = final.withColumnRenamed("round_no", "n_rounds")
+        return _for_each(requests, counted).fillna({"n_rounds": 0})
 
 
 def settle(answers: DataFrame, request: Sequence[str]) -> DataFrame:
@@ -100,6 +101,15 @@ def with_urls(requests: DataFrame, template: str = SUMMARY_URL) -> DataFrame:
     return requests.withColumn("url", url)
 
 
+def _for_each(requests: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Every request with its payload, or with the error that nothing answered it."""
+    # Payloads are already sorted by request, and far larger than they look on disk, so merging is
+    # both cheaper and safer than a broadcast.
+    joined = requests.join(payloads.hint("merge"), requests.columns, "left")
+    error = F.when(F.col("attempt").isNull(), NO_ANSWER).otherwise(F.col("error"))
+    return joined.withColumn("error", error)
+
+
 def _first_or_last(rows: DataFrame, key: Sequence[str], number: str, wanted: Column) -> DataFrame:
     """Per key, the wanted row with the lowest number, or else the row with the highest."""
     preference = F.when(wanted, F.col(number)).otherwise(2**62 - F.col(number))

@@ -1,8 +1,6 @@
-"""A source that replays a log of responses, for reprocessing without the network."""
+"""Sources that replay a log of responses, for reprocessing without the network."""
 
-from __future__ import annotations
-
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -11,11 +9,14 @@ from pyspark.sql import functions as F
 from tidebook.columns import RESPONSE
 from tidebook.operators.dedupe import keep_last
 from tidebook.operators.hot_groups import with_position
+from tidebook.operators.joins import BROADCAST, bytes_in_memory, join_strategy
 from tidebook.operators.payloads import distinct_responses, parse_responses
 from tidebook.session import materialize
 from tidebook.settings import RetryPolicy
 from tidebook.sources.fetch import SnapshotSource, series_keys
 
+_ANSWER = (RESPONSE, "http_status", "body")
+
 
 @dataclass(frozen=True)
 class RecordedSource(SnapshotSource):
@@ -24,31 +25,28 @@ class RecordedSource(SnapshotSource):
     responses: DataFrame
 
     def answers(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        # Spark applies the limit within each task first, so a much-asked request shuffles few rows.
         attempt = F.row_number().over(Window.partitionBy(*requests.columns).orderBy(RESPONSE))
-        earliest = (
-            distinct_responses(self.responses, series_keys(requests))
-            .withColumn("attempt", attempt)
-            .where(F.col("attempt") <= policy.attempts)
-        )
-        return _answer(requests, earliest)
+
+        def earliest(responses: DataFrame) -> DataFrame:
+            # Spark applies this limit within each task first, so a much-asked request stays small.
+            distinct = distinct_responses(responses, series_keys(requests))
+            numbered = distinct.withColumn("attempt", attempt)
+            return numbered.where(F.col("attempt") <= policy.attempts)
+
+        return _chosen_for(requests, self.responses, earliest)
 
     def repeated_answers(
         self, requests: DataFrame, policy: RetryPolicy, amounts: Sequence[str]
     ) -> DataFrame:
         request = requests.columns
-        asked = self.responses.join(requests, request, "left_semi").dropDuplicates([RESPONSE])
-        distinct = materialize(asked.select(*request, RESPONSE, "http_status", "body"))
+        asked = self.responses.join(requests.hint(_strategy(requests)), request, "left_semi")
+        distinct = materialize(asked.select(*request, *_ANSWER).dropDuplicates([RESPONSE]))
         earlier = F.col("position") - 1
-        numbered = with_position(distinct, request, [RESPONSE]).withColumns(
-            {
-                "round_no": (F.floor(earlier / policy.attempts) + 1).cast("int"),
-                "attempt": (earlier % policy.attempts + 1).cast("int"),
-            }
+        return with_position(distinct, request, [RESPONSE]).select(
+            *distinct.columns,
+            (F.floor(earlier / policy.attempts) + 1).cast("int").alias("round_no"),
+            (earlier % policy.attempts + 1).cast("int").alias("attempt"),
         )
-        unanswered = requests.join(distinct.select(*request).distinct(), request, "left_anti")
-        silence = unanswered.withColumns({"round_no": F.lit(0), "attempt": F.lit(1)})
-        return numbered.drop("position").unionByName(silence, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -58,23 +56,38 @@ class LatestRecordedSource(SnapshotSource):
     responses: DataFrame
 
     def answers(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        judged = parse_responses(distinct_responses(self.responses, series_keys(requests))).select(
-            *requests.columns, RESPONSE, "http_status", "body", F.isnull("error").alias("_usable")
-        )
-        latest = keep_last(judged, requests.columns, ["_usable", RESPONSE])
+        request = requests.columns
         # A request that only ever failed would fail the same way on every attempt.
         attempt = F.when(F.col("_usable"), 1).otherwise(policy.attempts)
-        return _answer(requests, latest.withColumn("attempt", attempt).drop("_usable"))
+
+        def latest(responses: DataFrame) -> DataFrame:
+            payloads = parse_responses(responses).withColumn("_usable", F.isnull("error"))
+            chosen = keep_last(payloads, request, ["_usable", RESPONSE])
+            return chosen.select(*request, *_ANSWER, attempt.alias("attempt"))
+
+        return _chosen_for(requests, self.responses, latest)
 
     def repeated_answers(
         self, requests: DataFrame, policy: RetryPolicy, amounts: Sequence[str]
     ) -> DataFrame:
-        answered = F.col(RESPONSE).isNotNull()
-        return self.answers(requests, policy).withColumn("round_no", answered.cast("int"))
+        return self.answers(requests, policy).withColumn("round_no", F.lit(1))
+
+
+def _strategy(requests: DataFrame) -> str:
+    """Measured, because Spark cannot see how many weeks a short list of series unfolds into."""
+    return join_strategy(requests.agg(bytes_in_memory(requests.columns)).first()[0])
+
 
+def _chosen_for(
+    requests: DataFrame, responses: DataFrame, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The few responses that ``choose`` picks per request, for the given requests only.
 
-def _answer(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each request with its responses, or with one empty answer if it has none."""
-    # The responses arrive sorted by request, and their bodies are far larger than they look on
-    # disk, so merging is both cheaper and safer than a broadcast.
-    return requests.join(responses.hint("merge"), requests.columns, "left").fillna({"attempt": 1})
+    Few requests filter the log before anything is shuffled. Many are merged with it afterwards,
+    when no request has enough rows left to skew the join.
+    """
+    strategy = _strategy(requests)
+    wanted = requests.hint(strategy)
+    if strategy == BROADCAST:
+        return choose(responses.join(wanted, requests.columns, "left_semi"))
+    return choose(responses).join(wanted, requests.columns, "left_semi")
