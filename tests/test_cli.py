@@ -4,7 +4,7 @@ import shlex
 
 import pytest
 
-from tests.builders import MONEY, RESPONSES, frame, land, values
+from tests.builders import RESPONSES, frame, land, values
 from tidebook.cli import main
 from tidebook.sources.table import Table
 
@@ -76,11 +76,12 @@ def test_a_refused_run_gives_its_reason_and_status_1(run, tmp_path, capsys):
     assert "no store" in capsys.readouterr().err
 
 
-def test_a_stream_drains_its_landing_folder(spark, run, read, tmp_path):
-    schema = f"as_of_date date, total {MONEY}"
-    land(tmp_path / "landing", "first", frame(spark, schema, ("2025-01-01", -1), (None, 1)))
-    assert run(f"stream quality @/landing @/monitor --schema '{schema}'") == 0
-    assert read("monitor/rule_counts", "n_rows", "n_bad_date", "n_negative_total") == [(2, 1, 1)]
+def test_bad_rows_never_stop_a_stream_of_csv_files(run, read, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.csv").write_text('as_of_date,total\n2025-01-01,-1\nx\n,"1\n2"\n')
+    schema = "as_of_date string, total string"
+    assert run(f"stream quality @/landing @/monitor --format csv --schema '{schema}'") == 0
+    assert read("monitor/rule_counts") == [(3, 2, 2, 1, 0, 0, None)]
 
 
 def test_a_query_is_written_by_name(spark, run, tmp_path, awkward_dir):

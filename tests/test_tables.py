@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import MONEY, files_under, frame, stopped_before_publishing, values
-from tidebook.errors import ConcurrentWriteError, MissingStoreError, SchemaError
+from tidebook.errors import ConcurrentWriteError, MissingStoreError, SchemaError, TidebookError
 from tidebook.operators import joins
 from tidebook.plans import exports
 from tidebook.plans.upkeep import compact
 from tidebook.sources.folders import Folder
 from tidebook.sources.inputs import SPLIT_CSV_SETTING, read_deliveries
-from tidebook.sources.table import BY_YEAR, Layout, Table
+from tidebook.sources.manifest import BY_YEAR, Layout
+from tidebook.sources.table import Table
 
 DATED = "as_of_date date, total int"
 
@@ -43,6 +44,20 @@ def test_a_stopped_write_changes_nothing_and_can_be_repeated(spark, table, write
     assert values(write(table, batch).read()).count(("2025-01-08", 9)) == 1
 
 
+def test_a_table_is_not_created_over_other_files(spark, tmp_path):
+    (tmp_path / "history.csv").write_text("as_of_date,total\n")
+    with pytest.raises(TidebookError, match="other files"):
+        exports.append_csv(spark, frame(spark, DATED), tmp_path)
+
+
+def test_appending_follows_the_layout_that_compaction_gave_a_table(spark, tmp_path):
+    schema = f"line_id int, {DATED}"
+    exports.append_csv(spark, frame(spark, schema, (1, "2024-01-03", 1)), tmp_path)
+    compact(spark, tmp_path, ["as_of_date"])
+    table = exports.append_csv(spark, frame(spark, schema, (2, "2025-01-01", 2)), tmp_path)
+    assert values(table.read([2025])) == [(2, "2025-01-01", 2)]
+
+
 def test_a_write_that_fails_in_a_task_leaves_the_table_readable(table):
     failing = table.read().withColumn("total", F.raise_error("made-up failure").cast("int"))
     with pytest.raises(Exception, match="made-up failure"):

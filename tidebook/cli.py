@@ -265,8 +265,9 @@ def _folders(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "stream",
     _option("job", "what the stream ingests or keeps current", choices=_STREAMS),
-    _option("landing", "folder in which Parquet files arrive"),
+    _option("landing", "folder in which files arrive"),
     _option("folder", "the store, or the folder for the job's tables"),
+    _option("--format", "of the files", choices=("parquet", "csv", "json"), default="parquet"),
     _option("--schema", "columns of the landed files, as SQL DDL", required=True),
     _KEYS,
     _AMOUNTS,
@@ -279,7 +280,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     if "amounts" in options and not args.amounts:
         raise TidebookError(f"the {args.job} stream needs --amounts")
     details = {name: getattr(args, name) for name in options}
-    landing = Landing(args.landing, args.schema, args.files_per_batch, args.interval)
+    landing = Landing(args.landing, args.schema, args.files_per_batch, args.interval, args.format)
     start(spark, landing, args.folder, **details).awaitTermination()
 
 

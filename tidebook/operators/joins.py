@@ -17,7 +17,10 @@ _FIELD_OVERHEAD_BYTES = 24
 
 
 def bytes_in_memory(names: Sequence[str]) -> Column:
-    """An aggregate that measures how large these columns would be as a broadcast."""
+    """An aggregate that measures how large these columns would be as a broadcast.
+
+    Spark goes by file size, which sorted keys understate a hundredfold.
+    """
     values = F.octet_length(F.concat_ws("", *(column(name).cast("string") for name in names)))
     overhead = _ROW_OVERHEAD_BYTES + _FIELD_OVERHEAD_BYTES * len(names)
     return F.coalesce(F.sum(values + overhead), F.lit(0))
@@ -41,6 +44,14 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
+def filter_by_keys(
+    rows: DataFrame, others: DataFrame, key: Sequence[str], key_bytes: int, how: str
+) -> DataFrame:
+    """A semi or anti join with rows whose keys have been measured by :func:`bytes_in_memory`."""
+    keys = others.select(*map(column, key)).hint(join_strategy(key_bytes))
+    return join_null_safe(rows, keys, key, how)
+
+
 def join_days_within(
     spans: DataFrame, days: DataFrame, start: str, end: str, day: str, block_days: int
 ) -> DataFrame:

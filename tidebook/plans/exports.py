@@ -9,8 +9,9 @@ from tidebook.operators.archives import file_entries, parse_files, rejected_file
 from tidebook.operators.shape import coerce_long, coerce_wide, split_total, wide_to_long
 from tidebook.session import run_together
 from tidebook.sources.inputs import Input, read_archive, read_input
+from tidebook.sources.manifest import BY_YEAR, Layout
 from tidebook.sources.store import Store
-from tidebook.sources.table import BY_YEAR, Layout, Table
+from tidebook.sources.table import Table
 
 CSV = Layout(file_format="csv")
 PARQUET = Layout(partition=BY_YEAR)

@@ -25,8 +25,9 @@ from tidebook.operators.revisions import compare_snapshots
 from tidebook.session import materialize, run_together, spread
 from tidebook.settings import RETRIES, RetryPolicy
 from tidebook.sources.fetch import SnapshotSource
+from tidebook.sources.manifest import Layout
 from tidebook.sources.store import FETCHED, Store
-from tidebook.sources.table import Layout, Table
+from tidebook.sources.table import Table
 
 SKIPPED_WEEKS = "skipped_weeks"
 REBUILD_CHANGES = "rebuild_changes"

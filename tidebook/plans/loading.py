@@ -7,7 +7,15 @@ anything. Repeating one with the same batch changes nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.columns import DATE, LINE, Keys, amount_columns, column, require_same_columns
+from tidebook.columns import (
+    BOOKKEEPING,
+    DATE,
+    LINE,
+    Keys,
+    amount_columns,
+    column,
+    require_same_columns,
+)
 from tidebook.operators.dedupe import dated, first_snapshots, keep_last
 from tidebook.operators.revisions import figures
 from tidebook.operators.rules import DATES, FAILURES, NEGATIVE_TOTAL, NUMERIC, checked_wide
@@ -98,6 +106,7 @@ def _dated_batch(store: Store, incoming: Input) -> DataFrame:
 
 def _set_aside(store: Store, name: str, rows: DataFrame) -> None:
     """Keep rows as text. Line numbers repeat between batches, so the whole row is the key."""
-    cells = [column(cell).cast("string") for cell in (DATE, *amount_columns(rows, store.keys))]
-    kept = rows.select(*store.keys, LINE, *cells).distinct()
+    others = rows.drop(*store.keys, *BOOKKEEPING).columns
+    texts = [column(other).cast("string") for other in others]
+    kept = rows.select(*store.keys, LINE, *texts).distinct()
     store.audit(name, kept.columns).upsert(kept)

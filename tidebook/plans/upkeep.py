@@ -12,7 +12,8 @@ from tidebook.operators.shape import coerce_wide
 from tidebook.session import materialize
 from tidebook.settings import CHARTS
 from tidebook.sources.inputs import Input, read_deliveries
-from tidebook.sources.table import BY_YEAR, Layout, Table
+from tidebook.sources.manifest import BY_YEAR, Layout
+from tidebook.sources.table import Table
 
 
 def compact(spark: SparkSession, path: str, key: Sequence[str] | None = None) -> Table:

@@ -22,8 +22,9 @@ from tidebook.session import run_together
 from tidebook.settings import CHARTS, RETRIES, TOLERANCE, ChartSettings, RetryPolicy, Tolerance
 from tidebook.sources.fetch import SnapshotSource
 from tidebook.sources.inputs import Input, read_deliveries
+from tidebook.sources.manifest import Layout
 from tidebook.sources.store import FETCHED, Store
-from tidebook.sources.table import Layout, Table
+from tidebook.sources.table import Table
 
 _FOLDER_PER_CHART = Layout(partition=("chart", "report"))
 _FIGURES = (TOTAL, "weekly_change", "rolling_change", "cumulative_change")

@@ -51,8 +51,7 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     ``spark.tidebook.splitCsvFiles`` to let many tasks share a large file.
     """
     splittable = spark.conf.get(SPLIT_CSV_SETTING, "false").lower() == "true"
-    checks = {"enforceSchema": False, "columnPruning": False}
-    options = CSV_DIALECT | checks | {"multiLine": not splittable}
+    options = CSV_DIALECT | {"multiLine": not splittable, "columnPruning": False}
     names = spark.read.options(**options).csv(path).columns
     schema = StructType([StructField(name, StringType()) for name in (*names, "_uneven")])
     rows = spark.read.options(**options, columnNameOfCorruptRecord="_uneven").csv(path, schema)

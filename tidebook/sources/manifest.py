@@ -1,0 +1,91 @@
+"""The small record that says which folders make up one version of a table."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
+
+from tidebook.columns import DATE, YEAR
+
+BY_YEAR = (YEAR, f"coalesce(year({DATE}), 0)")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table is written.
+
+    ``key`` identifies a row, and files are sorted by it. ``partition`` names the subfolders and
+    gives the SQL expression that assigns rows to them; in a keyed table it may use only the key.
+    """
+
+    key: Sequence[str] = ()
+    partition: Sequence[str] | None = None
+    file_format: str = "parquet"
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """Plain folders, and patches: later writes whose rows override earlier ones by key."""
+
+    version: str
+    layout: Layout
+    schema: StructType
+    folders: Sequence[str] = ()
+    patches: Sequence[Sequence[str]] = ()
+    patch_key_bytes: int = 0
+
+    @classmethod
+    def from_json(cls, text: str) -> Manifest:
+        """Read what :meth:`to_json` wrote."""
+        fields = json.loads(text)
+        layout, schema = Layout(**fields["layout"]), StructType.fromJson(fields["schema"])
+        return cls(**fields | {"layout": layout, "schema": schema})
+
+    def to_json(self) -> str:
+        """The manifest as text."""
+        nested = {"layout": asdict(self.layout), "schema": self.schema.jsonValue()}
+        return json.dumps(vars(self) | nested)
+
+    def all_folders(self) -> list[str]:
+        """The plain folders and those of the patches."""
+        return [folder for part in (self.folders, *self.patches) for folder in part]
+
+    def extended(self, written: Manifest) -> Manifest:
+        """The next version, with newly written rows added."""
+        return replace(self, version=written.version, folders=[*self.folders, *written.folders])
+
+    def patched(self, written: Manifest, key_bytes: int) -> Manifest:
+        """The next version, with newly written rows overriding those of the same key."""
+        return replace(
+            self,
+            version=written.version,
+            patches=[*self.patches, written.folders],
+            patch_key_bytes=self.patch_key_bytes + key_bytes,
+        )
+
+    def unpatched(self) -> Manifest:
+        """The same without its patches."""
+        return replace(self, patches=(), patch_key_bytes=0)
+
+    def narrowed(self, partitions: Collection[object], keep: bool = True) -> Manifest:
+        """The same with only, or with all but, the folders of some partitions."""
+        values = set(map(str, partitions))
+
+        def choose(folders: Sequence[str]) -> list[str]:
+            return [folder for folder in folders if (folder.partition("=")[2] in values) == keep]
+
+        patches = [patch for patch in map(choose, self.patches) if patch]
+        return replace(self, folders=choose(self.folders), patches=patches)
+
+    def as_text(self) -> Manifest:
+        """The same with its dates and amounts declared as text."""
+        fields = [
+            StructField(field.name, StringType())
+            if isinstance(field.dataType, (DateType, DecimalType))
+            else field
+            for field in self.schema
+        ]
+        return replace(self, schema=StructType(fields))

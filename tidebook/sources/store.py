@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tidebook.columns import CATEGORY, DATE, LINE, ORIGIN, Keys, amount_columns, column
 from tidebook.errors import MissingStoreError, SchemaError
 from tidebook.operators.shape import wide_to_long
-from tidebook.sources.table import BY_YEAR, Layout, Table
+from tidebook.sources.manifest import BY_YEAR, Layout
+from tidebook.sources.table import Table
 
 # The values of ``origin``, which tells how a row came into the store.
 IMPORTED = "stored"

@@ -10,22 +10,19 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from tidebook.columns import DATE, YEAR, column, require_same_columns
-from tidebook.errors import ConcurrentWriteError, MissingStoreError
+from tidebook.columns import column, require_same_columns
+from tidebook.errors import ConcurrentWriteError, MissingStoreError, TidebookError
 from tidebook.operators.dedupe import keep_last
-from tidebook.operators.joins import bytes_in_memory, join_null_safe, join_strategy
+from tidebook.operators.joins import bytes_in_memory, filter_by_keys
 from tidebook.sources.folders import Folder
-
-BY_YEAR = (YEAR, f"coalesce(year({DATE}), 0)")
+from tidebook.sources.manifest import Layout, Manifest
 
 # Standard CSV. Spark's defaults would escape quotes with backslashes and trim what it writes.
 CSV_DIALECT = {
@@ -33,73 +30,28 @@ CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "enforceSchema": False,
 }
 # Quoted line breaks keep a CSV file from being split between tasks, so files are kept moderate.
 _CSV_WRITING = CSV_DIALECT | {"lineSep": "\n", "emptyValue": "", "maxRecordsPerFile": 2_000_000}
-_CSV_READING = CSV_DIALECT | {"lineSep": "\n", "enforceSchema": False, "mode": "FAILFAST"}
+_CSV_READING = CSV_DIALECT | {"lineSep": "\n", "mode": "FAILFAST"}
 
 _MANIFEST = "_manifest.json"
 _VERSION_DIGITS = 8
 _MAX_PATCHES = 8
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table is written.
+class Table:
+    """A table at a location.
 
-    ``key`` identifies a row, and files are sorted by it. ``partition`` names the subfolders and
-    gives the SQL expression that assigns rows to them; in a keyed table it may use only the key.
+    The ``layout`` applies when the table is created or replaced, and defaults to the one it has.
     """
 
-    key: Sequence[str] = ()
-    partition: Sequence[str] | None = None
-    file_format: str = "parquet"
-
-
-@dataclass(frozen=True)
-class _Manifest:
-    """One version: plain folders, and patches whose rows override earlier ones by key."""
-
-    version: str
-    layout: Layout
-    schema: StructType
-    folders: Sequence[str] = ()
-    patches: Sequence[Sequence[str]] = ()
-
-    def to_json(self) -> str:
-        return json.dumps(
-            vars(self) | {"layout": asdict(self.layout), "schema": self.schema.jsonValue()}
-        )
-
-    @classmethod
-    def from_json(cls, text: str) -> _Manifest:
-        fields = json.loads(text)
-        layout, schema = Layout(**fields["layout"]), StructType.fromJson(fields["schema"])
-        return cls(**fields | {"layout": layout, "schema": schema})
-
-    def all_folders(self) -> list[str]:
-        return [folder for part in (self.folders, *self.patches) for folder in part]
-
-    def narrowed(self, partitions: Collection[object], keep: bool = True) -> _Manifest:
-        """The same with only, or with all but, the folders of some partitions."""
-        values = set(map(str, partitions))
-
-        def choose(folders: Sequence[str]) -> list[str]:
-            return [folder for folder in folders if (_partition_of(folder) in values) == keep]
-
-        patches = [patch for patch in map(choose, self.patches) if patch]
-        return replace(self, folders=choose(self.folders), patches=patches)
-
-
-class Table:
-    """A table at a location. Without a ``layout`` it keeps the one it was written with."""
-
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        current = None if layout else self._current()
-        self.layout = layout or (current.layout if current else Layout())
+        self.layout = layout or (self._current().layout if self.exists() else Layout())
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -107,21 +59,13 @@ class Table:
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some."""
-        current = self._required()
+        current = self._current()
         return self._rows(current if partitions is None else current.narrowed(partitions))
 
     def read_as_text(self) -> DataFrame:
         """The current rows, with the dates and amounts of a CSV table left as they are written."""
-        current = self._required()
-        if current.layout.file_format != "csv":
-            return self._rows(current)
-        fields = [
-            StructField(field.name, StringType())
-            if isinstance(field.dataType, (DateType, DecimalType))
-            else field
-            for field in current.schema
-        ]
-        return self._rows(replace(current, schema=StructType(fields)))
+        current = self._current()
+        return self._rows(current.as_text() if current.layout.file_format == "csv" else current)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with the given ones, which are read more than once.
@@ -134,22 +78,23 @@ class Table:
         """Those of the given rows whose key the table lacks."""
         if not self.exists():
             return rows
-        stored, strategy = self._probe(rows)
-        stored_keys = stored.select(*map(column, self.layout.key)).hint(strategy)
-        return join_null_safe(rows, stored_keys, self.layout.key, "left_anti")
+        stored, key_bytes = self._probe(rows)
+        return filter_by_keys(rows, stored, self.layout.key, key_bytes, "left_anti")
 
     def replace(self, rows: DataFrame) -> Table:
         """Make the rows the whole table. They may be computed from the table itself."""
-        parent = self._current()
-        return self._publish(parent, self._write(rows))
+        previous = self._current_version()
+        if previous is None and self._folder.names("[^._]*") != self._versions():
+            raise TidebookError(f"{self.path} holds other files, which a table there would hide")
+        return self._publish(previous, self._write(rows, self.layout))
 
     def append(self, rows: DataFrame) -> Table:
         """Add rows by column name, creating the table if it is new."""
-        parent = self._current()
-        if parent is None:
+        if not self.exists():
             return self.replace(rows)
-        written = self._write(_conformed(rows, parent.schema))
-        return self._publish(parent, _extended(parent, written)) if written.folders else self
+        parent = self._current()
+        written = self._write_for(parent, rows)
+        return self._publish(parent.version, parent.extended(written)) if written.folders else self
 
     def upsert(self, rows: DataFrame) -> Table:
         """Add rows, at most one per key, replacing stored rows of the same key.
@@ -157,35 +102,34 @@ class Table:
         Only the given rows are written. Those that replace others are applied when reading, until
         the next :meth:`replace` folds them in.
         """
-        if not self.layout.key:
-            raise ValueError(f"the table at {self.path} has no key to upsert by")
-        parent = self._current()
-        if parent is None:
+        if not self.exists():
             return self.replace(rows)
-        written = self._write(_conformed(rows, parent.schema))
-        if not written.folders:
+        parent = self._current()
+        written = self._write_for(parent, rows)
+        overridden, key_bytes = self._probe(self._rows(written))
+        if key_bytes == 0:
             return self
-        if self.matching(self._rows(written)).isEmpty():
-            return self._publish(parent, _extended(parent, written))
-        patched = replace(parent, patches=[*parent.patches, written.folders])
+        if overridden.isEmpty():
+            return self._publish(parent.version, parent.extended(written))
+        patched = parent.patched(written, key_bytes)
         if len(patched.patches) > _MAX_PATCHES:
-            written = self._write(self._patch_rows(patched))
-            patched = replace(parent, patches=[written.folders])
-        return self._publish(parent, replace(patched, version=written.version))
+            as_one = self._write_for(parent, self._patch_rows(patched))
+            patched = parent.unpatched().patched(as_one, self._probe(self._rows(as_one))[1])
+        return self._publish(parent.version, patched)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[object]) -> Table:
         """Make the rows the whole content of those partitions, and leave the others unread."""
-        parent = self._required()
-        written = self._write(_conformed(rows, parent.schema))
-        return self._publish(parent, _extended(parent.narrowed(partitions, keep=False), written))
+        parent = self._current()
+        others = parent.narrowed(partitions, keep=False)
+        return self._publish(parent.version, others.extended(self._write_for(parent, rows)))
 
     def current_folders(self) -> list[str]:
         """Where the current files lie. After a :meth:`replace`, any tool can read them as is."""
-        return [f"{self.path}/{folder}" for folder in self._required().all_folders()]
+        return [f"{self.path}/{folder}" for folder in self._current().all_folders()]
 
     def obsolete_folders(self) -> list[str]:
         """Replaced versions and unfinished writes, which a retention policy may remove."""
-        current, obsolete = self._required(), []
+        current, obsolete = self._current(), []
         in_use = set(current.all_folders())
         for version in self._versions():
             if version < current.version and version not in in_use:
@@ -204,17 +148,13 @@ class Table:
         newest_first = reversed(self._versions())
         return next((v for v in newest_first if self._folder.exists(f"{v}/{_MANIFEST}")), None)
 
-    def _current(self) -> _Manifest | None:
+    def _current(self) -> Manifest:
         version = self._current_version()
-        return version and _Manifest.from_json(self._folder.read_text(f"{version}/{_MANIFEST}"))
-
-    def _required(self) -> _Manifest:
-        current = self._current()
-        if current is None:
+        if version is None:
             raise MissingStoreError(f"no table has been written at {self.path}")
-        return current
+        return Manifest.from_json(self._folder.read_text(f"{version}/{_MANIFEST}"))
 
-    def _load(self, manifest: _Manifest, folders: Sequence[str]) -> DataFrame:
+    def _load(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in manifest.schema]
             return self.spark.range(0).where(F.lit(False)).select(*nulls)
@@ -223,15 +163,15 @@ class Table:
             reader = reader.options(**_CSV_READING, multiLine=_may_break_lines(manifest.schema))
         return reader.load([f"{self.path}/{folder}" for folder in folders])
 
-    def _rows(self, manifest: _Manifest) -> DataFrame:
+    def _rows(self, manifest: Manifest) -> DataFrame:
         rows = self._load(manifest, manifest.folders)
         if not manifest.patches:
             return rows
         key, patch_rows = manifest.layout.key, self._patch_rows(manifest)
-        kept = join_null_safe(rows, patch_rows.select(*map(column, key)), key, "left_anti")
+        kept = filter_by_keys(rows, patch_rows, key, manifest.patch_key_bytes, "left_anti")
         return kept.unionByName(patch_rows)
 
-    def _patch_rows(self, manifest: _Manifest) -> DataFrame:
+    def _patch_rows(self, manifest: Manifest) -> DataFrame:
         patches = [self._load(manifest, patch) for patch in manifest.patches]
         if len(patches) == 1:
             return patches[0]
@@ -239,28 +179,30 @@ class Table:
         stacked = reduce(DataFrame.unionByName, numbered)
         return keep_last(stacked, manifest.layout.key, ["_patch"]).drop("_patch")
 
-    def _probe(self, rows: DataFrame) -> tuple[DataFrame, str]:
-        """The matching stored rows, and the join strategy that the size of the given keys allows.
-
-        The keys are measured, because sorted keys compress too well for Spark to go by file size.
-        """
-        key, partition = self.layout.key, self.layout.partition
-        wanted = rows.select(*map(column, key))
+    def _probe(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The stored rows that match the given ones, and the measured size of the given keys."""
+        current = self._current()
+        key, partition = current.layout.key, current.layout.partition
+        if not key:
+            raise TidebookError(f"the table at {self.path} has no key to match rows by")
         touched = F.collect_set(F.expr(partition[1])) if partition else F.lit(None)
-        partitions, n_bytes = wanted.agg(touched, bytes_in_memory(key)).first()
-        strategy = join_strategy(n_bytes)
-        stored = join_null_safe(self.read(partitions), wanted.hint(strategy), key, "left_semi")
-        return stored, strategy
+        partitions, key_bytes = rows.agg(touched, bytes_in_memory(key)).first()
+        stored = self._rows(current.narrowed(partitions) if partition else current)
+        return filter_by_keys(stored, rows, key, key_bytes, "left_semi"), key_bytes
+
+    def _write_for(self, parent: Manifest, rows: DataFrame) -> Manifest:
+        """Write rows in an existing table's columns, types and layout, or refuse them."""
+        require_same_columns(rows.columns, parent.schema.names)
+        typed = rows.select(*(column(field.name).cast(field.dataType) for field in parent.schema))
+        return self._write(typed, parent.layout)
 
-    def _write(self, rows: DataFrame) -> _Manifest:
+    def _write(self, rows: DataFrame, layout: Layout) -> Manifest:
         """Write the next numbered folder. It is not part of the table until it is published."""
         highest = max((int(name[1:]) for name in self._versions()), default=0)
-        version = f"v{highest + 1:0{_VERSION_DIGITS}d}"
-        layout, partition_by = self.layout, []
+        version, partition_by = f"v{highest + 1:0{_VERSION_DIGITS}d}", []
         if layout.partition:
             name, expression = layout.partition
             rows, partition_by = rows.withColumn(name, F.expr(expression)), [name]
-        schema = rows.drop(*partition_by).schema
         if layout.key:
             # Range partitioning on the whole key spreads a large series over several files.
             rows = rows.orderBy(*partition_by, *(column(k).asc_nulls_last() for k in layout.key))
@@ -268,27 +210,14 @@ class Table:
         target = f"{self.path}/{version}"
         rows.write.save(target, layout.file_format, "errorifexists", partition_by, **options)
         folders = self._partition_folders(version) if layout.partition else [version]
-        return _Manifest(version, layout, schema, folders)
+        return Manifest(version, layout, rows.drop(*partition_by).schema, folders)
 
-    def _publish(self, parent: _Manifest | None, manifest: _Manifest) -> Table:
-        if self._current_version() != (parent and parent.version):
+    def _publish(self, previous_version: str | None, manifest: Manifest) -> Table:
+        if self._current_version() != previous_version:
             raise ConcurrentWriteError(f"{self.path} was changed by another writer; run again")
         self._folder.publish_text(f"{manifest.version}/{_MANIFEST}", manifest.to_json())
         return self
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("=")[2]
-
-
 def _may_break_lines(schema: StructType) -> bool:
     return any(isinstance(f.dataType, StringType) or not f.name.isprintable() for f in schema)
-
-
-def _extended(parent: _Manifest, written: _Manifest) -> _Manifest:
-    return replace(parent, version=written.version, folders=[*parent.folders, *written.folders])
-
-
-def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    require_same_columns(rows.columns, schema.names)
-    return rows.select(*(column(field.name).cast(field.dataType) for field in schema))

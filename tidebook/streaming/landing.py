@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidebook.sources.table import CSV_DIALECT
+
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder or glob where Parquet files of a declared schema arrive.
+    """A folder or glob where Parquet, CSV or JSON files of a declared schema arrive.
 
     Without an ``interval`` such as ``'10 minutes'``, a job takes what has landed and then ends.
     """
@@ -24,13 +26,16 @@ class Landing:
     schema: StructType | str
     files_per_batch: int | None = None
     interval: str | None = None
+    file_format: str = "parquet"
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The landed rows as a stream."""
-        reader = spark.readStream.schema(self.schema)
+        reader = spark.readStream.format(self.file_format).schema(self.schema)
+        if self.file_format == "csv":
+            reader = reader.options(**CSV_DIALECT, multiLine=True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(str(self.path))
+        return reader.load(str(self.path))
 
     def start(
         self,

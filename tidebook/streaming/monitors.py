@@ -11,7 +11,8 @@ from tidebook.operators.findings import rule_counts
 from tidebook.operators.payloads import daily_health, health_classes, parse_responses
 from tidebook.session import materialize
 from tidebook.settings import TOLERANCE, Tolerance
-from tidebook.sources.table import Layout, Table
+from tidebook.sources.manifest import Layout
+from tidebook.sources.table import Table
 from tidebook.streaming.landing import Landing
 
 

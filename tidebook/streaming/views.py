@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidebook.columns import AMOUNT, CATEGORY, DATE, LINE, Keys
+from tidebook.columns import AMOUNT, CATEGORY, DATE, LINE, TOTAL, Keys
 from tidebook.operators.dedupe import dated
 from tidebook.operators.latest import as_summaries, merge_summaries
 from tidebook.operators.revisions import first_totals, trend_table, trend_updates
+from tidebook.operators.shape import coerce_long, coerce_wide
 from tidebook.plans.upkeep import trend_table_at
 from tidebook.session import materialize
 from tidebook.settings import CHARTS
-from tidebook.sources.table import Layout, Table
+from tidebook.sources.manifest import Layout
+from tidebook.sources.table import Table
 from tidebook.streaming.landing import Landing
 
 
@@ -29,7 +31,8 @@ def follow_trend(
         else:
             table.replace(trend_table(totals, keys, window))
 
-    return landing.start(landing.read(spark), f"{folder}/streams/trend", apply_batch)
+    stream = coerce_wide(landing.read(spark), keys).select(*keys, DATE, LINE, TOTAL)
+    return landing.start(stream, f"{folder}/streams/trend", apply_batch)
 
 
 def follow_latest(
@@ -59,7 +62,7 @@ def follow_latest(
             pieces = materialize(pieces.unionByName(continued))
         latest.upsert(merge_summaries(pieces, key))
 
-    lines = dated(landing.read(spark)).where(F.col(CATEGORY).isNotNull())
+    lines = dated(coerce_long(landing.read(spark), keys)).where(F.col(CATEGORY).isNotNull())
     stream = lines.select(*key, LINE, DATE, AMOUNT)
     return landing.start(stream, f"{folder}/streams/latest", apply_batch)
 
