@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tidebook.errors import TidebookError
+from tidebook.operators.composition import category_shares
 from tidebook.queries.catalog import all_queries
 from tidebook.session import materialize, shared_folder
 
@@ -74,6 +75,26 @@ def test_each_payload_is_split_once(plan_of):
     assert plan_of("check_schema_drift").count("Generate inline") == 1
 
 
+def test_a_snapshot_with_most_of_the_categories_is_split_between_tasks(spark, capsys):
+    # The sizes at which adaptive execution acts, scaled down to the size of the test.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
+    long = session.range(100_000).selectExpr(
+        "id AS line_id",
+        "if(id % 10 > 0, 0, id) AS fund",
+        "DATE '2025-01-01' + if(id % 10 > 0, 0, 7) AS as_of_date",
+        "cast(id AS string) AS category",
+        "cast(id AS decimal(24,2)) AS amount",
+    )
+    shares = category_shares(long, ["fund"])
+    assert shares.toArrow().num_rows == 100_000
+    shares.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_materialized_rows_no_longer_depend_on_their_source(spark, tmp_path):
     (tmp_path / "rows.txt").write_text("first")
     rows = materialize(spark.read.text(str(tmp_path)))

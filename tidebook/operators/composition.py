@@ -57,6 +57,7 @@ def category_shares(long: DataFrame, keys: Keys = (), years: int = CHARTS.years)
     """Each category's amount and share over the last years, from a log of long deliveries.
 
     A series may have any number of categories, so only its one row per date enters a window.
+    Both sides of the join come straight from a shuffle, which lets Spark split a huge snapshot.
     """
     rows = dated(long).where(F.col(CATEGORY).isNotNull())
     total = is_total(F.col(CATEGORY))

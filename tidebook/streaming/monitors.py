@@ -49,7 +49,7 @@ def monitor_source(
 
     def apply_batch(responses: DataFrame) -> None:
         classes = materialize(health_classes(parse_responses(responses), amounts).distinct())
-        touched = day.between(*classes.agg(F.min(day), F.max(day)).first())
+        touched = day.isin(classes.agg(F.collect_set(day)).first()[0])
         if seen.exists():
             classes = classes.join(seen.read().where(touched), RESPONSE, "left_anti")
         seen.append(classes)
