@@ -38,6 +38,7 @@ def test_the_life_of_one_series(run, read, tmp_path, capsys):
     assert run(f"rebuild @/data {source} --start 2025-01-10 --end 2025-01-20") == 0
     assert run("compact @/data/wide") == 0
     assert run(f"update @/data {source} --run-date 2025-01-16 --export") == 0
+    assert "no_answer" in capsys.readouterr().out
     assert run("charts @/data/exports/wide_parquet @/charts --anchor 2025-01-02") == 0
     points = read("charts", "series", "value")
     assert [value for series, value in points if series == "cumulative_change"] == [0, 20]
@@ -60,6 +61,9 @@ def test_many_series_from_csv_files(spark, run, read, tmp_path):
     assert run(f"update @/data {source} --run-date 2025-01-08") == 0
     assert run("drift @/data @/log --strict") == 0
     assert read("data/wide", "fund", "total") == [("1", 7), ("2", 8), ("2", 9)]
+    for name in ("history", "batch"):
+        assert run(f"trend @/{name}.csv @/trend --keys fund") == 0
+    assert read("trend", "fund", "total") == [("1", 5), ("2", 0)]
     assert run("convert @/batch.csv @/typed --keys fund") == 0
     assert read("typed") == [("1", "2025-01-01", 7), ("2", "2025-01-01", 8)]
 
@@ -84,6 +88,15 @@ def test_bad_rows_never_stop_a_stream_of_csv_files(run, read, tmp_path):
     assert read("monitor/rule_counts") == [(3, 2, 2, 1, 0, 0, None)]
 
 
+def test_versions_are_written_from_a_csv_log(run, read, tmp_path):
+    (tmp_path / "log.csv").write_text(
+        "loaded_at,as_of_date,total\n2025-01-02,2025-01-01,5\n2025-01-03,2025-01-01,5.0\n"
+        "2025-01-04,2025-01-01,6\n"
+    )
+    assert run("versions @/log.csv @/versions") == 0
+    assert read("versions", "total", "valid_to") == [(5, "2025-01-04"), (6, None)]
+
+
 def test_a_query_is_written_by_name(spark, run, tmp_path, awkward_dir):
     assert run(f"query date_bounds {awkward_dir} --output @/result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 9

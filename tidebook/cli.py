@@ -1,5 +1,6 @@
 """The command line: one subcommand per job."""
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -49,6 +50,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for add_to in options:
             add_to(command)
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tidebook").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
     except TidebookError as refusal:
@@ -124,6 +127,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     series = read_input(spark, args.series).select(*args.keys) if args.series else None
     source, policy = _source(spark, args), _policy(args)
     ingest.backfill(spark, args.store, source, args.start, args.end, series, args.amounts, policy)
+    _status(spark, args)
 
 
 @_command("update", *_UPDATE, _option("--export", "also rewrite the exports", action="store_true"))
@@ -131,6 +135,17 @@ def _update(spark: SparkSession, args: Namespace) -> None:
     """Fetch the weeks after each series' latest stored date."""
     job = weekly.refresh_outputs if args.export else ingest.update
     job(spark, *_update_arguments(spark, args))
+    _status(spark, args)
+
+
+@_command("status", _STORE)
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Show what a store holds, and why weeks have been skipped so far."""
+    store = Store.open(spark, args.store)
+    _show(store.contents())
+    skipped = store.audit(ingest.SKIPPED_WEEKS)
+    if skipped.exists():
+        _show(skipped.read().groupBy("reason").count())
 
 
 @_command("weekly", *_UPDATE, *_CHART_SETTINGS, *_TOLERANCES)
@@ -149,7 +164,7 @@ def _refetch(spark: SparkSession, args: Namespace) -> None:
 
 @_command("rebuild", _STORE, *_SOURCE, *_RANGE)
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
-    """Replace a date range by what the source says now."""
+    """Replace a date range of all series by what the source says now; unfetched weeks are lost."""
     source, series = _source(spark, args, LatestRecordedSource), _optional(spark, args.series)
     changes = ingest.rebuild(spark, args.store, source, args.start, args.end, series, _policy(args))
     _show(changes.groupBy("change").count())
@@ -240,6 +255,19 @@ def _charts(spark: SparkSession, args: Namespace) -> None:
     weekly.write_charts(spark, args.input, args.output, args.keys, _chart_settings(args))
 
 
+@_command("versions", _INPUT, _OUTPUT, _KEYS)
+def _versions(spark: SparkSession, args: Namespace) -> None:
+    """Turn a log of wide deliveries into a table of what each week's figures were when."""
+    upkeep.write_version_history(spark, args.input, args.output, args.keys)
+
+
+@_command("trend", _INPUT, _OUTPUT, _KEYS)
+def _trend(spark: SparkSession, args: Namespace) -> None:
+    """Write a trend table, or update the rows of an existing one that new weeks affect."""
+    job = upkeep.refresh_trend if Table(spark, args.output).exists() else upkeep.write_trend
+    job(spark, args.input, args.output, args.keys)
+
+
 @_command(
     "compact",
     _option("table", "folder of the table, such as STORE/wide"),

@@ -1,12 +1,13 @@
 """Grouping series by their latest mix of holdings, with k-means.
 
 Unlike MLlib's, this k-means gives the same grouping however the input is partitioned, and it never
-ends with an empty cluster. Only the centres leave the executors.
+ends with an empty cluster. Each step is one aggregation, and only centres leave the executors.
 """
 
 import math
+import operator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidebook.columns import DATE, TOTAL, Keys, column, component_columns
@@ -15,9 +16,12 @@ from tidebook.functions.amounts import ratio
 from tidebook.operators.dedupe import keep_last
 from tidebook.session import materialize
 
+Centres = list[list[float]]
+
 _MIX = "mix"
 # Centres are kept to this many digits, so that the order of a sum cannot show in them.
 _CENTRE_DIGITS = 12
+_CHANCE_STEPS = 2**40
 
 
 def latest_mix(series: DataFrame, keys: Keys) -> DataFrame:
@@ -25,6 +29,7 @@ def latest_mix(series: DataFrame, keys: Keys) -> DataFrame:
     components = component_columns(series, keys)
     if not components:
         raise SchemaError(f"a mix needs components, but the columns are {series.columns}")
+    # Whole cents are exact as doubles, so equal mixes of different size get equal shares.
     shares = [ratio(column(name) * 100, F.col(TOTAL) * 100) for name in components]
     latest = keep_last(series.where(F.col(TOTAL) > 0), keys, [DATE])
     return latest.select(*keys, DATE, F.array(*shares).alias(_MIX))
@@ -39,69 +44,66 @@ def cluster_mixes(
     of their lowest key, and there are fewer if there are fewer distinct mixes.
     """
     mixes = materialize(latest_mix(series, keys))
-    centres = _spread_out(mixes, [], n_clusters)
-    while True:
-        members = _members(mixes, keys, centres)
-        means = [members[index].mean for index in sorted(members)]
-        if len(means) < len(centres):
-            centres = _spread_out(mixes, _steady(means), len(centres))
-        # Two centres that each move less than half the slack cannot swap places by more than it.
-        elif _largest_shift(centres, _steady(means)) < slack / 2:
-            break
-        else:
-            centres = _steady(means)
-
-    by_lowest_key = sorted(members, key=lambda index: members[index].lowest)
-    numbers = [by_lowest_key.index(index) + 1 for index in range(len(centres))]
+    centres, clusters = _converge(mixes, keys, _add_centres(mixes, [], n_clusters), slack)
+    lowest_keys = sorted(cluster.lowest for cluster in clusters)
+    numbers = [lowest_keys.index(cluster.lowest) + 1 for cluster in clusters]
     own = F.col("_centre")
     return mixes.withColumn("_centre", _nearest(centres)).select(
         *keys,
         DATE,
         F.lit(numbers).cast("array<int>")[own].alias("cluster"),
-        F.sqrt(_squared_distances(means)[own]).alias("distance"),
+        F.sqrt(_squared_distances([cluster.mean for cluster in clusters])[own]).alias("distance"),
     )
 
 
-def _squared_distances(centres: list[list[float]]) -> Column:
-    def from_centre(centre: list[float]) -> str:
-        gaps = (f"({_MIX}[{index}] - {share!r}D)" for index, share in enumerate(centre))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return F.array(*(F.expr(from_centre(centre)) for centre in centres)).cast("array<double>")
+def _converge(
+    mixes: DataFrame, keys: Keys, centres: Centres, slack: float
+) -> tuple[Centres, list[Row]]:
+    """Move the centres to their clusters' means until they rest; return both."""
+    while centres:
+        clusters = _clusters_around(mixes, keys, centres)
+        means = [[float(f"{x:.{_CENTRE_DIGITS}g}") for x in cluster.mean] for cluster in clusters]
+        if len(means) < len(centres):
+            means = _add_centres(mixes, means, len(centres))
+        elif max(map(math.dist, centres, means)) < slack / 2:
+            # Then the difference between any two distances has changed by less than the slack.
+            return centres, clusters
+        centres = means
+    return [], []
 
 
-def _nearest(centres: list[list[float]]) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _clusters_around(mixes: DataFrame, keys: Keys, centres: Centres) -> list[Row]:
+    """For each centre that is the nearest to some mixes, their ``mean`` and ``lowest`` key."""
+    mean = F.array(*(F.avg(F.col(_MIX)[index]) for index in range(len(centres[0]))))
+    clusters = mixes.groupBy(_nearest(centres).alias("centre")).agg(
+        mean.alias("mean"), F.min(F.struct(*keys)).alias("lowest")
+    )
+    return sorted(clusters.collect(), key=lambda cluster: cluster.centre)
 
 
-def _spread_out(mixes: DataFrame, centres: list[list[float]], wanted: int) -> list[list[float]]:
-    """Add centres as k-means++ does, with a hash of each mix in place of chance."""
-    centres = list(centres)
+def _add_centres(mixes: DataFrame, centres: Centres, wanted: int) -> Centres:
+    """Draw further centres as k-means++ does, with a hash of each mix in place of chance."""
     while len(centres) < wanted:
         weight = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
-        chance = (F.pmod(F.xxhash64(_MIX, F.lit(len(centres))), F.lit(2**40)) + 1) / (2**40 + 1)
-        drawn = mixes.where(weight > 0).agg(F.max_by(_MIX, F.log(chance) / weight)).first()[0]
+        step = F.pmod(F.xxhash64(_MIX, F.lit(len(centres))), F.lit(_CHANCE_STEPS))
+        priority = F.try_divide(F.log((step + 1) / (_CHANCE_STEPS + 1)), weight)
+        drawn = mixes.agg(F.max_by(_MIX, priority)).first()[0]
         if drawn is None:
             break
-        centres.append(drawn)
+        centres = [*centres, drawn]
     return centres
 
 
-def _members(mixes: DataFrame, keys: Keys, centres: list[list[float]]) -> dict:
-    """For each centre that is the nearest to some mixes, their ``mean`` and ``lowest`` key."""
-    if not centres:
-        return {}
-    mean = F.array(*(F.avg(F.col(_MIX)[index]) for index in range(len(centres[0]))))
-    clusters = mixes.groupBy(_nearest(centres).alias("centre")).agg(
-        mean.alias("mean"), F.min(F.struct(*keys)).alias("lowest")
-    )
-    return {cluster.centre: cluster for cluster in clusters.collect()}
+def _nearest(centres: Centres) -> Column:
+    def numbered(distance: Column, index: Column) -> Column:
+        return F.struct(distance.alias("distance"), index.alias("index"))
 
+    return F.array_min(F.transform(_squared_distances(centres), numbered))["index"]
 
-def _steady(centres: list[list[float]]) -> list[list[float]]:
-    return [[float(f"{share:.{_CENTRE_DIGITS}g}") for share in centre] for centre in centres]
 
+def _squared_distances(centres: Centres) -> Column:
+    def from_centre(centre: Column) -> Column:
+        squares = F.zip_with(_MIX, centre, lambda share, mean: (share - mean) * (share - mean))
+        return F.aggregate(squares, F.lit(0.0), operator.add)
 
-def _largest_shift(before: list[list[float]], after: list[list[float]]) -> float:
-    return max(map(math.dist, before, after), default=0.0)
+    return F.transform(F.lit(centres).cast("array<array<double>>"), from_centre)

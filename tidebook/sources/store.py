@@ -61,6 +61,14 @@ class Store:
         """The wide table without its bookkeeping columns."""
         return self.wide.read().drop(ORIGIN, LINE)
 
+    def contents(self) -> DataFrame:
+        """How many rows came in by which way, and the dates they span."""
+        return self.wide.read().groupBy(ORIGIN).agg(
+            F.count("*").alias("n_rows"),
+            F.min(DATE).alias("first_date"),
+            F.max(DATE).alias("last_date"),
+        )
+
     def between(self, start: date, end: date) -> DataFrame:
         """The wide rows dated from start to end. Other years are not read."""
         return self.wide.read(_years(start, end)).where(F.col(DATE).between(start, end))

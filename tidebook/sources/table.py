@@ -10,6 +10,7 @@ A table takes one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from functools import reduce
 
@@ -40,6 +41,8 @@ _MANIFEST = "_manifest.json"
 _VERSION_DIGITS = 8
 _MAX_PATCHES = 8
 
+_log = logging.getLogger(__name__)
+
 
 class Table:
     """A table at a location.
@@ -216,6 +219,7 @@ class Table:
         if self._current_version() != previous_version:
             raise ConcurrentWriteError(f"{self.path} was changed by another writer; run again")
         self._folder.publish_text(f"{manifest.version}/{_MANIFEST}", manifest.to_json())
+        _log.info("published %s/%s", self.path, manifest.version)
         return self
 
 
