@@ -1,6 +1,7 @@
 """Properties of plans and scratch space that decide whether the jobs scale."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -102,15 +103,24 @@ def test_materialized_rows_no_longer_depend_on_their_source(spark, tmp_path):
     assert rows.first().value == "first"
 
 
-def cluster_session(settings):
-    chosen = [None]
+def stand_in_session(master, settings, in_use=None):
+    chosen = [in_use]
     context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
-    assert shared_folder(cluster_session({"spark.checkpoint.dir": "hdfs:///x"})) == "hdfs:///x"
+    setting, application = {"spark.checkpoint.dir": "hdfs:///shared"}, "hdfs://nn/shared/app-1"
+    assert shared_folder(stand_in_session("yarn", setting)) == "hdfs:///shared"
+    assert shared_folder(stand_in_session("yarn", setting, "file:/other")) == "hdfs:///shared"
+    assert shared_folder(stand_in_session("yarn", setting, application)) == application
     with pytest.raises(TidebookError, match=r"spark\.checkpoint\.dir"):
-        shared_folder(cluster_session({}))
+        shared_folder(stand_in_session("yarn", {}))
+
+
+def test_a_local_session_without_the_setting_gets_one_folder_of_its_own():
+    session = stand_in_session("local[2]", {})
+    assert Path(shared_folder(session)).is_dir()
+    assert shared_folder(session) == shared_folder(session)
