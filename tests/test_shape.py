@@ -40,6 +40,11 @@ def test_loading_without_a_total_names_the_columns_found(spark):
         shape.load_leniently(frame(spark, "as_of_date string, Total string"))
 
 
+def test_an_amount_that_a_check_would_overwrite_is_refused(spark):
+    with pytest.raises(SchemaError, match="difference"):
+        shape.coerce_wide(frame(spark, "as_of_date date, difference int, total int"))
+
+
 def test_wide_and_long_convert_back_and_forth_by_the_tables_own_columns(spark):
     wide = frame(
         spark,

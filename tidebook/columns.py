@@ -33,6 +33,12 @@ LONG_REQUIRED = (DATE, CATEGORY, AMOUNT)
 # These describe how a row arrived or where it is kept, so they are never amounts.
 BOOKKEEPING = (LINE, LOADED_AT, ORIGIN, YEAR)
 
+# Jobs put columns of these names beside the amounts, so no amount may have one.
+RESERVED = (
+    *(REQUESTED, RESPONSE, "n_rounds", "records", "row_no", "has_date_column", "reason"),
+    *("component_sum", "difference", "is_off"),
+)
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, which may hold dots, spaces or backticks."""
@@ -41,7 +47,9 @@ def column(name: str) -> Column:
 
 def amount_columns(wide: DataFrame, keys: Keys = ()) -> list[str]:
     """The components and the total, in table order."""
-    return [name for name in wide.columns if name not in (*keys, DATE, *BOOKKEEPING)]
+    names = [name for name in wide.columns if name not in (*keys, DATE, *BOOKKEEPING)]
+    require_free_names(names)
+    return names
 
 
 def component_columns(wide: DataFrame, keys: Keys = ()) -> list[str]:
@@ -56,6 +64,13 @@ def require_columns(rows: DataFrame, required: Sequence[str]) -> None:
         raise SchemaError(f"required columns {missing} are absent; found {rows.columns}")
 
 
+def require_free_names(amounts: Sequence[str]) -> None:
+    """Fail if an amount would be mistaken for one of the library's own columns."""
+    taken = [name for name in amounts if name.lower() in (*RESERVED, *BOOKKEEPING)]
+    if taken:
+        raise SchemaError(f"the names {taken} are reserved; rename these columns or drop them")
+
+
 def require_same_columns(found: Sequence[str], expected: Sequence[str]) -> None:
     """Fail unless a batch has each expected column once and no other. Order is free."""
     if sorted(found) != sorted(expected):

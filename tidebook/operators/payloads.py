@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.columns import DATE, REQUESTED, RESPONSE, Keys, column
+from tidebook.columns import DATE, REQUESTED, RESPONSE, Keys, column, require_free_names
 from tidebook.functions.cells import to_amount, to_day
 from tidebook.functions.csv_text import EMPTY, MALFORMED, cell, split_csv
 from tidebook.functions.names import name_list, normalized, normalized_name, trimmed
@@ -70,6 +70,7 @@ def payload_rows(payloads: DataFrame, amounts: Sequence[str], keep: Sequence[str
     ``row_no`` 0 and the ``reason``, so that a single pass yields both the data and the audit.
     Follow this with :func:`stamp_date` or :func:`stamp_date_if_missing`.
     """
+    require_free_names(amounts)
     names, fields = F.col("_names"), (DATE, *amounts)
     reason = F.coalesce("error", F.when(~conforms(names, amounts), SCHEMA_DRIFT))
     places = [F.array_position(names, normalized_name(name)).alias(name) for name in fields]
