@@ -74,7 +74,7 @@ class OrderedGroups:
         return self._add(name, own, F.max(value), F.max, F.greatest)
 
     def where(self, condition: Column) -> OrderedGroups:
-        """Keep some rows; later calculations see only those."""
+        """Keep some rows for later calculations, whose carry-overs then repeat no earlier work."""
         kept = self.rows.where(condition)
         return replace(self, rows=materialize(kept) if self._is_sliced else kept)
 
@@ -99,6 +99,11 @@ class OrderedGroups:
         combine: Callable[[Column, Column], Column],
         backwards: bool = False,
     ) -> OrderedGroups:
+        """Add a window column, corrected by what lies outside each row's slice.
+
+        ``per_slice`` reduces a slice to one value, ``across_slices`` folds those of all earlier
+        (or all later) slices into the carry-over, and ``combine`` applies that to the column.
+        """
         rows = self.rows.withColumn(name, within_slice)
         if not self._is_sliced:
             return replace(self, rows=rows)

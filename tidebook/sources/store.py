@@ -63,7 +63,8 @@ class Store:
 
     def contents(self) -> DataFrame:
         """How many rows came in by which way, and the dates they span."""
-        return self.wide.read().groupBy(ORIGIN).agg(
+        by_origin = self.wide.read().groupBy(ORIGIN)
+        return by_origin.agg(
             F.count("*").alias("n_rows"),
             F.min(DATE).alias("first_date"),
             F.max(DATE).alias("last_date"),
@@ -75,7 +76,7 @@ class Store:
 
     def audit(self, name: str, key: Sequence[str] | None = None) -> Table:
         """A table of what was skipped or refused. Writers give its key."""
-        return Table(self.spark, f"{self.folder}/audit/{name}", key and Layout(key))
+        return Table(self.spark, f"{self.folder}/audit/{name}", Layout(key) if key else None)
 
     def as_rows(
         self, rows: DataFrame, amounts: Sequence[str], origin: Column | str, line: str = LINE
