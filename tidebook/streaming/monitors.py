@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,16 +43,22 @@ def monitor_source(
     A repeat can come any time later, so the responses seen are kept in the table ``seen`` rather
     than in executors' memory. A batch counts the days that it touches again from there.
     """
-    day = F.col("received_date")
     seen = Table(spark, f"{folder}/seen", Layout(("received_date", RESPONSE)))
     health = Table(spark, f"{folder}/daily_health", Layout(("received_date",)))
 
     def apply_batch(responses: DataFrame) -> None:
         classes = materialize(health_classes(parse_responses(responses), amounts).distinct())
-        touched = day.isin(classes.agg(F.collect_set(day)).first()[0])
+        touched = _on_days_of(classes)
         if seen.exists():
             classes = classes.join(seen.read().where(touched), RESPONSE, "left_anti")
         seen.append(classes)
         health.upsert(daily_health(seen.read().where(touched)))
 
     return landing.start(landing.read(spark), f"{folder}/streams/health", apply_batch)
+
+
+def _on_days_of(classes: DataFrame) -> Column:
+    """A filter that spells the batch's days out, so that Parquet statistics skip all the others."""
+    days = classes.agg(F.collect_set("received_date")).first()[0]
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"received_date IN ({listed})") if days else F.lit(False)

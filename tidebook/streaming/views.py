@@ -49,17 +49,10 @@ def follow_latest(
 
     def apply_batch(batch: DataFrame) -> None:
         arrivals.append(_not_yet_in(arrivals, batch))
-        pieces = as_summaries(batch)
         if latest.exists():
-            first_lines = batch.groupBy(*key).agg(F.min(LINE).alias("_first_line"))
-            touched = materialize(latest.read().join(first_lines, key))
-            in_order = F.col("_first_line") > F.col("last_line_id")
-            disturbed = touched.where(~in_order)
-            if not disturbed.isEmpty():
-                afresh = arrivals.read().join(disturbed, key, "left_semi")
-                pieces = as_summaries(batch.join(disturbed, key, "left_anti").unionByName(afresh))
-            continued = touched.where(in_order).drop("_first_line")
-            pieces = materialize(pieces.unionByName(continued))
+            pieces = _with_history(batch, latest, arrivals)
+        else:
+            pieces = as_summaries(arrivals.read())
         latest.upsert(merge_summaries(pieces, key))
 
     lines = dated(coerce_long(landing.read(spark), keys)).where(F.col(CATEGORY).isNotNull())
@@ -67,6 +60,20 @@ def follow_latest(
     return landing.start(stream, f"{folder}/streams/latest", apply_batch)
 
 
+def _with_history(batch: DataFrame, latest: Table, arrivals: Table) -> DataFrame:
+    """Summaries that together cover every line so far of the categories in the batch."""
+    key = list(latest.layout.key)
+    first_lines = batch.groupBy(*key).agg(F.min(LINE).alias("_first_line"))
+    touched = materialize(latest.read().join(first_lines, key))
+    in_order = F.col("_first_line") > F.col("last_line_id")
+    lines, disturbed = batch, touched.where(~in_order)
+    if not disturbed.isEmpty():
+        afresh = arrivals.read().join(disturbed, key, "left_semi")
+        lines = batch.join(disturbed, key, "left_anti").unionByName(afresh)
+    continued = touched.where(in_order).drop("_first_line")
+    return materialize(as_summaries(lines).unionByName(continued))
+
+
 def _not_yet_in(log: Table, lines: DataFrame) -> DataFrame:
     """Compares only with the batch's own range of lines, so Parquet statistics skip the rest."""
     if not log.exists():
