@@ -9,6 +9,8 @@ from tests.builders import MONEY, RESPONSES, files_under, frame, stopped_before_
 from tidebook.errors import EmptyStoreError, MissingStoreError, SchemaError
 from tidebook.operators.shape import wide_to_long
 from tidebook.plans import ingest, loading, upkeep, weekly
+from tidebook.plans.exports import export_store
+from tidebook.settings import ChartSettings, Tolerance
 from tidebook.sources.recorded import LatestRecordedSource, RecordedSource
 from tidebook.sources.store import Store
 from tidebook.sources.table import Table
@@ -104,6 +106,34 @@ def test_an_update_keeps_stated_dates_and_records_what_it_drops(spark, store, re
     ]
 
 
+def test_an_update_prefers_the_earlier_request_and_keeps_the_long_form_in_step(spark, store):
+    header = "As Of Date,Total,M.B.S\n"
+    responses = frame(
+        spark,
+        RESPONSES,
+        (1, 1, "2025-01-29", 200, header + "2025-01-29,9,9"),
+        (2, 1, "2025-01-22", 200, header + "2025-01-22,5,5\n2025-01-29,6,6\n2025-01-29,7,7"),
+    )
+    store.keep_long_form()
+    ingest.update(spark, store.folder, RecordedSource(responses), END)
+    assert totals(store)["2025-01-29"] == 6
+    assert values(store.long.read().drop("origin")) == values(wide_to_long(store.snapshots(), KEYS))
+
+
+def test_a_second_import_adds_only_new_weeks_and_the_wide_csv_exports_them_in_order(spark, store):
+    more = frame(spark, WIDE, (1, 1, "2025-01-01", 9, 9), (2, 1, "2025-01-08", 3, 3))
+    loading.import_history(spark, store.folder, more, KEYS)
+    (folder,) = export_store(spark, store.folder)["wide_csv"].current_folders()
+    files = [path.read_text().splitlines() for path in sorted(Path(folder).glob("*.csv"))]
+    assert {lines[0] for lines in files} == {"fund,as_of_date,m.b.s,total"}
+    assert [line for lines in files for line in lines[1:]] == [
+        "1,2024-12-25,1.00,1.00",
+        "1,2025-01-01,,2.00",
+        "1,2025-01-08,3.00,3.00",
+        "1,2025-01-15,4.00,4.00",
+    ]
+
+
 def test_with_nothing_pending_only_the_exports_are_rewritten(spark, store, responses, tmp_path):
     before = files_under(tmp_path / "wide")
     source = RecordedSource(responses)
@@ -163,6 +193,20 @@ def test_the_weekly_run_can_be_restarted_and_writes_every_output(spark, store, r
     ]
 
 
+def test_the_weekly_run_follows_its_settings(spark, tmp_path):
+    history = frame(spark, WIDE, *((line, 1, day, 0, total) for line, _, day, _, total in HISTORY))
+    loading.import_history(spark, tmp_path, history, KEYS)
+    summary = weekly.weekly_run(
+        spark,
+        tmp_path,
+        RecordedSource(frame(spark, RESPONSES)),
+        date(2025, 1, 15),
+        settings=ChartSettings(anchor=START, window=1),
+        tolerance=Tolerance(absolute=1),
+    )
+    assert values(summary, "verdict", "rolling_change", "cumulative_change") == [("warn", 2, 2)]
+
+
 @pytest.fixture
 def incoming(spark):
     rows = [(1, 1, "2025-01-01", 5, 5), (2, 1, "2025-01-08", 6, 6), (3, 1, "2025-01-08", 7, None)]
@@ -241,3 +285,12 @@ def test_a_refreshed_trend_equals_one_written_from_scratch(spark, tmp_path):
     assert upkeep.refresh_trend(spark, late, table.path, KEYS).isEmpty()
     whole = upkeep.write_trend(spark, frame(spark, WIDE, *rows), tmp_path / "b", KEYS)
     assert values(table.read()) == values(whole.read())
+
+
+def test_a_refreshed_mean_counts_as_changed_only_if_its_exact_value_is(spark, tmp_path):
+    # As doubles, 0.30 / 3 differs from 0.40 / 4.
+    days = ["2025-01-01", "2025-01-08", "2025-01-15", "2025-01-22", "2025-01-29"]
+    rows = [(week, 1, day, 0, f"0.{week}") for week, day in enumerate(days)]
+    upkeep.write_trend(spark, frame(spark, WIDE, *rows[1:]), tmp_path, KEYS)
+    updates = upkeep.refresh_trend(spark, frame(spark, WIDE, rows[0]), tmp_path, KEYS)
+    assert values(updates, "as_of_date", "action") == [(days[0], "inserted"), (days[1], "updated")]

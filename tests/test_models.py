@@ -11,6 +11,7 @@ import pytest
 
 from tests.builders import MONEY, frame, values
 from tests.comparison import run_sql
+from tidebook.models import clusters as clustering
 from tidebook.models.anomalies import score_snapshots
 from tidebook.models.clusters import cluster_mixes
 from tidebook.models.forecast import forecast_totals, project_trends
@@ -141,6 +142,17 @@ def test_few_distinct_mixes_give_a_cluster_each(spark):
     assert values(cluster_mixes(frame(spark, TWO_PARTS), ["fund"])) == []
 
 
+def test_a_cluster_that_loses_all_its_members_is_seeded_again(spark, monkeypatch):
+    draw = clustering._add_centres
+
+    def start_with_a_stray_centre(mixes, centres, wanted):
+        return draw(mixes, centres or [[99.0, 99.0]], wanted)
+
+    monkeypatch.setattr(clustering, "_add_centres", start_with_a_stray_centre)
+    series = frame(spark, TWO_PARTS, *((a, week(0), a, 9 - a, 9) for a in range(9)))
+    assert {row[0] for row in values(cluster_mixes(series, ["fund"], 3), "cluster")} == {1, 2, 3}
+
+
 def test_a_pace_that_carries_on_is_predicted_as_well_as_by_its_true_rule(spark):
     rng, rows, by_true_rule = random.Random(8), [], {}
     for fund in range(20):

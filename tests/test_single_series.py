@@ -104,6 +104,22 @@ def test_markers_show_within_the_series_bounds_inclusive(spark, series):
     assert values(shown, "marker_id") == [(1,), (2,), (3,)]
 
 
+def test_ties_among_the_largest_moves_go_by_category_and_then_date(spark):
+    long = frame(
+        spark,
+        f"line_id int, category string, as_of_date date, amount {MONEY}",
+        (1, "a", "2025-01-06", 0),
+        (2, "a", "2025-01-07", 5),
+        (3, "B", "2025-01-06", 0),
+        (4, "B", "2025-01-09", -5),
+        (5, "B", "2025-01-12", 0),
+    )
+    assert values(movements.largest_moves(long, top=2)) == [
+        ("2025-01-06", 1, "B", "2025-01-09", -5),
+        ("2025-01-06", 2, "B", "2025-01-12", 5),
+    ]
+
+
 def test_five_years_before_a_leap_day_is_the_28th(spark):
     rows = frame(spark, "as_of_date date", ("2019-02-27",), ("2019-02-28",), ("2024-02-29",))
     assert values(periods.trailing_years(rows)) == [("2019-02-28",), ("2024-02-29",)]

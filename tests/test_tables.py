@@ -86,6 +86,7 @@ def test_upserts_replace_by_key_without_rewriting_the_table(spark, table):
         (None, 10),
     ]
     assert set(original) < set(table.current_folders())
+    assert len(table.current_folders()) - len(original) <= 8
     assert values(table.read([2025])) == [("2025-01-01", 21)]
 
 
