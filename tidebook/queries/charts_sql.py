@@ -23,7 +23,7 @@ _MARKERS = f"""markers AS (
 
 
 def _share(part: str, whole: str = "total") -> str:
-    return f"coalesce(({part})::DOUBLE / nullif({whole}, 0)::DOUBLE, 0)"
+    return f"coalesce(nullif({part}, 0)::DOUBLE / nullif({whole}, 0)::DOUBLE, 0)"
 
 
 REPORT_TABLES = f"""WITH {TYPED_WIDE},

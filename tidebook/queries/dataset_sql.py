@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from tidebook.queries.dataset import AMOUNTS, COMPONENTS
 
+MEAN_CHANGE = "(sum(weekly_change) OVER rolling)::DOUBLE / count(weekly_change) OVER rolling"
+
 
 def each(template: str, names: Sequence[str] = AMOUNTS, glue: str = ", ") -> str:
     """The template once per column, with ``@`` standing for the column's name."""
@@ -40,10 +42,10 @@ def first_rows(source: str, key: str = "portfolio_id, as_of_date", order: str =
 
 def trend_of(source: str, series: str = "portfolio_id", value: str = "total") -> str:
     """The source's rows with their weekly and rolling change."""
-    return f"""SELECT *, avg(weekly_change) OVER (
-            PARTITION BY {series} ORDER BY as_of_date ROWS 3 PRECEDING) AS rolling_change
+    return f"""SELECT *, {MEAN_CHANGE} AS rolling_change
         FROM (SELECT *, {value} - lag({value}) OVER (
-            PARTITION BY {series} ORDER BY as_of_date) AS weekly_change FROM {source})"""
+            PARTITION BY {series} ORDER BY as_of_date) AS weekly_change FROM {source})
+        WINDOW rolling AS (PARTITION BY {series} ORDER BY as_of_date ROWS 3 PRECEDING)"""
 
 
 def baseline_of(

@@ -2,6 +2,7 @@
 
 from tidebook.queries.dataset_sql import (
     ENTRIES,
+    MEAN_CHANGE,
     SERIES,
     TREND,
     TREND_COLUMNS,
@@ -36,9 +37,8 @@ configured AS (
            if(zoom_years BETWEEN 1 AND 1000, zoom_years, 5) AS n_years
     FROM trend LEFT JOIN portfolios USING (portfolio_id)),
 rolled AS (
-    SELECT *, avg(weekly_change) OVER (
-        PARTITION BY portfolio_id ORDER BY as_of_date ROWS n_weeks - 1 PRECEDING) AS rolling_change
-    FROM ({baseline_of("configured", anchor="anchor")}))
+    SELECT *, {MEAN_CHANGE} AS rolling_change FROM ({baseline_of("configured", anchor="anchor")})
+    WINDOW rolling AS (PARTITION BY portfolio_id ORDER BY as_of_date ROWS n_weeks - 1 PRECEDING))
 SELECT portfolio_id, as_of_date, {TREND_COLUMNS}, cumulative_change::DOUBLE AS cumulative_change
 FROM ({recent_of("rolled", "n_years")})"""
 
@@ -83,7 +83,7 @@ periods AS (
     SELECT portfolio_id, grain, date_trunc(grain, as_of_date)::DATE AS period_start,
            count(*) AS n_rows, max(as_of_date) AS close_date, arg_max(total, as_of_date) AS closing,
            min(total)::DOUBLE AS min_total, max(total)::DOUBLE AS max_total,
-           avg(total) AS mean_total
+           sum(total)::DOUBLE / count(*) AS mean_total
     FROM (SELECT *, unnest(['month', 'quarter', 'year']) AS grain FROM series) GROUP BY ALL)
 SELECT portfolio_id, grain, period_start, n_rows, close_date, closing::DOUBLE AS close_total,
        min_total, max_total, mean_total,
