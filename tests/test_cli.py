@@ -76,6 +76,8 @@ def test_a_refused_run_gives_its_reason_and_status_1(run, tmp_path, capsys):
     (tmp_path / "long.csv").write_text("as_of_date,category,amount\n2025-01-01,total,1\n")
     assert run("gate @/wide.csv @/long.csv") == 1
     assert "skipped" in capsys.readouterr().err
+    assert run("import @/data @/nothing.csv") == 1
+    assert run("charts @/wide.csv @/charts --window 0") == 1
     assert run("export @/nowhere") == 1
     assert "no store" in capsys.readouterr().err
 

@@ -7,6 +7,7 @@ from urllib.error import HTTPError
 import pytest
 
 from tests.builders import RESPONSES, frame, values
+from tidebook.errors import SettingError
 from tidebook.operators import joins
 from tidebook.plans.ingest import backfill, land_payloads
 from tidebook.settings import RetryPolicy
@@ -62,9 +63,11 @@ def web(tmp_path, pauses):
     def transport(url, timeout):
         with open(url, "a") as log:
             print(timeout, file=log)
-        return scripts[int(Path(url).stem)][len(Path(url).read_text().split()) - 1]
+        fund = int(Path(url).name.partition(".")[0])
+        return scripts[fund][len(Path(url).read_text().split()) - 1]
 
-    return WebSource(f"{tmp_path}/{{id}}.calls", 2, transport=transport, sleep=pauses.append)
+    template = f"{tmp_path}/{{id}}.{{date}}.calls"
+    return WebSource(template, 2, transport=transport, sleep=pauses.append)
 
 
 def calls(tmp_path):
@@ -107,7 +110,7 @@ def test_the_retry_policy_is_a_parameter(web, recorded, requests, tmp_path, paus
     for source in (web, recorded):
         assert (4, "ok", 4, None, 14, 1) in values(source.fetch(requests, policy), *OUTCOME)
     assert pauses == [2, 4, 8]
-    assert (tmp_path / "1.calls").read_text() == "5\n"
+    assert (tmp_path / "1.2025-01-01.calls").read_text() == "5\n"
 
 
 def test_refetching_from_the_web_asks_only_for_what_is_still_open(web, requests, tmp_path):
@@ -144,6 +147,12 @@ def test_addresses_take_any_key_and_keep_percent_signs(spark):
     ]
 
 
+@pytest.mark.parametrize("template", ["https://x.example/{id}", "https://x.example/{date}"])
+def test_an_address_that_does_not_tell_requests_apart_is_refused(requests, template):
+    with pytest.raises(SettingError):
+        with_urls(requests, template)
+
+
 @pytest.mark.parametrize(
     ("failure", "status"), [(HTTPError("", 404, "", None, None), 404), (TimeoutError(), None)]
 )

@@ -134,6 +134,13 @@ def test_a_second_import_adds_only_new_weeks_and_the_wide_csv_exports_them_in_or
     ]
 
 
+def test_an_import_keeps_rows_with_an_unreadable_date_as_they_came(spark, tmp_path):
+    lines = frame(spark, TEXT, (1, 1, "01/08/2025", "3", "3"), (2, 1, "2025-01-15", "4", "4"))
+    store = loading.import_history(spark, tmp_path, lines, KEYS)
+    assert totals(store) == {"2025-01-15": 4}
+    assert values(store.audit(loading.UNDATED_ROWS).read()) == [(1, 1, "01/08/2025", "3", "3")]
+
+
 def test_with_nothing_pending_only_the_exports_are_rewritten(spark, store, responses, tmp_path):
     before = files_under(tmp_path / "wide")
     source = RecordedSource(responses)

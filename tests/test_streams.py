@@ -130,5 +130,6 @@ def test_a_running_stream_corrects_one_series_when_a_late_week_lands(spark, tmp_
 def test_a_stream_with_other_columns_than_the_store_does_not_start(spark, tmp_path):
     schema = f"line_id bigint, as_of_date date, total {MONEY}"
     import_history(spark, tmp_path, frame(spark, schema, (1, "2025-01-01", 10)))
+    (tmp_path / "landing").mkdir()
     with pytest.raises(SchemaError, match="gold"):
-        ingest.ingest_rows(spark, Landing(tmp_path, f"{schema}, gold int"), tmp_path)
+        ingest.ingest_rows(spark, Landing(tmp_path / "landing", f"{schema}, gold int"), tmp_path)

@@ -7,9 +7,10 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.errors import TidebookError
+from tidebook.errors import SettingError, TidebookError
 from tidebook.plans import exports, ingest, loading, upkeep, validation, weekly
 from tidebook.queries.catalog import all_queries
 from tidebook.session import session_builder
@@ -54,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tidebook").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or session_builder().getOrCreate(), args)
-    except TidebookError as refusal:
+    except (TidebookError, AnalysisException) as refusal:
         print(f"tidebook: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -123,7 +124,7 @@ _TOLERANCES = (
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Fetch the weeks of a date range that a new or existing store lacks."""
     if bool(args.series) != bool(args.keys):
-        raise TidebookError("give both --series and --keys, or neither")
+        raise SettingError("give both --series and --keys, or neither")
     series = read_input(spark, args.series).select(*args.keys) if args.series else None
     source, policy = _source(spark, args), _policy(args)
     ingest.backfill(spark, args.store, source, args.start, args.end, series, args.amounts, policy)
@@ -226,7 +227,7 @@ def _scan(spark: SparkSession, args: Namespace) -> None:
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check a wide table, a long table or both, and write the findings."""
     if not args.wide and not args.long:
-        raise TidebookError("give --wide, --long or both")
+        raise SettingError("give --wide, --long or both")
     common = {"folder": args.output, "keys": args.keys, "strict": args.strict}
     if args.wide:
         _show(validation.validate_wide(spark, args.wide, tolerance=_tolerance(args), **common))
@@ -306,7 +307,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a store or a derived table current from a landing folder."""
     start, *options = _STREAMS[args.job]
     if "amounts" in options and not args.amounts:
-        raise TidebookError(f"the {args.job} stream needs --amounts")
+        raise SettingError(f"the {args.job} stream needs --amounts")
     details = {name: getattr(args, name) for name in options}
     landing = Landing(args.landing, args.schema, args.files_per_batch, args.interval, args.format)
     start(spark, landing, args.folder, **details).awaitTermination()

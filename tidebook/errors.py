@@ -5,6 +5,10 @@ class TidebookError(Exception):
     """Base class, so that a scheduler can tell a refused run from a crash."""
 
 
+class SettingError(TidebookError, ValueError):
+    """A parameter has a value with which the job cannot give a right result."""
+
+
 class SchemaError(TidebookError):
     """The columns of an input are not the ones the job needs."""
 

@@ -1,9 +1,12 @@
 """Jobs that bring already delivered rows into the store.
 
 All of them match columns by name and refuse a batch with added or missing columns before writing
-anything. Repeating one with the same batch changes nothing.
+anything. Repeating one with the same batch changes nothing. Rows without a valid date are set aside
+in ``audit/undated_rows``, or in the quarantine where there is one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from tidebook.operators.dedupe import dated, first_snapshots, keep_last
 from tidebook.operators.revisions import figures
 from tidebook.operators.rules import DATES, FAILURES, NEGATIVE_TOTAL, NUMERIC, checked_wide
 from tidebook.operators.shape import coerce_wide, typed_date
-from tidebook.session import materialize
+from tidebook.session import materialize, run_together
 from tidebook.sources.inputs import Input, read_deliveries
 from tidebook.sources.store import IMPORTED, INCOMING, REVISED, Store
 
@@ -33,36 +36,24 @@ _QUARANTINE_REASONS = {DATES: "bad_date", NUMERIC: "not_numeric", NEGATIVE_TOTAL
 def import_history(spark: SparkSession, folder: str, history: Input, keys: Keys = ()) -> Store:
     """Start or extend a store from a wide table: its first dated row per series and date."""
     store = Store(spark, folder, keys)
-    rows = coerce_wide(_fitting(store, read_deliveries(spark, history)), keys)
-    firsts = store.as_rows(first_snapshots(rows, keys), amount_columns(rows, keys), IMPORTED)
-    store.add(store.wide.absent(materialize(firsts)) if store.wide.exists() else firsts)
+    _load(store, history, lambda rows: _add_first_rows(store, rows, IMPORTED))
     return store
 
 
 def merge_incoming(spark: SparkSession, folder: str, incoming: Input) -> Store:
-    """Insert the weeks that the store lacks, however late. Stored rows never change.
-
-    Rows without a date are set aside in ``audit/undated_rows``.
-    """
+    """Insert the weeks that the store lacks, however late. Stored rows never change."""
     store = Store.open(spark, folder)
-    rows = _dated_batch(store, incoming)
-    firsts = store.as_rows(first_snapshots(rows, store.keys), store.amounts(), INCOMING)
-    store.add(store.wide.absent(materialize(firsts)))
+    _load(store, incoming, lambda rows: _add_first_rows(store, rows, INCOMING))
     return store
 
 
 def upsert_revisions(spark: SparkSession, folder: str, incoming: Input) -> Store:
     """Let each week's latest delivery replace the stored row, or be inserted if there is none.
 
-    Only rows that differ are written. Rows without a date are set aside in ``audit/undated_rows``.
+    Only rows that differ are written.
     """
     store = Store.open(spark, folder)
-    key, amounts = [*store.keys, DATE], store.amounts()
-    latest = materialize(keep_last(_dated_batch(store, incoming), key))
-    stored = store.wide.matching(latest).select(*key, figures(amounts).alias("_stored"))
-    changed = latest.join(stored, key, "left").where(~figures(amounts).eqNullSafe(F.col("_stored")))
-    origin = F.when(F.col("_stored").isNull(), INCOMING).otherwise(REVISED)
-    store.upsert(store.as_rows(changed, amounts, origin))
+    _load(store, incoming, lambda rows: _upsert_last_rows(store, rows))
     return store
 
 
@@ -96,12 +87,27 @@ def _fitting(store: Store, batch: DataFrame) -> DataFrame:
     return batch
 
 
-def _dated_batch(store: Store, incoming: Input) -> DataFrame:
-    """The batch's typed rows that have a date, once the others have been set aside."""
-    batch = _fitting(store, read_deliveries(store.spark, incoming))
-    rows = coerce_wide(batch, store.keys)
-    _set_aside(store, UNDATED_ROWS, batch.where(typed_date(batch, DATE).isNull()))
-    return dated(rows)
+def _load(store: Store, source: Input, write: Callable[[DataFrame], None]) -> None:
+    """Hand the batch's typed, dated rows to ``write`` while the others are set aside."""
+    batch = _fitting(store, read_deliveries(store.spark, source))
+    rows = dated(coerce_wide(batch, store.keys))
+    undated = batch.where(typed_date(batch, DATE).isNull())
+    run_together(store.spark, lambda: write(rows), lambda: _set_aside(store, UNDATED_ROWS, undated))
+
+
+def _add_first_rows(store: Store, rows: DataFrame, origin: str) -> None:
+    amounts = amount_columns(rows, store.keys)
+    firsts = store.as_rows(first_snapshots(rows, store.keys), amounts, origin)
+    store.add(store.wide.absent(materialize(firsts)) if store.wide.exists() else firsts)
+
+
+def _upsert_last_rows(store: Store, rows: DataFrame) -> None:
+    key, amounts = [*store.keys, DATE], store.amounts()
+    latest = materialize(keep_last(rows, key))
+    stored = store.wide.matching(latest).select(*key, figures(amounts).alias("_stored"))
+    changed = latest.join(stored, key, "left").where(~figures(amounts).eqNullSafe(F.col("_stored")))
+    origin = F.when(F.col("_stored").isNull(), INCOMING).otherwise(REVISED)
+    store.upsert(store.as_rows(changed, amounts, origin))
 
 
 def _set_aside(store: Store, name: str, rows: DataFrame) -> None:

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
+from tidebook.errors import SettingError
+
 
 @dataclass(frozen=True)
 class ChartSettings:
@@ -15,7 +17,7 @@ class ChartSettings:
 
     def __post_init__(self) -> None:
         if self.window < 1 or self.years < 1:
-            raise ValueError("window and years must be at least 1")
+            raise SettingError("window and years must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,7 @@ class RetryPolicy:
 
     def __post_init__(self) -> None:
         if self.attempts < 1:
-            raise ValueError("attempts must be at least 1")
+            raise SettingError("attempts must be at least 1")
 
     def pause_after(self, attempt: int) -> float:
         """Seconds between this failed attempt, counted from 1, and the next."""

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.columns import REQUESTED, RESPONSE
+from tidebook.errors import SettingError
 from tidebook.operators.dedupe import keep_first
 from tidebook.operators.payloads import NO_ANSWER, conforms, header_names, parse_responses
 from tidebook.settings import RETRIES, RetryPolicy
@@ -88,16 +89,18 @@ def with_urls(requests: DataFrame, template: str = SUMMARY_URL) -> DataFrame:
     """Add each request's ``url``.
 
     In the template, ``{date}`` is the requested date, ``{name}`` the key column of that name and
-    ``{id}`` the first key column.
+    ``{id}`` the first key column. Each must occur, or different requests would get one answer.
     """
     keys = series_keys(requests)
-    values = {name: F.url_encode(F.col(name).cast("string")) for name in keys}
-    if keys:
-        values.setdefault("id", values[keys[0]])
+    if keys and "id" not in keys:
+        template = template.replace("{id}", f"{{{keys[0]}}}")
+    values = {f"{{{name}}}": F.url_encode(F.col(name).cast("string")) for name in keys}
+    values["{date}"] = F.col(REQUESTED).cast("string")
     url = F.lit(template)
-    for name, value in (values | {"date": F.col(REQUESTED).cast("string")}).items():
-        if f"{{{name}}}" in template:
-            url = F.replace(url, F.lit(f"{{{name}}}"), value)
+    for placeholder, value in values.items():
+        if placeholder not in template:
+            raise SettingError(f"the address template lacks {placeholder}")
+        url = F.replace(url, F.lit(placeholder), value)
     return requests.withColumn("url", url)
 
 
