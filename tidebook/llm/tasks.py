@@ -61,3 +61,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+
+
+def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binaries without nulls, end to end, and the offsets of the values."""
+    wide = values.cast(pa.large_binary())
+    if not len(wide):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, content = wide.buffers()
+    ends = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(content, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
