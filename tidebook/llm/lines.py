@@ -1,6 +1,7 @@
 """Removing lines that recur across documents, such as menus, footers and licence notes."""
 
 import string
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +16,18 @@ from tidebook.session import materialize
 _HASH = ("hash_high", "hash_low")
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_chars: int = 10) -> DataFrame:
+def drop_shared_lines(
+    docs: DataFrame, min_documents: int = 2, min_chars: int = 10, with_counts: bool = True
+) -> DataFrame:
     """Drop lines found in ``min_documents`` or more documents from all but the first of them.
 
     Lines end at a line feed and are compared by their key: without surrounding ASCII white space,
     and with A to Z in lower case. Keys shorter than ``min_chars`` always stay, and the document of
     the smallest id keeps all its occurrences. Documents are counted by distinct id.
 
-    Returns every row with the kept lines as its ``text``, and adds ``n_lines`` (before dropping)
-    and ``n_dropped``. A null or empty text has one empty line. Other odd rows are treated as
-    :mod:`tidebook.llm.documents` says.
+    Returns every row with the kept lines as its ``text``; ``with_counts`` adds ``n_lines`` (before
+    dropping) and ``n_dropped``. A null or empty text has one empty line. Other odd rows are treated
+    as :mod:`tidebook.llm.documents` says.
     """
     holders = {"n_documents": Figure(F.count_distinct(RANK), F.sum), "owner": smallest(RANK)}
     hashed = materialize(_hashed_lines(docs, min_chars))
@@ -36,8 +39,8 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_chars: int =
     )
     name = documents.free_name(docs, "dropped")
     marked = documents.attach(docs, dropped, name)
-    positions = column(name)["positions"]
-    return documents.with_derived(marked, _lines(), lambda own: _kept(own, positions)).drop(name)
+    kept = partial(_kept, dropped=column(name)["positions"], with_counts=with_counts)
+    return documents.with_derived(marked, _lines(), kept).drop(name)
 
 
 def _lines() -> Column:
@@ -61,11 +64,12 @@ def _ascii_lower(name: str) -> Column:
     return F.when(F.octet_length(name) == F.length(name), F.lower(name)).otherwise(translated)
 
 
-def _kept(lines: Column, dropped: Column) -> dict[str, Column]:
+def _kept(lines: Column, dropped: Column, with_counts: bool) -> dict[str, Column]:
     positions = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     reassembled = F.array_join(F.transform(positions, lambda position: lines[position]), "\n")
-    return {
-        TEXT: F.when(dropped.isNull(), documents.text()).otherwise(reassembled),
+    kept = {TEXT: F.when(dropped.isNull(), documents.text()).otherwise(reassembled)}
+    counts = {
         "n_lines": F.size(lines).cast("long"),
         "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
     }
+    return kept | counts if with_counts else kept

@@ -1,14 +1,57 @@
-"""The operators applied to a dataset folder, with the parameters used in production."""
+"""The operators applied to a dataset folder, with the parameters used in production.
 
-from pyspark.sql import DataFrame, SparkSession
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``conversations`` as Parquet tables.
+Tokenizer files are looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
+"""
+
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.errors import SettingError
+from tidebook.llm import chat
+from tidebook.llm.decontamination import MATCHES, match_benchmark
 from tidebook.llm.documents import DOC_ID, TEXT, words
 from tidebook.llm.lines import drop_shared_lines
+from tidebook.llm.pieces import encode_pieces
+from tidebook.llm.pii import PII_SPANS, REDACTED, fit_detector, redact_personal_data
+from tidebook.llm.pii_examples import planted_examples
 from tidebook.llm.pivots import FINGERPRINT
+from tidebook.llm.quality import LABEL, MIN_SCORE, SCORE, fit_quality_model, score_quality
+from tidebook.llm.rule_ensemble import RuleEnsemble
 from tidebook.llm.simhash import near_duplicate_groups
 from tidebook.llm.substrings import drop_repeated_passages
+from tidebook.llm.token_store import TOKEN_IDS, ids_crc32, read_tokens, write_tokens
 from tidebook.queries.dataset import table
+from tidebook.session import scratch_folder
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+END_ID = 1
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain ones."""
+    docs = table(spark, data_dir, "documents")
+    found = redact_personal_data(docs, fit_detector(planted_examples(docs)))
+    certain = F.filter(PII_SPANS, lambda span: span["is_certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
+        return F.array_join(named, ",")
+
+    return found.select(
+        DOC_ID,
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col(PII_SPANS)).alias("spans"),
+        F.sha2(REDACTED, 256).alias("redacted_sha256"),
+    )
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +67,90 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select(DOC_ID, "n_words", "n_removed", digest)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, and which ones with how many edits."""
+    docs, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    contaminated = (F.size(MATCHES) > 0).alias("contaminated")
+    return match_benchmark(docs, benchmark).select(DOC_ID, contaminated, MATCHES)
+
+
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's lines an earlier document has too, and a digest of the others."""
     cut = drop_shared_lines(table(spark, data_dir, "documents"))
     return cut.select(DOC_ID, "n_lines", "n_dropped", F.sha2(TEXT, 256).alias("kept_sha256"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token ids; read back each document's place, length and checksum."""
+    path = scratch_folder(spark, "tokens")
+    docs = table(spark, data_dir, "documents")
+    write_tokens(docs, path, tokenizer_file(WORD_TOKENIZER), END_ID, by_word=True)
+    checksum = ids_crc32(F.col(TOKEN_IDS)).alias("ids_crc32")
+    return read_tokens(spark, path).select(DOC_ID, "start", "n_tokens", checksum)
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and the text that they decode to."""
+    docs = table(spark, data_dir, "documents").select(DOC_ID, TEXT)
+    return encode_pieces(docs, tokenizer_file(PIECE_MODEL)).drop(TEXT)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was kept from the model."""
+    scored = score_quality(table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+    predicted = (F.col(SCORE) >= MIN_SCORE).cast("int").alias("predicted")
+    return scored.select(DOC_ID, _is_held_out().alias("held_out"), SCORE, predicted)
+
+
+def chat_round_trip(conversations: DataFrame) -> DataFrame:
+    """Format conversations of plain texts, and digest the turns and loss text read back from that.
+
+    A digest needs its whole input in one place, so here the segments of a conversation meet again.
+    """
+    segments = chat.format_conversations(
+        conversations.withColumn("parts", chat.text_parts(F.col(TEXT)))
+    )
+    output = F.col(chat.FORMATTED)
+    spelled = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    read_back = F.struct(
+        F.isnull(chat.SEGMENT),
+        chat.SEGMENT,
+        F.array_join(spelled, "").alias("turns"),
+        chat.masked_text(output, F.col(chat.LOSS_SPANS)).alias("loss"),
+    )
+    whole = (
+        segments.withColumn("turns", chat.parse_turns(output))
+        .groupBy(chat.CONV_ID)
+        .agg(
+            F.sum(F.size("turns")).alias("n_turns"),
+            F.sort_array(F.collect_list(read_back)).alias("segments"),
+            F.sum(F.length(output)).alias("formatted_chars"),
+        )
+    )
+    turns, loss = (F.array_join(F.col("segments")[name], "") for name in ("turns", "loss"))
+    return whole.select(
+        chat.CONV_ID,
+        "n_turns",
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
+    """The rules learned from the dataset's quality labels, a quarter of which is held out."""
+    labels = table(spark, data_dir, "labels").where(~_is_held_out())
+    docs = table(spark, data_dir, "documents")
+    return fit_quality_model(docs, labels.select(DOC_ID, F.col("quality").alias(LABEL)))
+
+
+def tokenizer_file(name: str) -> Path:
+    """A file in the folder of tokenizers."""
+    if not (folder := os.environ.get("TOKENIZER_DIR")):
+        raise SettingError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return Path(folder, name)
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col(DOC_ID).cast("string")) % 4).eqNullSafe(2)
