@@ -5,7 +5,6 @@ ends with an empty cluster. Each step is one aggregation, and only centres leave
 """
 
 import math
-import operator
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -95,15 +94,15 @@ def _add_centres(mixes: DataFrame, centres: Centres, wanted: int) -> Centres:
 
 
 def _nearest(centres: Centres) -> Column:
-    def numbered(distance: Column, index: Column) -> Column:
-        return F.struct(distance.alias("distance"), index.alias("index"))
-
-    return F.array_min(F.transform(_squared_distances(centres), numbered))["index"]
+    distances = _squared_distances(centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
 def _squared_distances(centres: Centres) -> Column:
-    def from_centre(centre: Column) -> Column:
-        squares = F.zip_with(_MIX, centre, lambda share, mean: (share - mean) * (share - mean))
-        return F.aggregate(squares, F.lit(0.0), operator.add)
+    """Plain arithmetic on the shares, which unlike a higher-order function gets compiled."""
+
+    def from_centre(centre: list[float]) -> Column:
+        gaps = (f"({_MIX}[{index}] - {mean!r}D)" for index, mean in enumerate(centre))
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
 
-    return F.transform(F.lit(centres).cast("array<array<double>>"), from_centre)
+    return F.array(*map(from_centre, centres)).cast("array<double>")
