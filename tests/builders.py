@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tidebook.columns import column
-from tidebook.sources.folders import Folder
+from tidebook.sources.staging import StagedWrite
 
 MONEY = "decimal(24,2)"
 RESPONSES = (
@@ -49,18 +49,23 @@ def files_under(folder):
     return {path: path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def plan_of(rows):
+    """The physical plan as text; after an action, the one that ran."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
 @contextmanager
 def stopped_before_publishing(table_name):
     """Expects the job within to die after writing that table's files, before they count."""
-    publish = Folder.publish_text
+    commit = StagedWrite.commit
 
-    def publish_others(folder, name, text):
-        if folder.path.endswith(f"/{table_name}"):
+    def commit_others(write):
+        if f"/_{table_name}.writes/" in write.path:
             raise OSError("the job was stopped")
-        publish(folder, name, text)
+        commit(write)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Folder, "publish_text", publish_others)
+        patch.setattr(StagedWrite, "commit", commit_others)
         with pytest.raises(Exception, match="the job was stopped"):
             yield
 

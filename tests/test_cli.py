@@ -30,17 +30,20 @@ def test_the_life_of_one_series(run, read, tmp_path, capsys):
     publish("2025-01-15", -1, 30)
     assert run(f"weekly @/data {source} --run-date 2025-01-16") == 0
     assert "warn" in capsys.readouterr().out
+    assert read("data/summary", "verdict", "total") == [("warn", 30)]
+    assert run("status @/data") == 0
+    assert "no_answer" in capsys.readouterr().out
     assert read("data/exports/wide_csv") == [("2025-01-01", 10, 10), ("2025-01-15", -1, 30)]
 
     publish("2025-01-08", 15, 15)
     publish("2025-01-15", 35, 35)
-    assert run(f"refetch @/data {source}") == 0
+    assert run(f"refetch @/data {source} --refetch-rounds 3") == 0
     assert run(f"rebuild @/data {source} --start 2025-01-10 --end 2025-01-20") == 0
     assert run("compact @/data/wide") == 0
     assert run(f"update @/data {source} --run-date 2025-01-16 --export") == 0
-    assert "no_answer" in capsys.readouterr().out
+    assert "no_answer" not in capsys.readouterr().out
     assert run("charts @/data/exports/wide_parquet @/charts --anchor 2025-01-02") == 0
-    points = read("charts", "series", "value")
+    points = read("charts/points", "series", "value")
     assert [value for series, value in points if series == "cumulative_change"] == [0, 20]
 
 
@@ -68,13 +71,14 @@ def test_many_series_from_csv_files(spark, run, read, tmp_path):
     assert read("typed") == [("1", "2025-01-01", 7), ("2", "2025-01-01", 8)]
 
 
-def test_a_refused_run_gives_its_reason_and_status_1(run, tmp_path, capsys):
+def test_a_refused_run_gives_its_reason_and_status_1(run, read, tmp_path, capsys):
     (tmp_path / "wide.csv").write_text("as_of_date,total\n2025-01-01,-1\n")
     assert run("validate @/checks --wide @/wide.csv") == 0
     assert run("validate @/checks --wide @/wide.csv --strict") == 1
     assert "negative_total" in capsys.readouterr().err
+    assert read("checks/wide_failures", "as_of_date", "total") == [("2025-01-01", -1)]
     (tmp_path / "long.csv").write_text("as_of_date,category,amount\n2025-01-01,total,1\n")
-    assert run("gate @/wide.csv @/long.csv") == 1
+    assert run("gate @/wide.csv @/long.csv @/gate") == 1
     assert "skipped" in capsys.readouterr().err
     assert run("import @/data @/nothing.csv") == 1
     assert run("charts @/wide.csv @/charts --window 0") == 1
@@ -82,6 +86,53 @@ def test_a_refused_run_gives_its_reason_and_status_1(run, tmp_path, capsys):
     assert "no store" in capsys.readouterr().err
 
 
+def test_the_gate_writes_every_failing_series_and_its_cells(run, read, tmp_path):
+    funds = [f"{number:03}" for number in range(100)]
+    lines = "".join(f"{fund},2025-01-01,5\n{fund},2025-01-08,-2\n" for fund in funds)
+    (tmp_path / "wide.csv").write_text(f"fund,as_of_date,total\n{lines}lone,2025-01-01,1\n")
+    (tmp_path / "long.csv").write_text("fund,as_of_date,category,amount\n000,never,total,x\n")
+    assert run("gate @/wide.csv @/long.csv @/gate --keys fund") == 1
+    assert read("gate/verdicts", "fund", "passed") == [(fund, False) for fund in (*funds, "lone")]
+    assert read("gate/failures") == [
+        *((fund, "wide", "negative_total", "total", "-2", "2025-01-08", -2) for fund in funds),
+        ("lone", "long", "missing", None, None, None, None),
+    ]
+
+
+def test_drift_is_written_in_full_and_a_migration_takes_it_in(spark, run, read, tmp_path):
+    (tmp_path / "history.csv").write_text(" As Of Date ,MBS,Total\n2025-01-01,1,1\n")
+    bodies = {1: "M.B.S.,Total\n9,9", 2: "Gold,Total,MBS\n2,5,3", 3: "M.B.S.,Total\n4,4"}
+    answers = [
+        (day, 1, f"2025-01-{day:02}", 200, bodies.get(day, "Total\n0")) for day in range(1, 31)
+    ]
+    land(tmp_path / "log", "responses", frame(spark, RESPONSES, *answers))
+    assert run("import @/data @/history.csv --headers normalize") == 0
+    assert run("drift @/data @/log --strict") == 1
+    assert len(read("data/audit/drifted_responses")) == 30
+    for _ in range(2):
+        assert run("migrate @/data @/log --add gold --rename m.b.s. mbs") == 0
+        assert read("data/wide", "as_of_date", "mbs", "gold", "total") == [
+            ("2025-01-01", 1, None, 1),
+            ("2025-01-02", 3, 2, 5),
+            ("2025-01-03", 4, None, 4),
+        ]
+        assert len(read("data/audit/unmigrated_responses")) == 27
+
+
+def test_charts_come_with_labels_baseline_and_marker(run, read, tmp_path):
+    (tmp_path / "wide.csv").write_text("as_of_date,gold_bars,total\n2022-01-05,1,1\n2025-01-01,2,2\n")
+    assert run("charts @/wide.csv @/charts --anchor 2023-06-01 --window 8 --years 1") == 0
+    early, late, marker = "2022-01-05", "2025-01-01", ("2023-06-01", "QT start")
+    assert [row[2:] for row in read("charts/annotations")] == [
+        (3, "Gold Bars", late, late, None, None),
+        (4, "Gold Bars", late, late, None, None),
+        (2, "Cumulative Δ", late, late, late, "Anchor: 2025-01-01"),
+        (5, "Total", late, late, None, None),
+        (1, "Rolling 8-week", early, late, *marker),
+        (1, "Weekly Δ (WoW)", early, late, *marker),
+    ]
+
+
 def test_bad_rows_never_stop_a_stream_of_csv_files(run, read, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "a.csv").write_text('as_of_date,total\n2025-01-01,-1\nx\n,"1\n2"\n')

@@ -1,15 +1,21 @@
 """Properties of plans and scratch space that decide whether the jobs scale."""
 
 import re
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidebook.errors import TidebookError
 from tidebook.operators.composition import category_shares
+from tidebook.operators.hot_groups import MIN_SLICE_ROWS_SETTING, SaltedKeys
+from tidebook.operators.joins import probably_among
 from tidebook.queries.catalog import all_queries
 from tidebook.session import materialize, shared_folder
+from tidebook.settings import RETRIES
+from tidebook.sources.recorded import LatestRecordedSource, RecordedSource
 
 QUERIES = all_queries()
 
@@ -76,24 +82,61 @@ def test_each_payload_is_split_once(plan_of):
     assert plan_of("check_schema_drift").count("Generate inline") == 1
 
 
-def test_a_snapshot_with_most_of_the_categories_is_split_between_tasks(spark, capsys):
-    # The sizes at which adaptive execution acts, scaled down to the size of the test.
+@pytest.fixture
+def skewed(spark):
+    """Long rows with a third under one fund and date, in a session that gets no help with skew."""
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
-    long = session.range(100_000).selectExpr(
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "100")
+    return session.range(30_000).selectExpr(
         "id AS line_id",
-        "if(id % 10 > 0, 0, id) AS fund",
-        "DATE '2025-01-01' + if(id % 10 > 0, 0, 7) AS as_of_date",
+        "if(id % 3 = 0, 0, id) AS fund",
+        "DATE '2025-01-01' AS as_of_date",
         "cast(id AS string) AS category",
         "cast(id AS decimal(24,2)) AS amount",
     )
-    shares = category_shares(long, ["fund"])
-    assert shares.toArrow().num_rows == 100_000
-    shares.explain()
-    assert "skew=true" in capsys.readouterr().out
+
+
+def assert_spread(rows, n_rows):
+    sizes = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].value_counts()
+    counts = sizes.field("counts").to_pylist()
+    assert sum(counts) == n_rows and max(counts) < 4000
+
+
+def test_a_snapshot_with_a_third_of_the_categories_is_split_between_tasks(skewed):
+    assert_spread(category_shares(skewed, ["fund"]), 30_000)
+
+
+def test_a_request_with_a_third_of_the_responses_is_split_between_tasks(skewed):
+    log = skewed.toDF("response_id", "fund", "requested_date", "body", "http_status")
+    requests = log.select("fund", "requested_date").distinct()
+    assert_spread(RecordedSource(log).repeated_answers(requests, RETRIES, ["total"]), 30_000)
+
+
+@pytest.mark.parametrize(("how", "n_rows"), [("left_semi", 10_002), ("left_anti", 19_998)])
+def test_filtering_by_a_hot_key_is_split_between_tasks(skewed, how, n_rows):
+    funds = skewed.sparkSession.range(3).toDF("fund")
+    assert_spread(SaltedKeys.of(skewed, ["fund"]).join(skewed, funds, "line_id", how), n_rows)
+
+
+@pytest.mark.parametrize("source", [RecordedSource, LatestRecordedSource])
+def test_the_response_log_is_narrowed_before_any_shuffle(spark, sample_dir, capsys, source):
+    log = spark.read.parquet(f"{sample_dir}/fetch_responses.parquet")
+    requests = spark.range(9).toDF("portfolio_id").withColumn("requested_date", F.lit(date(2025, 3, 5)))
+    source(log).answers(requests, RETRIES).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(requested_date,2025-03-05\), Less", plan)
+    assert "Exchange" not in re.search(r"(?s)BroadcastHashJoin LeftSemi.*?Scan parquet", plan)[0]
+
+
+@pytest.mark.parametrize("n_keys", [100, 1_000_000])
+def test_the_bloom_filter_keeps_every_match_and_hardly_anything_else(spark, n_keys):
+    keys = spark.range(n_keys).selectExpr("string(id * 2) AS id")
+    kept = probably_among(spark.range(200_000), keys)
+    matches, strays = kept.agg(F.count_if(F.expr(f"id % 2 = 0 AND id < {2 * n_keys}")), F.count("*")).first()
+    assert matches == min(n_keys, 100_000) and strays - matches < 100
 
 
 def test_materialized_rows_no_longer_depend_on_their_source(spark, tmp_path):

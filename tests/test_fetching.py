@@ -8,7 +8,6 @@ import pytest
 
 from tests.builders import RESPONSES, frame, values
 from tidebook.errors import SettingError
-from tidebook.operators import joins
 from tidebook.plans.ingest import backfill, land_payloads
 from tidebook.settings import RetryPolicy
 from tidebook.sources import download
@@ -74,17 +73,17 @@ def calls(tmp_path):
     return [len(path.read_text().split()) for path in sorted(tmp_path.glob("*.calls"))]
 
 
-@pytest.fixture(params=["few_requests", "too_many_to_broadcast"])
-def either_join(request, monkeypatch):
-    if request.param == "too_many_to_broadcast":
-        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+@pytest.fixture(params=["few_requests", "so_many_that_the_bloom_filter_is_full"])
+def either_filter(request, monkeypatch):
+    if request.param != "few_requests":
+        monkeypatch.setattr("tidebook.sources.recorded.probably_among", lambda rows, keys: rows)
 
 
-def test_a_replay_ignores_repeats_and_stops_at_the_first_success(recorded, requests, either_join):
+def test_a_replay_ignores_repeats_and_stops_at_the_first_success(recorded, requests, either_filter):
     assert values(recorded.fetch(requests), *OUTCOME) == EXPECTED
 
 
-def test_a_replay_of_latest_answers_takes_the_last_usable_one(recorded, requests, either_join):
+def test_a_replay_of_latest_answers_takes_the_last_usable_one(recorded, requests, either_filter):
     outcomes = LatestRecordedSource(recorded.responses).fetch(requests.where("fund > 2"))
     assert values(outcomes, "fund", "response_id", "error") == [
         (3, None, "empty_body"),
@@ -93,7 +92,7 @@ def test_a_replay_of_latest_answers_takes_the_last_usable_one(recorded, requests
     ]
 
 
-def test_refetching_from_a_replay_goes_on_until_the_log_ends(recorded, requests, either_join):
+def test_refetching_from_a_replay_goes_on_until_the_log_ends(recorded, requests, either_filter):
     outcomes = recorded.refetch(requests, ["total"], RetryPolicy(attempts=1))
     assert values(outcomes, "fund", "n_rounds") == [(1, 1), (2, 3), (3, 6), (4, 4), (5, 3)]
 

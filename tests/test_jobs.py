@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from tests.builders import MONEY, RESPONSES, files_under, frame, stopped_before_publishing, values
-from tidebook.errors import EmptyStoreError, MissingStoreError, SchemaError
+from tidebook.errors import EmptyStoreError, MissingStoreError, SchemaError, SourceOutageError
+from tidebook.operators.revisions import rows_around
 from tidebook.operators.shape import wide_to_long
 from tidebook.plans import ingest, loading, upkeep, weekly
 from tidebook.plans.exports import export_store
@@ -57,7 +58,7 @@ def test_a_stopped_backfill_resumes_without_losing_or_repeating_rows(spark, stor
     assert len(totals(store)) == 3
     run()
     run()
-    assert values(store.wide.read(), "as_of_date", "m.b.s", "total", "origin") == [
+    assert values(store.wide.read(), "as_of_date", "m.b.s", "total", "_origin") == [
         ("2024-12-25", 1, 1, "stored"),
         ("2025-01-01", None, 2, "stored"),
         ("2025-01-08", None, 3, "fetched"),
@@ -117,13 +118,13 @@ def test_an_update_prefers_the_earlier_request_and_keeps_the_long_form_in_step(s
     store.keep_long_form()
     ingest.update(spark, store.folder, RecordedSource(responses), END)
     assert totals(store)["2025-01-29"] == 6
-    assert values(store.long.read().drop("origin")) == values(wide_to_long(store.snapshots(), KEYS))
+    assert values(store.long.read().drop("_origin")) == values(wide_to_long(store.snapshots(), KEYS))
 
 
 def test_a_second_import_adds_only_new_weeks_and_the_wide_csv_exports_them_in_order(spark, store):
     more = frame(spark, WIDE, (1, 1, "2025-01-01", 9, 9), (2, 1, "2025-01-08", 3, 3))
     loading.import_history(spark, store.folder, more, KEYS)
-    (folder,) = export_store(spark, store.folder)["wide_csv"].current_folders()
+    folder = export_store(spark, store.folder)["wide_csv"].path
     files = [path.read_text().splitlines() for path in sorted(Path(folder).glob("*.csv"))]
     assert {lines[0] for lines in files} == {"fund,as_of_date,m.b.s,total"}
     assert [line for lines in files for line in lines[1:]] == [
@@ -159,6 +160,7 @@ def test_a_rebuild_replaces_only_its_range_in_both_forms(spark, store, responses
         return ingest.rebuild(spark, store.folder, source, START, date(2025, 1, 10))
 
     store.keep_long_form()
+    other_year = files_under(f"{store.folder}/wide/as_of_year=2024")
     with stopped_before_publishing("wide"):
         run()
     assert totals(store)["2025-01-01"] == 2
@@ -167,8 +169,28 @@ def test_a_rebuild_replaces_only_its_range_in_both_forms(spark, store, responses
         (1, "2025-01-08", "added", None, 3),
     ]
     assert totals(store) == {"2024-12-25": 1, "2025-01-01": 20, "2025-01-08": 3, "2025-01-15": 4}
-    assert values(store.long.read().drop("origin")) == values(wide_to_long(store.snapshots(), KEYS))
-    assert f"{store.folder}/wide/v00000001/as_of_year=2024" in store.wide.current_folders()
+    assert values(store.long.read().drop("_origin")) == values(wide_to_long(store.snapshots(), KEYS))
+    assert other_year and files_under(f"{store.folder}/wide/as_of_year=2024") == other_year
+
+
+def test_a_rebuild_during_an_outage_removes_nothing_unless_told_to(spark, store):
+    outage = LatestRecordedSource(frame(spark, RESPONSES, (1, 1, "2025-01-01", 503)))
+    with pytest.raises(SourceOutageError, match="2 stored weeks"):
+        ingest.rebuild(spark, store.folder, outage, START, END)
+    assert len(totals(store)) == 3
+    ingest.rebuild(spark, store.folder, outage, START, END, accept_losses=True)
+    assert totals(store) == {"2024-12-25": 1}
+
+
+def test_components_may_be_named_like_working_columns(spark, tmp_path):
+    names = ["origin", "difference", "records", "total"]
+    schema = ", ".join(["line_id int", "as_of_date date", *(f"{name} int" for name in names)])
+    loading.import_history(spark, tmp_path, frame(spark, schema, (1, "2025-01-01", 1, 2, 3, 6)))
+    answer = (1, 1, "2025-01-08", 200, ",".join(names) + "\n4,5,6,15")
+    source = RecordedSource(frame(spark, RESPONSES, answer))
+    assert values(weekly.weekly_run(spark, tmp_path, source, date(2025, 1, 8)), "verdict") == [("ok",)]
+    long = spark.read.parquet(f"{tmp_path}/exports/long_parquet").where("as_of_date = '2025-01-08'")
+    assert dict(values(long, "category", "amount")) == dict(zip(names, [4, 5, 6, 15]))
 
 
 def test_refetching_fills_holes_once(spark, store, responses):
@@ -190,8 +212,7 @@ def test_the_weekly_run_can_be_restarted_and_writes_every_output(spark, store, r
     for form in ("wide", "long"):
         findings = Table(spark, tmp_path / "checks" / f"{form}_findings").read()
         assert values(findings, "fund", "rule", "n_rows") == [(1, "numeric", 1)]
-    charts = Table(spark, tmp_path / "charts")
-    assert [Path(folder).name for folder in charts.current_folders()] == [
+    assert sorted(folder.name for folder in tmp_path.glob("charts/points/chart=*")) == [
         "chart=composition_levels",
         "chart=composition_shares",
         "chart=cumulative_change",
@@ -294,6 +315,18 @@ def test_a_refreshed_trend_equals_one_written_from_scratch(spark, tmp_path):
     assert values(table.read()) == values(whole.read())
 
 
+def test_a_new_week_reworks_only_the_rows_next_to_it(spark):
+    weeks = spark.range(520).selectExpr("1 AS fund", "DATE '2015-01-07' + int(id * 7) AS as_of_date")
+    stored = weeks.where("year(as_of_date) NOT BETWEEN 2017 AND 2020")
+
+    def around(day):
+        arrivals = frame(spark, "fund int, as_of_date date", (1, day), (2, day))
+        return [found for _, found in values(rows_around(stored, arrivals, KEYS, 2))]
+
+    assert around("2025-01-01") == ["2024-12-11", "2024-12-18"]
+    assert around("2019-01-02") == ["2016-12-21", "2016-12-28", "2021-01-06", "2021-01-13"]
+
+
 def test_a_refreshed_mean_counts_as_changed_only_if_its_exact_value_is(spark, tmp_path):
     # As doubles, 0.30 / 3 differs from 0.40 / 4.
     days = ["2025-01-01", "2025-01-08", "2025-01-15", "2025-01-22", "2025-01-29"]

@@ -3,6 +3,7 @@ import pytest
 from tests.builders import MONEY, frame, values
 from tidebook.errors import SchemaError
 from tidebook.operators import shape
+from tidebook.operators.reconcile import reconcile_rows
 from tidebook.operators.dedupe import keep_first, keep_last, present_key
 
 
@@ -42,7 +43,7 @@ def test_loading_without_a_total_names_the_columns_found(spark):
 
 def test_an_amount_that_a_check_would_overwrite_is_refused(spark):
     with pytest.raises(SchemaError, match="difference"):
-        shape.coerce_wide(frame(spark, "as_of_date date, difference int, total int"))
+        reconcile_rows(frame(spark, "as_of_date date, difference int, total int"))
 
 
 def test_wide_and_long_convert_back_and_forth_by_the_tables_own_columns(spark):

@@ -50,7 +50,7 @@ def assert_matches(rows, statement, data_dir):
 
 
 def assert_forms_in_step(store):
-    assert values(store.long.read().drop("origin")) == values(wide_to_long(store.snapshots(), KEYS))
+    assert values(store.long.read().drop("_origin")) == values(wide_to_long(store.snapshots(), KEYS))
 
 
 def test_responses_fill_both_forms_and_the_audit(spark, deliver, tmp_path, awkward_dir):
@@ -133,3 +133,21 @@ def test_a_stream_with_other_columns_than_the_store_does_not_start(spark, tmp_pa
     (tmp_path / "landing").mkdir()
     with pytest.raises(SchemaError, match="gold"):
         ingest.ingest_rows(spark, Landing(tmp_path / "landing", f"{schema}, gold int"), tmp_path)
+
+
+def test_a_landed_file_with_other_columns_is_refused_and_can_be_sent_again(spark, tmp_path):
+    schema = f"line_id bigint, as_of_date date, mbs {MONEY}, total {MONEY}"
+    store = import_history(spark, tmp_path, frame(spark, schema, (1, "2025-01-01", 1, 1)))
+    week, folder = frame(spark, schema, (2, "2025-01-08", 2, 2)), tmp_path / "landing"
+    land(folder, "renamed [1]", week.withColumnRenamed("mbs", "m_b_s"))
+    land(folder, "dropped", week.drop("mbs"))
+    land(folder, "added", week.withColumn("gold", week.mbs))
+    land(folder, "null", frame(spark, schema, (3, "2025-01-15", None, 3)))
+    land(folder, "good", frame(spark, schema, (4, "2025-01-22", 4, 4)))
+    ingest.ingest_rows(spark, Landing(folder, schema), tmp_path).awaitTermination()
+    assert values(store.wide.read(), "total", "mbs") == [(1, 1), (3, None), (4, 4)]
+    assert store.audit(ingest.REFUSED_FILES).read().count() == 3
+
+    land(folder, "corrected", week)
+    ingest.ingest_rows(spark, Landing(folder, schema), tmp_path).awaitTermination()
+    assert (2, 2) in values(store.wide.read(), "total", "mbs")

@@ -2,20 +2,25 @@
 
 import csv
 import re
+import shutil
+from itertools import groupby
 from pathlib import Path
 
+import duckdb
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import MONEY, files_under, frame, stopped_before_publishing, values
+from tests.builders import MONEY, files_under, frame, plan_of, stopped_before_publishing, values
 from tidebook.errors import ConcurrentWriteError, MissingStoreError, SchemaError, TidebookError
 from tidebook.operators import joins
-from tidebook.plans import exports
+from tidebook.plans import exports, loading
 from tidebook.plans.upkeep import compact
 from tidebook.sources.folders import Folder
-from tidebook.sources.inputs import SPLIT_CSV_SETTING, read_deliveries
-from tidebook.sources.manifest import BY_YEAR, Layout
+from tidebook.sources.inputs import read_deliveries, read_input
+from tidebook.sources.layout import KEY_BUCKETS_SETTING, Layout, by_year
+from tidebook.sources.staging import StagedWrite
 from tidebook.sources.table import Table
 
 DATED = "as_of_date date, total int"
@@ -24,11 +29,11 @@ DATED = "as_of_date date, total int"
 @pytest.fixture
 def table(spark, tmp_path):
     rows = frame(spark, DATED, ("2024-01-03", 1), ("2025-01-01", 2), (None, 3))
-    return Table(spark, tmp_path / "t", Layout(["as_of_date"], BY_YEAR)).replace(rows)
+    return Table(spark, tmp_path / "t", Layout(["as_of_date"], by_year())).replace(rows)
 
 
 def test_a_missing_table_differs_from_an_empty_one(spark, tmp_path):
-    table = Table(spark, tmp_path / "t", Layout(["as_of_date"], BY_YEAR))
+    table = Table(spark, tmp_path / "t", Layout(["as_of_date"], by_year()))
     with pytest.raises(MissingStoreError):
         table.read()
     empty = table.replace(frame(spark, DATED)).read()
@@ -44,18 +49,34 @@ def test_a_stopped_write_changes_nothing_and_can_be_repeated(spark, table, write
     assert values(write(table, batch).read()).count(("2025-01-08", 9)) == 1
 
 
+@pytest.mark.parametrize("write", [Table.replace, Table.append, Table.upsert])
+def test_a_stop_between_any_two_renames_leaves_the_old_or_the_new_rows(
+    spark, table, tmp_path, tmp_path_factory, monkeypatch, write
+):
+    def copy_and_move(*arguments, move=Folder.move):
+        stops.append(shutil.copytree(tmp_path, tmp_path_factory.mktemp("stop") / "copy"))
+        move(*arguments)
+
+    old, stops = values(table.read()), []
+    monkeypatch.setattr(Folder, "move", copy_and_move)
+    write(table, frame(spark, DATED, ("2024-01-03", 8), ("2026-01-07", 9)))
+    monkeypatch.undo()
+    found = (values(Table(spark, copy / "t").read()) for copy in stops)
+    assert [rows for rows, _ in groupby(found)] == [old, values(table.read())]
+
+
 def test_a_table_is_not_created_over_other_files(spark, tmp_path):
-    (tmp_path / "history.csv").write_text("as_of_date,total\n")
+    (tmp_path / "notes.txt").write_text("unrelated")
     with pytest.raises(TidebookError, match="other files"):
         exports.append_csv(spark, frame(spark, DATED), tmp_path)
 
 
 def test_appending_follows_the_layout_that_compaction_gave_a_table(spark, tmp_path):
     schema = f"line_id int, {DATED}"
-    exports.append_csv(spark, frame(spark, schema, (1, "2024-01-03", 1)), tmp_path)
+    table = Table(spark, tmp_path, Layout()).append(frame(spark, schema, (1, "2024-01-03", 1)))
     compact(spark, tmp_path, ["as_of_date"])
-    table = exports.append_csv(spark, frame(spark, schema, (2, "2025-01-01", 2)), tmp_path)
-    assert values(table.read([2025])) == [(2, "2025-01-01", 2)]
+    table.append(frame(spark, schema, (2, "2025-01-01", 2)))
+    assert values(table.read(F.col("as_of_year") == "2025")) == [(2, "2025-01-01", 2)]
 
 
 def test_a_write_that_fails_in_a_task_leaves_the_table_readable(table):
@@ -65,57 +86,85 @@ def test_a_write_that_fails_in_a_task_leaves_the_table_readable(table):
     assert table.read().count() == 3
 
 
-def test_a_table_can_be_replaced_from_itself_and_earlier_reads_stay_valid(table):
-    earlier = table.read()
-    table.replace(earlier.withColumn("total", F.col("total") * 10))
+def test_a_table_can_be_replaced_from_itself_and_no_file_is_destroyed(table, tmp_path):
+    earlier = set(files_under(tmp_path).values())
+    table.replace(table.read().withColumn("total", F.col("total") * 10))
     assert values(table.read(), "total") == [(10,), (20,), (30,)]
-    assert values(earlier, "total") == [(1,), (2,), (3,)]
-    assert table.obsolete_folders() == [f"{table.path}/v00000001"]
-
-
-def test_upserts_replace_by_key_without_rewriting_the_table(spark, table):
-    original = table.current_folders()
-    for total in range(10, 22):
+    assert earlier <= set(files_under(tmp_path).values())
+
+
+def test_any_reader_finds_only_the_last_complete_export(spark, tmp_path):
+    def export(*rows):
+        exports.convert_wide(spark, frame(spark, DATED, *rows), tmp_path / "parquet")
+        exports.replace_csv(spark, frame(spark, DATED, *rows), tmp_path / "csv")
+
+    export(("2023-01-04", 1), ("2025-01-01", 2))
+    export(("2025-01-01", 3))
+    with stopped_before_publishing("parquet"):
+        export(("2025-01-01", 4))
+    assert values(spark.read.parquet(f"{tmp_path}/parquet"), "total") == [(3,)]
+    assert pd.read_parquet(tmp_path / "parquet").total.tolist() == [3]
+    assert duckdb.sql(f"SELECT total FROM '{tmp_path}/parquet/**/*.parquet'").fetchall() == [(3,)]
+    lines = spark.read.csv(f"{tmp_path}/csv", header=True, recursiveFileLookup=True)
+    assert values(lines) == [("2025-01-01", "3")]
+    export()
+    assert spark.read.parquet(f"{tmp_path}/parquet").isEmpty()
+
+
+def test_upserts_rewrite_only_their_partitions_and_leave_a_plain_scan(spark, table):
+    untouched = files_under(f"{table.path}/as_of_year=2024")
+    for total in range(10, 30):
         day = None if total == 10 else "2025-01-01"
         table.upsert(frame(spark, "total int, as_of_date date", (total, day)))
-    table.upsert(frame(spark, DATED, ("2026-01-07", 4)))
+    table.upsert(frame(spark, DATED, ("2024-01-10", 5), ("2026-01-07", 4)))
     assert values(table.read()) == [
         ("2024-01-03", 1),
-        ("2025-01-01", 21),
+        ("2024-01-10", 5),
+        ("2025-01-01", 29),
         ("2026-01-07", 4),
         (None, 10),
     ]
-    assert set(original) < set(table.current_folders())
-    assert len(table.current_folders()) - len(original) <= 8
-    assert values(table.read([2025])) == [("2025-01-01", 21)]
+    assert untouched.items() < files_under(f"{table.path}/as_of_year=2024").items()
+    assert not re.search("Join|Exchange", plan_of(table.read()))
+
+
+def test_revising_one_series_rewrites_one_bucket(spark, tmp_path):
+    session, schema = spark.newSession(), f"line_id int, fund int, {DATED}"
+    session.conf.set(KEY_BUCKETS_SETTING, "4")
+    history = frame(session, schema, *((fund, fund, "2025-01-01", 0) for fund in range(20)))
+    loading.import_history(session, tmp_path, history, ["fund"])
+    before = set((tmp_path / "wide").rglob("*.parquet"))
+    revision = frame(spark, schema.replace("fund int", "fund bigint"), (1, 7, "2025-01-01", 9))
+    store = loading.upsert_revisions(spark, tmp_path, revision)
+    assert dict(values(store.wide.read(), "fund", "total")) == dict.fromkeys(range(20), 0) | {7: 9}
+    assert len({path.parent for path in before}) == 4
+    assert len({path.parent for path in before if not path.exists()}) == 1
 
 
 @pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_batch_is_broadcast_only_if_it_is_small(spark, table, monkeypatch, capsys, limit, join):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     new = table.absent(frame(spark, DATED, ("2025-01-01", 7), ("2025-01-08", 8), (None, 9)))
-    new.explain()
-    assert set(re.findall(r"\w+Join", capsys.readouterr().out)) == {join}
-    assert not any("2024" in Path(name).parent.name for name in new.inputFiles())
+    new.explain("formatted")
+    plan = capsys.readouterr().out
+    assert set(re.findall(r"\w+Join\b", plan)) == {join}
+    (pruning,) = re.findall("PartitionFilters: .*", plan)
+    assert "2025" in pruning and "2024" not in pruning
     assert values(new) == [("2025-01-08", 8)]
 
 
-def test_replacing_a_partition_also_drops_its_upserts(spark, table):
+def test_a_partition_can_be_emptied(spark, table):
     table.upsert(frame(spark, DATED, ("2024-01-03", 5), ("2025-01-01", 6)))
-    table.replace_partitions(frame(spark, DATED), [2025])
+    table.replace_where(frame(spark, DATED), F.lit(True), F.col("as_of_year") == "2025")
     assert values(table.read()) == [("2024-01-03", 5), (None, 3)]
-    assert table.obsolete_folders() == [f"{table.path}/v0000000{n}/as_of_year=2025" for n in (1, 2)]
 
 
 def test_a_write_that_another_writer_overtook_is_not_published(spark, table, monkeypatch):
-    list_names = Folder.names
+    def overtake_after_the_files_are_written(write, name):
+        monkeypatch.undo()
+        Table(spark, table.path).append(frame(spark, DATED, ("2025-02-05", 7)))
 
-    def overtake_after_the_files_are_written(folder, pattern, within=""):
-        if within == "v00000002":
-            Table(spark, table.path).append(frame(spark, DATED, ("2025-02-05", 7)))
-        return list_names(folder, pattern, within)
-
-    monkeypatch.setattr(Folder, "names", overtake_after_the_files_are_written)
+    monkeypatch.setattr(StagedWrite, "add", overtake_after_the_files_are_written)
     with pytest.raises(ConcurrentWriteError):
         table.append(frame(spark, DATED, ("2025-03-05", 8)))
     assert values(table.read(), "total") == [(1,), (2,), (3,), (7,)]
@@ -132,7 +181,7 @@ def test_compaction_keeps_first_rows_sorted_and_survives_a_stop(spark, tmp_path)
     assert appended.read().count() == 4
 
     compact(spark, appended.path, key)
-    (folder,) = compact(spark, appended.path).current_folders()
+    (folder,) = Path(compact(spark, appended.path).path).glob("as_of_year=*")
     parts = [pq.ParquetFile(path).read() for path in sorted(Path(folder).glob("*.parquet"))]
     assert [total for part in parts for total in part["total"].to_pylist()] == [100, None, 300]
     with pytest.raises(SchemaError):
@@ -150,7 +199,7 @@ def test_any_category_survives_csv_and_other_tools_can_read_it(spark, tmp_path):
     assert table.read().count() == len(names) + 1
 
     records = []
-    for path in Path(*table.current_folders()).glob("*.csv"):
+    for path in tmp_path.glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as lines:
             records += [tuple(record.values()) for record in csv.DictReader(lines)]
     assert sorted(records)[1:] == sorted((name, "2025-01-01", "9" * 22 + ".01") for name in names)
@@ -169,8 +218,8 @@ def test_a_csv_batch_with_other_columns_leaves_the_table_untouched(spark, tmp_pa
 def csv_reader(request, spark):
     """Reads deliveries in a session that does or does not share a file between tasks."""
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
-    session.conf.set(SPLIT_CSV_SETTING, request.param == "split_files")
+    if request.param == "split_files":
+        session.conf.set("spark.sql.files.maxPartitionBytes", "20")
     return lambda path: read_deliveries(session, path)
 
 
@@ -192,12 +241,64 @@ def test_csv_that_would_be_misread_is_refused(csv_reader, tmp_path, text):
         values(csv_reader(tmp_path), "total")
 
 
-def test_partitioned_parquet_is_recognised_and_gets_a_stable_order(spark, tmp_path):
-    rows = frame(spark, f"{DATED}, fund int", ("2025-01-01", 1, 7), ("2025-01-01", 2, 7))
-    rows.write.partitionBy("fund").parquet(str(tmp_path / "feed"))
-    first, second = (values(read_deliveries(spark, tmp_path / "feed")) for _ in range(2))
-    assert [row[:3] for row in first] == values(rows)
-    assert first == second and first[0][3] != first[1][3]
+def test_a_large_csv_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    cells = {"plain": 'a, "b"', "broken": "a\nb"}
+    for name, cell in cells.items():
+        with (tmp_path / f"{name}.csv").open("w", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([["note"], *[[cell]] * 900])
+    rows = read_input(session, tmp_path).withColumn("task", F.spark_partition_id())
+    broken, plain = values(rows.groupBy("note").agg(F.count("*"), F.count_distinct("task")))
+    assert broken == (cells["broken"], 900, 1)
+    assert plain[:2] == (cells["plain"], 900) and plain[2] >= 9
+
+
+def test_partitioned_parquet_is_recognised_and_keeps_its_row_order(spark, tmp_path):
+    rows = frame(spark, f"{DATED}, fund int", *(("2025-01-01", total, 7) for total in range(20)))
+    rows.coalesce(1).write.partitionBy("fund").parquet(str(tmp_path / "feed"))
+    numbered = values(read_deliveries(spark, tmp_path / "feed"), "line_id", "total", "fund")
+    assert [row[1:] for row in numbered] == [(total, 7) for total in range(20)]
+
+
+def twenty_weeks(spark, total):
+    return frame(spark, DATED, *((f"2025-01-{day:02}", total) for day in range(1, 21)))
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_appended_rows_count_as_later_without_line_numbers(spark, tmp_path, file_format):
+    log = Table(spark, tmp_path / "log", Layout(file_format=file_format))
+    log.append(twenty_weeks(spark, 1)).append(twenty_weeks(spark, 2))
+    store = loading.import_history(spark, tmp_path / "store", log.path)
+    assert values(store.wide.read(), "total") == [(1,)] * 20
+    loading.upsert_revisions(spark, store.folder, log.path)
+    assert values(store.wide.read(), "total") == [(2,)] * 20
+    assert values(compact(spark, log.path, ["as_of_date"]).read()) == values(twenty_weeks(spark, 1))
+
+
+def test_rows_that_disagree_and_have_no_order_are_refused(spark, tmp_path):
+    first = twenty_weeks(spark, 1)
+    with pytest.raises(SchemaError, match="disagree"):
+        loading.import_history(spark, tmp_path, first.union(twenty_weeks(spark, 2)))
+    assert loading.import_history(spark, tmp_path, first.union(first)).wide.read().count() == 20
+
+
+@pytest.mark.parametrize("file", ["store.csv", "store.csv/zähler.csv"])
+def test_a_csv_store_of_another_tool_is_appended_to_compacted_and_replaced(spark, tmp_path, file):
+    store = tmp_path / "store.csv"
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    (tmp_path / file).write_text("total,as_of_date\r\n2,2025-01-08\r\n7,2025-01-08\r\n")
+
+    def lines():
+        files = [path.read_text().splitlines() for path in sorted(store.glob("*.csv"))]
+        return [files[0][0], *(line for own in files for line in own[1:])]
+
+    exports.append_csv(spark, frame(spark, DATED, ("2025-01-08", 8), ("2025-01-01", 1)), store)
+    exports.append_csv(spark, frame(spark, DATED, ("2025-01-01", 9)), store)
+    compact(spark, store, ["as_of_date"])
+    assert lines() == ["total,as_of_date", "1,2025-01-01", "2,2025-01-08"]
+    exports.replace_csv(spark, frame(spark, DATED, ("2025-02-05", 5)), store)
+    assert lines() == ["as_of_date,total", "2025-02-05,5"]
 
 
 def test_an_archive_folder_is_read_by_each_files_own_header(spark, tmp_path):

@@ -4,6 +4,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -11,12 +12,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.errors import SettingError, TidebookError
-from tidebook.plans import exports, ingest, loading, upkeep, validation, weekly
+from tidebook.operators.shape import normalize_columns, trim_columns
+from tidebook.plans import exports, ingest, loading, migration, upkeep, validation, weekly
 from tidebook.queries.catalog import all_queries
 from tidebook.session import session_builder
 from tidebook.settings import CHARTS, RETRIES, TOLERANCE, ChartSettings, RetryPolicy, Tolerance
 from tidebook.sources.fetch import SnapshotSource
-from tidebook.sources.inputs import read_input
+from tidebook.sources.inputs import read_deliveries, read_input
 from tidebook.sources.recorded import LatestRecordedSource, RecordedSource
 from tidebook.sources.store import Store
 from tidebook.sources.table import Table
@@ -30,6 +32,8 @@ Options = Callable[[ArgumentParser], object]
 
 _COMMANDS: dict[str, tuple[Command, Sequence[Options]]] = {}
 
+_HEADER_RULES = {"trim": trim_columns, "normalize": normalize_columns}
+
 # Each streaming job with the options that it takes.
 _STREAMS = {
     "responses": (ingest_responses, "amounts", "keys"),
@@ -141,47 +145,81 @@ def _update(spark: SparkSession, args: Namespace) -> None:
 
 @_command("status", _STORE)
 def _status(spark: SparkSession, args: Namespace) -> None:
-    """Show what a store holds, and why weeks have been skipped so far."""
+    """Show what a store holds, and why it still lacks the weeks that were skipped."""
     store = Store.open(spark, args.store)
     _show(store.contents())
-    skipped = store.audit(ingest.SKIPPED_WEEKS)
-    if skipped.exists():
-        _show(skipped.read().groupBy("reason").count())
+    if store.audit(ingest.SKIPPED_WEEKS).exists():
+        _show(ingest.open_skips(store).groupBy("reason").count())
 
 
 @_command("weekly", *_UPDATE, *_CHART_SETTINGS, *_TOLERANCES)
 def _weekly(spark: SparkSession, args: Namespace) -> None:
-    """Update, export, check and write chart data."""
+    """Update, export, check, and write chart data and each series' summary."""
     tuning = _chart_settings(args), _tolerance(args)
     _show(weekly.weekly_run(spark, *_update_arguments(spark, args), *tuning))
 
 
-@_command("refetch", _STORE, *_SOURCE)
+@_command(
+    "refetch",
+    _STORE,
+    *_SOURCE,
+    _option(
+        "--refetch-rounds",
+        "sets of attempts that a live source gets per week",
+        type=int,
+        default=WebSource.refetch_rounds,
+    ),
+)
 def _refetch(spark: SparkSession, args: Namespace) -> None:
     """Ask again for the weeks that are missing inside each series."""
-    holes = ingest.refetch_gaps(spark, args.store, _source(spark, args), _policy(args))
-    _show(holes.groupBy("status").count())
+    source = _source(spark, args)
+    if isinstance(source, WebSource):
+        source = replace(source, refetch_rounds=args.refetch_rounds)
+    _show(ingest.refetch_gaps(spark, args.store, source, _policy(args)).groupBy("status").count())
 
 
-@_command("rebuild", _STORE, *_SOURCE, *_RANGE)
+@_command(
+    "rebuild",
+    _STORE,
+    *_SOURCE,
+    *_RANGE,
+    _option("--accept-losses", "remove stored weeks that the source fails for", action="store_true"),
+)
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
-    """Replace a date range of all series by what the source says now; unfetched weeks are lost."""
+    """Replace a date range of all series by what the source says now."""
     source, series = _source(spark, args, LatestRecordedSource), _optional(spark, args.series)
-    changes = ingest.rebuild(spark, args.store, source, args.start, args.end, series, _policy(args))
+    changes = ingest.rebuild(
+        spark, args.store, source, args.start, args.end, series, _policy(args), args.accept_losses
+    )
     _show(changes.groupBy("change").count())
 
 
+@_command(
+    "migrate",
+    _STORE,
+    _option("responses", "Parquet log of responses"),
+    _option("--add", "components that the source has added", nargs="+", default=[]),
+    _option("--rename", "a name it now sends, and the store's", nargs=2, action="append", default=[]),
+)
+def _migrate(spark: SparkSession, args: Namespace) -> None:
+    """Widen a store after the source changed its columns, and load the weeks it refused."""
+    migration.migrate_schema(spark, args.store, args.responses, args.add, dict(args.rename))
+    _status(spark, args)
+
+
 @_command(
     "import",
     _STORE,
     _INPUT,
     _KEYS,
     _option("--quarantine", "set aside rows that break a hard rule", action="store_true"),
+    _option("--headers", "tidy the column names first", choices=_HEADER_RULES),
 )
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Start or extend a store from an existing wide table."""
     job = loading.quarantine_load if args.quarantine else loading.import_history
-    job(spark, args.store, args.input, args.keys)
+    rows = read_deliveries(spark, args.input, args.keys)
+    job(spark, args.store, _HEADER_RULES[args.headers](rows) if args.headers else rows, args.keys)
 
 
 @_command(
@@ -196,10 +234,21 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     job(spark, args.store, args.input)
 
 
-@_command("export", _STORE)
+@_command("export", _STORE, _option("--to", "folder for them; by default STORE/exports"))
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a store's wide and long exports, as CSV and Parquet."""
-    exports.export_store(spark, args.store)
+    exports.export_store(spark, args.store, args.to)
+
+
+@_command(
+    "csv",
+    _INPUT,
+    _option("table", "the CSV store: a folder or a file, which another tool may have written"),
+    _option("--replace", "put the rows in place of the stored ones", action="store_true"),
+)
+def _csv(spark: SparkSession, args: Namespace) -> None:
+    """Append rows to a plain CSV store by column name."""
+    (exports.replace_csv if args.replace else exports.append_csv)(spark, args.input, args.table)
 
 
 @_command("convert", _INPUT, _OUTPUT, _LAYOUT, _KEYS)
@@ -225,34 +274,39 @@ def _scan(spark: SparkSession, args: Namespace) -> None:
     _STRICT,
 )
 def _validate(spark: SparkSession, args: Namespace) -> None:
-    """Check a wide table, a long table or both, and write the findings."""
+    """Check a wide table, a long table or both, and write the findings and the failing cells."""
     if not args.wide and not args.long:
         raise SettingError("give --wide, --long or both")
     common = {"folder": args.output, "keys": args.keys, "strict": args.strict}
     if args.wide:
+        validation.list_failing_cells(spark, args.wide, "wide", args.output, args.keys)
         _show(validation.validate_wide(spark, args.wide, tolerance=_tolerance(args), **common))
     if args.long:
+        validation.list_failing_cells(spark, args.long, "long", args.output, args.keys)
         _show(validation.validate_long(spark, args.long, **common))
 
 
 @_command(
-    "gate", _option("wide", "wide input"), _option("long", "long input"), _KEYS, *_TOLERANCES
+    "gate", _option("wide", "wide input"), _option("long", "long input"), _OUTPUT, _KEYS, *_TOLERANCES
 )
 def _gate(spark: SparkSession, args: Namespace) -> None:
-    """End with status 1 unless every series passes both the wide and the long checks."""
-    validation.validate_all(spark, args.wide, args.long, args.keys, _tolerance(args), strict=True)
+    """Write each series' verdict on both forms, and end with status 1 unless all pass."""
+    validation.gate_delivery(
+        spark, args.wide, args.long, args.output, args.keys, _tolerance(args), strict=True
+    )
 
 
 @_command("drift", _STORE, _option("responses", "Parquet log of responses"), _STRICT)
 def _drift(spark: SparkSession, args: Namespace) -> None:
-    """Show the responses whose columns differ from the store's."""
+    """Write the responses whose columns differ from the store's to audit/drifted_responses."""
     store = Store.open(spark, args.store)
-    _show(validation.check_drift(spark, args.responses, store.amounts(), store.keys, args.strict))
+    checked = (args.responses, store.amounts(), store.keys, args.strict)
+    _show(validation.check_drift(spark, *checked, report=store.audit("drifted_responses")))
 
 
 @_command("charts", _INPUT, _OUTPUT, _KEYS, *_CHART_SETTINGS)
 def _charts(spark: SparkSession, args: Namespace) -> None:
-    """Write the data of the five dashboard charts."""
+    """Write the points and annotations of the five dashboard charts."""
     weekly.write_charts(spark, args.input, args.output, args.keys, _chart_settings(args))
 
 
@@ -271,7 +325,7 @@ def _trend(spark: SparkSession, args: Namespace) -> None:
 
 @_command(
     "compact",
-    _option("table", "folder of the table, such as STORE/wide"),
+    _option("table", "a table such as STORE/wide, or plain CSV or Parquet files"),
     _option("--key", "columns that identify a row; by default the table's own", nargs="+"),
 )
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -279,18 +333,6 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     upkeep.compact(spark, args.table, args.key)
 
 
-@_command(
-    "folders",
-    _option("table", "folder of the table"),
-    _option("--obsolete", "list those no longer in use instead", action="store_true"),
-)
-def _folders(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that hold a table's current files."""
-    table = Table(spark, args.table)
-    for folder in table.obsolete_folders() if args.obsolete else table.current_folders():
-        print(folder)
-
-
 @_command(
     "stream",
     _option("job", "what the stream ingests or keeps current", choices=_STREAMS),

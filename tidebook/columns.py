@@ -22,8 +22,9 @@ REQUESTED = "requested_date"
 RESPONSE = "response_id"
 LINE = "line_id"
 LOADED_AT = "loaded_at"
-ORIGIN = "origin"
+ORIGIN = "_origin"
 YEAR = "as_of_year"
+BUCKET = "key_bucket"
 
 AMOUNT_TYPE = "decimal(24,2)"
 
@@ -31,24 +32,23 @@ WIDE_REQUIRED = (DATE, TOTAL)
 LONG_REQUIRED = (DATE, CATEGORY, AMOUNT)
 
 # These describe how a row arrived or where it is kept, so they are never amounts.
-BOOKKEEPING = (LINE, LOADED_AT, ORIGIN, YEAR)
+BOOKKEEPING = (LINE, LOADED_AT, ORIGIN, YEAR, BUCKET)
 
-# Jobs put columns of these names beside the amounts, so no amount may have one.
-RESERVED = (
-    *(REQUESTED, RESPONSE, "n_rounds", "records", "row_no", "has_date_column", "reason"),
-    *("component_sum", "difference", "is_off"),
-)
+
+def quoted(name: str) -> str:
+    """A column name as SQL spells it. It may hold dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def column(name: str) -> Column:
-    """The column with exactly this name, which may hold dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def amount_columns(wide: DataFrame, keys: Keys = ()) -> list[str]:
     """The components and the total, in table order."""
     names = [name for name in wide.columns if name not in (*keys, DATE, *BOOKKEEPING)]
-    require_free_names(names)
+    require_free_names(names, BOOKKEEPING)
     return names
 
 
@@ -64,9 +64,9 @@ def require_columns(rows: DataFrame, required: Sequence[str]) -> None:
         raise SchemaError(f"required columns {missing} are absent; found {rows.columns}")
 
 
-def require_free_names(amounts: Sequence[str]) -> None:
-    """Fail if an amount would be mistaken for one of the library's own columns."""
-    taken = [name for name in amounts if name.lower() in (*RESERVED, *BOOKKEEPING)]
+def require_free_names(amounts: Sequence[str], beside: Sequence[str]) -> None:
+    """Fail if an amount would be mistaken for one of the columns that a result has beside them."""
+    taken = [name for name in amounts if name.lower() in beside]
     if taken:
         raise SchemaError(f"the names {taken} are reserved; rename these columns or drop them")
 

@@ -25,5 +25,9 @@ class ConcurrentWriteError(TidebookError):
     """Another writer changed the table during this write, which was therefore not published."""
 
 
+class SourceOutageError(TidebookError):
+    """The source failed for weeks that the job would therefore have removed from the store."""
+
+
 class ValidationError(TidebookError):
     """A strict check found data that breaks a hard rule."""

@@ -47,6 +47,11 @@ def field_count(line: Column) -> Column:
     return F.array_size(_fields(line))
 
 
+def has_open_quote(line: Column) -> Column:
+    """Whether a line of CSV text ends within a quoted field."""
+    return line.contains('"') & ~line.rlike(_QUOTES_CLOSE)
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``[use(value)]``, evaluating the value once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)

@@ -1,13 +1,20 @@
 """Detail behind the findings: the rows, cells and categories that someone has to look at."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.columns import AMOUNT, CATEGORY, DATE, LINE, TOTAL, Keys, amount_columns, column
 from tidebook.functions.cells import is_blank, to_amount
-from tidebook.operators.hot_groups import OrderedGroups, with_group_sum
-from tidebook.operators.rules import NEGATIVE_COMPONENT, NEGATIVE_TOTAL, NUMERIC, checked_long
-from tidebook.operators.shape import coerce_wide, typed_date
+from tidebook.functions.names import is_total
+from tidebook.operators.hot_groups import OrderedGroups, SaltedKeys, with_group_sum
+from tidebook.operators.rules import (
+    DATES,
+    NEGATIVE_COMPONENT,
+    NEGATIVE_TOTAL,
+    NUMERIC,
+    checked_long,
+)
+from tidebook.operators.shape import coerce_wide, typed_amount, typed_date
 from tidebook.session import materialize
 
 
@@ -48,6 +55,53 @@ def unreadable_cells(wide: DataFrame, long: DataFrame, keys: Keys = ()) -> DataF
     )
 
 
+def failing_cells(rows: DataFrame, layout: str, keys: Keys = ()) -> DataFrame:
+    """Every cell of a ``'wide'`` or ``'long'`` table that breaks a hard rule. Needs no line numbers.
+
+    A row has the ``rule``, the ``column_name``, the ``cell`` as text, the date if it is valid, and
+    for a negative total its value.
+    """
+    is_long = layout == "long"
+    amounts = [AMOUNT] if is_long else amount_columns(rows, keys)
+    total_name = AMOUNT if is_long else TOTAL
+    total = typed_amount(rows, total_name)
+    is_negative = (total < 0) & is_total(F.col(CATEGORY)) if is_long else total < 0
+
+    def cell(rule: str, name: str, breaks: Column, value: Column | None = None) -> Column:
+        text = F.nullif(column(name).cast("string"), F.lit(""))
+        fields = {"rule": rule, "column_name": name, "cell": text, TOTAL: value}
+        return F.when(breaks, F.struct(*(F.lit(one).alias(as_) for as_, one in fields.items())))
+
+    cells = F.array(
+        cell(DATES, DATE, typed_date(rows, DATE).isNull()),
+        *(cell(NUMERIC, name, typed_amount(rows, name).isNull()) for name in amounts),
+        cell(NEGATIVE_TOTAL, total_name, is_negative, total),
+    )
+    found = rows.select(*keys, typed_date(rows, DATE).alias(DATE), F.inline(F.array_compact(cells)))
+    place = (*keys, F.lit(layout).alias("layout"), "rule", "column_name")
+    return found.select(*place, "cell", DATE, TOTAL)
+
+
+def failure_report(
+    wide: DataFrame, long: DataFrame, verdicts: DataFrame, keys: Keys = ()
+) -> DataFrame:
+    """For each series that fails the gate, the cells that break the first rule it fails.
+
+    ``verdicts`` is the gate's result. A series without rows in a layout gets one row without a cell.
+    """
+    in_wide = F.col("long_status") == "skipped"
+    causes = verdicts.where(~F.col("passed")).select(
+        *keys,
+        F.when(in_wide, "wide").otherwise("long").alias("layout"),
+        F.when(in_wide, F.col("wide_status")).otherwise(F.col("long_status")).alias("rule"),
+    )
+    cells = failing_cells(wide, "wide", keys).union(failing_cells(long, "long", keys))
+    cells = materialize(cells.withColumn("_cell_no", F.monotonically_increasing_id()))
+    first = SaltedKeys.of(cells, causes.columns).join(cells, causes, "_cell_no", "left_semi")
+    missing = causes.where(F.col("rule") == "missing")
+    return first.drop("_cell_no").unionByName(missing, allowMissingColumns=True)
+
+
 def unreadable_amounts(long: DataFrame, keys: Keys = ()) -> DataFrame:
     """The series of a long table that have amounts which are not numbers, and how many."""
     checked = checked_long(long, keys)

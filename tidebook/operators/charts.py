@@ -1,10 +1,13 @@
 """The data behind the dashboard: five charts and the dated markers on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.columns import DATE, TOTAL, Keys, column, component_columns
 from tidebook.functions.amounts import ratio
+from tidebook.functions.names import label, name_list
 from tidebook.operators.joins import join_days_within
 from tidebook.operators.periods import by_date, is_recent, stored_dates
 from tidebook.operators.shape import typed_date
@@ -13,6 +16,15 @@ from tidebook.settings import CHARTS, ChartSettings
 
 QUARTER_DAYS = 91
 
+# The charts in page order.
+REPORTS = (
+    "weekly_trend",
+    "cumulative_change",
+    "composition_levels",
+    "composition_shares",
+    "total_recent",
+)
+
 
 def chart_points(series: DataFrame, keys: Keys = (), settings: ChartSettings = CHARTS) -> DataFrame:
     """All five charts as rows of ``report``, ``series``, date and ``value``, in one pass."""
@@ -46,6 +58,39 @@ def chart_points(series: DataFrame, keys: Keys = (), settings: ChartSettings = C
     )
 
 
+def chart_annotations(
+    points: DataFrame, amounts: Sequence[str], keys: Keys = (), settings: ChartSettings = CHARTS
+) -> DataFrame:
+    """What it takes to draw each line of :func:`chart_points`: page, label, date span and marker.
+
+    The cumulative chart marks its baseline. The trend and the total mark the anchor if they show it.
+    """
+    labels = {name: label(name) for name in amounts} | {
+        "weekly_change": "Weekly Δ (WoW)",
+        "rolling_change": f"Rolling {settings.window}-week",
+        "cumulative_change": "Cumulative Δ",
+    }
+    label_of = F.map_from_arrays(name_list(list(labels)), name_list(list(labels.values())))
+    report, first, last = F.col("report"), F.col("first_date"), F.col("last_date")
+    has_baseline, anchor = report == "cumulative_change", F.lit(settings.anchor)
+    has_anchor = report.isin("weekly_trend", "total_recent") & anchor.between(first, last)
+    baseline_text = F.concat(F.lit("Anchor: "), first.cast("string"))
+    spans = points.groupBy(*keys, "report", "series").agg(
+        F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date")
+    )
+    return spans.select(
+        *keys,
+        report,
+        "series",
+        F.array_position(name_list(REPORTS), report).cast("int").alias("chart_no"),
+        label_of[F.col("series")].alias("label"),
+        first,
+        last,
+        F.when(has_baseline, first).when(has_anchor, anchor).alias("marker_date"),
+        F.when(has_baseline, baseline_text).when(has_anchor, "QT start").alias("marker_label"),
+    )
+
+
 def visible_markers(
     rows: DataFrame, markers: DataFrame, keys: Keys = (), years: int = CHARTS.years
 ) -> DataFrame:

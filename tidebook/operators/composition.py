@@ -9,6 +9,7 @@ from tidebook.columns import AMOUNT, CATEGORY, DATE, LINE, TOTAL, Keys, column,
 from tidebook.functions.amounts import or_zero, ratio, row_sum
 from tidebook.functions.names import is_total, label, name_list
 from tidebook.operators.dedupe import dated, first_entries
+from tidebook.operators.hot_groups import SaltedKeys
 from tidebook.operators.periods import trailing_years
 from tidebook.operators.shape import unpivot_amounts
 from tidebook.settings import CHARTS
@@ -57,7 +58,7 @@ def category_shares(long: DataFrame, keys: Keys = (), years: int = CHARTS.years)
     """Each category's amount and share over the last years, from a log of long deliveries.
 
     A series may have any number of categories, so only its one row per date enters a window.
-    Both sides of the join come straight from a shuffle, which lets Spark split a huge snapshot.
+    A huge snapshot is salted by category where it meets its total.
     """
     rows = dated(long).where(F.col(CATEGORY).isNotNull())
     total = is_total(F.col(CATEGORY))
@@ -65,13 +66,10 @@ def category_shares(long: DataFrame, keys: Keys = (), years: int = CHARTS.years)
         F.min_by(AMOUNT, F.when(total, F.col(LINE))).alias(TOTAL)
     )
     amount = or_zero(F.col(AMOUNT))
-    return (
-        first_entries(rows.where(~total), keys)
-        .join(trailing_years(reported, keys, years), [*keys, DATE])
-        .select(
-            *keys, DATE, CATEGORY, amount.alias(AMOUNT), ratio(amount, F.col(TOTAL)).alias("share")
-        )
-    )
+    entries, recent = first_entries(rows.where(~total), keys), trailing_years(reported, keys, years)
+    with_totals = SaltedKeys.of(long, (*keys, DATE)).join(entries, recent, spread_by=CATEGORY)
+    share = ratio(amount, F.col(TOTAL)).alias("share")
+    return with_totals.select(*keys, DATE, CATEGORY, amount.alias(AMOUNT), share)
 
 
 def change_attribution(

@@ -1,8 +1,8 @@
-"""Window calculations for groups that may be too large for one task.
+"""Windows and joins for groups that may be too large for one task.
 
 A deduplicated series has at most a row a day, so a plain window is safe on it. Raw deliveries and
 category lists have no such bound: one portfolio can hold a third of a table. The helpers here give
-the results of a plain window while spreading such a group over many tasks.
+the usual results while spreading such a group over many tasks.
 """
 
 from __future__ import annotations
@@ -121,6 +121,46 @@ class OrderedGroups:
         return replace(self, rows=rows.withColumn(name, whole).drop("_carry"))
 
 
+@dataclass(frozen=True)
+class SaltedKeys:
+    """Joins on a key whose oversized values are each dealt over several tasks.
+
+    ``salts`` has a row per oversized value, so no more than a multiple of the shuffle partitions.
+    """
+
+    key: tuple[str, ...]
+    salts: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> SaltedKeys:
+        """Estimate the sizes from a sample of a table scan; any estimate gives the same joins."""
+        if not (slice_rows := _slice_rows(rows)):
+            return cls(tuple(key), None)
+        stride = int(min(_SAMPLES_PER_SLICE, slice_rows))
+        n_salts = F.ceil(F.count("*") / stride).alias("_n_salts")
+        groups = rows.sample(stride / slice_rows, seed=0).groupBy(_group_hash(key).alias("_group"))
+        return cls(tuple(key), materialize(groups.agg(n_salts).where(F.col("_n_salts") > 1)))
+
+    def join(
+        self, rows: DataFrame, one_per_key: DataFrame, spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """Deal the rows by the hash of ``spread_by``, and repeat the other side for each part."""
+        if self.salts is None:
+            return join_null_safe(rows, one_per_key, self.key, how)
+        n_salts = F.coalesce("_n_salts", F.lit(1))
+        sides = (
+            (rows, F.pmod(F.xxhash64(spread_by), n_salts)),
+            (one_per_key, F.explode(F.sequence(F.lit(0), n_salts - 1))),
+        )
+        left, right = (
+            side.join(F.broadcast(self.salts), _group_hash(self.key) == F.col("_group"), "left")
+            .withColumn("_salt", salt)
+            .drop(*self.salts.columns)
+            for side, salt in sides
+        )
+        return join_null_safe(left, right, (*self.key, "_salt"), how).drop("_salt")
+
+
 def with_position(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "position"
 ) -> DataFrame:
@@ -156,6 +196,13 @@ def _max_slices(rows: DataFrame) -> int:
     return _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
+def _slice_rows(rows: DataFrame) -> float | None:
+    """The size above which a group of these rows is oversized; none if they are too few for that."""
+    smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS))
+    n_rows = rows.count()
+    return max(smallest, n_rows / _max_slices(rows)) if n_rows > smallest else None
+
+
 def _group_hash(group: Sequence[str]) -> Column:
     """Stands for the group in the table of cuts. Colliding groups just share their cuts."""
     return F.xxhash64(F.lit(0), *group)
@@ -169,12 +216,10 @@ def _place(order: Sequence[str]) -> Column:
 
 def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows with the number of their slice, or unchanged if no group is oversized."""
-    smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS))
-    n_rows = rows.count()
-    if n_rows <= smallest:
+    if not (slice_rows := _slice_rows(rows)):
         return rows
     placed = rows.withColumns({"_group": _group_hash(group), "_place": _place(order)})
-    cuts = materialize(_cut_points(placed, max(smallest, n_rows / _max_slices(rows))))
+    cuts = materialize(_cut_points(placed, slice_rows))
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     if most_cuts is None:
         return rows

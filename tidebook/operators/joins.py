@@ -1,6 +1,7 @@
 """Joins that Spark has no shorthand for."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_OVERHEAD_BYTES = 24
 
+_BLOOM_WORDS = 2**20
+_BLOOM_BITS_PER_KEY = 4
+
 
 def bytes_in_memory(names: Sequence[str]) -> Column:
     """An aggregate that measures how large these columns would be as a broadcast.
@@ -52,6 +56,24 @@ def filter_by_keys(
     return join_null_safe(rows, keys, key, how)
 
 
+def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the keys, and a few more, without shuffling the rows.
+
+    The keys set bits in a Bloom filter of at most 2^20 words, which bounds the broadcast however
+    many they are. It lets one stray row in a thousand pass at a million keys, one in 16 at ten.
+    """
+    own_types = dict(rows.dtypes)
+    types = {name: own_types[name] if kind == "string" else kind for name, kind in keys.dtypes}
+    code = F.xxhash64(*(column(name).try_cast(kind) for name, kind in types.items()))
+    word = F.pmod(code, F.lit(_BLOOM_WORDS))
+    places = (F.shiftrightunsigned(code, 58 - 6 * n) % 64 for n in range(_BLOOM_BITS_PER_KEY))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    bits = reduce(Column.bitwiseOR, ones)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    are_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), are_set, "left_semi")
+
+
 def join_days_within(
     spans: DataFrame, days: DataFrame, start: str, end: str, day: str, block_days: int
 ) -> DataFrame:

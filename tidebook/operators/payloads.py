@@ -5,7 +5,7 @@
 *conforms* if its header names the store's amounts, with or without the date.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,28 +70,43 @@ def payload_rows(payloads: DataFrame, amounts: Sequence[str], keep: Sequence[str
     ``row_no`` 0 and the ``reason``, so that a single pass yields both the data and the audit.
     Follow this with :func:`stamp_date` or :func:`stamp_date_if_missing`.
     """
-    require_free_names(amounts)
+    require_free_names(amounts, (*keep, "row_no", "reason"))
     names, fields = F.col("_names"), (DATE, *amounts)
     reason = F.coalesce("error", F.when(~conforms(names, amounts), SCHEMA_DRIFT))
     places = [F.array_position(names, normalized_name(name)).alias(name) for name in fields]
     located = payloads.withColumn("_names", header_names()).select(
-        *keep, reason.alias("reason"), "records", *places
+        *keep, reason.alias("reason"), F.col("records").alias("_records"), *places
     )
-    accepted = F.when(F.col("reason").isNull(), F.col("records"))
+    accepted = F.when(F.col("reason").isNull(), F.col("_records"))
     cells = located.select("*", F.posexplode_outer(accepted).alias("_index", "_record")).select(
         *keep,
         F.coalesce(F.col("_index") + 1, F.lit(0)).alias("row_no"),
         "reason",
-        (F.col(DATE) > 0).alias("has_date_column"),
+        (F.col(DATE) > 0).alias("_has_date"),
         *(cell(F.col("_record"), column(name)).alias(name) for name in fields),
     )
     typed = {DATE: to_day(F.col(DATE))} | {name: to_amount(column(name)) for name in amounts}
     return cells.withColumns(typed)
 
 
+def migrated_payloads(
+    payloads: DataFrame, amounts: Sequence[str], added: Sequence[str], renames: Mapping[str, str]
+) -> DataFrame:
+    """The usable payloads that did not conform before ``added`` joined the amounts, read anew.
+
+    Their names are renamed, and added components that they lack become columns without cells.
+    """
+    earlier = [name for name in amounts if name not in added]
+    new_names = F.map_from_arrays(name_list(list(renames)), name_list(list(renames.values())))
+    renamed = F.transform(header_names(), lambda name: F.coalesce(new_names[name], name))
+    lacking = F.array_except(name_list([normalized_name(name) for name in added]), "header")
+    drifted = _usable(payloads).where(~conforms(header_names(), earlier))
+    return drifted.withColumn("header", renamed).withColumn("header", F.concat("header", lacking))
+
+
 def stamp_date(rows: DataFrame) -> DataFrame:
     """Date payload rows as they were requested, whatever they state."""
-    return rows.withColumn(DATE, F.col(REQUESTED)).drop("has_date_column")
+    return rows.withColumn(DATE, F.col(REQUESTED)).drop("_has_date")
 
 
 def stamp_date_if_missing(rows: DataFrame) -> DataFrame:
@@ -99,9 +114,9 @@ def stamp_date_if_missing(rows: DataFrame) -> DataFrame:
 
     An empty or invalid date cell is not filled. Its row gets a ``reason`` instead.
     """
-    day = F.when(F.col("has_date_column"), F.col(DATE)).otherwise(F.col(REQUESTED))
+    day = F.when(F.col("_has_date"), F.col(DATE)).otherwise(F.col(REQUESTED))
     reason = F.coalesce("reason", F.when(day.isNull(), INVALID_DATE))
-    return rows.withColumns({DATE: day, "reason": reason}).drop("has_date_column")
+    return rows.withColumns({DATE: day, "reason": reason}).drop("_has_date")
 
 
 def payload_cells(payloads: DataFrame) -> DataFrame:

@@ -3,17 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.columns import AMOUNT, CATEGORY, DATE, LINE, TOTAL, Keys, component_columns
+from tidebook.columns import (
+    AMOUNT,
+    CATEGORY,
+    DATE,
+    LINE,
+    TOTAL,
+    Keys,
+    component_columns,
+    require_free_names,
+)
 from tidebook.functions.amounts import exceeds_tolerance, or_zero, row_sum
-from tidebook.functions.names import is_total
+from tidebook.functions.names import is_total, name_list
 from tidebook.operators.dedupe import first_entries, first_snapshots
 from tidebook.operators.periods import whole_series
+from tidebook.operators.shape import unpivot_amounts
 from tidebook.settings import TOLERANCE, Tolerance
 
 
 def with_component_sum(wide: DataFrame, keys: Keys = ()) -> DataFrame:
     """Add ``component_sum``, with nulls as 0, and its signed ``difference`` from the total."""
-    summed = wide.withColumn("component_sum", row_sum(component_columns(wide, keys)))
+    components = component_columns(wide, keys)
+    require_free_names(components, ("component_sum", "difference", "is_off"))
+    summed = wide.withColumn("component_sum", row_sum(components))
     return summed.withColumn("difference", F.col("component_sum") - F.col(TOTAL))
 
 
@@ -41,6 +53,31 @@ def reconcile_long(long: DataFrame, keys: Keys = (), tolerance: Tolerance = TOLE
     )
 
 
+def roll_up_details(
+    long: DataFrame, wide: DataFrame, keys: Keys = (), tolerance: Tolerance = TOLERANCE
+) -> DataFrame:
+    """Add detailed categories up into the wide table's components, and compare them with it.
+
+    A category belongs to the longest component that it equals, or continues with an underscore, and
+    otherwise to ``unmapped``. ``is_off`` is null where the wide table reports no amount.
+    """
+    components, category = component_columns(wide, keys), F.col(CATEGORY)
+    owners = F.filter(
+        name_list(sorted(components, key=len, reverse=True)),
+        lambda name: F.concat(category, F.lit("_")).startswith(F.concat(name, F.lit("_"))),
+    )
+    details = (
+        first_entries(long.where(~is_total(category)), keys)
+        .groupBy(*keys, DATE, F.coalesce(F.get(owners, 0), F.lit("unmapped")).alias("component"))
+        .agg(F.count("*").alias("n_categories"), or_zero(F.sum(AMOUNT)).alias(AMOUNT))
+    )
+    summary = unpivot_amounts(first_snapshots(wide, keys), (*keys, DATE), components)
+    reported = summary.withColumnsRenamed({CATEGORY: "component", AMOUNT: "summary_amount"})
+    expected = F.col("summary_amount")
+    is_off = exceeds_tolerance(F.col(AMOUNT) - expected, expected, tolerance)
+    return details.join(reported, [*keys, DATE, "component"], "left").withColumn("is_off", is_off)
+
+
 def total_disagreements(wide: DataFrame, long: DataFrame, keys: Keys = ()) -> DataFrame:
     """The dates on which a wide and a long feed differ about the total, where both cover them."""
     long_totals = long.where(is_total(F.col(CATEGORY))).withColumnRenamed(AMOUNT, TOTAL)

@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.columns import CATEGORY, DATE, LINE, LOADED_AT, TOTAL, Keys, amount_columns, column
 from tidebook.functions.amounts import or_zero
 from tidebook.operators.dedupe import dated, first_snapshots
 from tidebook.operators.hot_groups import OrderedGroups
+from tidebook.operators.joins import bytes_in_memory, join_null_safe, join_strategy
+from tidebook.operators.periods import so_far
 from tidebook.operators.trends import mean_of, rolling_terms, weekly_change
 from tidebook.settings import CHARTS
 
@@ -112,11 +114,11 @@ def trend_updates(
 ) -> DataFrame:
     """The rows of a :func:`trend_table` that newly arrived totals insert or update.
 
-    Only the series with an arrival are recomputed. A stored date keeps its total, unless both come
-    from the ``same_feed`` and the arrival has the lower line.
+    Only the rows around the arrivals are recomputed. A stored date keeps its total, unless both come
+    from the ``same_feed`` and the arrival has the lower line. The totals are read more than once.
     """
     old, new = F.col("_old"), F.col("_new")
-    touched = trend.join(totals, list(keys), "left_semi") if keys else trend
+    touched = rows_around(trend, totals, keys, window)
     stored = touched.select(*keys, DATE, F.struct(*trend.drop(*keys, DATE).columns).alias("_old"))
     arrived = totals.select(*keys, DATE, F.struct(LINE, TOTAL).alias("_new"))
     both = stored.join(arrived, [*keys, DATE], "full")
@@ -128,6 +130,25 @@ def trend_updates(
     action = F.when(old.isNull(), "inserted").otherwise("updated")
     return (
         trend_table(both.withColumns(winner), keys, window)
-        .where(arrival_wins | ~same_change | ~same_mean)
+        .withColumn("_follows_arrival", F.bool_or(new.isNotNull()).over(so_far(keys)))
+        .where(F.col("_follows_arrival") & (arrival_wins | ~same_change | ~same_mean))
         .select(*trend.columns, action.alias("action"))
     )
+
+
+def rows_around(stored: DataFrame, arrivals: DataFrame, keys: Keys, n_rows: int) -> DataFrame:
+    """Of each series, the rows within the dates of its arrivals and ``n_rows`` to either side.
+
+    Spark applies the limit within each task first, so the rest of a history is not sorted by series.
+    """
+    spans = arrivals.groupBy(*keys).agg(F.min(DATE).alias("_first"), F.max(DATE).alias("_last"))
+    strategy = join_strategy(spans.agg(bytes_in_memory(spans.columns)).first()[0])
+    nearest = F.least(F.greatest(DATE, "_first"), "_last")
+    days_off = F.datediff(DATE, nearest)
+    outwards = Window.partitionBy(*keys, nearest, F.signum(days_off)).orderBy(F.abs(days_off))
+    return (
+        join_null_safe(stored, spans.hint(strategy), keys)
+        .withColumn("_steps", F.row_number().over(outwards))
+        .where(F.col("_steps") <= n_rows)
+        .select(*stored.columns)
+    )

@@ -18,8 +18,8 @@ from tidebook.columns import (
     column,
     component_columns,
 )
+from tidebook.functions.amounts import exceeds_tolerance, row_sum
 from tidebook.functions.names import is_total
-from tidebook.operators.reconcile import reconcile_rows
 from tidebook.operators.shape import coerce_long, coerce_wide
 from tidebook.settings import TOLERANCE, Tolerance
 
@@ -75,8 +75,13 @@ def checked_wide(wide: DataFrame, keys: Keys = (), tolerance: Tolerance = TOLERA
     numeric = [Check(NUMERIC, column(name).isNull(), name) for name in amount_columns(wide, keys)]
     # A row with an unreadable amount has no sum worth comparing.
     all_numbers = reduce(operator.and_, (~check.flags for check in numeric))
-    gap = F.when(all_numbers & F.col("is_off"), F.abs("difference"))
-    rows = reconcile_rows(coerce_wide(wide, keys), keys, tolerance).withColumn("_gap", gap)
+    difference = row_sum(component_columns(wide, keys)) - F.col(TOTAL)
+    is_off = exceeds_tolerance(F.col("_gap"), F.col(TOTAL), tolerance)
+    rows = (
+        coerce_wide(wide, keys)
+        .withColumn("_gap", F.abs(difference))
+        .withColumn("_gap", F.when(all_numbers & is_off, F.col("_gap")))
+    )
     checks = [
         Check(DATES, F.col(DATE).isNull()),
         *numeric,

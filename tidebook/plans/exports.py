@@ -7,21 +7,21 @@ from pyspark.sql import SparkSession
 from tidebook.columns import DATE, Keys
 from tidebook.operators.archives import file_entries, parse_files, rejected_files
 from tidebook.operators.shape import coerce_long, coerce_wide, split_total, wide_to_long
-from tidebook.session import run_together
-from tidebook.sources.inputs import Input, read_archive, read_input
-from tidebook.sources.manifest import BY_YEAR, Layout
+from tidebook.session import materialize, run_together
+from tidebook.sources.inputs import Input, read_archive, read_in_order, read_input
+from tidebook.sources.layout import Layout, by_year
 from tidebook.sources.store import Store
 from tidebook.sources.table import Table
 
 CSV = Layout(file_format="csv")
-PARQUET = Layout(partition=BY_YEAR)
+PARQUET = Layout(partitions=by_year())
 
 
-def export_store(spark: SparkSession, folder: str) -> dict[str, Table]:
-    """Rewrite ``exports/``: the wide and the long form of the store, as CSV and as Parquet.
+def export_store(spark: SparkSession, folder: str, to: str | None = None) -> dict[str, Table]:
+    """Rewrite the wide and the long form of the store, as CSV and as Parquet, at fixed paths.
 
-    The wide CSV, which people read, is sorted by series and date across its files. The others
-    keep the order of the store's files and need no shuffle.
+    They go into the folder ``to``, by default the store's ``exports``. The wide CSV, which people
+    read, is sorted by series and date across its files. The others need no shuffle.
     """
     store = Store.open(spark, folder)
     wide = store.snapshots()
@@ -32,21 +32,22 @@ def export_store(spark: SparkSession, folder: str) -> dict[str, Table]:
         "long_csv": (long, CSV),
         "long_parquet": (long, PARQUET),
     }
+    to = to or f"{folder}/exports"
     actions = (
-        partial(Table(spark, f"{folder}/exports/{name}", layout).replace, rows)
+        partial(Table(spark, f"{to}/{name}", layout).replace, rows)
         for name, (rows, layout) in writes.items()
     )
     return dict(zip(writes, run_together(spark, *actions), strict=True))
 
 
 def replace_csv(spark: SparkSession, rows: Input, path: str) -> Table:
-    """Make the rows the whole CSV table at the path. Empty text comes back as null."""
-    return Table(spark, path, CSV).replace(read_input(spark, rows))
+    """Make the rows the whole CSV store at the path. Empty text comes back as null."""
+    return Table(spark, path, CSV).replace(read_in_order(spark, rows))
 
 
 def append_csv(spark: SparkSession, rows: Input, path: str) -> Table:
-    """Add rows to a CSV table by column name, creating it if it is new."""
-    return Table(spark, path, CSV).append(read_input(spark, rows))
+    """Add rows by column name after those of a CSV store, which may be new or another tool's."""
+    return Table(spark, path, CSV).append(read_in_order(spark, rows))
 
 
 def convert_wide(spark: SparkSession, wide: Input, path: str, keys: Keys = ()) -> Table:
@@ -67,10 +68,19 @@ def load_archive(
 
     ``archive`` is a table of files, or a folder of files that all have the given ``layout``.
     """
-    parsed = parse_files(read_archive(spark, archive, layout))
+    parsed = materialize(parse_files(read_archive(spark, archive, layout)))
     entries, _ = run_together(
         spark,
         lambda: Table(spark, f"{folder}/entries").replace(file_entries(parsed, keys)),
         lambda: Table(spark, f"{folder}/rejected").replace(rejected_files(parsed, keys)),
     )
     return entries
+
+
+def append_archive(
+    spark: SparkSession, archive: Input, path: str, folder: str, keys: Keys = (), layout: str = "wide"
+) -> Table:
+    """Load an archive into ``folder``, and append its amounts in order to a long CSV store."""
+    place = ("file_id", "row_no", "column_no")
+    entries = load_archive(spark, archive, folder, keys, layout).read()
+    return append_csv(spark, entries.orderBy(*place).drop(*place), path)

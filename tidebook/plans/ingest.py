@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.columns import DATE, REQUESTED, RESPONSE, TOTAL
-from tidebook.errors import EmptyStoreError, SchemaError
+from tidebook.errors import EmptyStoreError, SchemaError, SourceOutageError
 from tidebook.operators.dedupe import keep_first
 from tidebook.operators.payloads import (
     header_names,
@@ -25,7 +25,7 @@ from tidebook.operators.revisions import compare_snapshots
 from tidebook.session import materialize, run_together, spread
 from tidebook.settings import RETRIES, RetryPolicy
 from tidebook.sources.fetch import SnapshotSource
-from tidebook.sources.manifest import Layout
+from tidebook.sources.layout import Layout, by_year
 from tidebook.sources.store import FETCHED, Store
 from tidebook.sources.table import Table
 
@@ -103,19 +103,24 @@ def rebuild(
     end: date,
     series: DataFrame | None = None,
     policy: RetryPolicy = RETRIES,
+    accept_losses: bool = False,
 ) -> DataFrame:
     """Replace all rows dated from start to end by what the source says now; return what changed.
 
     This is how revisions get in, since other fetches never touch a stored row. ``series`` names the
-    series to ask for, by default all stored ones. A week that is not fetched again is removed.
-    The report is also kept in ``audit/rebuild_changes``.
+    series to ask for, by default all stored ones. A week that is not fetched again is removed; if
+    that is because the source failed, the job ends with the store unchanged unless told to
+    ``accept_losses``. The report is also kept in ``audit/rebuild_changes``.
     """
     store = Store.open(spark, folder)
     amounts = store.amounts()
     if series is None and store.keys:
         series = store.wide.read().select(*store.keys)
     payloads = source.fetch(_requests(store, series, start, end), policy)
-    fresh = _accepted(store, _first_rows(store, payloads, amounts), amounts)
+    rows = _first_rows(store, payloads, amounts)
+    if not accept_losses and (n_lost := store.wide.matching(rows.dropna(subset="reason")).count()):
+        raise SourceOutageError(f"the source failed for {n_lost} stored weeks, which would be lost")
+    fresh = _accepted(store, rows, amounts)
     changes = compare_snapshots(store.between(start, end), fresh, store.keys)
     report = store.audit(REBUILD_CHANGES).replace(changes)
     store.replace_range(fresh, start, end)
@@ -157,7 +162,7 @@ def land_payloads(
 
     A request that has landed is never made again. Returns the outcomes of all runs so far.
     """
-    layout = Layout(requests.columns)
+    layout = Layout(requests.columns, by_year(REQUESTED))
     landed = Table(spark, f"{folder}/payloads", layout)
     skipped = Table(spark, f"{folder}/skipped_requests", layout)
     payloads = source.fetch(landed.absent(requests.distinct()), policy)
@@ -171,6 +176,14 @@ def land_payloads(
     return landed.read().drop("body").unionByName(landed.absent(skipped.read()))
 
 
+def open_skips(store: Store) -> DataFrame:
+    """The audit of skipped weeks and rows, without the weeks that have been stored since."""
+    skipped = store.audit(SKIPPED_WEEKS).read()
+    is_week = F.col("row_no") == 0
+    lacking = store.wide.absent(skipped.where(is_week).withColumn(DATE, F.col(REQUESTED)))
+    return lacking.drop(DATE).unionByName(skipped.where(~is_week))
+
+
 def _requests(store: Store, series: DataFrame | None, start: date, end: date) -> DataFrame:
     each = series.select(*store.keys).distinct() if store.keys else store.spark.range(1)
     return weekly_requests(spread(each, store.keys), start, end, store.keys)
@@ -196,7 +209,9 @@ def _record_skips(store: Store, rows: DataFrame) -> DataFrame:
     rows = materialize(rows)
     key = (*store.keys, REQUESTED, "row_no")
     skipped = rows.where(F.col("reason").isNotNull()).select(*key, "reason")
-    store.audit(SKIPPED_WEEKS, key).upsert(skipped)
+    audit = store.audit(SKIPPED_WEEKS, Layout(key, by_year(REQUESTED)))
+    # Weeks of closed series fail the same way on every run, which is no reason to rewrite them.
+    audit.upsert(materialize(skipped.subtract(audit.beside(skipped))) if audit.exists() else skipped)
     return rows
 
 

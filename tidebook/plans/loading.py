@@ -25,6 +25,7 @@ from tidebook.operators.rules import DATES, FAILURES, NEGATIVE_TOTAL, NUMERIC, c
 from tidebook.operators.shape import coerce_wide, typed_date
 from tidebook.session import materialize, run_together
 from tidebook.sources.inputs import Input, read_deliveries
+from tidebook.sources.layout import Layout
 from tidebook.sources.store import IMPORTED, INCOMING, REVISED, Store
 
 UNDATED_ROWS = "undated_rows"
@@ -50,7 +51,7 @@ def merge_incoming(spark: SparkSession, folder: str, incoming: Input) -> Store:
 def upsert_revisions(spark: SparkSession, folder: str, incoming: Input) -> Store:
     """Let each week's latest delivery replace the stored row, or be inserted if there is none.
 
-    Only rows that differ are written.
+    Only the partitions in which a row differs are rewritten.
     """
     store = Store.open(spark, folder)
     _load(store, incoming, lambda rows: _upsert_last_rows(store, rows))
@@ -64,7 +65,7 @@ def quarantine_load(spark: SparkSession, folder: str, unchecked: Input, keys: Ke
     already been loaded from another line is a ``'duplicate'``.
     """
     store = Store(spark, folder, keys)
-    original = _fitting(store, read_deliveries(spark, unchecked))
+    original = _fitting(store, read_deliveries(spark, unchecked, keys))
     checked, amounts = checked_wide(original, keys), amount_columns(original, keys)
     passing = checked.rows.where(~checked.breaks(*FAILURES))
     loaded = materialize(store.as_rows(first_snapshots(passing, keys), amounts, INCOMING))
@@ -89,7 +90,7 @@ def _fitting(store: Store, batch: DataFrame) -> DataFrame:
 
 def _load(store: Store, source: Input, write: Callable[[DataFrame], None]) -> None:
     """Hand the batch's typed, dated rows to ``write`` while the others are set aside."""
-    batch = _fitting(store, read_deliveries(store.spark, source))
+    batch = _fitting(store, read_deliveries(store.spark, source, store.keys))
     rows = dated(coerce_wide(batch, store.keys))
     undated = batch.where(typed_date(batch, DATE).isNull())
     run_together(store.spark, lambda: write(rows), lambda: _set_aside(store, UNDATED_ROWS, undated))
@@ -107,7 +108,7 @@ def _upsert_last_rows(store: Store, rows: DataFrame) -> None:
     stored = store.wide.matching(latest).select(*key, figures(amounts).alias("_stored"))
     changed = latest.join(stored, key, "left").where(~figures(amounts).eqNullSafe(F.col("_stored")))
     origin = F.when(F.col("_stored").isNull(), INCOMING).otherwise(REVISED)
-    store.upsert(store.as_rows(changed, amounts, origin))
+    store.upsert(materialize(store.as_rows(changed, amounts, origin)))
 
 
 def _set_aside(store: Store, name: str, rows: DataFrame) -> None:
@@ -115,4 +116,4 @@ def _set_aside(store: Store, name: str, rows: DataFrame) -> None:
     others = rows.drop(*store.keys, *BOOKKEEPING).columns
     texts = [column(other).cast("string") for other in others]
     kept = rows.select(*store.keys, LINE, *texts).distinct()
-    store.audit(name, kept.columns).upsert(kept)
+    store.audit(name, Layout(kept.columns)).add_new(kept)

@@ -3,54 +3,55 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidebook.columns import DATE, LINE, Keys
-from tidebook.errors import SchemaError
+from tidebook.columns import DATE, LINE, Keys, column
 from tidebook.operators.dedupe import keep_first, present_key
 from tidebook.operators.revisions import first_totals, trend_table, trend_updates, version_history
 from tidebook.operators.shape import coerce_wide
 from tidebook.session import materialize
 from tidebook.settings import CHARTS
+from tidebook.sources.files import in_file_order
 from tidebook.sources.inputs import Input, read_deliveries
-from tidebook.sources.manifest import BY_YEAR, Layout
+from tidebook.sources.layout import Layout, by_bucket, by_year
 from tidebook.sources.table import Table
 
 
 def compact(spark: SparkSession, path: str, key: Sequence[str] | None = None) -> Table:
-    """Rewrite a table where it is: sorted, in few files, with the lowest ``line_id`` per key.
+    """Rewrite a table where it is: sorted, in few files, with the first row per key.
 
-    Key names that the table lacks are ignored, and the default is the table's own key. The old
+    First means the lowest ``line_id``, or without that column, first by file name and place in the
+    file. Key names that the table lacks are ignored, and the default is the table's own key. The old
     rows stay current until the new ones are complete.
     """
     table = Table(spark, path)
-    rows, own_key = table.read(), table.layout.key
-    key = present_key(rows, own_key if key is None else key)
-    if LINE in rows.columns:
-        rows = keep_first(rows, key)
-    elif set(key) != set(own_key):
-        raise SchemaError(f"without a {LINE!r} column there is no first row per {key}")
-    layout = Layout(key, BY_YEAR if DATE in key else None, table.layout.file_format)
-    return Table(spark, path, layout).replace(rows)
+    rows, layout = table.read(), table.layout
+    key = present_key(rows, layout.key if key is None else key)
+    numbered = in_file_order(rows, layout.file_format).withColumn(LINE, F.col(LINE).cast("long"))
+    kept = keep_first(numbered, key).select(*map(column, rows.columns))
+    gains_years = DATE in key and layout.file_format == "parquet" and dict(rows.dtypes)[DATE] == "date"
+    partitions = layout.partitions or (by_year() if gains_years else {})
+    return Table(spark, path, Layout(key, partitions, layout.file_format)).replace(kept)
 
 
 def write_version_history(
     spark: SparkSession, deliveries: Input, path: str, keys: Keys = ()
 ) -> Table:
     """Turn a log of wide deliveries into a table of each week's versions and when they held."""
-    versions = version_history(coerce_wide(read_deliveries(spark, deliveries), keys), keys)
-    return Table(spark, path, Layout((*keys, DATE, "version_no"), BY_YEAR)).replace(versions)
+    versions = version_history(coerce_wide(read_deliveries(spark, deliveries, keys), keys), keys)
+    return Table(spark, path, Layout((*keys, DATE, "version_no"), by_year())).replace(versions)
 
 
 def trend_table_at(spark: SparkSession, path: str, keys: Keys = ()) -> Table:
     """The table that holds an updatable weekly trend."""
-    return Table(spark, path, Layout((*keys, DATE)))
+    return Table(spark, path, Layout((*keys, DATE), by_year() | by_bucket(spark, keys)))
 
 
 def write_trend(
     spark: SparkSession, history: Input, path: str, keys: Keys = (), window: int = CHARTS.window
 ) -> Table:
     """Write the weekly trend of a whole history, for :func:`refresh_trend` to keep current."""
-    totals = first_totals(coerce_wide(read_deliveries(spark, history), keys), keys)
+    totals = first_totals(coerce_wide(read_deliveries(spark, history, keys), keys), keys)
     return trend_table_at(spark, path, keys).replace(trend_table(totals, keys, window))
 
 
@@ -62,7 +63,7 @@ def refresh_trend(
     ``window`` must be the one that the table was written with.
     """
     table = trend_table_at(spark, path, keys)
-    totals = first_totals(coerce_wide(read_deliveries(spark, incoming), keys), keys)
-    updates = materialize(trend_updates(table.read(), totals, keys, window))
+    totals = first_totals(coerce_wide(read_deliveries(spark, incoming, keys), keys), keys)
+    updates = materialize(trend_updates(table.read(), materialize(totals), keys, window))
     table.upsert(updates.drop("action"))
     return updates

@@ -10,10 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.columns import Keys
+from tidebook.columns import LONG_REQUIRED, WIDE_REQUIRED, Keys, require_columns
 from tidebook.errors import ValidationError
 from tidebook.functions.names import name_list
 from tidebook.operators.archives import file_profiles, parse_files
+from tidebook.operators.audits import failing_cells, failure_report
 from tidebook.operators.findings import gate, long_findings, wide_findings
 from tidebook.operators.payloads import answered_payloads, schema_drift
 from tidebook.session import run_together
@@ -67,6 +68,33 @@ def validate_all(
     return _enforce(results, "NOT passed", "a series does not pass", strict)
 
 
+def list_failing_cells(
+    spark: SparkSession, rows: Input, layout: str, folder: str, keys: Keys = ()
+) -> DataFrame:
+    """Write and return ``wide_failures`` or ``long_failures``: every cell that breaks a hard rule."""
+    rows = read_input(spark, rows)
+    require_columns(rows, (*keys, *(LONG_REQUIRED if layout == "long" else WIDE_REQUIRED)))
+    cells = failing_cells(rows, layout, keys)
+    return Table(spark, f"{folder}/{layout}_failures").replace(cells).read()
+
+
+def gate_delivery(
+    spark: SparkSession,
+    wide: Input,
+    long: Input,
+    folder: str,
+    keys: Keys = (),
+    tolerance: Tolerance = TOLERANCE,
+    strict: bool = False,
+) -> DataFrame:
+    """Write all series' ``verdicts``; write and return ``failures``, the cells that stopped them."""
+    wide, long = read_input(spark, wide), read_input(spark, long)
+    verdicts = Table(spark, f"{folder}/verdicts").replace(gate(wide, long, keys, tolerance)).read()
+    report = Table(spark, f"{folder}/failures").replace(failure_report(wide, long, verdicts, keys))
+    _enforce(verdicts, "NOT passed", f"a series does not pass (all are in {folder})", strict)
+    return report.read()
+
+
 def check_archive(
     spark: SparkSession, archive: Input, layout: str = "wide", strict: bool = False
 ) -> DataFrame:
@@ -81,9 +109,12 @@ def check_drift(
     amounts: Sequence[str],
     keys: Keys = (),
     strict: bool = False,
+    report: Table | None = None,
 ) -> DataFrame:
-    """Find the responses whose columns are not the store's ``amounts``. Nothing is written."""
+    """Find the responses whose columns are not the store's ``amounts``; keep them in ``report``."""
     drifted = schema_drift(answered_payloads(read_input(spark, responses)), amounts, keys)
+    if report:
+        drifted = report.replace(drifted).read()
     return _enforce(drifted, "true", "a payload's columns differ from the store's", strict)
 
 

@@ -5,12 +5,13 @@ any of them.
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.columns import DATE, ORIGIN, TOTAL, Keys
-from tidebook.operators.charts import chart_points
+from tidebook.columns import DATE, ORIGIN, TOTAL, Keys, amount_columns
+from tidebook.operators.charts import chart_annotations, chart_points
 from tidebook.operators.findings import verdicts
 from tidebook.operators.joins import join_null_safe
 from tidebook.operators.shape import chart_series, load_leniently
@@ -22,19 +23,27 @@ from tidebook.session import run_together
 from tidebook.settings import CHARTS, RETRIES, TOLERANCE, ChartSettings, RetryPolicy, Tolerance
 from tidebook.sources.fetch import SnapshotSource
 from tidebook.sources.inputs import Input, read_deliveries
-from tidebook.sources.manifest import Layout
+from tidebook.sources.layout import Layout
 from tidebook.sources.store import FETCHED, Store
 from tidebook.sources.table import Table
 
-_FOLDER_PER_CHART = Layout(partition=("chart", "report"))
+_FOLDER_PER_CHART = Layout(partitions={"chart": "report"})
 _FIGURES = (TOTAL, "weekly_change", "rolling_change", "cumulative_change")
 
 
+class ChartTables(NamedTuple):
+    """The points of the charts, a subfolder each, and a row on how to draw each line."""
+
+    points: Table
+    annotations: Table
+
+
 def write_charts(
-    spark: SparkSession, wide: Input, path: str, keys: Keys = (), settings: ChartSettings = CHARTS
-) -> Table:
-    """Replace the five chart datasets, a folder each, from one lenient load of a wide table."""
-    return _replace_charts(chart_series(read_deliveries(spark, wide), keys), path, keys, settings)
+    spark: SparkSession, wide: Input, folder: str, keys: Keys = (), settings: ChartSettings = CHARTS
+) -> ChartTables:
+    """Replace the five chart datasets and their annotations, from one lenient load of a wide table."""
+    series = chart_series(read_deliveries(spark, wide, keys), keys)
+    return _replace_charts(series, folder, keys, settings)
 
 
 def refresh_outputs(
@@ -62,7 +71,7 @@ def weekly_run(
 ) -> DataFrame:
     """Update, export, check the exports and write chart data; return each series' latest state.
 
-    The verdict is reported and blocks nothing.
+    That state is also written to ``summary``. The verdict is reported and blocks nothing.
     """
     exports = refresh_outputs(spark, folder, source, run_date, portfolios, policy)
     store = Store.open(spark, folder)
@@ -78,12 +87,18 @@ def weekly_run(
         spark, check_exports, lambda: _replace_charts(series, f"{folder}/charts", keys, settings)
     )
     latest = join_null_safe(_latest_figures(series, keys, settings), verdicts(findings, keys), keys)
-    return latest.select(*keys, "n_rows", "n_fetched", "last_date", "verdict", *_FIGURES)
-
-
-def _replace_charts(series: DataFrame, path: str, keys: Keys, settings: ChartSettings) -> Table:
-    charts = Table(series.sparkSession, path, _FOLDER_PER_CHART)
-    return charts.replace(chart_points(series, keys, settings))
+    summary = latest.select(*keys, "n_rows", "n_fetched", "last_date", "verdict", *_FIGURES)
+    return Table(spark, f"{folder}/summary").replace(summary).read()
+
+
+def _replace_charts(
+    series: DataFrame, folder: str, keys: Keys, settings: ChartSettings
+) -> ChartTables:
+    spark = series.sparkSession
+    points = Table(spark, f"{folder}/points", _FOLDER_PER_CHART)
+    points.replace(chart_points(series, keys, settings))
+    notes = chart_annotations(points.read(), amount_columns(series, keys), keys, settings)
+    return ChartTables(points, Table(spark, f"{folder}/annotations").replace(notes))
 
 
 def _latest_figures(series: DataFrame, keys: Keys, settings: ChartSettings) -> DataFrame:

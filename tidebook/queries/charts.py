@@ -12,7 +12,13 @@ from tidebook.session import scratch_folder
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data behind all five dashboard charts, written from the unvalidated wide text."""
     wide = table(spark, data_dir, "wide_text")
-    return write_charts(spark, wide, scratch_folder(spark, "charts"), KEYS).read()
+    return write_charts(spark, wide, scratch_folder(spark, "charts"), KEYS).points.read()
+
+
+def chart_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page order, label, date span and marker of every line in those five charts."""
+    wide = table(spark, data_dir, "wide_text")
+    return write_charts(spark, wide, scratch_folder(spark, "charts"), KEYS).annotations.read()
 
 
 def composition_levels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType
 
-from tidebook.columns import TOTAL, column
+from tidebook.columns import ORIGIN, TOTAL, column
 from tidebook.operators.shape import chart_series
 from tidebook.plans.loading import import_history
 from tidebook.session import scratch_folder
@@ -53,4 +53,4 @@ def present(rows: DataFrame, *names: str) -> DataFrame:
             column(name).cast("double") if name in decimals else column(name)
             for name in names or rows.columns
         )
-    )
+    ).withColumnRenamed(ORIGIN, "origin")

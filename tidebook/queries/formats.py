@@ -1,13 +1,16 @@
 """Reading, converting and reshaping tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.columns import CATEGORY, DATE, LINE, LOADED_AT
+from tidebook.columns import AMOUNT, CATEGORY, DATE, LINE, LOADED_AT
+from tidebook.functions.amounts import or_zero
 from tidebook.operators import shape
 from tidebook.operators.hot_groups import with_position
-from tidebook.plans import exports
-from tidebook.queries.dataset import COMPONENTS, KEYS, present, table
+from tidebook.plans import exports, loading, upkeep
+from tidebook.queries.dataset import COMPONENTS, KEYS, imported_store, present, table
 from tidebook.session import scratch_folder
 
 
@@ -26,6 +29,24 @@ def csv_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(written.read())
 
 
+def consolidate_csv_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plain CSV store of the archived files' amounts, compacted by the order of its lines."""
+    files, folder = table(spark, data_dir, "csv_files"), scratch_folder(spark, "archive")
+    store = exports.append_archive(spark, files, f"{folder}/store", folder, KEYS)
+    rows = upkeep.compact(spark, store.path, (*KEYS, DATE, CATEGORY)).read()
+    numbered = with_position(rows, KEYS, (DATE, CATEGORY))
+    return present(numbered, *KEYS, "position", DATE, CATEGORY, AMOUNT)
+
+
+def publish_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the four exports as any reader finds them after a second publication."""
+    folder, to = imported_store(spark, data_dir).folder, scratch_folder(spark, "exports")
+    exports.export_store(spark, folder, to)
+    loading.merge_incoming(spark, folder, table(spark, data_dir, "wide_incoming"))
+    totals = (_control_totals(spark, to, name) for name in exports.export_store(spark, folder, to))
+    return present(reduce(DataFrame.union, totals))
+
+
 def parquet_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide text, converted to a typed Parquet table."""
     wide, path = table(spark, data_dir, "wide_text"), scratch_folder(spark, "wide-parquet")
@@ -87,5 +108,18 @@ def append_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(shape.append_by_name(history, _lines(spark, data_dir, "wide_incoming")))
 
 
+def _control_totals(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    form, file_format = name.split("_")
+    rows = spark.read.load(f"{folder}/{name}", file_format, header=True)
+    long = shape.coerce_long(shape.wide_to_long(rows, KEYS) if form == "wide" else rows)
+    series = (F.col(key).cast("long").alias(key) for key in KEYS)
+    return long.groupBy(F.lit(name).alias("export"), *series, CATEGORY).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.isnull(AMOUNT)).alias("n_null"),
+        F.max(DATE).alias("last_date"),
+        or_zero(F.sum(AMOUNT)).alias("amount_sum"),
+    )
+
+
 def _lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table(spark, data_dir, name).drop(LOADED_AT)

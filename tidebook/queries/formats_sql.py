@@ -12,6 +12,7 @@ from tidebook.queries.dataset_sql import (
     long_of,
     number,
 )
+from tidebook.queries.upkeep_sql import MERGED
 
 _LINE = "line_id, portfolio_id, as_of_date"
 _LONG_LINE = f"{_LINE}, category, amount::DOUBLE AS amount"
@@ -67,3 +68,18 @@ SPLIT_TOTAL = f"""
 SELECT {_LONG_LINE}, coalesce(lower(category) = 'total', false) AS is_total FROM holdings_long"""
 
 APPEND_UNION = f"SELECT * EXCLUDE (batch_no) FROM ({CSV_APPEND})"
+
+CONSOLIDATE_CSV_STORE = f"""WITH kept AS (
+    FROM ({CSV_SCAN}) QUALIFY row_number() OVER (
+        PARTITION BY portfolio_id, as_of_date, nullif(category, '')
+        ORDER BY file_id, row_no, column_no) = 1)
+SELECT portfolio_id, row_number() OVER (PARTITION BY portfolio_id
+           ORDER BY as_of_date NULLS LAST, nullif(category, '') NULLS LAST) AS position,
+       as_of_date, nullif(category, '') AS category, amount
+FROM kept"""
+
+PUBLISH_EXPORTS = f"""WITH {MERGED}
+SELECT unnest(['wide_csv', 'wide_parquet', 'long_csv', 'long_parquet']) AS export, * FROM (
+    SELECT portfolio_id, category, count(*) AS n_rows, count(*) - count(amount) AS n_null,
+           max(as_of_date) AS last_date, coalesce(sum(amount), 0)::DOUBLE AS amount_sum
+    FROM ({long_of("merged")}) GROUP BY portfolio_id, category)"""

@@ -1,9 +1,10 @@
 """The fetching jobs, run against the logged responses."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidebook.columns import LINE, REQUESTED
-from tidebook.plans import ingest, weekly
+from tidebook.columns import LINE, ORIGIN, REQUESTED, RESPONSE
+from tidebook.plans import ingest, migration, weekly
 from tidebook.queries.dataset import (
     AMOUNTS,
     KEYS,
@@ -16,7 +17,15 @@ from tidebook.queries.dataset import (
 )
 from tidebook.session import scratch_folder
 from tidebook.sources.recorded import LatestRecordedSource
-from tidebook.sources.store import Store
+from tidebook.sources.store import FETCHED, Store
+
+# The names that the source has sent in place of the store's.
+_RENAMES = {
+    "notes_&_bonds": "notes_bonds",
+    "m.b.s.": "mbs",
+    "other__assets": "other_assets",
+    "total_(usd)": "total",
+}
 
 
 def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +36,7 @@ def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks that this year's backfill skips, each with its reason, from the store's audit."""
     store = _backfill_year(spark, data_dir, scratch_folder(spark, "store"))
-    return store.audit(ingest.SKIPPED_WEEKS).read().select(*KEYS, REQUESTED, "reason")
+    return ingest.open_skips(store).select(*KEYS, REQUESTED, "reason")
 
 
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +71,8 @@ def rebuild_history(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = imported_store(spark, data_dir).folder
     source = LatestRecordedSource(table(spark, data_dir, "fetch_responses"))
     series = table(spark, data_dir, "portfolios").select(*KEYS)
-    return present(ingest.rebuild(spark, folder, source, YEAR_START, TODAY, series))
+    changes = ingest.rebuild(spark, folder, source, YEAR_START, TODAY, series, accept_losses=True)
+    return present(changes)
 
 
 def gap_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +81,14 @@ def gap_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(ingest.refetch_gaps(spark, folder, recorded_source(spark, data_dir)))
 
 
+def migrate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store widened by floaters, with the weeks that it had refused for their changed columns."""
+    folder, log = imported_store(spark, data_dir).folder, table(spark, data_dir, "fetch_responses")
+    rows = migration.migrate_schema(spark, folder, log, ["floaters"], _RENAMES).wide.read()
+    response = F.when(F.col(ORIGIN) == FETCHED, F.col(LINE))
+    return present(rows.withColumn(RESPONSE, response).drop(ORIGIN, LINE))
+
+
 def _backfill_year(spark: SparkSession, data_dir: str, folder: str) -> Store:
     series = table(spark, data_dir, "portfolios").select(*KEYS)
     source = recorded_source(spark, data_dir)

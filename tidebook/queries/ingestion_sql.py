@@ -1,5 +1,6 @@
 """The results of the fetching jobs, stated in DuckDB SQL."""
 
+from tidebook.queries.dataset import AMOUNTS, COMPONENTS
 from tidebook.queries.dataset_sql import (
     ANY_NEGATIVE_COMPONENT,
     ANY_NULL,
@@ -13,6 +14,7 @@ from tidebook.queries.dataset_sql import (
     each,
     first_rows,
     long_of,
+    number,
     trend_of,
 )
 
@@ -113,3 +115,20 @@ SELECT portfolio_id, requested_date AS as_of_date,
        response_id, total::DOUBLE AS total
 FROM holes LEFT JOIN fills USING (portfolio_id, requested_date)
 LEFT JOIN available USING (portfolio_id, requested_date)"""
+
+_WIDENED = (*COMPONENTS, "floaters", "total")
+MIGRATE_SCHEMA = f"""WITH {STORE}, {PAYLOADS},
+renamed AS (
+    SELECT *, [CASE n WHEN 'notes_&_bonds' THEN 'notes_bonds' WHEN 'm.b.s.' THEN 'mbs'
+                      WHEN 'other__assets' THEN 'other_assets' WHEN 'total_(usd)' THEN 'total'
+                      ELSE n END FOR n IN names] AS known
+    FROM payloads WHERE error IS NULL AND NOT conforms),
+candidates AS (
+    SELECT portfolio_id, requested_date AS as_of_date, response_id,
+           {each(number("records[1][list_position(known, '@')]") + " AS @", _WIDENED)}
+    FROM renamed WHERE len(known) = len(list_distinct(known)) AND {sorted(AMOUNTS)}
+        = list_sort([n FOR n IN known IF n NOT IN ('as_of_date', 'floaters')]))
+SELECT portfolio_id, as_of_date, {each("@::DOUBLE AS @", _WIDENED)}, response_id
+FROM (FROM store UNION ALL BY NAME FROM candidates)
+QUALIFY row_number() OVER (
+    PARTITION BY portfolio_id, as_of_date ORDER BY response_id NULLS FIRST) = 1"""

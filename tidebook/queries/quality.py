@@ -31,6 +31,12 @@ def validate_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_all(spark, *_both_texts(spark, data_dir), KEYS)
 
 
+def failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that stop each portfolio which fails the checks of its wide and long text."""
+    wide, long = (rows.drop(LINE) for rows in _both_texts(spark, data_dir))
+    return present(validation.gate_delivery(spark, wide, long, scratch_folder(spark, "gate"), KEYS))
+
+
 def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each archived CSV file has its required columns, with its rows and components."""
     return validation.check_archive(spark, table(spark, data_dir, "csv_files"))
@@ -112,6 +118,12 @@ def reconcile_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(reconcile.reconcile_long(table(spark, data_dir, "holdings_long"), KEYS))
 
 
+def detail_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long feed's buckets and pools added up per component, beside the reported summary."""
+    long, wide = (table(spark, data_dir, name) for name in ("holdings_long", "holdings_wide"))
+    return present(reconcile.roll_up_details(long, wide, KEYS))
+
+
 def wide_long_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks on which a portfolio's wide and long feeds disagree about its total."""
     wide, long = table(spark, data_dir, "holdings_wide"), table(spark, data_dir, "holdings_long")

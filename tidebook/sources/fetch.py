@@ -28,7 +28,7 @@ class SnapshotSource(ABC):
 
     @abstractmethod
     def answers(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        """The answers to the requests, numbered by ``attempt``. Silence needs no row."""
+        """The answers, numbered by ``attempt``. Silence needs no row, and strays are ignored."""
 
     @abstractmethod
     def repeated_answers(

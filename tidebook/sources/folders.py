@@ -1,4 +1,4 @@
-"""Listing folders and keeping small notes on any file system that Spark can reach."""
+"""Listing and moving folders, and keeping small notes, on any file system that Spark can reach."""
 
 from pyspark.sql import SparkSession
 
@@ -9,13 +9,22 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
         hadoop = spark._jvm.org.apache.hadoop.fs
-        self._hadoop_path, self._glob_filter = hadoop.Path, hadoop.GlobFilter
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark, self._hadoop_path, self._glob_filter = spark, hadoop.Path, hadoop.GlobFilter
+        self._fs = self._locate("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def split(self) -> tuple["Folder", str]:
+        """The folder above this one, and this one's name in it."""
+        whole = self._fs.makeQualified(self._locate(""))
+        return Folder(self._spark, whole.getParent().toString()), whole.getName()
 
     def exists(self, name: str = "") -> bool:
         """Whether there is a file or folder of that relative name."""
         return self._fs.exists(self._locate(name))
 
+    def is_file(self) -> bool:
+        """Whether the location is a single file."""
+        return self._fs.isFile(self._locate(""))
+
     def names(self, pattern: str, within: str = "") -> list[str]:
         """The sorted names that match a glob pattern, here or within a subfolder."""
         if not self.exists(within):
@@ -23,6 +32,17 @@ class Folder:
         entries = self._fs.listStatus(self._locate(within), self._glob_filter(pattern))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._fs.mkdirs(self._locate(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder. Nothing is ever overwritten."""
+        target = self._locate(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._locate(name), target):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._locate(name))
@@ -31,16 +51,13 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a small file that readers see either whole or not at all."""
-        draft = self._locate(f"{name}.draft")
-        stream = self._fs.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file."""
+        stream = self._fs.create(self._locate(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._locate(name)):
-            raise OSError(f"could not publish {self.path}/{name}")
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

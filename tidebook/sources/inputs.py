@@ -1,63 +1,44 @@
 """Reading data that other tools wrote, without trusting its types."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tidebook.columns import LINE
-from tidebook.functions.csv_text import field_count
-from tidebook.sources.table import CSV_DIALECT, Table
+from tidebook.columns import DATE, LINE, Keys, require_columns
+from tidebook.errors import SchemaError
+from tidebook.operators.dedupe import dated
+from tidebook.operators.shape import typed_date
+from tidebook.sources.files import FILE, in_file_order, listed_files, read_csv_as_text
+from tidebook.sources.table import Table
 
 Input = DataFrame | str
 
-SPLIT_CSV_SETTING = "spark.tidebook.splitCsvFiles"
 
-# A line number holds the file's number above this many bits for the place within the file.
-_PLACE_BITS = 41
+def read_input(spark: SparkSession, source: Input) -> DataFrame:
+    """A DataFrame as it is, or the table, Parquet data or CSV data at a path, CSV as text."""
+    return source if isinstance(source, DataFrame) else _open(spark, source)[0]
 
 
-def read_input(spark: SparkSession, source: Input, number_lines: bool = False) -> DataFrame:
-    """A DataFrame as it is, or the table, Parquet data or CSV data at a path, CSV as text."""
+def read_in_order(spark: SparkSession, source: Input) -> DataFrame:
+    """As :func:`read_input`, with the rows of files sorted by file name and place in the file."""
     if isinstance(source, DataFrame):
         return source
-    table = Table(spark, source)
-    if table.exists():
-        return table.read_as_text()
-    if _holds_parquet(spark, table.path):
-        return spark.read.parquet(table.path)
-    rows = read_csv_as_text(spark, table.path)
-    return _in_file_order(rows) if number_lines and LINE not in rows.columns else rows
-
-
-def read_deliveries(spark: SparkSession, source: Input) -> DataFrame:
-    """As :func:`read_input`, with a ``line_id`` that gives the order of arrival.
-
-    CSV lines without one arrive by file name and place in the file. Other rows without one get an
-    arbitrary order, the same in every run.
-    """
-    rows = read_input(spark, source, number_lines=True)
-    line = F.col(LINE) if LINE in rows.columns else F.xxhash64(F.to_json(F.struct("*")))
-    return rows.withColumn(LINE, line.cast("long"))
-
+    rows, file_format = _open(spark, source)
+    if LINE in rows.columns:
+        return rows
+    return in_file_order(rows, file_format).orderBy(LINE).drop(LINE)
 
-def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file, or a folder of files with one header, with every cell as text.
 
-    Short rows are padded with nulls. A row longer than the header or a differing header ends the
-    read with an error, where Spark would otherwise drop or swap values silently.
+def read_deliveries(spark: SparkSession, source: Input, keys: Keys = ()) -> DataFrame:
+    """Wide rows as :func:`read_input` gives them, with a ``line_id`` for the order of arrival.
 
-    Each file is read by one task, since a cell may hold a line break. If none does, set
-    ``spark.tidebook.splitCsvFiles`` to let many tasks share a large file.
+    In files without that column, rows arrive by file name and place in the file. A DataFrame
+    without it has no order, and is refused if two of its rows disagree about a series and date.
     """
-    splittable = spark.conf.get(SPLIT_CSV_SETTING, "false").lower() == "true"
-    options = CSV_DIALECT | {"multiLine": not splittable, "columnPruning": False}
-    names = spark.read.options(**options).csv(path).columns
-    schema = StructType([StructField(name, StringType()) for name in (*names, "_uneven")])
-    rows = spark.read.options(**options, columnNameOfCorruptRecord="_uneven").csv(path, schema)
-    uneven = F.col("_uneven")
-    refusal = F.raise_error(F.concat(F.lit("a CSV row is longer than its header: "), uneven))
-    return rows.where(F.when(field_count(uneven) > len(names), refusal).isNull()).drop("_uneven")
+    rows = source if isinstance(source, DataFrame) else in_file_order(*_open(spark, source))
+    if LINE not in rows.columns:
+        rows = rows.withColumn(LINE, F.xxhash64(F.to_json(F.struct("*"))))
+        _require_agreement(rows, keys)
+    return rows.withColumn(LINE, F.col(LINE).cast("long"))
 
 
 def read_archive(spark: SparkSession, source: Input, layout: str = "wide") -> DataFrame:
@@ -65,35 +46,26 @@ def read_archive(spark: SparkSession, source: Input, layout: str = "wide") -> Da
     if isinstance(source, DataFrame):
         return source
     texts = spark.read.text(str(source), wholetext=True, recursiveFileLookup=True)
-    files = texts.select(F.input_file_name().alias("file_id"), F.col("value").alias("content"))
+    files = texts.select(F.input_file_name().alias(FILE), F.col("value").alias("content"))
     # Spark lists files of length 0 but gives no row for them.
-    empty = _listing(texts).join(files, "file_id", "left_anti").select("file_id")
-    return files.unionByName(empty, allowMissingColumns=True).withColumn("layout", F.lit(layout))
-
-
-def _holds_parquet(spark: SparkSession, path: str) -> bool:
-    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.parquet")
-    return not files.select("path").isEmpty()
-
-
-def _listing(scan: DataFrame) -> DataFrame:
-    """The files that Spark has listed for a scan, numbered in the order of their names."""
-    names = pa.array(sorted(scan.inputFiles()), pa.string())
-    numbers = pa.array(range(len(names)), pa.int64())
-    return scan.sparkSession.createDataFrame(pa.table({"file_id": names, "_file_no": numbers}))
-
-
-def _in_file_order(scan: DataFrame) -> DataFrame:
-    """Number CSV lines. A block has fewer lines than bytes, so they count on from its offset."""
-    origin = {
-        "_file": F.input_file_name(),
-        "_block": F.input_file_block_start(),
-        "_read": F.monotonically_increasing_id(),
-    }
-    in_block = F.row_number().over(Window.partitionBy("_file", "_block").orderBy("_read"))
-    return (
-        scan.withColumns(origin)
-        .join(_listing(scan).withColumnRenamed("file_id", "_file"), "_file", "left")
-        .withColumn(LINE, F.shiftleft("_file_no", _PLACE_BITS) + F.col("_block") + in_block)
-        .drop(*origin, "_file_no")
-    )
+    empty = listed_files(texts).join(files, FILE, "left_anti")
+    archive = files.unionByName(empty, allowMissingColumns=True)
+    return archive.select(F.col(FILE).alias("file_id"), "content", F.lit(layout).alias("layout"))
+
+
+def _open(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    table = Table(spark, path)
+    if table.is_own():
+        return table.read_as_text(), table.layout.file_format
+    parquet_files = spark.read.load(table.path, "binaryFile", pathGlobFilter="*.parquet")
+    if parquet_files.select("path").isEmpty():
+        return read_csv_as_text(spark, table.path), "csv"
+    return spark.read.parquet(table.path), "parquet"
+
+
+def _require_agreement(rows: DataFrame, keys: Keys) -> None:
+    require_columns(rows, (*keys, DATE))
+    weeks = dated(rows.withColumn(DATE, typed_date(rows, DATE))).groupBy(*keys, DATE)
+    disputed = weeks.agg((F.min(LINE) != F.max(LINE)).alias("_differs")).where("_differs")
+    if example := disputed.drop("_differs").first():
+        raise SchemaError(f"rows disagree about {example.asDict()}, and no {LINE!r} orders them")

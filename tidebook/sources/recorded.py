@@ -1,19 +1,19 @@
 """Sources that replay a log of responses, for reprocessing without the network."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.columns import RESPONSE
+from tidebook.columns import REQUESTED, RESPONSE
 from tidebook.operators.dedupe import keep_last
 from tidebook.operators.hot_groups import with_position
-from tidebook.operators.joins import BROADCAST, bytes_in_memory, join_strategy
-from tidebook.operators.payloads import distinct_responses, parse_responses
+from tidebook.operators.joins import probably_among
+from tidebook.operators.payloads import parse_responses
 from tidebook.session import materialize
 from tidebook.settings import RetryPolicy
-from tidebook.sources.fetch import SnapshotSource, series_keys
+from tidebook.sources.fetch import SnapshotSource
 
 _ANSWER = (RESPONSE, "http_status", "body")
 
@@ -26,23 +26,16 @@ class RecordedSource(SnapshotSource):
 
     def answers(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         attempt = F.row_number().over(Window.partitionBy(*requests.columns).orderBy(RESPONSE))
-
-        def earliest(responses: DataFrame) -> DataFrame:
-            # Spark applies this limit within each task first, so a much-asked request stays small.
-            distinct = distinct_responses(responses, series_keys(requests))
-            numbered = distinct.withColumn("attempt", attempt)
-            return numbered.where(F.col("attempt") <= policy.attempts)
-
-        return _chosen_for(requests, self.responses, earliest)
+        numbered = _relevant(self.responses, requests).distinct().withColumn("attempt", attempt)
+        # Spark applies this limit within each task first, so a much-asked request stays small.
+        return numbered.where(F.col("attempt") <= policy.attempts)
 
     def repeated_answers(
         self, requests: DataFrame, policy: RetryPolicy, amounts: Sequence[str]
     ) -> DataFrame:
-        request = requests.columns
-        asked = self.responses.join(requests.hint(_strategy(requests)), request, "left_semi")
-        distinct = materialize(asked.select(*request, *_ANSWER).dropDuplicates([RESPONSE]))
+        distinct = materialize(_relevant(self.responses, requests).distinct())
         earlier = F.col("position") - 1
-        return with_position(distinct, request, [RESPONSE]).select(
+        return with_position(distinct, requests.columns, [RESPONSE]).select(
             *distinct.columns,
             (F.floor(earlier / policy.attempts) + 1).cast("int").alias("round_no"),
             (earlier % policy.attempts + 1).cast("int").alias("attempt"),
@@ -56,16 +49,12 @@ class LatestRecordedSource(SnapshotSource):
     responses: DataFrame
 
     def answers(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
-        request = requests.columns
+        payloads = parse_responses(_relevant(self.responses, requests))
+        judged = payloads.select(*requests.columns, *_ANSWER, F.isnull("error").alias("_usable"))
+        latest = keep_last(judged, requests.columns, ["_usable", RESPONSE])
         # A request that only ever failed would fail the same way on every attempt.
         attempt = F.when(F.col("_usable"), 1).otherwise(policy.attempts)
-
-        def latest(responses: DataFrame) -> DataFrame:
-            payloads = parse_responses(responses).withColumn("_usable", F.isnull("error"))
-            chosen = keep_last(payloads, request, ["_usable", RESPONSE])
-            return chosen.select(*request, *_ANSWER, attempt.alias("attempt"))
-
-        return _chosen_for(requests, self.responses, latest)
+        return latest.withColumn("attempt", attempt).drop("_usable")
 
     def repeated_answers(
         self, requests: DataFrame, policy: RetryPolicy, amounts: Sequence[str]
@@ -73,21 +62,8 @@ class LatestRecordedSource(SnapshotSource):
         return self.answers(requests, policy).withColumn("round_no", F.lit(1))
 
 
-def _strategy(requests: DataFrame) -> str:
-    """Measured, because Spark cannot see how many weeks a short list of series unfolds into."""
-    return join_strategy(requests.agg(bytes_in_memory(requests.columns)).first()[0])
-
-
-def _chosen_for(
-    requests: DataFrame, responses: DataFrame, choose: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The few responses that ``choose`` picks per request, for the given requests only.
-
-    Few requests filter the log before anything is shuffled. Many are merged with it afterwards,
-    when no request has enough rows left to skew the join.
-    """
-    strategy = _strategy(requests)
-    wanted = requests.hint(strategy)
-    if strategy == BROADCAST:
-        return choose(responses.join(wanted, requests.columns, "left_semi"))
-    return choose(responses).join(wanted, requests.columns, "left_semi")
+def _relevant(responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """The responses to the requests and a few others, picked out before any body is shuffled."""
+    first, last = requests.agg(F.min(REQUESTED), F.max(REQUESTED)).first()
+    in_range = responses.where(F.col(REQUESTED).between(first, last))
+    return probably_among(in_range.select(*requests.columns, *_ANSWER), requests)

@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.columns import CATEGORY, DATE, LINE, ORIGIN, Keys, amount_columns, column
+from tidebook.columns import CATEGORY, DATE, LINE, ORIGIN, YEAR, Keys, amount_columns, column
 from tidebook.errors import MissingStoreError, SchemaError
 from tidebook.operators.shape import wide_to_long
-from tidebook.sources.manifest import BY_YEAR, Layout
+from tidebook.sources.layout import Layout, by_bucket, by_year
 from tidebook.sources.table import Table
 
-# The values of ``origin``, which tells how a row came into the store.
+# The values of ``_origin``, which tells how a row came into the store.
 IMPORTED = "stored"
 FETCHED = "fetched"
 INCOMING = "incoming"
@@ -23,9 +23,9 @@ STREAMED = "streamed"
 
 
 class Store:
-    """One wide row per series and date, partitioned by year and sorted by series and date.
+    """One wide row per series and date, in folders by year and bucket, sorted by series and date.
 
-    Besides the amounts, a row has its ``origin`` and the ``line_id`` of the delivery it came from.
+    Besides the amounts, a row has its ``_origin`` and the ``line_id`` of the delivery it came from.
     If the store keeps a long form, that is written first: jobs decide what is left to do by the
     wide table, so a run that stops between the two writes simply repeats both.
     """
@@ -38,14 +38,15 @@ class Store:
         self.spark = spark
         self.folder = str(folder)
         self.keys = tuple(keys)
-        self.wide = Table(spark, f"{folder}/wide", Layout((*keys, DATE), BY_YEAR))
-        self.long = Table(spark, f"{folder}/long", Layout((*keys, DATE, CATEGORY), BY_YEAR))
+        partitions = by_year() | by_bucket(spark, keys)
+        self.wide = Table(spark, f"{folder}/wide", Layout((*keys, DATE), partitions))
+        self.long = Table(spark, f"{folder}/long", Layout((*keys, DATE, CATEGORY), partitions))
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Store:
         """An existing store, with the keys it was created with."""
         wide = Table(spark, f"{folder}/wide")
-        if not wide.exists():
+        if not wide.is_own():
             raise MissingStoreError(f"there is no store at {folder}; backfill or import one first")
         return cls(spark, folder, [name for name in wide.layout.key if name != DATE])
 
@@ -63,7 +64,7 @@ class Store:
 
     def contents(self) -> DataFrame:
         """How many rows came in by which way, and the dates they span."""
-        by_origin = self.wide.read().groupBy(ORIGIN)
+        by_origin = self.wide.read().groupBy(F.col(ORIGIN).alias("origin"))
         return by_origin.agg(
             F.count("*").alias("n_rows"),
             F.min(DATE).alias("first_date"),
@@ -74,9 +75,9 @@ class Store:
         """The wide rows dated from start to end. Other years are not read."""
         return self.wide.read(_years(start, end)).where(F.col(DATE).between(start, end))
 
-    def audit(self, name: str, key: Sequence[str] | None = None) -> Table:
-        """A table of what was skipped or refused. Writers give its key."""
-        return Table(self.spark, f"{self.folder}/audit/{name}", Layout(key) if key else None)
+    def audit(self, name: str, layout: Layout | None = None) -> Table:
+        """A table of what was skipped or refused. Writers give its layout."""
+        return Table(self.spark, f"{self.folder}/audit/{name}", layout)
 
     def as_rows(
         self, rows: DataFrame, amounts: Sequence[str], origin: Column | str, line: str = LINE
@@ -110,16 +111,14 @@ class Store:
 
     def replace_range(self, rows: DataFrame, start: date, end: date) -> None:
         """Swap all rows dated from start to end for the given ones. Other years are not read."""
-        years = _years(start, end)
-        kept = self.wide.read(years).where(~F.col(DATE).between(start, end))
-        whole_years = kept.unionByName(rows)
+        in_range, years = F.col(DATE).between(start, end), _years(start, end)
         if self.long.exists():
-            self.long.replace_partitions(self._long_form(whole_years), years)
-        self.wide.replace_partitions(whole_years, years)
+            self.long.replace_where(self._long_form(rows), in_range, years)
+        self.wide.replace_where(rows, in_range, years)
 
     def _long_form(self, rows: DataFrame) -> DataFrame:
         return wide_to_long(rows, self.keys, keep=[ORIGIN])
 
 
-def _years(start: date, end: date) -> range:
-    return range(start.year, end.year + 1)
+def _years(start: date, end: date) -> Column:
+    return F.col(YEAR).cast("int").between(start.year, end.year)

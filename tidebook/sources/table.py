@@ -1,49 +1,65 @@
-"""Parquet and CSV tables whose writes either happen completely or not at all.
+"""Plain Parquet and CSV folders whose writes either happen completely or not at all.
 
-Spark's overwrite mode clears a folder before it writes, so a stop in between loses the table.
-Here every write goes to a new numbered folder and then publishes a small manifest there, naming
-the folders that make up the table. Readers follow the highest manifest. Nothing is changed or
-removed in place, so a DataFrame that has been read stays valid while the table moves on.
-
-A table takes one writer at a time.
+A table is an ordinary folder that any tool can read, and reading it is always a plain file scan.
+Writes are staged and then renamed into place. A hidden note keeps the column types and the layout;
+files that another tool wrote, without one, are a table too. A table takes one writer at a time, and
+a DataFrame read from it lasts until its files are replaced.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-from collections.abc import Collection, Sequence
-from functools import reduce
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
 from tidebook.columns import column, require_same_columns
 from tidebook.errors import ConcurrentWriteError, MissingStoreError, TidebookError
-from tidebook.operators.dedupe import keep_last
 from tidebook.operators.joins import bytes_in_memory, filter_by_keys
+from tidebook.session import materialize
+from tidebook.sources.files import CSV_DIALECT, csv_header, read_csv_as_text
 from tidebook.sources.folders import Folder
-from tidebook.sources.manifest import Layout, Manifest
-
-# Standard CSV. Spark's defaults would escape quotes with backslashes and trim what it writes.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "enforceSchema": False,
-}
+from tidebook.sources.layout import Layout
+from tidebook.sources.staging import StagedWrite, Staging
+
 # Quoted line breaks keep a CSV file from being split between tasks, so files are kept moderate.
 _CSV_WRITING = CSV_DIALECT | {"lineSep": "\n", "emptyValue": "", "maxRecordsPerFile": 2_000_000}
 _CSV_READING = CSV_DIALECT | {"lineSep": "\n", "mode": "FAILFAST"}
 
-_MANIFEST = "_manifest.json"
-_VERSION_DIGITS = 8
-_MAX_PATCHES = 8
+_NOTE = "_table.json"
+_VISIBLE = "[^._]*"
 
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Note:
+    """What the files do not say. ``foreign_up_to`` is the last name among another tool's files."""
+
+    layout: Layout
+    schema: StructType
+    n_writes: int = 0
+    foreign_up_to: str = ""
+
+    @classmethod
+    def from_json(cls, text: str) -> _Note:
+        fields = json.loads(text)
+        layout, schema = Layout(**fields["layout"]), StructType.fromJson(fields["schema"])
+        return cls(**fields | {"layout": layout, "schema": schema})
+
+    def to_json(self) -> str:
+        nested = {"layout": asdict(self.layout), "schema": self.schema.jsonValue()}
+        return json.dumps(vars(self) | nested)
+
+    def next_prefix(self) -> str:
+        """Makes the names of added files sort after all earlier ones."""
+        return f"{self.foreign_up_to}update-{self.n_writes:08d}-"
+
+
 class Table:
     """A table at a location.
 
@@ -53,175 +69,229 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._staging = Staging(self._folder)
+        self._layout = layout
         self.path = self._folder.path
-        self.layout = layout or (self._current().layout if self.exists() else Layout())
+
+    @property
+    def layout(self) -> Layout:
+        """The layout that was given, or else the table's own."""
+        return self._layout or (self._current().layout if self.exists() else Layout())
 
     def exists(self) -> bool:
-        """Whether any write has completed."""
-        return self._current_version() is not None
+        """Whether a write has completed, or another tool has left files of one format here."""
+        return self.is_own() or self._foreign_format() is not None
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some."""
-        current = self._current()
-        return self._rows(current if partitions is None else current.narrowed(partitions))
+    def is_own(self) -> bool:
+        """Whether this library has written here."""
+        return self._own_note() is not None
+
+    def read(self, partitions: Column | None = None) -> DataFrame:
+        """The rows, of all partitions or of those whose folder values, as text, meet a condition."""
+        return self._scan(self._current(), partitions)
 
     def read_as_text(self) -> DataFrame:
-        """The current rows, with the dates and amounts of a CSV table left as they are written."""
-        current = self._current()
-        return self._rows(current.as_text() if current.layout.file_format == "csv" else current)
+        """The rows, with the dates and amounts of a CSV table left as they are written."""
+        note = self._current()
+        loose = (DateType, DecimalType) if note.layout.file_format == "csv" else ()
+        fields = [_text(f.name) if isinstance(f.dataType, loose) else f for f in note.schema]
+        return self._scan(replace(note, schema=StructType(fields)))
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that the given ones would go to."""
+        note = self._current()
+        return self._scan_folders(note, _folders_of(_cast(rows, note), note.layout))
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a key with the given ones, which are read more than once.
 
         Only their partitions are scanned, and a small batch filters them without a shuffle.
         """
-        return self._probe(rows)[0]
+        return self._probe(self._current(), rows)[0]
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of the given rows whose key the table lacks."""
         if not self.exists():
             return rows
-        stored, key_bytes = self._probe(rows)
-        return filter_by_keys(rows, stored, self.layout.key, key_bytes, "left_anti")
+        note = self._current()
+        stored, key_bytes = self._probe(note, rows)
+        return filter_by_keys(rows, stored, note.layout.key, key_bytes, "left_anti")
 
     def replace(self, rows: DataFrame) -> Table:
         """Make the rows the whole table. They may be computed from the table itself."""
-        previous = self._current_version()
-        if previous is None and self._folder.names("[^._]*") != self._versions():
-            raise TidebookError(f"{self.path} holds other files, which a table there would hide")
-        return self._publish(previous, self._write(rows, self.layout))
+        earlier, layout = self._own_note(), self.layout
+        if not earlier and self._folder.names(_VISIBLE):
+            if self._foreign_format() != layout.file_format:
+                raise TidebookError(f"{self.path} holds other files, which a table would displace")
+        write = self._stage(rows, layout)
+        if layout.partitions and not Folder(self.spark, write.path).names(_VISIBLE):
+            # Other readers need one file to learn the columns from.
+            only_folder = "/".join(f"{name}=0" for name in layout.partitions)
+            _save(rows.limit(0), f"{write.path}/{only_folder}", Layout((), {}, layout.file_format))
+        write.swap()
+        return self._commit(write, _Note(layout, rows.schema, earlier.n_writes if earlier else 0))
 
     def append(self, rows: DataFrame) -> Table:
-        """Add rows by column name, creating the table if it is new."""
+        """Add rows by column name, in files that sort after the stored ones.
+
+        A new table is created, and a single file becomes the first of a folder of its name.
+        """
+        return self._extend(self._current(), rows, ()) if self.exists() else self.replace(rows)
+
+    def add_new(self, rows: DataFrame) -> Table:
+        """Add those rows, at most one per key, whose key the table lacks. Nothing is rewritten."""
         if not self.exists():
             return self.replace(rows)
-        parent = self._current()
-        written = self._write_for(parent, rows)
-        return self._publish(parent.version, parent.extended(written)) if written.folders else self
+        new = materialize(self.absent(rows))
+        return self if new.isEmpty() else self.append(new)
 
     def upsert(self, rows: DataFrame) -> Table:
         """Add rows, at most one per key, replacing stored rows of the same key.
 
-        Only the given rows are written. Those that replace others are applied when reading, until
-        the next :meth:`replace` folds them in.
+        Only the partitions in which a row is replaced are rewritten; others just gain a file. The
+        rows are read more than once.
         """
         if not self.exists():
             return self.replace(rows)
-        parent = self._current()
-        written = self._write_for(parent, rows)
-        overridden, key_bytes = self._probe(self._rows(written))
+        note = self._current()
+        rows = _fitted(rows, note)
+        replaced, key_bytes = self._probe(note, rows)
         if key_bytes == 0:
             return self
-        if overridden.isEmpty():
-            return self._publish(parent.version, parent.extended(written))
-        patched = parent.patched(written, key_bytes)
-        if len(patched.patches) > _MAX_PATCHES:
-            as_one = self._write_for(parent, self._patch_rows(patched))
-            patched = parent.unpatched().patched(as_one, self._probe(self._rows(as_one))[1])
-        return self._publish(parent.version, patched)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[object]) -> Table:
-        """Make the rows the whole content of those partitions, and leave the others unread."""
-        parent = self._current()
-        others = parent.narrowed(partitions, keep=False)
-        return self._publish(parent.version, others.extended(self._write_for(parent, rows)))
-
-    def current_folders(self) -> list[str]:
-        """Where the current files lie. After a :meth:`replace`, any tool can read them as is."""
-        return [f"{self.path}/{folder}" for folder in self._current().all_folders()]
-
-    def obsolete_folders(self) -> list[str]:
-        """Replaced versions and unfinished writes, which a retention policy may remove."""
-        current, obsolete = self._current(), []
-        in_use = set(current.all_folders())
-        for version in self._versions():
-            if version < current.version and version not in in_use:
-                partitions = self._partition_folders(version)
-                unused = [folder for folder in partitions if folder not in in_use]
-                obsolete += [version] if unused == partitions else unused
-        return [f"{self.path}/{folder}" for folder in obsolete]
-
-    def _versions(self) -> list[str]:
-        return self._folder.names("v" + "[0-9]" * _VERSION_DIGITS)
-
-    def _partition_folders(self, version: str) -> list[str]:
-        return [f"{version}/{name}" for name in self._folder.names("*=*", within=version)]
-
-    def _current_version(self) -> str | None:
-        newest_first = reversed(self._versions())
-        return next((v for v in newest_first if self._folder.exists(f"{v}/{_MANIFEST}")), None)
-
-    def _current(self) -> Manifest:
-        version = self._current_version()
-        if version is None:
+        folders = _folders_of(replaced, note.layout)
+        stored = self._scan_folders(note, folders)
+        kept = filter_by_keys(stored, rows, note.layout.key, key_bytes, "left_anti")
+        return self._extend(note, kept.union(rows), folders)
+
+    def replace_where(self, rows: DataFrame, outdated: Column, partitions: Column) -> Table:
+        """Swap the ``outdated`` rows, which lie within those ``partitions``, for the given ones."""
+        note = self._current()
+        folders = _folders_of(self._scan(note, partitions).where(outdated), note.layout)
+        kept = self._scan_folders(note, folders).where(~outdated.eqNullSafe(True))
+        return self._extend(note, kept.union(_fitted(rows, note)), folders)
+
+    def _own_note(self) -> _Note | None:
+        self._staging.complete()
+        return _Note.from_json(self._folder.read_text(_NOTE)) if self._folder.exists(_NOTE) else None
+
+    def _foreign_format(self) -> str | None:
+        endings = {name.rpartition(".")[2] for name in self._folder.names(_VISIBLE)}
+        return endings.pop() if endings in ({"csv"}, {"parquet"}) else None
+
+    def _current(self) -> _Note:
+        if note := self._own_note():
+            return note
+        if not (file_format := self._foreign_format()):
             raise MissingStoreError(f"no table has been written at {self.path}")
-        return Manifest.from_json(self._folder.read_text(f"{version}/{_MANIFEST}"))
-
-    def _load(self, manifest: Manifest, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in manifest.schema]
-            return self.spark.range(0).where(F.lit(False)).select(*nulls)
-        reader = self.spark.read.format(manifest.layout.file_format).schema(manifest.schema)
-        if manifest.layout.file_format == "csv":
-            reader = reader.options(**_CSV_READING, multiLine=_may_break_lines(manifest.schema))
-        return reader.load([f"{self.path}/{folder}" for folder in folders])
-
-    def _rows(self, manifest: Manifest) -> DataFrame:
-        rows = self._load(manifest, manifest.folders)
-        if not manifest.patches:
-            return rows
-        key, patch_rows = manifest.layout.key, self._patch_rows(manifest)
-        kept = filter_by_keys(rows, patch_rows, key, manifest.patch_key_bytes, "left_anti")
-        return kept.unionByName(patch_rows)
-
-    def _patch_rows(self, manifest: Manifest) -> DataFrame:
-        patches = [self._load(manifest, patch) for patch in manifest.patches]
-        if len(patches) == 1:
-            return patches[0]
-        numbered = (patch.withColumn("_patch", F.lit(no)) for no, patch in enumerate(patches))
-        stacked = reduce(DataFrame.unionByName, numbered)
-        return keep_last(stacked, manifest.layout.key, ["_patch"]).drop("_patch")
-
-    def _probe(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        if file_format == "csv":
+            schema = StructType(list(map(_text, csv_header(self.spark, self.path))))
+        else:
+            schema = self.spark.read.parquet(self.path).schema
+        return _Note(Layout((), {}, file_format), schema, 0, self._folder.names(_VISIBLE)[-1] + ".")
+
+    def _scan(self, note: _Note, partitions: Column | None = None) -> DataFrame:
+        layout = note.layout
+        if layout.file_format == "csv" and note.foreign_up_to:
+            rows = read_csv_as_text(self.spark, self.path)
+        else:
+            schema = StructType([*note.schema, *map(_text, layout.partitions)])
+            csv_options = _CSV_READING | {"multiLine": _may_break_lines(note.schema)}
+            options = csv_options if layout.file_format == "csv" else {}
+            rows = self.spark.read.load(self.path, layout.file_format, schema, **options)
+        return (rows if partitions is None else rows.where(partitions)).drop(*layout.partitions)
+
+    def _scan_folders(self, note: _Note, folders: Collection[str]) -> DataFrame:
+        own_folder = _folder({name: name for name in note.layout.partitions})
+        return self._scan(note, own_folder.isin(*folders))
+
+    def _probe(self, note: _Note, rows: DataFrame) -> tuple[DataFrame, int]:
         """The stored rows that match the given ones, and the measured size of the given keys."""
-        current = self._current()
-        key, partition = current.layout.key, current.layout.partition
+        key = note.layout.key
         if not key:
             raise TidebookError(f"the table at {self.path} has no key to match rows by")
-        touched = F.collect_set(F.expr(partition[1])) if partition else F.lit(None)
-        partitions, key_bytes = rows.agg(touched, bytes_in_memory(key)).first()
-        stored = self._rows(current.narrowed(partitions) if partition else current)
-        return filter_by_keys(stored, rows, key, key_bytes, "left_semi"), key_bytes
-
-    def _write_for(self, parent: Manifest, rows: DataFrame) -> Manifest:
-        """Write rows in an existing table's columns, types and layout, or refuse them."""
-        require_same_columns(rows.columns, parent.schema.names)
-        typed = rows.select(*(column(field.name).cast(field.dataType) for field in parent.schema))
-        return self._write(typed, parent.layout)
-
-    def _write(self, rows: DataFrame, layout: Layout) -> Manifest:
-        """Write the next numbered folder. It is not part of the table until it is published."""
-        highest = max((int(name[1:]) for name in self._versions()), default=0)
-        version, partition_by = f"v{highest + 1:0{_VERSION_DIGITS}d}", []
-        if layout.partition:
-            name, expression = layout.partition
-            rows, partition_by = rows.withColumn(name, F.expr(expression)), [name]
-        if layout.key:
-            # Range partitioning on the whole key spreads a large series over several files.
-            rows = rows.orderBy(*partition_by, *(column(k).asc_nulls_last() for k in layout.key))
-        options = _CSV_WRITING if layout.file_format == "csv" else {}
-        target = f"{self.path}/{version}"
-        rows.write.save(target, layout.file_format, "errorifexists", partition_by, **options)
-        folders = self._partition_folders(version) if layout.partition else [version]
-        return Manifest(version, layout, rows.drop(*partition_by).schema, folders)
-
-    def _publish(self, previous_version: str | None, manifest: Manifest) -> Table:
-        if self._current_version() != previous_version:
+        keys = _cast(rows.select(*map(column, key)), note)
+        touched = F.collect_set(_folder(note.layout.partitions))
+        folders, key_bytes = keys.agg(touched, bytes_in_memory(key)).first()
+        stored = self._scan_folders(note, folders)
+        return filter_by_keys(stored, keys, key, key_bytes, "left_semi"), key_bytes
+
+    def _extend(self, note: _Note, rows: DataFrame, rewritten: Collection[str]) -> Table:
+        """Make the rows the whole content of the ``rewritten`` folders, and add them to others."""
+        write = self._stage(_fitted(rows, note), replace(note.layout, key=self.layout.key))
+        if "" in rewritten:
+            write.swap()
+            return self._commit(write, note)
+        staged, folders = Folder(self.spark, write.path), [""]
+        for _ in note.layout.partitions:
+            folders = [f"{above}{name}/" for above in folders for name in staged.names("*=*", above)]
+        if not folders and not rewritten:
+            return self
+        added = []
+        for folder in set(folders).difference(rewritten):
+            for name in staged.names(_VISIBLE, folder):
+                added.append(folder + note.next_prefix() + name)
+                staged.move(folder + name, added[-1])
+        if self._folder.is_file():
+            write.swap(keep_as=self._staging.name)
+            return self._commit(write, note)
+        for folder in rewritten:
+            staged.make(folder)
+            write.swap(folder)
+        for name in added:
+            write.add(name)
+        write.swap(_NOTE)
+        return self._commit(write, note)
+
+    def _stage(self, rows: DataFrame, layout: Layout) -> StagedWrite:
+        write = StagedWrite(self._staging)
+        _save(rows, write.path, layout)
+        return write
+
+    def _commit(self, write: StagedWrite, note: _Note) -> Table:
+        current = self._own_note()
+        if current and current.n_writes != note.n_writes:
             raise ConcurrentWriteError(f"{self.path} was changed by another writer; run again")
-        self._folder.publish_text(f"{manifest.version}/{_MANIFEST}", manifest.to_json())
-        _log.info("published %s/%s", self.path, manifest.version)
+        counted = replace(note, n_writes=note.n_writes + 1)
+        Folder(self.spark, write.path).write_text(_NOTE, counted.to_json())
+        write.commit()
+        _log.info("published %s", self.path)
         return self
 
 
+def _save(rows: DataFrame, path: str, layout: Layout) -> None:
+    levels = list(layout.partitions)
+    rows = rows.withColumns({name: F.expr(value) for name, value in layout.partitions.items()})
+    if layout.key:
+        # Range partitioning on the whole key spreads a large series over several files.
+        rows = rows.orderBy(*levels, *(column(name).asc_nulls_last() for name in layout.key))
+    options = _CSV_WRITING if layout.file_format == "csv" else {}
+    rows.write.save(path, layout.file_format, "errorifexists", levels, **options)
+
+
+def _folder(partitions: dict[str, str]) -> Column:
+    """A row's subfolder, such as ``as_of_year=2025/``; empty if the table has none."""
+    levels = (F.concat(F.lit(f"{n}="), F.expr(value), F.lit("/")) for n, value in partitions.items())
+    return F.concat(F.lit(""), *levels)
+
+
+def _folders_of(rows: DataFrame, layout: Layout) -> list[str]:
+    return rows.agg(F.collect_set(_folder(layout.partitions))).first()[0]
+
+
+def _fitted(rows: DataFrame, note: _Note) -> DataFrame:
+    """The rows in the table's columns and types. Added or missing columns are refused."""
+    require_same_columns(rows.columns, note.schema.names)
+    return _cast(rows, note)
+
+
+def _cast(rows: DataFrame, note: _Note) -> DataFrame:
+    present = set(rows.columns)
+    return rows.select(*(column(f.name).cast(f.dataType) for f in note.schema if f.name in present))
+
+
+def _text(name: str) -> StructField:
+    return StructField(name, StringType())
+
+
 def _may_break_lines(schema: StructType) -> bool:
     return any(isinstance(f.dataType, StringType) or not f.name.isprintable() for f in schema)

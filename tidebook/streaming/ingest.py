@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,10 +21,13 @@ from tidebook.operators.dedupe import first_snapshots, keep_first
 from tidebook.operators.payloads import parse_responses, payload_rows, stamp_date_if_missing
 from tidebook.operators.shape import coerce_wide
 from tidebook.session import materialize, run_together
+from tidebook.sources.files import FILE
+from tidebook.sources.layout import Layout
 from tidebook.sources.store import INCOMING, STREAMED, Store
 from tidebook.streaming.landing import Landing
 
 REFUSED_RESPONSES = "refused_responses"
+REFUSED_FILES = "refused_files"
 
 
 def ingest_responses(
@@ -34,7 +38,7 @@ def ingest_responses(
     Failed and drifted responses and rows without a valid date go to ``audit/refused_responses``.
     """
     store = _prepared(Store(spark, folder, keys), amounts)
-    refused = store.audit(REFUSED_RESPONSES, (RESPONSE, "row_no"))
+    refused = store.audit(REFUSED_RESPONSES, Layout((RESPONSE, "row_no")))
     request = [RESPONSE, *keys, REQUESTED]
 
     def apply_batch(responses: DataFrame) -> None:
@@ -45,7 +49,7 @@ def ingest_responses(
         refusals = rows.where(~accepted).select(*request, "row_no", "reason").distinct()
         run_together(
             spark,
-            lambda: refused.upsert(refusals),
+            lambda: refused.add_new(refusals),
             lambda: _absorb(store, store.as_rows(firsts, amounts, STREAMED, RESPONSE)),
         )
 
@@ -53,14 +57,22 @@ def ingest_responses(
 
 
 def ingest_rows(spark: SparkSession, landing: Landing, folder: str) -> StreamingQuery:
-    """Add landed wide rows to an existing store: the lowest ``line_id`` of each week it lacks."""
+    """Add landed wide rows to an existing store: the lowest ``line_id`` of each week it lacks.
+
+    A file whose columns are not the declared ones is left out and listed in ``audit/refused_files``.
+    """
     store = Store.open(spark, folder)
-    stream = coerce_wide(landing.read(spark), store.keys)
-    amounts = amount_columns(stream, store.keys)
+    declared = landing.read(spark)
+    amounts = amount_columns(declared, store.keys)
     _prepared(store, amounts)
+    stream = coerce_wide(declared, store.keys).withColumn(FILE, F.input_file_name())
 
     def apply_batch(rows: DataFrame) -> None:
-        _absorb(store, store.as_rows(first_snapshots(rows, store.keys), amounts, INCOMING))
+        if drifted := landing.drifted_files(rows):
+            refusals = pa.table({"file": list(drifted), "columns": list(drifted.values())})
+            store.audit(REFUSED_FILES, Layout(["file"])).add_new(spark.createDataFrame(refusals))
+        firsts = first_snapshots(rows.where(~F.col(FILE).isin(*drifted)).drop(FILE), store.keys)
+        _absorb(store, store.as_rows(firsts, amounts, INCOMING))
 
     return landing.start(stream, f"{folder}/streams/rows", apply_batch)
 

@@ -5,14 +5,18 @@ rather than increments, so applying a batch twice changes nothing. None sets a w
 a week may arrive years late and still counts.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidebook.sources.table import CSV_DIALECT
+from tidebook.columns import BOOKKEEPING, column
+from tidebook.sources.files import CSV_DIALECT, FILE
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,33 @@ class Landing:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(str(self.path))
 
+    def drifted_files(self, batch: DataFrame) -> dict[str, list[str]]:
+        """The real columns of each file, named in the batch's ``_file``, that lacks the declared ones.
+
+        Spark reads a missing column as nulls and ignores an added one. So files with a column of only
+        nulls are opened one by one, and the others together, halving the list while its merged schema
+        is off. JSON may omit nulls, and a CSV header is already checked when the file is read.
+        """
+        if self.file_format == "csv":
+            return {}
+        declared = set(batch.columns) - {FILE}
+        required = declared if self.file_format == "parquet" else set()
+
+        def search(files: list[str]) -> Iterator[tuple[str, list[str]]]:
+            paths = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(file)) for file in files]
+            found = batch.sparkSession.read.load(paths, self.file_format, mergeSchema=True).columns
+            if required <= set(found) <= declared.union(BOOKKEEPING):
+                return
+            if len(files) == 1:
+                yield files[0], found
+            else:
+                yield from (*search(files[::2]), *search(files[1::2]))
+
+        has_void = F.array_contains(F.array(*(F.count(column(name)) for name in declared)), 0)
+        files = dict(batch.groupBy(FILE).agg(has_void).collect())
+        groups = [[file] for file in files if files[file]] + [[f for f in files if not files[f]]]
+        return dict(drifted for group in groups if group for drifted in search(group))
+
     def start(
         self,
         stream: DataFrame,

@@ -11,7 +11,7 @@ from tidebook.operators.findings import rule_counts
 from tidebook.operators.payloads import daily_health, health_classes, parse_responses
 from tidebook.session import materialize
 from tidebook.settings import TOLERANCE, Tolerance
-from tidebook.sources.manifest import Layout
+from tidebook.sources.layout import Layout
 from tidebook.sources.table import Table
 from tidebook.streaming.landing import Landing
 
@@ -43,16 +43,17 @@ def monitor_source(
     A repeat can come any time later, so the responses seen are kept in the table ``seen`` rather
     than in executors' memory. A batch counts the days that it touches again from there.
     """
-    seen = Table(spark, f"{folder}/seen", Layout(("received_date", RESPONSE)))
+    by_month = {"received_month": "coalesce(date_format(received_date, 'yyyyMM'), '0')"}
+    seen = Table(spark, f"{folder}/seen", Layout(("received_date", RESPONSE), by_month))
     health = Table(spark, f"{folder}/daily_health", Layout(("received_date",)))
 
     def apply_batch(responses: DataFrame) -> None:
         classes = materialize(health_classes(parse_responses(responses), amounts).distinct())
-        touched = _on_days_of(classes)
+        touched, new = _on_days_of(classes), classes
         if seen.exists():
-            classes = classes.join(seen.read().where(touched), RESPONSE, "left_anti")
-        seen.append(classes)
-        health.upsert(daily_health(seen.read().where(touched)))
+            new = classes.join(seen.beside(classes).where(touched), RESPONSE, "left_anti")
+        seen.append(new)
+        health.upsert(daily_health(seen.beside(classes).where(touched)))
 
     return landing.start(landing.read(spark), f"{folder}/streams/health", apply_batch)
 

@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidebook.columns import AMOUNT, CATEGORY, DATE, LINE, TOTAL, Keys
 from tidebook.operators.dedupe import dated
+from tidebook.operators.hot_groups import SaltedKeys
 from tidebook.operators.latest import as_summaries, merge_summaries
 from tidebook.operators.revisions import first_totals, trend_table, trend_updates
 from tidebook.operators.shape import coerce_long, coerce_wide
 from tidebook.plans.upkeep import trend_table_at
 from tidebook.session import materialize
 from tidebook.settings import CHARTS
-from tidebook.sources.manifest import Layout
+from tidebook.sources.layout import Layout, by_bucket
 from tidebook.sources.table import Table
 from tidebook.streaming.landing import Landing
 
@@ -26,8 +27,8 @@ def follow_trend(
     def apply_batch(rows: DataFrame) -> None:
         totals = first_totals(rows, keys)
         if table.exists():
-            updates = trend_updates(table.read(), totals, keys, window, same_feed=True)
-            table.upsert(updates.drop("action"))
+            updates = trend_updates(table.read(), materialize(totals), keys, window, same_feed=True)
+            table.upsert(materialize(updates.drop("action")))
         else:
             table.replace(trend_table(totals, keys, window))
 
@@ -44,16 +45,15 @@ def follow_latest(
     so that a category is summarised afresh when a file lands out of order or a batch is repeated.
     """
     key = [*keys, CATEGORY]
-    latest = Table(spark, f"{folder}/latest", Layout(key))
-    arrivals = Table(spark, f"{folder}/arrivals")
+    latest = Table(spark, f"{folder}/latest", Layout(key, by_bucket(spark, key)))
+    arrivals = Table(spark, f"{folder}/arrivals", Layout((), by_bucket(spark, key)))
 
     def apply_batch(batch: DataFrame) -> None:
         arrivals.append(_not_yet_in(arrivals, batch))
         if latest.exists():
-            pieces = _with_history(batch, latest, arrivals)
+            latest.upsert(materialize(merge_summaries(_with_history(batch, latest, arrivals), key)))
         else:
-            pieces = as_summaries(arrivals.read())
-        latest.upsert(merge_summaries(pieces, key))
+            latest.replace(merge_summaries(as_summaries(arrivals.read()), key))
 
     lines = dated(coerce_long(landing.read(spark), keys)).where(F.col(CATEGORY).isNotNull())
     stream = lines.select(*key, LINE, DATE, AMOUNT)
@@ -64,12 +64,14 @@ def _with_history(batch: DataFrame, latest: Table, arrivals: Table) -> DataFrame
     """Summaries that together cover every line so far of the categories in the batch."""
     key = list(latest.layout.key)
     first_lines = batch.groupBy(*key).agg(F.min(LINE).alias("_first_line"))
-    touched = materialize(latest.read().join(first_lines, key))
+    touched = materialize(latest.beside(batch).join(first_lines, key))
     in_order = F.col("_first_line") > F.col("last_line_id")
     lines, disturbed = batch, touched.where(~in_order)
     if not disturbed.isEmpty():
-        afresh = arrivals.read().join(disturbed, key, "left_semi")
-        lines = batch.join(disturbed, key, "left_anti").unionByName(afresh)
+        history = arrivals.beside(disturbed)
+        afresh = SaltedKeys.of(history, key).join(history, disturbed.select(*key), LINE, "left_semi")
+        others = SaltedKeys.of(batch, key).join(batch, disturbed.select(*key), LINE, "left_anti")
+        lines = others.unionByName(afresh)
     continued = touched.where(in_order).drop("_first_line")
     return materialize(as_summaries(lines).unionByName(continued))
 
