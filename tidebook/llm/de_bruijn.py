@@ -2,10 +2,11 @@
 
 Each run of k words is an edge, from the node of its first k - 1 words to that of its last, and a
 document is a walk. An edge is *repeated* where some walk took it before; that earlier place is its
-*source*. As long as a walk and its source do not branch apart, its repeated edges compact to a path.
+*source*. As long as a walk and its source do not branch apart, its repeated edges compact to a
+path.
 
-Edges are matched by short hashes, so a path is a claim that the texts have yet to confirm. No repeat
-is missed: a window is either claimed, or the very first of all that share its hash.
+Edges are matched by short hashes, so a path is a claim that the texts have yet to confirm. No
+repeat is missed: a window is either claimed, or the very first of all that share its hash.
 """
 
 from collections.abc import Iterator
@@ -51,7 +52,9 @@ def repeated_edges(texts: DataFrame, k: int, bucket_bytes: int, tag_bits: int) -
     buckets = Buckets(_EDGE, n_bytes // bucket_bytes + 1)
     walks = partial(_walks, k, buckets.n_buckets, tag_bits)
     schema = f"{RANK} long, position int, {SOURCE} long, {SHIFT} int"
-    return buckets.map_reduce(texts, walks, _repeats_in_bucket, schema)
+    # Where an edge goes depends on its batch, and a repeated task must send it to the same place.
+    in_order = texts.sortWithinPartitions(RANK, TEXT)
+    return buckets.map_reduce(in_order, walks, _repeats_in_bucket, schema)
 
 
 def compact_paths(edges: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ triangle inequality, two fingerprints differ in at least as many bits as their r
 one coordinate. Pairs are discarded by that bound, and only the survivors' bits are compared.
 
 So that not all pairs have to be looked at, the pivots come in families. A family equals the base
-pivot outside its own block of bits, so its coordinates, less the base's, depend on that block alone.
-With three families more than bits may differ, linked fingerprints agree on at least three families.
-Each choice of three is therefore a shuffle key, a *cell*, and no link is missed.
+pivot outside its own block of bits, so its coordinates, less the base's, depend on that block
+alone. With three families more than bits may differ, linked fingerprints agree on at least three
+families. Each choice of three is therefore a shuffle key, a *cell*, and no link is missed.
 """
 
 import random
@@ -68,8 +68,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, part_rows: int =
     """Pairs that connect exactly what links of at most ``max_distance`` bits connect.
 
     ``fingerprints`` must be distinct and materialized. A cell of more than ``part_rows`` is dealt
-    into parts, and every two parts form a tile, so that a task's share stays bounded. Tasks return a
-    spanning forest of their links, which has fewer pairs than they got fingerprints.
+    into parts, and every two parts form a tile, so that a task's share stays bounded. Tasks return
+    a spanning forest of their links, which has fewer pairs than they got fingerprints.
     """
     pivots = Pivots.for_distance(max_distance)
     size = {"size": Figure(F.count("*"), F.sum)}
@@ -83,7 +83,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, part_rows: int =
         "tile", F.least(own, "other") * n_parts + F.greatest(own, "other")
     )
     tiles = spread(tiled, ["cell", "tile"]).groupBy("cell", "tile").agg(F.collect_list(FINGERPRINT))
-    return tiles.drop("cell", "tile").mapInArrow(partial(_link_tiles, pivots), "a long, b long")
+    # The forest depends on which tiles share a batch, and a repeated task must give the same one.
+    in_order = tiles.sortWithinPartitions("cell", "tile").drop("cell", "tile")
+    return in_order.mapInArrow(partial(_link_tiles, pivots), "a long, b long")
 
 
 def _cells(fingerprints: DataFrame, pivots: Pivots) -> DataFrame:
@@ -115,7 +117,7 @@ def _link_tiles(pivots: Pivots, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _links(
     pivots: Pivots, members: np.ndarray, tile: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sweep all tiles at once along the first coordinate, yielding the indices of linked members."""
+    """Sweep all tiles at once along the first coordinate, yielding linked members' indices."""
     table = pivots.table(members)
     order = np.lexsort((table[:, 0], tile))
     sweep = (tile * 2 * _BITS + table[:, 0])[order]
