@@ -120,7 +120,8 @@ def test_drift_is_written_in_full_and_a_migration_takes_it_in(spark, run, read,
 
 
 def test_charts_come_with_labels_baseline_and_marker(run, read, tmp_path):
-    (tmp_path / "wide.csv").write_text("as_of_date,gold_bars,total\n2022-01-05,1,1\n2025-01-01,2,2\n")
+    lines = "as_of_date,gold_bars,total\n2022-01-05,1,1\n2025-01-01,2,2\n"
+    (tmp_path / "wide.csv").write_text(lines)
     assert run("charts @/wide.csv @/charts --anchor 2023-06-01 --window 8 --years 1") == 0
     early, late, marker = "2022-01-05", "2025-01-01", ("2023-06-01", "QT start")
     assert [row[2:] for row in read("charts/annotations")] == [

@@ -1,7 +1,6 @@
 """Properties of plans and scratch space that decide whether the jobs scale."""
 
 import re
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -124,10 +123,10 @@ def test_filtering_by_a_hot_key_is_split_between_tasks(skewed, how, n_rows):
 @pytest.mark.parametrize("source", [RecordedSource, LatestRecordedSource])
 def test_the_response_log_is_narrowed_before_any_shuffle(spark, sample_dir, capsys, source):
     log = spark.read.parquet(f"{sample_dir}/fetch_responses.parquet")
-    requests = spark.range(9).toDF("portfolio_id").withColumn("requested_date", F.lit(date(2025, 3, 5)))
+    requests = spark.range(9).selectExpr("id portfolio_id", "DATE '2025-03-05' requested_date")
     source(log).answers(requests, RETRIES).explain("formatted")
     plan = capsys.readouterr().out
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(requested_date,2025-03-05\), Less", plan)
+    assert re.search(r"PushedFilters: .*OrEqual\(requested_date,2025-03-05\), LessThan", plan)
     assert "Exchange" not in re.search(r"(?s)BroadcastHashJoin LeftSemi.*?Scan parquet", plan)[0]
 
 
@@ -135,8 +134,9 @@ def test_the_response_log_is_narrowed_before_any_shuffle(spark, sample_dir, caps
 def test_the_bloom_filter_keeps_every_match_and_hardly_anything_else(spark, n_keys):
     keys = spark.range(n_keys).selectExpr("string(id * 2) AS id")
     kept = probably_among(spark.range(200_000), keys)
-    matches, strays = kept.agg(F.count_if(F.expr(f"id % 2 = 0 AND id < {2 * n_keys}")), F.count("*")).first()
-    assert matches == min(n_keys, 100_000) and strays - matches < 100
+    is_match = F.expr(f"id % 2 = 0 AND id < {2 * n_keys}")
+    matches, strays = kept.agg(F.count_if(is_match), F.count_if(~is_match)).first()
+    assert matches == min(n_keys, 100_000) and strays < 100
 
 
 def test_materialized_rows_no_longer_depend_on_their_source(spark, tmp_path):

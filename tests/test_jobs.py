@@ -118,7 +118,8 @@ def test_an_update_prefers_the_earlier_request_and_keeps_the_long_form_in_step(s
     store.keep_long_form()
     ingest.update(spark, store.folder, RecordedSource(responses), END)
     assert totals(store)["2025-01-29"] == 6
-    assert values(store.long.read().drop("_origin")) == values(wide_to_long(store.snapshots(), KEYS))
+    long = store.long.read().drop("_origin")
+    assert values(long) == values(wide_to_long(store.snapshots(), KEYS))
 
 
 def test_a_second_import_adds_only_new_weeks_and_the_wide_csv_exports_them_in_order(spark, store):
@@ -169,7 +170,8 @@ def test_a_rebuild_replaces_only_its_range_in_both_forms(spark, store, responses
         (1, "2025-01-08", "added", None, 3),
     ]
     assert totals(store) == {"2024-12-25": 1, "2025-01-01": 20, "2025-01-08": 3, "2025-01-15": 4}
-    assert values(store.long.read().drop("_origin")) == values(wide_to_long(store.snapshots(), KEYS))
+    long = store.long.read().drop("_origin")
+    assert values(long) == values(wide_to_long(store.snapshots(), KEYS))
     assert other_year and files_under(f"{store.folder}/wide/as_of_year=2024") == other_year
 
 
@@ -188,7 +190,7 @@ def test_components_may_be_named_like_working_columns(spark, tmp_path):
     loading.import_history(spark, tmp_path, frame(spark, schema, (1, "2025-01-01", 1, 2, 3, 6)))
     answer = (1, 1, "2025-01-08", 200, ",".join(names) + "\n4,5,6,15")
     source = RecordedSource(frame(spark, RESPONSES, answer))
-    assert values(weekly.weekly_run(spark, tmp_path, source, date(2025, 1, 8)), "verdict") == [("ok",)]
+    assert weekly.weekly_run(spark, tmp_path, source, date(2025, 1, 8)).first().verdict == "ok"
     long = spark.read.parquet(f"{tmp_path}/exports/long_parquet").where("as_of_date = '2025-01-08'")
     assert dict(values(long, "category", "amount")) == dict(zip(names, [4, 5, 6, 15]))
 
@@ -316,7 +318,7 @@ def test_a_refreshed_trend_equals_one_written_from_scratch(spark, tmp_path):
 
 
 def test_a_new_week_reworks_only_the_rows_next_to_it(spark):
-    weeks = spark.range(520).selectExpr("1 AS fund", "DATE '2015-01-07' + int(id * 7) AS as_of_date")
+    weeks = spark.range(520).selectExpr("1 fund", "DATE '2015-01-07' + int(id * 7) as_of_date")
     stored = weeks.where("year(as_of_date) NOT BETWEEN 2017 AND 2020")
 
     def around(day):

@@ -50,7 +50,8 @@ def assert_matches(rows, statement, data_dir):
 
 
 def assert_forms_in_step(store):
-    assert values(store.long.read().drop("_origin")) == values(wide_to_long(store.snapshots(), KEYS))
+    long = store.long.read().drop("_origin")
+    assert values(long) == values(wide_to_long(store.snapshots(), KEYS))
 
 
 def test_responses_fill_both_forms_and_the_audit(spark, deliver, tmp_path, awkward_dir):

@@ -33,9 +33,8 @@ def series(spark, *totals):
 def test_a_series_follows_its_own_settings_unless_they_are_unusable(spark):
     history = [("2023-01-04", 10), (W1, 20), (W2, 40), (W3, 100)]
     rows = frame(spark, TOTALS, *((fund, *row) for fund in (1, 2) for row in history))
-    settings = frame(
-        spark, "fund int, anchor_date date, roll_weeks int, zoom_years int", (1, W2, 2, 1), (2, None, 0)
-    )
+    schema = "fund int, anchor_date date, roll_weeks int, zoom_years int"
+    settings = frame(spark, schema, (1, W2, 2, 1), (2, None, 0))
     assert values(trends.configured_trend(rows, settings, KEYS)) == [
         (1, W1, 20, 10, 10, None),
         (1, W2, 40, 20, 15, 0),
@@ -57,8 +56,8 @@ def test_the_combined_trend_carries_totals_over_gaps_but_not_past_the_end(spark)
 
 
 def test_each_category_has_its_own_trend(spark):
-    lines = [(1, W1, "a", 5), (3, W2, "a", 99), (2, W2, "a", None), (4, W3, "a", 7), (5, W1, "A", 1)]
-    long = frame(spark, LONG, *lines, (6, W1, None, 1), (7, None, "a", 1))
+    lines = [(1, W1, "a", 5), (3, W2, "a", 99), (2, W2, "a", None), (4, W3, "a", 7)]
+    long = frame(spark, LONG, *lines, (5, W1, "A", 1), (6, W1, None, 1), (7, None, "a", 1))
     assert values(trends.category_trend(long, settings=ChartSettings(date(2025, 1, 2)))) == [
         ("A", W1, 1, None, None, 0),
         ("a", W1, 5, None, None, None),
@@ -91,9 +90,8 @@ def test_components_and_the_residual_explain_the_whole_change(spark):
 
 
 def test_the_impact_of_a_marker_is_null_where_it_reaches_outside_the_series(spark):
-    markers = frame(
-        spark, "marker_id int, marker_date string", (1, " 2025-01-09"), (2, W1), (3, W6), (4, "soon")
-    )
+    typed_in = enumerate([" 2025-01-09", W1, W6, "soon"], start=1)
+    markers = frame(spark, "marker_id int, marker_date string", *typed_in)
     assert values(charts.marker_impact(series(spark, 10, 30, 70, 150), markers, KEYS, days=7)) == [
         (1, 1, "2025-01-09", 30, 20, 40),
         (1, 2, W1, 10, None, 20),
@@ -127,7 +125,8 @@ def test_range_presets_include_their_first_day(spark):
 def test_a_long_snapshot_passes_exactly_on_the_tolerance(spark):
     on_it = [(1, W1, "Total", 1000), (2, W1, "total", 1), (3, W1, "a", 2005), (4, W1, "b", None)]
     beyond = [(5, W2, "total", 1000), (6, W2, "a", 2005.01), (7, W2, "a", 0)]
-    assert values(reconcile.reconcile_long(frame(spark, LONG, *on_it, *beyond, (8, W3, "a", 1)))) == [
+    long = frame(spark, LONG, *on_it, *beyond, (8, W3, "a", 1))
+    assert values(reconcile.reconcile_long(long)) == [
         (W1, 2, 2005, 1000, 1005, "ok"),
         (W2, 1, 2005.01, 1000, 1005.01, "off"),
         (W3, 1, 1, None, None, "no_total"),
@@ -135,7 +134,8 @@ def test_a_long_snapshot_passes_exactly_on_the_tolerance(spark):
 
 
 def test_details_roll_up_by_their_exact_prefix(spark):
-    details = [("mbs", 1), ("mbs_1y", 2000), ("mbs_1y", 9), ("mbsx", 4), ("MBS", None), ("Total", 8)]
+    details = [("mbs", 1), ("mbs_1y", 2000), ("mbs_1y", 9)]
+    details += [("mbsx", 4), ("MBS", None), ("Total", 8)]
     long = frame(spark, LONG, *((n, W1, *one) for n, one in enumerate(details)), (9, W2, "mbs", 1))
     wide = frame(spark, LOG, (1, W1, W1, 1000, 0), (2, W1, W1, 0, 0))
     assert values(reconcile.roll_up_details(long, wide)) == [
@@ -165,7 +165,8 @@ def test_dates_are_audited_in_order_of_arrival_past_invalid_ones(spark):
 
 
 def test_unreadable_cells_are_listed_with_their_reason(spark):
-    wide = frame(spark, "line_id int, mbs string, total string", (1, " ", "1e3"), (2, "1,000", ".5"))
+    lines = [(1, " ", "1e3"), (2, "1,000", ".5")]
+    wide = frame(spark, "line_id int, mbs string, total string", *lines)
     long = frame(spark, "line_id int, amount string", (1, "NaN"), (2, " -5 "))
     assert values(audits.unreadable_cells(wide, long)) == [
         ("long", 1, "amount", "NaN", "not_numeric", 1),
@@ -175,7 +176,8 @@ def test_unreadable_cells_are_listed_with_their_reason(spark):
 
 
 def test_categories_that_are_negative_equally_often_share_a_rank(spark):
-    amounts = [("a", -1), ("a", -3), ("b", -2), ("b", -2), ("c", -9), ("c", 0), (None, -1), ("Total", -1)]
+    amounts = [("a", -1), ("a", -3), ("b", -2), ("b", -2), ("c", -9)]
+    amounts += [("c", 0), (None, -1), ("Total", -1)]
     long = frame(spark, LONG, *((line, W1, *one) for line, one in enumerate(amounts)))
     assert values(audits.rank_negative_categories(long)) == [
         ("a", 2, -3, 1),

@@ -183,7 +183,7 @@ def _refetch(spark: SparkSession, args: Namespace) -> None:
     _STORE,
     *_SOURCE,
     *_RANGE,
-    _option("--accept-losses", "remove stored weeks that the source fails for", action="store_true"),
+    _option("--accept-losses", "remove stored weeks whose fetch fails", action="store_true"),
 )
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace a date range of all series by what the source says now."""
@@ -199,7 +199,7 @@ def _rebuild(spark: SparkSession, args: Namespace) -> None:
     _STORE,
     _option("responses", "Parquet log of responses"),
     _option("--add", "components that the source has added", nargs="+", default=[]),
-    _option("--rename", "a name it now sends, and the store's", nargs=2, action="append", default=[]),
+    _option("--rename", "the name it sends, and the store's", nargs=2, action="append", default=[]),
 )
 def _migrate(spark: SparkSession, args: Namespace) -> None:
     """Widen a store after the source changed its columns, and load the weeks it refused."""
@@ -287,7 +287,12 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command(
-    "gate", _option("wide", "wide input"), _option("long", "long input"), _OUTPUT, _KEYS, *_TOLERANCES
+    "gate",
+    _option("wide", "wide input"),
+    _option("long", "long input"),
+    _OUTPUT,
+    _KEYS,
+    *_TOLERANCES,
 )
 def _gate(spark: SparkSession, args: Namespace) -> None:
     """Write each series' verdict on both forms, and end with status 1 unless all pass."""

@@ -56,7 +56,7 @@ def unreadable_cells(wide: DataFrame, long: DataFrame, keys: Keys = ()) -> DataF
 
 
 def failing_cells(rows: DataFrame, layout: str, keys: Keys = ()) -> DataFrame:
-    """Every cell of a ``'wide'`` or ``'long'`` table that breaks a hard rule. Needs no line numbers.
+    """Every cell of a ``'wide'`` or ``'long'`` table that breaks a hard rule.
 
     A row has the ``rule``, the ``column_name``, the ``cell`` as text, the date if it is valid, and
     for a negative total its value.
@@ -87,7 +87,8 @@ def failure_report(
 ) -> DataFrame:
     """For each series that fails the gate, the cells that break the first rule it fails.
 
-    ``verdicts`` is the gate's result. A series without rows in a layout gets one row without a cell.
+    ``verdicts`` is the gate's result. A series without rows in a layout gets one row without a
+    cell.
     """
     in_wide = F.col("long_status") == "skipped"
     causes = verdicts.where(~F.col("passed")).select(

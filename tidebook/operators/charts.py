@@ -63,7 +63,8 @@ def chart_annotations(
 ) -> DataFrame:
     """What it takes to draw each line of :func:`chart_points`: page, label, date span and marker.
 
-    The cumulative chart marks its baseline. The trend and the total mark the anchor if they show it.
+    The cumulative chart marks its baseline. The trend and the total mark the anchor if they show
+    it.
     """
     labels = {name: label(name) for name in amounts} | {
         "weekly_change": "Weekly Δ (WoW)",

@@ -82,13 +82,17 @@ class OrderedGroups:
         """The rows with the added columns."""
         return self.rows.drop(_SLICE, _IS_CUT)
 
+    @property
+    def slice_key(self) -> tuple[str, ...]:
+        """The columns of ``rows`` that name a slice. Grouping within them needs no new shuffle."""
+        return (*self.group, _IS_CUT, _SLICE) if self._is_sliced else self.group
+
     @property
     def _is_sliced(self) -> bool:
         return _SLICE in self.rows.columns
 
     def _window(self) -> WindowSpec:
-        within = (*self.group, _IS_CUT, _SLICE) if self._is_sliced else self.group
-        return Window.partitionBy(*within).orderBy(*map(F.asc_nulls_last, self.order))
+        return Window.partitionBy(*self.slice_key).orderBy(*map(F.asc_nulls_last, self.order))
 
     def _add(
         self,
@@ -197,7 +201,7 @@ def _max_slices(rows: DataFrame) -> int:
 
 
 def _slice_rows(rows: DataFrame) -> float | None:
-    """The size above which a group of these rows is oversized; none if they are too few for that."""
+    """The size above which a group of these rows is oversized; none if they are too few."""
     smallest = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS))
     n_rows = rows.count()
     return max(smallest, n_rows / _max_slices(rows)) if n_rows > smallest else None

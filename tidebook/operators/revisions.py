@@ -114,8 +114,9 @@ def trend_updates(
 ) -> DataFrame:
     """The rows of a :func:`trend_table` that newly arrived totals insert or update.
 
-    Only the rows around the arrivals are recomputed. A stored date keeps its total, unless both come
-    from the ``same_feed`` and the arrival has the lower line. The totals are read more than once.
+    Only the rows around the arrivals are recomputed. A stored date keeps its total, unless both
+    come from the ``same_feed`` and the arrival has the lower line. The totals are read more than
+    once.
     """
     old, new = F.col("_old"), F.col("_new")
     touched = rows_around(trend, totals, keys, window)
@@ -139,7 +140,8 @@ def trend_updates(
 def rows_around(stored: DataFrame, arrivals: DataFrame, keys: Keys, n_rows: int) -> DataFrame:
     """Of each series, the rows within the dates of its arrivals and ``n_rows`` to either side.
 
-    Spark applies the limit within each task first, so the rest of a history is not sorted by series.
+    Spark applies the limit within each task first, so the rest of a history is not sorted by
+    series.
     """
     spans = arrivals.groupBy(*keys).agg(F.min(DATE).alias("_first"), F.max(DATE).alias("_last"))
     strategy = join_strategy(spans.agg(bytes_in_memory(spans.columns)).first()[0])

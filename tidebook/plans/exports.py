@@ -78,7 +78,12 @@ def load_archive(
 
 
 def append_archive(
-    spark: SparkSession, archive: Input, path: str, folder: str, keys: Keys = (), layout: str = "wide"
+    spark: SparkSession,
+    archive: Input,
+    path: str,
+    folder: str,
+    keys: Keys = (),
+    layout: str = "wide",
 ) -> Table:
     """Load an archive into ``folder``, and append its amounts in order to a long CSV store."""
     place = ("file_id", "row_no", "column_no")

@@ -210,8 +210,10 @@ def _record_skips(store: Store, rows: DataFrame) -> DataFrame:
     key = (*store.keys, REQUESTED, "row_no")
     skipped = rows.where(F.col("reason").isNotNull()).select(*key, "reason")
     audit = store.audit(SKIPPED_WEEKS, Layout(key, by_year(REQUESTED)))
-    # Weeks of closed series fail the same way on every run, which is no reason to rewrite them.
-    audit.upsert(materialize(skipped.subtract(audit.beside(skipped))) if audit.exists() else skipped)
+    if audit.exists():
+        # Weeks of closed series fail the same way on every run, which is no reason to rewrite them.
+        skipped = materialize(skipped.subtract(audit.beside(skipped)))
+    audit.upsert(skipped)
     return rows
 
 

@@ -21,15 +21,15 @@ def compact(spark: SparkSession, path: str, key: Sequence[str] | None = None) ->
     """Rewrite a table where it is: sorted, in few files, with the first row per key.
 
     First means the lowest ``line_id``, or without that column, first by file name and place in the
-    file. Key names that the table lacks are ignored, and the default is the table's own key. The old
-    rows stay current until the new ones are complete.
+    file. Key names that the table lacks are ignored, and the default is the table's own key. The
+    old rows stay current until the new ones are complete.
     """
     table = Table(spark, path)
     rows, layout = table.read(), table.layout
     key = present_key(rows, layout.key if key is None else key)
     numbered = in_file_order(rows, layout.file_format).withColumn(LINE, F.col(LINE).cast("long"))
     kept = keep_first(numbered, key).select(*map(column, rows.columns))
-    gains_years = DATE in key and layout.file_format == "parquet" and dict(rows.dtypes)[DATE] == "date"
+    gains_years = layout.file_format == "parquet" and DATE in key and (DATE, "date") in rows.dtypes
     partitions = layout.partitions or (by_year() if gains_years else {})
     return Table(spark, path, Layout(key, partitions, layout.file_format)).replace(kept)
 

@@ -71,7 +71,7 @@ def validate_all(
 def list_failing_cells(
     spark: SparkSession, rows: Input, layout: str, folder: str, keys: Keys = ()
 ) -> DataFrame:
-    """Write and return ``wide_failures`` or ``long_failures``: every cell that breaks a hard rule."""
+    """Write and return ``wide_failures`` or ``long_failures``: the cells that break a rule."""
     rows = read_input(spark, rows)
     require_columns(rows, (*keys, *(LONG_REQUIRED if layout == "long" else WIDE_REQUIRED)))
     cells = failing_cells(rows, layout, keys)
@@ -87,7 +87,7 @@ def gate_delivery(
     tolerance: Tolerance = TOLERANCE,
     strict: bool = False,
 ) -> DataFrame:
-    """Write all series' ``verdicts``; write and return ``failures``, the cells that stopped them."""
+    """Write each series' ``verdicts``; write and return ``failures``, the cells that stopped it."""
     wide, long = read_input(spark, wide), read_input(spark, long)
     verdicts = Table(spark, f"{folder}/verdicts").replace(gate(wide, long, keys, tolerance)).read()
     report = Table(spark, f"{folder}/failures").replace(failure_report(wide, long, verdicts, keys))

@@ -41,7 +41,7 @@ class ChartTables(NamedTuple):
 def write_charts(
     spark: SparkSession, wide: Input, folder: str, keys: Keys = (), settings: ChartSettings = CHARTS
 ) -> ChartTables:
-    """Replace the five chart datasets and their annotations, from one lenient load of a wide table."""
+    """Replace the five chart datasets and their annotations, from one lenient load of wide rows."""
     series = chart_series(read_deliveries(spark, wide, keys), keys)
     return _replace_charts(series, folder, keys, settings)
 

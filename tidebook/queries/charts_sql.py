@@ -43,7 +43,8 @@ UNION ALL SELECT portfolio_id, 'total_recent', 'total', as_of_date, total FROM r
 CHART_ANNOTATIONS = f"""SELECT portfolio_id, report, series,
     list_position(['weekly_trend', 'cumulative_change', 'composition_levels', 'composition_shares',
                    'total_recent'], report) AS chart_no,
-    CASE series WHEN 'weekly_change' THEN 'Weekly Δ (WoW)' WHEN 'rolling_change' THEN 'Rolling 4-week'
+    CASE series WHEN 'weekly_change' THEN 'Weekly Δ (WoW)'
+         WHEN 'rolling_change' THEN 'Rolling 4-week'
          WHEN 'cumulative_change' THEN 'Cumulative Δ'
          ELSE array_to_string([upper(w[1]) || w[2:] FOR w IN string_split(series, '_')], ' ')
     END AS label, first_date, last_date,
@@ -52,7 +53,8 @@ CHART_ANNOTATIONS = f"""SELECT portfolio_id, report, series,
          THEN DATE '2017-06-01' END AS marker_date,
     CASE WHEN chart_no = 2 THEN 'Anchor: ' || first_date
          WHEN marker_date IS NOT NULL THEN 'QT start' END AS marker_label
-FROM (SELECT portfolio_id, report, series, min(as_of_date) AS first_date, max(as_of_date) AS last_date
+FROM (SELECT portfolio_id, report, series, min(as_of_date) AS first_date,
+             max(as_of_date) AS last_date
       FROM ({REPORT_TABLES}) GROUP BY ALL)"""
 
 COMPOSITION_LEVELS = f"""WITH {RECENT}, {_LEVELS}

@@ -82,7 +82,7 @@ def gap_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def migrate_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store widened by floaters, with the weeks that it had refused for their changed columns."""
+    """The store widened by floaters, with the weeks it had refused for their changed columns."""
     folder, log = imported_store(spark, data_dir).folder, table(spark, data_dir, "fetch_responses")
     rows = migration.migrate_schema(spark, folder, log, ["floaters"], _RENAMES).wide.read()
     response = F.when(F.col(ORIGIN) == FETCHED, F.col(LINE))

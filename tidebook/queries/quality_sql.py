@@ -213,11 +213,13 @@ dates AS (
     SELECT portfolio_id, 'wide' AS layout, as_of_date FROM wide_text
     UNION ALL SELECT portfolio_id, 'long', as_of_date FROM long_text),
 broken (portfolio_id, layout, step, rule, column_name, cell, as_of_date, total) AS (
-    SELECT portfolio_id, if(min(layout) = 'wide', 'long', 'wide'), 0, 'missing', NULL, NULL, NULL, NULL
+    SELECT portfolio_id, if(min(layout) = 'wide', 'long', 'wide'), 0, 'missing',
+           NULL, NULL, NULL, NULL
     FROM dates GROUP BY portfolio_id HAVING min(layout) = max(layout)
     UNION ALL SELECT portfolio_id, layout, 1, 'dates', 'as_of_date', as_of_date, NULL, NULL
     FROM dates WHERE {day("as_of_date")} IS NULL
-    UNION ALL SELECT portfolio_id, layout, 2, 'numeric', column_name, cell, {day("as_of_date")}, NULL
+    UNION ALL SELECT portfolio_id, layout, 2, 'numeric', column_name, cell,
+           {day("as_of_date")}, NULL
     FROM amounts WHERE {number("cell")} IS NULL
     UNION ALL SELECT portfolio_id, layout, 3, 'negative_total', column_name, cell,
            {day("as_of_date")}, {number("cell")}::DOUBLE
@@ -231,7 +233,8 @@ details AS (
     SELECT portfolio_id, as_of_date, CASE {_OWNERS} ELSE 'unmapped' END AS component,
            count(*) AS n_categories, coalesce(sum(amount), 0) AS detailed
     FROM entries WHERE lower(category) != 'total' GROUP BY ALL),
-summary AS (SELECT *, category AS component, amount AS reported FROM ({long_of("store", COMPONENTS)}))
+summary AS (
+    SELECT *, category AS component, amount AS reported FROM ({long_of("store", COMPONENTS)}))
 SELECT portfolio_id, as_of_date, component, n_categories, detailed::DOUBLE AS amount,
        reported::DOUBLE AS summary_amount, {is_off("detailed - reported", "reported")} AS is_off
 FROM details LEFT JOIN summary USING (portfolio_id, as_of_date, component)"""

@@ -44,7 +44,8 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     task_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     is_large, file = F.col("_metadata.file_size") > task_bytes, F.col("_metadata.file_path")
     with_breaks = F.collect_set(F.when(has_open_quote(F.col("value")), file))
-    n_lines, unsplittable = spark.read.text(path).where(is_large).agg(F.count("*"), with_breaks).first()
+    large_files = spark.read.text(path).where(is_large)
+    n_lines, unsplittable = large_files.agg(F.count("*"), with_breaks).first()
     if n_lines:
         is_split = is_large & ~file.isin(unsplittable)
         in_pieces = spark.read.options(**options).csv(path, schema).where(is_split)

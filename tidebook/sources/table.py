@@ -87,7 +87,7 @@ class Table:
         return self._own_note() is not None
 
     def read(self, partitions: Column | None = None) -> DataFrame:
-        """The rows, of all partitions or of those whose folder values, as text, meet a condition."""
+        """The rows of all partitions, or of those whose values, as text, meet a condition."""
         return self._scan(self._current(), partitions)
 
     def read_as_text(self) -> DataFrame:
@@ -172,7 +172,9 @@ class Table:
 
     def _own_note(self) -> _Note | None:
         self._staging.complete()
-        return _Note.from_json(self._folder.read_text(_NOTE)) if self._folder.exists(_NOTE) else None
+        if not self._folder.exists(_NOTE):
+            return None
+        return _Note.from_json(self._folder.read_text(_NOTE))
 
     def _foreign_format(self) -> str | None:
         endings = {name.rpartition(".")[2] for name in self._folder.names(_VISIBLE)}
@@ -223,7 +225,7 @@ class Table:
             return self._commit(write, note)
         staged, folders = Folder(self.spark, write.path), [""]
         for _ in note.layout.partitions:
-            folders = [f"{above}{name}/" for above in folders for name in staged.names("*=*", above)]
+            folders = [f"{top}{name}/" for top in folders for name in staged.names("*=*", top)]
         if not folders and not rewritten:
             return self
         added = []
@@ -270,8 +272,8 @@ def _save(rows: DataFrame, path: str, layout: Layout) -> None:
 
 def _folder(partitions: dict[str, str]) -> Column:
     """A row's subfolder, such as ``as_of_year=2025/``; empty if the table has none."""
-    levels = (F.concat(F.lit(f"{n}="), F.expr(value), F.lit("/")) for n, value in partitions.items())
-    return F.concat(F.lit(""), *levels)
+    levels = (f"'{name}=' || {value} || '/'" for name, value in partitions.items())
+    return F.expr(" || ".join(levels) or "''")
 
 
 def _folders_of(rows: DataFrame, layout: Layout) -> list[str]:

@@ -59,7 +59,8 @@ def ingest_responses(
 def ingest_rows(spark: SparkSession, landing: Landing, folder: str) -> StreamingQuery:
     """Add landed wide rows to an existing store: the lowest ``line_id`` of each week it lacks.
 
-    A file whose columns are not the declared ones is left out and listed in ``audit/refused_files``.
+    A file whose columns are not the declared ones is left out and listed in
+    ``audit/refused_files``.
     """
     store = Store.open(spark, folder)
     declared = landing.read(spark)

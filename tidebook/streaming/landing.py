@@ -42,11 +42,12 @@ class Landing:
         return reader.load(str(self.path))
 
     def drifted_files(self, batch: DataFrame) -> dict[str, list[str]]:
-        """The real columns of each file, named in the batch's ``_file``, that lacks the declared ones.
+        """The real columns of each ``_file`` in the batch that has not the declared ones.
 
-        Spark reads a missing column as nulls and ignores an added one. So files with a column of only
-        nulls are opened one by one, and the others together, halving the list while its merged schema
-        is off. JSON may omit nulls, and a CSV header is already checked when the file is read.
+        Spark reads a missing column as nulls and ignores an added one. So files with a column of
+        only nulls are opened one by one, and the others together, halving the list while its merged
+        schema is off. JSON may omit nulls, and a CSV header is already checked when the file is
+        read.
         """
         if self.file_format == "csv":
             return {}

@@ -68,9 +68,9 @@ def _with_history(batch: DataFrame, latest: Table, arrivals: Table) -> DataFrame
     in_order = F.col("_first_line") > F.col("last_line_id")
     lines, disturbed = batch, touched.where(~in_order)
     if not disturbed.isEmpty():
-        history = arrivals.beside(disturbed)
-        afresh = SaltedKeys.of(history, key).join(history, disturbed.select(*key), LINE, "left_semi")
-        others = SaltedKeys.of(batch, key).join(batch, disturbed.select(*key), LINE, "left_anti")
+        history, named = arrivals.beside(disturbed), disturbed.select(*key)
+        afresh = SaltedKeys.of(history, key).join(history, named, LINE, "left_semi")
+        others = SaltedKeys.of(batch, key).join(batch, named, LINE, "left_anti")
         lines = others.unionByName(afresh)
     continued = touched.where(in_order).drop("_first_line")
     return materialize(as_summaries(lines).unionByName(continued))
