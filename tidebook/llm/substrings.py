@@ -26,8 +26,9 @@ def drop_repeated_passages(
     word positions from ``start`` up to ``stop``. A null text has no words. Other odd rows are
     treated as :mod:`tidebook.llm.documents` says.
 
-    The result is exact, since each repeat is compared with the words at its source. ``bucket_bytes``
-    bounds a task's memory and ``tag_bits``, at most 32, sets how rarely that comparison fails.
+    The result is exact, since each repeat is compared with the words at its source.
+    ``bucket_bytes`` bounds a task's memory and ``tag_bits``, at most 32, sets how rarely that
+    comparison fails.
     """
     if window_words < 1 or bucket_bytes < 1 or not 0 <= tag_bits <= 32:
         raise SettingError("windows and buckets must not be empty, and a tag has up to 32 bits")
@@ -85,20 +86,19 @@ def _confirm(quotes: DataFrame, texts: DataFrame, k: int) -> DataFrame:
             here = _passage(own, path["start"] + step, k)
             return span(path["start"] + step, k, F.when(here != _passage(source, step, k), here))
 
-        steps = F.sequence(F.lit(0), path["n_words"] - k)
+        # A path may stem from a longer text with the same id.
+        room = F.size(own) - path["start"]
+        steps = F.filter(F.sequence(F.lit(0), path["n_words"] - k), lambda step: step + k <= room)
         one_by_one = let(
             words(path["quote"]), lambda source: F.transform(steps, lambda s: window(source, s))
         )
         is_equal = _passage(own, path["start"], path["n_words"]) == path["quote"]
         whole = span(path["start"], path["n_words"], F.lit(None).cast("string"))
-        return F.when(is_equal, F.array(whole)).otherwise(one_by_one)
+        return F.when((path["n_words"] <= room) & is_equal, F.array(whole)).otherwise(one_by_one)
 
     spans = let(words(F.col(TEXT)), lambda own: F.transform("quotes", lambda p: compare(own, p)))
-    return (
-        quotes.join(texts, RANK)
-        .select(RANK, documents.variant().alias(VARIANT), F.flatten(spans).alias("spans"))
-        .select(RANK, VARIANT, F.inline_outer("spans"))
-    )
+    quoted = quotes.join(texts, RANK).withColumn(VARIANT, documents.variant())
+    return quoted.select(RANK, VARIANT, F.inline(F.flatten(spans)))
 
 
 def _settle_disputes(spans: DataFrame) -> DataFrame:
