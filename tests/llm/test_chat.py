@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import ODD_TEXTS, plan_of, with_clashing_columns
+from tests.builders import plan_of
+from tests.llm.corpora import ODD_TEXTS, with_clashing_columns
 from tidebook.errors import SettingError
 from tidebook.llm.chat import (
     PARTS_TYPE,
@@ -26,8 +27,9 @@ def read_back(turns, **options):
     output = F.col("formatted")
     return (
         format_conversations(turns, **options)
-        .withColumns({"turns": parse_turns(output), "loss": masked_text(output, F.col("loss_spans"))})
-        .orderBy("conv_id", F.asc_nulls_last("segment"))
+        .withColumn("turns", parse_turns(output))
+        .withColumn("loss", masked_text(output, F.col("loss_spans")))
+        .orderBy("conv_id", "segment")
         .collect()
     )
 
@@ -91,12 +93,19 @@ def test_ties_repeats_and_nulls_have_a_fixed_order(spark):
     segments = read_back(plain_turns(spark, rows))
     assert [(row.conv_id, [turn.text for turn in row.turns]) for row in segments] == [
         (None, ["stray"]),
-        (1, ["first"]),
-        (1, ["a", "a", "b"]),
-        (1, ["last"]),
+        (1, ["first", "a", "a", "b", "last"]),
     ]
 
 
+def test_a_conversation_of_most_rows_is_spread_even_if_its_turns_tie(spark, tiny_slices):
+    rows = [(1, index % 2, "assistant", f"{index:03}") for index in range(400)]
+    turns = plain_turns(spark, [*rows, (2, 0, "assistant", "other")])
+    segments = read_back(turns, segment_turns=5)
+    assert max(row.n_turns for row in segments) <= 5
+    assert "".join(row.loss for row in segments[:-1]) == "".join(row[3] for row in sorted(rows))
+    assert format_conversations(turns).count() > 8
+
+
 def test_an_empty_table_and_an_ambiguous_template(spark):
     assert read_back(plain_turns(spark, [])) == []
     with pytest.raises(SettingError):

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.errors import SettingError
+from tidebook.llm.documents import let
+from tidebook.operators.hot_groups import OrderedGroups
 
 CONV_ID = "conv_id"
 SEGMENT = "segment"
@@ -152,32 +154,29 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (see ``PARTS_TYPE``).
 
-    The result has a row per conversation and ``segment``, a range of ``segment_turns`` turn numbers,
-    so an endless conversation spreads over tasks; its segments in order make up the whole. Beside
-    ``formatted`` and ``n_turns`` there are, with offsets in code points from 0:
+    The result has a row per conversation and ``segment`` of at most ``segment_turns``, named by the
+    place of its first turn. So an endless conversation spreads over tasks, and its segments in
+    order make up the whole. Beside ``formatted`` and ``n_turns`` there are, in code points from 0:
 
-    - ``loss_spans``: the ``start`` and ``length`` of each text part spoken by one of ``loss_roles``;
+    - ``loss_spans``: the ``start`` and ``length`` of each text part of one of the ``loss_roles``;
     - ``attachments``: each placeholder's ``start``, ``type``, ``uri`` and ``n_tokens``, in order;
     - ``attachment_tokens``: the sum of those. An unknown or absurd size counts as one token.
 
     Parts of a turn are separated by a line feed. Null roles, texts and lists of parts are empty.
-    Every row is a turn, also a repeated one; ties go by role and content, and turns without a number
-    form a last, null segment. Null ids form one conversation. Further columns are ignored, and an
-    empty table gives an empty result.
+    Every row is a turn, also a repeated one; ties go by role and content, and turns without a
+    number come last. Null ids form one conversation. Further columns are ignored, and an empty
+    table gives an empty result. The turns are read more than once.
     """
-    segment = Window.partitionBy(CONV_ID, SEGMENT)
-    parts = (
-        turns.select(
-            CONV_ID,
-            "turn",
-            F.floor(F.col("turn") / segment_turns).alias(SEGMENT),
-            F.coalesce("role", F.lit("")).alias("role"),
-            F.when(F.size("parts") > 0, F.col("parts")).otherwise(text_parts(F.lit(""))).alias("all"),
-        )
-        .withColumn("place", F.row_number().over(segment.orderBy("turn", "role", "all")))
-        .withColumn("n_parts", F.size("all"))
-        .select("*", F.posexplode("all").alias("index", "part"))
-    )
+    content = F.when(F.size("parts") > 0, F.col("parts")).otherwise(text_parts(F.lit("")))
+    role = F.coalesce("role", F.lit(""))
+    filled = turns.select(CONV_ID, "turn", role.alias("role"), content.alias("parts"))
+    placed = OrderedGroups.of(filled, [CONV_ID], ["turn", "role", "parts"]).with_position("place")
+    segment_key = (*placed.slice_key, "range")
+    segment = Window.partitionBy(*segment_key)
+    parts = placed.rows.withColumns(
+        {"range": F.floor((F.col("place") - 1) / segment_turns), "n_parts": F.size("parts")}
+    ).select("*", F.posexplode("parts").alias("index", "part"))
+
     header = (F.lit(template.turn_start), template.escape(F.col("role")), F.lit(template.role_end))
     before = F.when(F.col("index") == 0, F.concat(*header)).otherwise("\n")
     after = F.when(F.col("index") == F.col("n_parts") - 1, template.turn_end).otherwise("")
@@ -192,24 +191,27 @@ def format_conversations(
         return F.sort_array(F.collect_list(F.when(condition, F.struct("start", *fields))))
 
     is_text = F.col("n_tokens").isNull()
-    return pieces.groupBy(CONV_ID, SEGMENT).agg(
+    segments = pieces.groupBy(*segment_key).agg(
+        F.min("place").alias(SEGMENT),
         F.array_join(in_order(F.lit(True), "piece")["piece"], "").alias(FORMATTED),
-        F.max("place").cast("long").alias("n_turns"),
+        F.count_if(F.col("index") == 0).alias("n_turns"),
         in_order(is_text & F.col("role").isin(*loss_roles), "length").alias(LOSS_SPANS),
         in_order(~is_text, "part.type", "part.uri", "n_tokens").alias("attachments"),
         F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("attachment_tokens"),
     )
+    return segments.drop(*(name for name in segment_key if name != CONV_ID))
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """The ``role`` and ``text`` of each turn in formatted output, unescaped."""
 
-    def parse(turn: Column) -> Column:
-        role = F.substring_index(turn, template.role_end, 1)
-        text = F.substring_index(F.substring_index(turn, template.role_end, -1), template.turn_end, 1)
-        return F.struct(template.unescape(role).alias("role"), template.unescape(text).alias("text"))
+    def named(fields: Column) -> Column:
+        role, text = map(template.unescape, (fields[0], fields[1]))
+        return F.struct(role.alias("role"), text.alias("text"))
 
-    return F.transform(F.array_remove(F.split(formatted, re.escape(template.turn_start)), ""), parse)
+    ends = f"{re.escape(template.role_end)}|{re.escape(template.turn_end)}"
+    turns = F.array_remove(F.split(formatted, re.escape(template.turn_start)), "")
+    return F.transform(turns, lambda turn: let(F.split(turn, ends), named))
 
 
 def masked_text(

@@ -113,7 +113,6 @@ def chat_round_trip(conversations: DataFrame) -> DataFrame:
     output = F.col(chat.FORMATTED)
     spelled = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read_back = F.struct(
-        F.isnull(chat.SEGMENT),
         chat.SEGMENT,
         F.array_join(spelled, "").alias("turns"),
         chat.masked_text(output, F.col(chat.LOSS_SPANS)).alias("loss"),
