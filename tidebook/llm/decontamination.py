@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidebook.columns import column
 from tidebook.errors import SettingError
 from tidebook.llm import documents
-from tidebook.llm.documents import RANK, VARIANT
+from tidebook.llm.documents import RANK, TEXT, VARIANT
 from tidebook.llm.edit_matching import ItemMatcher, normalise
 from tidebook.llm.tasks import map_slices, per_worker
 from tidebook.session import materialize
@@ -71,6 +71,15 @@ def drop_contaminated(
     return matched.where(F.size(column(name)) == 0).drop(name)
 
 
+def with_lines_as_items(benchmark: DataFrame, min_chars: int = 60) -> DataFrame:
+    """The benchmark with each long line of an item as a further item of the same id.
+
+    Removing shared lines can cut the middle out of a leaked item, and this still finds the rest.
+    """
+    lines = F.filter(F.split(documents.text(), "\n"), lambda line: F.length(line) >= min_chars)
+    return benchmark.select(ITEM_ID, F.explode(F.array_append(lines, documents.text())).alias(TEXT))
+
+
 def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[_Block]:
     """At least one block of normalised items. Only a single huge item makes one exceed its size."""
     items = benchmark.select(F.col(ITEM_ID).cast("long"), documents.text()).distinct()
