@@ -8,7 +8,7 @@ were given. Null texts count as empty, and further columns pass through whatever
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.llm.decontamination import drop_contaminated
+from tidebook.llm.decontamination import drop_contaminated, with_lines_as_items
 from tidebook.llm.documents import TEXT
 from tidebook.llm.lines import drop_shared_lines
 from tidebook.llm.pieces import DECODED, encode_pieces
@@ -37,8 +37,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the dataset's benchmark."""
-    return drop_contaminated(docs, table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain an item of the dataset's benchmark, or a long line of one."""
+    return drop_contaminated(docs, with_lines_as_items(table(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
