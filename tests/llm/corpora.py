@@ -62,8 +62,3 @@ def sample_texts(sample_dir: str) -> dict[int, str]:
     """The sample dataset's documents by id."""
     table = pq.read_table(f"{sample_dir}/documents.parquet")
     return dict(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
-
-
-def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text; after an action, the one that ran."""
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]

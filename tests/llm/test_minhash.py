@@ -2,12 +2,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import plan_of
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
     frame,
     numbered,
-    plan_of,
     prose,
     with_clashing_columns,
 )
@@ -33,14 +33,16 @@ def test_estimates_are_close_and_unbiased_for_sparse_and_full_bins(spark, scheme
     pairs = []
     for seed in range(100):
         words, n_changed = prose(n_words, seed).split(), 1 + seed * n_words // 400
-        pairs.append((" ".join(words), " ".join([*words[:-n_changed], prose(n_changed, 500 + seed)])))
+        changed = [*words[:-n_changed], prose(n_changed, 500 + seed)]
+        pairs.append((" ".join(words), " ".join(changed)))
     errors = estimates(spark, pairs, scheme) - [jaccard(*pair) for pair in pairs]
     assert abs(errors.mean()) < 0.02 and errors.std() < 0.07
 
 
 def test_equal_texts_are_alike_and_unrelated_ones_are_not(spark):
     alike = [("A  b\nC", "a b c"), (None, " "), (prose(40_000, 1), prose(40_000, 1))]
-    unrelated = [("", "word"), ("a b", "b a"), *((prose(n, n), prose(n, n + 99)) for n in range(2, 99))]
+    unrelated = [("", "word"), ("a b", "b a")]
+    unrelated += [(prose(n, n), prose(n, n + 99)) for n in range(2, 99)]
     found = estimates(spark, alike + unrelated)
     assert found[:3].tolist() == [1, 1, 1]
     assert 0 <= found[3:].min() and found[3:].max() < 0.08

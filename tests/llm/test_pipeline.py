@@ -11,13 +11,13 @@ from tests.llm.corpora import (
 )
 
 FOOTER = prose(6, seed=1000)
-TEST_ITEM = prose(25, seed=1001)
+TEST_ITEM = "\n".join(prose(20, seed) for seed in (2001, 2002, 2003))
 LONG_TEXT = prose(4000, seed=1002)
 
 
 @pytest.fixture(scope="module")
 def dataset_dir(spark, tmp_path_factory):
-    """Thirty good texts and thirty shouted ones, all labelled, and one case for each later stage."""
+    """Thirty good texts and thirty shouted ones, all labelled, and a case for each later stage."""
     folder = tmp_path_factory.mktemp("corpus")
     good = [(n, prose(20 + n**2, n)) for n in range(30)]
     shouted = [(n + 30, text.upper()) for n, text in good]
@@ -27,6 +27,7 @@ def dataset_dir(spark, tmp_path_factory):
         (102, LONG_TEXT),
         (103, f"{LONG_TEXT} end"),
         (104, f"{prose(60, 104)} {TEST_ITEM}"),
+        (105, f"{prose(60, 105)} {TEST_ITEM}"),
     ]
     docs = frame(spark, good + shouted + cases).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")

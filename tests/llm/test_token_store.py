@@ -6,11 +6,11 @@ import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
 
+from tests.builders import plan_of
 from tests.llm.corpora import (
     ODD_TEXTS,
     frame,
     numbered,
-    plan_of,
     prose,
     sample_texts,
     with_clashing_columns,
@@ -27,7 +27,8 @@ def library_ids(name, texts):
 
 
 def write_by_word(docs, path, **options):
-    write_tokens(docs, str(path), queries.tokenizer_file(queries.WORD_TOKENIZER), 1, True, **options)
+    tokenizer = queries.tokenizer_file(queries.WORD_TOKENIZER)
+    write_tokens(docs, str(path), tokenizer, end_id=1, by_word=True, **options)
 
 
 def test_the_query_equals_the_library(spark, sample_dir):

@@ -70,7 +70,7 @@ def with_derived(
 
 
 def attach(docs: DataFrame, results: DataFrame, name: str, how: str = "left") -> DataFrame:
-    """Give each document its row of ``results``, keyed by rank and variant, as the struct ``name``."""
+    """Give each document its row of ``results``, by rank and variant, as the struct ``name``."""
     found = column(name)
     packed = results.select(F.struct(*results.columns).alias(name))
     return docs.join(packed, (rank() == found[RANK]) & (variant() == found[VARIANT]), how)

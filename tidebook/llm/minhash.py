@@ -19,7 +19,7 @@ _DIRECT_PROBES = 6
 
 @dataclass(frozen=True)
 class MinHash:
-    """Fingerprints of ``n_bins`` values with ``bits`` each, both powers of two, packed into longs."""
+    """Fingerprints of ``n_bins`` values with ``bits`` each, both powers of two, packed in longs."""
 
     shingle_words: int = 5
     n_bins: int = 256
@@ -57,10 +57,11 @@ class MinHash:
         return F.sort_array(hashes)
 
     def _least_per_bin(self, hashes: Column) -> Column:
-        """A map of the bins in use. The leading bits are the bin, so each is a run of the hashes."""
+        """A map of the bins in use. The leading bits are the bin, so each is a run of hashes."""
 
         def bin_of(value: Column) -> Column:
-            return F.shiftrightunsigned(value, _WORD_BITS + 1 - self.n_bins.bit_length()).cast("int")
+            bin_bits = self.n_bins.bit_length() - 1
+            return F.shiftrightunsigned(value, _WORD_BITS - bin_bits).cast("int")
 
         def opens_bin(value: Column, index: Column) -> Column:
             return (index == 0) | (bin_of(F.get(hashes, index - 1)) != bin_of(value))
@@ -93,7 +94,8 @@ class MinHash:
             return F.shiftleft(packed, self.bits).bitwiseOR(low_bits)
 
         def pack(first: Column) -> Column:
-            return F.aggregate(F.sequence(first, first + per_long - 1), F.lit(0).cast("long"), append)
+            indices = F.sequence(first, first + per_long - 1)
+            return F.aggregate(indices, F.lit(0).cast("long"), append)
 
         return F.transform(F.sequence(F.lit(0), F.lit(self.n_bins - 1), F.lit(per_long)), pack)
 

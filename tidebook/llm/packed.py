@@ -36,7 +36,7 @@ class Buckets:
         reduce: Callable[[np.ndarray], pa.Table],
         schema: str,
     ) -> DataFrame:
-        """Make records from batches of rows, and reduce those of each bucket to rows of ``schema``."""
+        """Make records from batches of rows, and reduce each bucket's to rows of ``schema``."""
         stride = 1
         while stride * self.fan_out < self.n_buckets:
             stride *= self.fan_out
@@ -60,10 +60,8 @@ class Buckets:
         self, blocks: DataFrame, function: Callable[[np.ndarray], pa.Table], schema: str
     ) -> DataFrame:
         def unpacked(group: pa.Table) -> pa.Table:
-            planes = [
-                np.frombuffer(zstandard.decompress(block), np.uint8).reshape(self.dtype.itemsize, -1)
-                for block in group["block"].to_pylist()
-            ]
+            raw = map(zstandard.decompress, group["block"].to_pylist())
+            planes = [np.frombuffer(one, np.uint8).reshape(self.dtype.itemsize, -1) for one in raw]
             return function(np.ascontiguousarray(np.hstack(planes).T).view(self.dtype).ravel())
 
         return blocks.groupBy("destination").applyInArrow(unpacked, schema)

@@ -1,8 +1,8 @@
 """A SentencePiece model compiled to weighted finite-state transducers over the tropical semiring.
 
-The *normaliser* rewrites white space. The *lexicon* is a trie that reads a piece's characters, emits
-its id and returns to its root; a fallback arc there emits the bytes of a character without a piece.
-A text's encoding is the shortest path through its composition with both.
+The *normaliser* rewrites white space. The *lexicon* is a trie that reads a piece's characters,
+emits its id and returns to its root; a fallback arc there emits the bytes of a character without a
+piece. A text's encoding is the shortest path through its composition with both.
 
 Unigram arcs weigh their negative log probability. The scores of a BPE model are merge ranks, which
 do not add up to a cost. But a path is the BPE encoding exactly if merging leaves every two of its
@@ -173,7 +173,7 @@ def _require_supported(proto: model_format.ModelProto) -> None:
     trainer, normaliser = proto.trainer_spec, proto.normalizer_spec
     spans_words = re.compile(f"[^{SPACE_MARK}]{SPACE_MARK}").search
     unsupported = {
-        "a type other than BPE or unigram": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
+        "a type besides BPE and unigram": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
         "no byte fallback": not trainer.byte_fallback,
         "a character map": bool(normaliser.precompiled_charsmap),
         "unescaped spaces": not normaliser.escape_whitespaces,

@@ -13,7 +13,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm import documents
@@ -92,16 +92,17 @@ def redact_personal_data(
     :mod:`tidebook.llm.documents` says.
     """
     found = map_slices(documents.text(), partial(_detect, detector, min_probability), _FOUND)
-    return documents.with_derived(
-        docs,
-        found,
-        lambda own: {PII_SPANS: own["spans"], REDACTED: F.coalesce(own[REDACTED], documents.text())},
-    )
+
+    def results(own: Column) -> dict[str, Column]:
+        return {PII_SPANS: own["spans"], REDACTED: F.coalesce(own[REDACTED], documents.text())}
+
+    return documents.with_derived(docs, found, results)
 
 
 def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def labelled(example: dict) -> Iterator[dict]:
-        right = {(span["kind"], span["start"], span["end"]) for span in example["spans"] or () if span}
+        given = filter(None, example["spans"] or ())
+        right = {(span["kind"], span["start"], span["end"]) for span in given}
         for span in candidate_spans(example[TEXT]):
             yield {
                 "held_out": example["held_out"],
@@ -153,7 +154,7 @@ def _detect(detector: Detector, min_probability: float, texts: pa.Array) -> pa.A
 
 
 def _select(text: str, likely: dict[Span, float]) -> list[tuple]:
-    """The certain spans, then the likeliest and longest rival candidates that cover anything more."""
+    """The certain spans, then the likeliest and longest of the candidates that cover more."""
     chosen = [(*span, True, 1.0) for span in certain_spans(text)]
     is_certain, is_taken = np.zeros((2, len(text)), bool)
     for _, start, end, *_ in chosen:

@@ -1,4 +1,4 @@
-"""Where personal data may be in a text: spans that are certain, and candidates for a model to judge.
+"""Where personal data may be in a text: certain spans, and candidates for a model to judge.
 
 Every pattern takes time in proportion to the text, also on endless runs of letters or digits.
 """
@@ -24,11 +24,12 @@ _CERTAIN = {
 _MAILBOX = r"(?<![\w.%+-])[\w.%+-]{1,64}+"
 _AT = r"(?:@| @ | ?[\[({][aA][tT][\])}] ?)"
 _DOT = r"(?:\.| ?[\[({](?:dot|DOT)[\])}] ?)"
+_HEX = "[0-9A-Fa-f]{0,4}"
 _GENERATORS = (
     ("email", regex.compile(rf"{_MAILBOX}{_AT}[\w-]{{1,63}}(?:{_DOT}[\w-]{{1,63}}){{0,6}}")),
     ("email", regex.compile(rf"{_MAILBOX} at [\w-]{{1,63}}(?: dot [\w-]{{1,63}}){{1,6}}")),
     ("ip", regex.compile(r"(?<![0-9])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}")),
-    ("ip", regex.compile(r"(?i)(?<![\w:])(?=[a-f:]{0,38}[0-9])[0-9a-f]{0,4}(?::[0-9a-f]{0,4}){2,7}")),
+    ("ip", regex.compile(rf"(?<![\w:])(?=[A-Fa-f:]{{0,38}}[0-9]){_HEX}(?::{_HEX}){{2,7}}")),
 )
 
 _DIGIT_GROUP = regex.compile(r"[+(]?([0-9]++)")
@@ -49,7 +50,8 @@ def certain_spans(text: str) -> Iterator[Span]:
     """What is personal data by its form alone, leftmost and without overlap within each kind.
 
     These are plain e-mail addresses, IPv4 addresses, 16 to 19 digits that pass the Luhn check, and
-    international phone numbers of 8 to 15 digits. A match that fails its check is not tried shorter.
+    international phone numbers of 8 to 15 digits. A match that fails its check is not tried
+    shorter.
     """
     for offset, line in _suspect_lines(text):
         for kind, pattern in _CERTAIN.items():

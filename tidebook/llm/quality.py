@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidebook.columns import column
 from tidebook.llm import documents
-from tidebook.llm.documents import DOC_ID, let
+from tidebook.llm.documents import DOC_ID, TEXT, let
 from tidebook.llm.rule_ensemble import RuleEnsemble
 
 LABEL = "label"
@@ -48,8 +48,8 @@ def fit_quality_model(
         .orderBy(F.xxhash64(DOC_ID), LABEL)
         .limit(max_training_rows)
     )
-    labelled = docs.select(DOC_ID, documents.text().alias("whole")).join(F.broadcast(chosen), DOC_ID)
-    examples = labelled.select(LABEL, F.inline(F.array(text_statistics(F.col("whole")))))
+    labelled = docs.select(DOC_ID, TEXT).join(F.broadcast(chosen), DOC_ID)
+    examples = labelled.select(LABEL, F.inline(F.array(text_statistics(F.col(TEXT)))))
     sample = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_training_rows).toArrow()
     values = np.column_stack([one.to_numpy() for one in sample.columns])
     names = examples.columns[1:]
@@ -59,8 +59,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: RuleEnsemble, name: str = SCORE) -> DataFrame:
     """Add each text's probability of being good. This runs in the JVM, without a shuffle.
 
-    A null text scores as the empty one, whose statistics are all 0. Rows are independent, and further
-    columns are treated as :mod:`tidebook.llm.documents` says.
+    A null text scores as the empty one, whose statistics are all 0. Rows are independent, and
+    further columns are treated as :mod:`tidebook.llm.documents` says.
     """
     statistics = text_statistics(documents.text())
     return documents.with_derived(docs, statistics, lambda own: {name: model.probability(own)})

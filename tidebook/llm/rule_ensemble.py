@@ -61,7 +61,8 @@ class RuleEnsemble:
         forest = BoostedTrees.fit(features, labels, 40, depth=3, learning_rate=0.1, subsample=0.6)
         statistics = dict(zip(names, features.T))
         shortest: dict[bytes, Rule] = {}
-        for rule in sorted((path for tree in forest.trees for path in _paths(tree, names)), key=len):
+        paths = (path for tree in forest.trees for path in _paths(tree, names))
+        for rule in sorted(paths, key=len):
             shortest.setdefault(_holds(rule, statistics).tobytes(), rule)
         always = np.ones(len(labels), bool)
         design = np.array([always, *(np.frombuffer(rows, bool) for rows in shortest)])
@@ -120,8 +121,8 @@ def _lasso(design: np.ndarray, labels: np.ndarray, penalty: float, intercept: fl
         eager = np.argsort(penalties - np.abs(slopes), kind="stable")[:_NEW_RULES_PER_STEP]
         active = np.union1d(np.flatnonzero(weights), eager)
         scaled = design[active] * np.sqrt((predicted * (1 - predicted) + _TOLERANCE) / len(labels))
-        step = np.zeros(len(design))
-        step[active] = _descend(scaled @ scaled.T, slopes[active], weights[active], penalties[active])
+        curvature, step = scaled @ scaled.T, np.zeros(len(design))
+        step[active] = _descend(curvature, slopes[active], weights[active], penalties[active])
         before = objective(weights)
         while (after := objective(weights + step)) > before + _TOLERANCE:
             step /= 2
