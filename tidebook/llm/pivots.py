@@ -43,27 +43,27 @@ class Pivots:
     base: int
     families: tuple[tuple[int, ...], ...]
 
-    @classmethod
-    def for_distance(cls, max_distance: int) -> "Pivots":
-        """Draw the pivots from a fixed seed. Any draw finds the same links."""
-        n_families = max_distance + _FAMILIES_PER_CELL
-        if not _FAMILIES_PER_CELL <= n_families <= _BITS:
-            raise SettingError(f"fingerprints cannot be linked at {max_distance} bits")
-        draw = random.Random(0).getrandbits
-        base = draw(_BITS)
-        blocks = [sum(1 << bit for bit in range(k, _BITS, n_families)) for k in range(n_families)]
-        families = tuple(
-            tuple(_signed(base ^ (draw(_BITS) & block)) for _ in range(_PIVOTS_PER_FAMILY))
-            for block in blocks
-        )
-        return cls(max_distance, _signed(base), families)
-
     def table(self, fingerprints: np.ndarray) -> np.ndarray:
         """A row of distances per fingerprint, the one to the base first."""
         pivots = np.array([self.base, *(pivot for family in self.families for pivot in family)])
         return _hamming(fingerprints[:, None], pivots).astype(np.int8)
 
 
+def draw_pivots(max_distance: int) -> Pivots:
+    """Draw the pivots from a fixed seed. Any draw finds the same links."""
+    n_families = max_distance + _FAMILIES_PER_CELL
+    if not _FAMILIES_PER_CELL <= n_families <= _BITS:
+        raise SettingError(f"fingerprints cannot be linked at {max_distance} bits")
+    draw = random.Random(0).getrandbits
+    base = draw(_BITS)
+    blocks = [sum(1 << bit for bit in range(k, _BITS, n_families)) for k in range(n_families)]
+    families = tuple(
+        tuple(_signed(base ^ (draw(_BITS) & block)) for _ in range(_PIVOTS_PER_FAMILY))
+        for block in blocks
+    )
+    return Pivots(max_distance, _signed(base), families)
+
+
 def spanning_links(fingerprints: DataFrame, max_distance: int, part_rows: int = 1024) -> DataFrame:
     """Pairs that connect exactly what links of at most ``max_distance`` bits connect.
 
@@ -71,7 +71,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, part_rows: int =
     into parts, and every two parts form a tile, so that a task's share stays bounded. Tasks return
     a spanning forest of their links, which has fewer pairs than they got fingerprints.
     """
-    pivots = Pivots.for_distance(max_distance)
+    pivots = draw_pivots(max_distance)
     size = {"size": Figure(F.count("*"), F.sum)}
     cells = _cells(fingerprints, pivots)
     shared = with_group_figures(cells, ["cell"], FINGERPRINT, size, F.col("size") > 1)
