@@ -172,7 +172,7 @@ class Table:
 
     def _own_note(self) -> _Note | None:
         self._staging.complete()
-        if not self._folder.exists(_NOTE):
+        if self._folder.is_file() or not self._folder.exists(_NOTE):
             return None
         return _Note.from_json(self._folder.read_text(_NOTE))
 
