@@ -18,7 +18,7 @@ from tidebook.errors import SettingError
 from tidebook.llm import queries
 from tidebook.llm.piece_transducer import load_piece_model
 from tidebook.llm.pieces import decode_pieces, encode_pieces
-from tidebook.llm.word_cache import WordCache
+from tidebook.llm.word_cache import ID_LISTS, WordCache
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +89,10 @@ def test_a_model_that_cannot_be_compiled_is_refused(model_file, tmp_path):
 
 
 def test_a_full_cache_forgets_words_without_changing_results():
-    cache = WordCache(lambda words: [list(word.encode()) for word in words], max_bytes=1000)
+    def spell(words):
+        return pa.array([list(word.encode()) for word in words], ID_LISTS)
+
+    cache = WordCache(spell, max_bytes=1000)
     for seed in range(5):
         words = prose(50, seed).split()
         ids, offsets = cache.encode(pa.array(words), np.array([0, 50]))

@@ -20,7 +20,7 @@ from tidebook.llm.piece_transducer import (
     load_piece_model,
 )
 from tidebook.llm.tasks import map_slices, offsets_of, per_worker, raw_bytes
-from tidebook.llm.word_cache import WordCache
+from tidebook.llm.word_cache import ID_LISTS, WordCache
 
 PIECE_IDS = "piece_ids"
 DECODED = "decoded"
@@ -58,8 +58,8 @@ def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
 def decode_pieces(rows: DataFrame, model_file: str | Path) -> DataFrame:
     """Add the ``text`` that each row's ``piece_ids`` stand for.
 
-    A null list, null ids, control ids and ids outside the vocabulary give no text. Each byte that is
-    not part of valid UTF-8 gives U+FFFD.
+    A null list, null ids, control ids and ids outside the vocabulary give no text. Each byte that
+    is not part of valid UTF-8 gives U+FFFD.
     """
     codec = _shared_codec(rows, model_file)
     decoded = map_slices(F.col(PIECE_IDS), lambda ids: codec().decode(ids), "string")
@@ -70,7 +70,8 @@ class _Codec:
     """Applies a model to arrays of texts, searching the path of each distinct chunk once."""
 
     def __init__(self, model: PieceModel) -> None:
-        self._chunks = WordCache(partial(map, PieceTransducer(model).shortest_path))
+        search = PieceTransducer(model).shortest_path
+        self._chunks = WordCache(lambda chunks: pa.array(map(search, chunks), ID_LISTS))
         self._surfaces = pa.array([*model.surfaces, b""], pa.large_binary())
         self._has_prefix = np.zeros(len(self._surfaces), bool)
         if model.adds_prefix or model.squeezes_spaces:

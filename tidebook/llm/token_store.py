@@ -7,7 +7,7 @@ skip the stripes and row groups that lack the documents it wants.
 
 import os
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -23,7 +23,7 @@ from tidebook.errors import MissingStoreError
 from tidebook.llm import documents
 from tidebook.llm.documents import DOC_ID, TEXT
 from tidebook.llm.tasks import map_slices, offsets_of, per_worker, slices, split_words
-from tidebook.llm.word_cache import WordCache
+from tidebook.llm.word_cache import ID_LISTS, WordCache
 from tidebook.session import shuffle_partitions
 from tidebook.sources.folders import Folder
 
@@ -115,14 +115,17 @@ def _encoder(definition: str, by_word: bool) -> _Encoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: Sequence[str]) -> list[list[int]]:
-        return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_words(words: list[str]) -> pa.Array:
+        encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(encoded.word_ids, minlength=len(words))
+        return pa.ListArray.from_arrays(offsets_of(lengths), np.array(encoded.ids, np.int32))
 
     def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
+        encode = partial(tokenizer.encode, add_special_tokens=False)
+        ids = pa.array([encode(text).ids for text in texts.to_pylist()], ID_LISTS)
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
-    cache = WordCache(encode)
+    cache = WordCache(encode_words)
     return (lambda texts: cache.encode(*split_words(texts))) if by_word else encode_whole
 
 

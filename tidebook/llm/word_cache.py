@@ -1,51 +1,44 @@
 """Encoding each distinct word once, since a corpus repeats its words endlessly."""
 
-from array import array
-from collections.abc import Callable, Iterable, Sequence
-from itertools import batched
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tidebook.llm.tasks import raw_bytes
+from tidebook.llm.tasks import slices
 
-_WORDS_AT_ONCE = 4096
+ID_LISTS = pa.list_(pa.int32())
+
+_BYTES_AT_ONCE = 2**10
 
 
 class WordCache:
     """Turns words into token ids, remembering results up to about ``max_bytes`` between calls.
 
-    When it is full it forgets the newer half: frequent words come early, so they stay.
+    When it is full it forgets the newest quarter: frequent words come early, so they stay.
     """
 
-    _ENTRY_BYTES = 150
-
-    def __init__(
-        self,
-        encode: Callable[[Sequence[str]], Iterable[Sequence[int]]],
-        max_bytes: int = 96 * 2**20,
-    ) -> None:
+    def __init__(self, encode: Callable[[list[str]], pa.Array], max_bytes: int = 2**26) -> None:
         self._encode, self._max_bytes = encode, max_bytes
-        self._known: dict[str, bytes] = {}
-        self._n_bytes = 0
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
 
     def encode(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and the given word offsets as offsets among those ids."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        found = list(map(self._known.get, distinct))
-        missing = (index for index, ids in enumerate(found) if ids is None)
-        for indices in batched(missing, _WORDS_AT_ONCE):
-            new_words = [distinct[index] for index in indices]
-            for index, word, ids in zip(indices, new_words, self._encode(new_words)):
-                found[index] = self._known[word] = array("i", ids).tobytes()
-                self._n_bytes += self._size(word, found[index])
-        if self._n_bytes > self._max_bytes:
-            while self._n_bytes > self._max_bytes // 2:
-                self._n_bytes -= self._size(*self._known.popitem())
-        content, ends = raw_bytes(pa.array(found, pa.large_binary()).take(coded.indices))
-        ids = content.view(np.int32)
-        return ids, ends[offsets] // ids.itemsize
-
-    def _size(self, word: str, ids: bytes) -> int:
-        return self._ENTRY_BYTES + len(word) + len(ids)
+        ids = self._look_up(coded.dictionary.cast(pa.string())).take(coded.indices)
+        while self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            n_kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
+        return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)[offsets]
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        wanted_as = pc.index_in(self._words, distinct)
+        slots = np.full(len(distinct), -1)
+        slots[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid())
+        new = distinct.filter(slots < 0)
+        slots[slots < 0] = len(self._words) + np.arange(len(new))
+        encoded = [self._encode(new[run].to_pylist()) for run in slices(new, _BYTES_AT_ONCE)]
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        return self._ids.take(slots)
