@@ -11,11 +11,10 @@ neighbours as they are, so a third machine gives such steps the weight 0, and al
 
 import math
 import re
+from collections import defaultdict
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
 
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
@@ -28,6 +27,7 @@ TEXT_START = "^"
 _BOUNDARY, _LEADING, _IN_TEXT, _IN_GAP = range(4)
 _OTHER = _EMIT = ""
 _FALLBACK_PENALTY = 10.0
+_MAX_KNOWN_STEPS = 2**20
 
 
 @dataclass(frozen=True)
@@ -70,12 +70,16 @@ def load_piece_model(model_file: str | Path) -> PieceModel:
     )
 
 
-class _Arc(NamedTuple):
+@dataclass(frozen=True, slots=True)
+class _Arc:
     reads: str
     emits: tuple[int, ...]
     weight: float
 
 
+_NO_ARC = _Arc("", (), 0.0)
+
+
 class PieceTransducer:
     """The compiled machines of one model."""
 
@@ -86,7 +90,8 @@ class PieceTransducer:
         worst_piece = -min(model.scores.values())
         self._fallback_weight = 0.0 if model.is_bpe else worst_piece + _FALLBACK_PENALTY
         # This machine has an arc for every two pieces, so only the ones in use are worked out.
-        self._step_weight = lru_cache(2**17)(self._bpe_step) if model.is_bpe else lambda *_: 0.0
+        self._steps: defaultdict[str, dict[str, float]] = defaultdict(dict)
+        self._n_steps = 0
 
     def shortest_path(self, chunk: str) -> list[int]:
         """The ids along the lightest path through the chunk composed with the machines.
@@ -94,23 +99,23 @@ class PieceTransducer:
         The composition is explored lazily from left to right. One state per position is enough:
         unigram weights ignore the previous piece, and under BPE just one finite path gets there.
         """
-        symbols = self._normalise(chunk)
-        size, lexicon, step_weight = len(symbols), self._lexicon, self._step_weight
-        distance = [0.0] + [math.inf] * size
-        arrival = [_Arc("", (), 0.0)] * (size + 1)
-        for start, symbol in enumerate(symbols):
-            so_far, previous = distance[start], arrival[start].reads
-            state, stop = lexicon.get(symbol), start + 1
+        symbols = [*self._normalise(chunk), None]
+        size = len(symbols) - 1
+        distance, arrival = [0.0] + [math.inf] * size, [_NO_ARC] * (size + 1)
+        for start in range(size):
+            so_far, previous, stop = distance[start], arrival[start].reads, start
+            state, steps = self._lexicon.get(symbols[start]), self._steps[previous]
             if state is None or _EMIT not in state:
-                state = {**(state or {}), _EMIT: self._fallback(symbol)}
+                state = {**(state or {}), _EMIT: self._fallback(symbols[start])}
             while state is not None:
+                stop += 1
                 arc = state.get(_EMIT)
                 if arc is not None and (total := so_far + arc.weight) < distance[stop]:
-                    total += step_weight(previous, arc.reads)
+                    step = steps.get(arc.reads)
+                    total += self._add_step(previous, arc.reads) if step is None else step
                     if total < distance[stop]:
                         distance[stop], arrival[stop] = total, arc
-                state = state.get(symbols[stop]) if stop < size else None
-                stop += 1
+                state = state.get(symbols[stop])
         backwards = []
         while size:
             backwards += reversed(arrival[size].emits)
@@ -133,8 +138,16 @@ class PieceTransducer:
         ids = tuple(self._model.byte_ids[byte] for byte in symbol.encode())
         return _Arc(symbol, ids, self._fallback_weight)
 
-    def _bpe_step(self, previous: str, following: str) -> float:
-        """0 if merging the characters of both pieces, best score first, gives the two back."""
+    def _add_step(self, previous: str, following: str) -> float:
+        self._n_steps += 1
+        if self._n_steps % _MAX_KNOWN_STEPS == 0:
+            self._steps.clear()
+        is_allowed = not self._model.is_bpe or self._survive_merging(previous, following)
+        weight = self._steps[previous][following] = 0.0 if is_allowed else math.inf
+        return weight
+
+    def _survive_merging(self, previous: str, following: str) -> bool:
+        """Whether merging the characters of both pieces, best score first, gives the two back."""
         parts, score = list(previous + following), self._model.scores.get
         while len(parts) > 1:
             scores = [score(left + right, -math.inf) for left, right in pairwise(parts)]
@@ -142,7 +155,7 @@ class PieceTransducer:
                 break
             at = scores.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return 0.0 if parts == ([previous, following] if previous else [following]) else math.inf
+        return parts == ([previous, following] if previous else [following])
 
 
 def _compile_normaliser(model: PieceModel) -> dict[int, dict[str, tuple[str, int]]]:
