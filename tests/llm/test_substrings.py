@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tidebook.llm import queries
-from tidebook.llm.de_bruijn import compact_paths
+from tidebook.llm.de_bruijn import compact_paths, repeated_edges
 from tidebook.llm.packed import Buckets
 from tidebook.llm.substrings import drop_repeated_passages
 
@@ -116,6 +117,14 @@ def test_paths_end_where_a_walk_leaves_its_source(spark):
     ]
 
 
+def test_many_copies_have_no_hot_source_and_a_circle_is_one_path(spark):
+    rows = [*((rank, prose(6, 1)) for rank in range(60)), (60, "tick tock " * 500)]
+    texts = spark.createDataFrame(rows, "rank long, text string").repartition(6)
+    paths = compact_paths(repeated_edges(texts, 5, bucket_bytes=1000, tag_bits=32)).collect()
+    assert sorted(path["rank"] for path in paths) == list(range(1, 61))
+    assert max(Counter(path.source for path in paths).values()) <= 2
+
+
 def test_records_reach_their_bucket_over_several_shuffles(spark):
     dtype = np.dtype([("bucket", "<u4"), ("value", "<i8")])
 

@@ -1,12 +1,12 @@
 """The repeated paths in the De Bruijn graph of a corpus.
 
 Each run of k words is an edge, from the node of its first k - 1 words to that of its last, and a
-document is a walk. An edge is *repeated* where some walk took it before; that earlier place is its
-*source*. As long as a walk and its source do not branch apart, its repeated edges compact to a
-path.
+document is a walk. An edge is *repeated* where some walk took it before, and a nearby earlier place
+is its *source*. As long as a walk and its source do not branch apart, its repeated edges compact to
+a path. Since occurrences form a chain instead of all pointing to the first, no source is hot, and a
+walk that runs in circles is a single path.
 
-Edges are matched by short hashes, so a path is a claim that the texts have yet to confirm. No
-repeat is missed: a window is either claimed, or the very first of all that share its hash.
+Edges are matched by short hashes, so a path is a claim that the texts have yet to confirm.
 """
 
 from collections.abc import Iterator
@@ -116,10 +116,10 @@ def _walks(k: int, n_buckets: int, tag_bits: int, batch: pa.RecordBatch) -> Iter
         edges[RANK] = batch[RANK][run].to_numpy()[owner[starts]]
         edges["position"] = starts - offsets[owner[starts]]
 
-        later, first = _earliest_alike(hashes, edges)
-        here, there = starts[later], starts[first]
+        later, previous = _chained(hashes, edges)
+        here, there = starts[later], starts[previous]
         equal = np.all([word_ids[here + i] == word_ids[there + i] for i in range(k)], axis=0)
-        _point_back(edges, later[equal], first[equal])
+        _point_back(edges, later[equal], previous[equal])
         # A resolved edge has nothing to meet, and travels with its document to spread the load.
         edges["bucket"][later[equal]] = _mix(edges[RANK][later[equal]].view(np.uint64)) % n_buckets
         yield edges
@@ -128,27 +128,27 @@ def _walks(k: int, n_buckets: int, tag_bits: int, batch: pa.RecordBatch) -> Iter
 def _repeats_in_bucket(edges: np.ndarray) -> pa.Table:
     resolved = _has_source(edges)
     open_edges = edges[~resolved]
-    _point_back(open_edges, *_earliest_alike(open_edges["tag"].copy(), open_edges))
+    _point_back(open_edges, *_chained(open_edges["tag"].copy(), open_edges))
     repeats = np.concatenate((edges[resolved], open_edges[_has_source(open_edges)]))
     columns = {name: repeats[name] for name in (RANK, "position")}
     return pa.table({**columns, SOURCE: repeats[RANK] - repeats["behind"], SHIFT: repeats[SHIFT]})
 
 
-def _earliest_alike(keys: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The indices of the edges that are not the earliest with their key, and of those earliest."""
+def _chained(keys: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of the edges whose key occurs earlier in the corpus, and of where it last did."""
     order = np.argsort(keys)
     same = np.flatnonzero(np.diff(keys[order]) == 0)
     is_shared = np.zeros(len(keys), bool)
     is_shared[order[same]] = is_shared[order[same + 1]] = True
     shared = np.flatnonzero(is_shared)
     shared = shared[np.lexsort((edges["position"][shared], edges[RANK][shared], keys[shared]))]
-    first = shared[np.searchsorted(keys[shared], keys[shared])]
-    return shared[shared != first], first[shared != first]
+    follows = np.diff(keys[shared]) == 0
+    return shared[1:][follows], shared[:-1][follows]
 
 
-def _point_back(edges: np.ndarray, later: np.ndarray, first: np.ndarray) -> None:
-    edges["behind"][later] = edges[RANK][later] - edges[RANK][first]
-    edges[SHIFT][later] = edges["position"][first] - edges["position"][later]
+def _point_back(edges: np.ndarray, later: np.ndarray, earlier: np.ndarray) -> None:
+    edges["behind"][later] = edges[RANK][later] - edges[RANK][earlier]
+    edges[SHIFT][later] = edges["position"][earlier] - edges["position"][later]
 
 
 def _has_source(edges: np.ndarray) -> np.ndarray:

@@ -57,7 +57,7 @@ def _quote_sources(paths: DataFrame, texts: DataFrame, k: int) -> DataFrame:
     """Per document, the words at the sources of its paths. A text is split once per pair."""
     n_words = (F.col("stop") - F.col("start") + k - 1).alias("n_words")
     pairs = paths.groupBy(RANK, SOURCE).agg(
-        F.collect_list(F.struct("start", n_words, SHIFT)).alias("paths")
+        F.collect_list(F.struct("start", n_words, SOURCE, SHIFT)).alias("paths")
     )
 
     def quote(source: Column, path: Column) -> Column:
@@ -74,38 +74,48 @@ def _quote_sources(paths: DataFrame, texts: DataFrame, k: int) -> DataFrame:
 
 
 def _confirm(quotes: DataFrame, texts: DataFrame, k: int) -> DataFrame:
-    """The spans that equal their sources, and as ``disputed`` the words of windows that do not."""
-
-    def span(start: Column, n_words: Column | int, disputed: Column) -> Column:
-        return F.struct(
-            start.alias("start"), (start + n_words).alias("stop"), disputed.alias("disputed")
-        )
+    """The spans that equal their sources, and the ``disputed`` words of windows that do not."""
 
     def compare(own: Column, path: Column) -> Column:
-        def window(source: Column, step: Column) -> Column:
-            here = _passage(own, path["start"] + step, k)
-            return span(path["start"] + step, k, F.when(here != _passage(source, step, k), here))
-
         # A path may stem from a longer text with the same id.
         room = F.size(own) - path["start"]
         steps = F.filter(F.sequence(F.lit(0), path["n_words"] - k), lambda step: step + k <= room)
         one_by_one = let(
-            words(path["quote"]), lambda source: F.transform(steps, lambda s: window(source, s))
+            words(path["quote"]),
+            lambda source: F.transform(steps, lambda step: _window(own, source, path, step, k)),
         )
         is_equal = _passage(own, path["start"], path["n_words"]) == path["quote"]
-        whole = span(path["start"], path["n_words"], F.lit(None).cast("string"))
-        return F.when((path["n_words"] <= room) & is_equal, F.array(whole)).otherwise(one_by_one)
+        whole = F.array(_span(path["start"], path["n_words"]))
+        return F.when((path["n_words"] <= room) & is_equal, whole).otherwise(F.flatten(one_by_one))
 
     spans = let(words(F.col(TEXT)), lambda own: F.transform("quotes", lambda p: compare(own, p)))
     quoted = quotes.join(texts, RANK).withColumn(VARIANT, documents.variant())
-    return quoted.select(RANK, VARIANT, F.inline(F.flatten(spans)))
+    return quoted.select(F.inline(F.flatten(spans)))
+
+
+def _window(own: Column, source: Column, path: Column, step: Column, k: int) -> Column:
+    """One window of a path as a span, or as a dispute with its source as a witness."""
+    start = path["start"] + step
+    here, there = _passage(own, start, k), _passage(source, step, k)
+    witness = _span(start + path[SHIFT], k, there).withField(RANK, path[SOURCE])
+    dispute = F.array(_span(start, k, here), witness.withField(VARIANT, F.lit(None).cast("long")))
+    return F.when(here == there, F.array(_span(start, k))).otherwise(dispute)
+
+
+def _span(start: Column, n_words: Column | int, disputed: Column | None = None) -> Column:
+    bounds = (start.alias("start"), (start + n_words).alias("stop"))
+    return F.struct(RANK, VARIANT, *bounds, F.lit(disputed).cast("string").alias("disputed"))
 
 
 def _settle_disputes(spans: DataFrame) -> DataFrame:
-    """Windows that merely share a hash with their source may still repeat each other."""
+    """Keep the confirmed spans, and the disputed ones whose very words occur earlier.
+
+    A hash collision breaks a chain of equal windows, but then both loose ends are among the
+    disputes and their witnesses. A witness has no variant, and is only evidence.
+    """
     is_confirmed = F.col("disputed").isNull()
     alike = Window.partitionBy("disputed", F.when(is_confirmed, F.col(RANK))).orderBy(RANK, "start")
-    ranked = spans.withColumn("place", F.rank().over(alike))
+    ranked = spans.withColumn("place", F.rank().over(alike)).where(F.col(VARIANT).isNotNull())
     return ranked.where(is_confirmed | (F.col("place") > 1)).drop("disputed", "place")
 
 
