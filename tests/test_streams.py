@@ -71,7 +71,7 @@ def test_responses_fill_both_forms_and_the_audit(spark, deliver, tmp_path, awkwa
 def test_rows_extend_an_existing_store(spark, deliver, tmp_path, awkward_dir):
     store = import_history(spark, tmp_path, table(spark, awkward_dir, "holdings_wide"), KEYS)
     deliver("wide_incoming", lambda landing: ingest.ingest_rows(spark, landing, tmp_path), "wide")
-    assert_matches(store.long.read(), streams_sql.STREAM_REFRESH_LONG, awkward_dir)
+    assert_matches(present(store.long.read()), streams_sql.STREAM_REFRESH_LONG, awkward_dir)
     assert_forms_in_step(store)
 
 
