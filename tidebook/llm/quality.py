@@ -8,6 +8,8 @@ from tidebook.columns import column
 from tidebook.llm import documents
 from tidebook.llm.documents import DOC_ID, TEXT, let
 from tidebook.llm.rule_ensemble import RuleEnsemble
+from tidebook.llm.sampling import least_hashed
+from tidebook.session import materialize
 
 LABEL = "label"
 SCORE = "score"
@@ -40,14 +42,13 @@ def fit_quality_model(
     are ignored, a repeated label counts once, and contradicting labels both count. With no usable
     label every text scores 0.9.
     """
-    chosen = (
+    usable = materialize(
         labels.select(DOC_ID, F.col(LABEL).cast("double"))
         .where(F.col(LABEL).isin(0, 1))
         .distinct()
         .join(docs.select(DOC_ID), DOC_ID, "left_semi")
-        .orderBy(F.xxhash64(DOC_ID), LABEL)
-        .limit(max_training_rows)
     )
+    chosen = least_hashed(usable, DOC_ID, max_training_rows)
     labelled = docs.select(DOC_ID, TEXT).join(F.broadcast(chosen), DOC_ID)
     examples = labelled.select(LABEL, F.inline(F.array(text_statistics(F.col(TEXT)))))
     sample = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_training_rows).toArrow()
