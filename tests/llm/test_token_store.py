@@ -1,7 +1,9 @@
+import random
 import struct
 import zlib
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import pyarrow as pa
 import pytest
 from pyarrow import orc
 from tokenizers import Tokenizer
@@ -17,6 +19,7 @@ from tests.llm.corpora import (
 )
 from tidebook.errors import MissingStoreError
 from tidebook.llm import queries
+from tidebook.llm.token_encoder import TokenEncoder
 from tidebook.llm.token_store import OrcLayout, read_tokens, write_tokens
 
 
@@ -57,6 +60,17 @@ def test_odd_rows_are_encoded_as_the_library_does(spark, tmp_path, name, by_word
     assert [row.start for row in stored] == list(accumulate(map(len, expected[:-1]), initial=0))
 
 
+def test_encoding_by_word_equals_the_library_on_random_texts():
+    draw = random.Random(0)
+    rare = [*map(chr, range(0x180)), *"\u0301\u030c\u0338\u2028Σ語😀", "<|endoftext|>"]
+    common = [*"aeJsÉßÿ.,'<= 1", "'re", "the", "\u0301"] * 25
+    texts = ["".join(draw.choices(rare + common, k=n % 14)) for n in range(30_000)]
+    encoder = TokenEncoder(queries.tokenizer_file(queries.WORD_TOKENIZER).read_text(), by_word=True)
+    ids, offsets = encoder.encode(pa.array(texts))
+    found = [[*ids[start:stop].tolist(), 1] for start, stop in pairwise(offsets)]
+    assert found == library_ids(queries.WORD_TOKENIZER, texts)
+
+
 def test_files_have_stripes_that_indexes_and_bloom_filters_let_readers_skip(spark, tmp_path):
     docs = frame(spark, ((2 * index, prose(40, index)) for index in range(5000)))
     write_by_word(docs, tmp_path / "tokens", layout=OrcLayout(n_shards=1, stripe_bytes=2**16))

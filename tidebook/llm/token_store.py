@@ -5,7 +5,6 @@ in stripes that can be read independently. Row indexes and Bloom filters on ``do
 skip the stripes and row groups that lack the documents it wants.
 """
 
-import os
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -17,13 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tidebook.errors import MissingStoreError
 from tidebook.llm import documents
 from tidebook.llm.documents import DOC_ID, TEXT
-from tidebook.llm.tasks import map_slices, offsets_of, per_worker, slices, split_words
-from tidebook.llm.word_cache import ID_LISTS, WordCache
+from tidebook.llm.tasks import map_slices, offsets_of, per_worker, slices
+from tidebook.llm.token_encoder import TokenEncoder
 from tidebook.session import shuffle_partitions
 from tidebook.sources.folders import Folder
 
@@ -31,8 +29,6 @@ TOKEN_IDS = "token_ids"
 
 _SCHEMA = f"{DOC_ID} long, shard int, offset long, n_tokens long, {TOKEN_IDS} array<int>"
 
-_Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
-
 
 @dataclass(frozen=True)
 class OrcLayout:
@@ -67,15 +63,14 @@ def write_tokens(
 ) -> None:
     """Encode every row with a ``tokenizers`` file, append ``end_id``, and write a new folder.
 
-    ``by_word`` encodes each distinct word once, which is several times faster. It is right only for
-    tokenizers that drop white space and never merge across it.
+    ``by_word`` encodes each distinct word once; :class:`TokenEncoder` says when that is right.
 
     A null or empty text is the end id alone. Repeated rows are all written, rows of one id in an
     order fixed by their texts, and rows without an id last. Further columns are not stored.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = per_worker(spark, partial(_encoder, definition, by_word))
+    encoder = per_worker(spark, partial(TokenEncoder, definition, by_word))
     order = (documents.rank(), documents.variant())
     shards = (
         docs.select(F.col(DOC_ID).cast("long"), documents.text().alias(TEXT))
@@ -108,34 +103,13 @@ def ids_crc32(token_ids: Column) -> Column:
     return map_slices(token_ids, _checksums, "long")
 
 
-def _encoder(definition: str, by_word: bool) -> _Encoder:
-    # Spark already runs one task per core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_words(words: list[str]) -> pa.Array:
-        encoded = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(encoded.word_ids, minlength=len(words))
-        return pa.ListArray.from_arrays(offsets_of(lengths), np.array(encoded.ids, np.int32))
-
-    def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encode = partial(tokenizer.encode, add_special_tokens=False)
-        ids = pa.array([encode(text).ids for text in texts.to_pylist()], ID_LISTS)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()
-
-    cache = WordCache(encode_words)
-    return (lambda texts: cache.encode(*split_words(texts))) if by_word else encode_whole
-
-
 def _encode_shard(
-    encoder: Callable[[], _Encoder], end_id: int, batches: Iterator[pa.RecordBatch]
+    encoder: Callable[[], TokenEncoder], end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     n_written = 0
     for batch in batches:
         for run in slices(batch[TEXT]):
-            ids, offsets = encoder()(batch[TEXT][run])
+            ids, offsets = encoder().encode(batch[TEXT][run])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield pa.record_batch(
                 {

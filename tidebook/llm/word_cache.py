@@ -10,7 +10,7 @@ from tidebook.llm.tasks import slices
 
 ID_LISTS = pa.list_(pa.int32())
 
-_BYTES_AT_ONCE = 2**10
+_BYTES_AT_ONCE = 2**16
 
 
 class WordCache:
