@@ -21,6 +21,7 @@ from tidebook.llm.boosting import BoostedTrees
 from tidebook.llm.documents import TEXT
 from tidebook.llm.pii_features import describe
 from tidebook.llm.pii_spans import KINDS, TRIGGER, Span, candidate_spans, certain_spans
+from tidebook.llm.sampling import least_hashed
 from tidebook.llm.tasks import map_slices
 from tidebook.session import materialize
 
@@ -62,8 +63,7 @@ def fit_detector(examples: DataFrame, max_training_rows: int = 20_000) -> Detect
     schema = "held_out boolean, kind string, is_right boolean, features array<double>"
     candidates = materialize(texts.mapInArrow(_labelled_candidates, schema))
 
-    training = candidates.where(~F.col("held_out")).orderBy(F.xxhash64("features"), "is_right")
-    sample = training.limit(max_training_rows).toArrow()
+    sample = least_hashed(candidates.where("NOT held_out"), "features", max_training_rows).toArrow()
     if not sample.num_rows:
         return Detector(BoostedTrees(()), {})
     features, labels = _matrix(sample["features"]), sample["is_right"].to_numpy().astype(float)

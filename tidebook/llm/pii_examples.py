@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm import documents
+from tidebook.llm.documents import RANK, TEXT
 from tidebook.llm.pii_features import CUES, HARMLESS_CUES
 from tidebook.llm.pii_spans import KINDS, TRIGGER, passes_luhn
+from tidebook.llm.sampling import least_hashed
 
 # In these formats # is a digit, N a digit from 2, X a hexadecimal digit, B a number up to 255,
 # W a word and T a top-level domain.
@@ -60,10 +62,13 @@ _CARRIER_CHARS = (20, 200)
 def planted_examples(docs: DataFrame, n_examples: int = 8000) -> DataFrame:
     """Texts with their true ``spans``: a made-up value or a look-alike in a line of the corpus.
 
-    The lines are the 1,000 of least hash among the short ones free of candidates. Without any, the
-    values stand alone. The same corpus always gives the same examples.
+    The lines are up to 1,000 short ones without candidates, from as many documents chosen by hash.
+    Without any, the values stand alone. The same corpus always gives the same examples.
     """
-    lines = docs.select(F.explode(F.split(documents.text(), "\n")).alias("line"))
+    texts = docs.select(documents.rank().alias(RANK), TEXT)
+    some = least_hashed(texts.select(RANK), RANK, _N_CARRIERS)
+    sampled = texts.join(F.broadcast(some), RANK, "left_semi")
+    lines = sampled.select(F.explode(F.split(TEXT, "\n")).alias("line"))
     usable = lines.where(F.length("line").between(*_CARRIER_CHARS) & ~F.col("line").rlike(TRIGGER))
     chosen = usable.orderBy(F.xxhash64("line")).limit(_N_CARRIERS).collect()
     carriers = sorted({row.line for row in chosen}) or [""]
