@@ -1,4 +1,6 @@
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import pytest
 import xxhash
@@ -14,7 +16,7 @@ from tests.llm.corpora import (
 )
 from tidebook.llm import queries
 from tidebook.llm.components import connected_components
-from tidebook.llm.pivots import spanning_links
+from tidebook.llm.pivots import draw_pivots, shared_cells, spanning_links
 from tidebook.llm.simhash import drop_near_duplicates, near_duplicate_groups
 
 
@@ -64,6 +66,29 @@ def test_no_link_is_missed_or_invented_in_dense_clusters(spark, max_distance, pa
     assert roots == {bits: root for bits, root in expected.items() if bits != root}
 
 
+def cells_by_fingerprint(spark, points, max_size):
+    rows = spark.createDataFrame([(bits,) for bits in points], "fingerprint long").coalesce(2)
+    cells = defaultdict(dict)
+    for row in shared_cells(rows, draw_pivots(3), max_size).toArrow().to_pylist():
+        cells[row["fingerprint"]][row["cell"]] = row["size"]
+    return cells
+
+
+def test_crowded_cells_are_split_without_parting_any_linked_pair(spark):
+    draw = random.Random(0)
+    flips = (draw.sample(range(64), draw.randint(1, 4)) for _ in range(2000))
+    points = {sum(1 << bit for bit in some) - 2**63 for some in flips}
+    cells = cells_by_fingerprint(spark, points, max_size=150)
+    assert max(size for own in cells.values() for size in own.values()) <= 150
+    linked = [(a, b) for a, b in combinations(points, 2) if ((a ^ b) % 2**64).bit_count() <= 3]
+    assert linked and all(cells[a].keys() & cells[b].keys() for a, b in linked)
+
+
+def test_a_crowded_cell_that_varies_in_few_bits_stays_whole(spark):
+    cells = cells_by_fingerprint(spark, range(8), max_size=2)
+    assert all(max(cells[bits].values()) == 8 for bits in range(8))
+
+
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(100).selectExpr("id", "id + 1")
     assert dict(connected_components(links).collect()) == dict.fromkeys(range(1, 101), 0)

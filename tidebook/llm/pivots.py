@@ -8,12 +8,16 @@ So that not all pairs have to be looked at, the pivots come in families. A famil
 pivot outside its own block of bits, so its coordinates, less the base's, depend on that block
 alone. With three families more than bits may differ, linked fingerprints agree on at least three
 families. Each choice of three is therefore a shuffle key, a *cell*, and no link is missed.
+
+Countless variants of one text crowd into the same few cells. Such a cell is split again by the same
+argument, over the bits in which its own members vary, so that they are never all compared.
 """
 
+import math
 import random
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import combinations, count
 
 import numpy as np
@@ -25,13 +29,14 @@ from pyspark.sql import functions as F
 from tidebook.errors import SettingError
 from tidebook.llm.salting import Figure, with_group_figures
 from tidebook.llm.tasks import slices
-from tidebook.session import spread
+from tidebook.session import materialize, spread
 
 FINGERPRINT = "fingerprint"
 
 _BITS = 64
 _FAMILIES_PER_CELL = 3
 _PIVOTS_PER_FAMILY = 8
+_PARTS_PER_CELL = 8
 _ROWS_AT_ONCE = 50_000
 
 
@@ -72,9 +77,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, part_rows: int =
     a spanning forest of their links, which has fewer pairs than they got fingerprints.
     """
     pivots = draw_pivots(max_distance)
-    size = {"size": Figure(F.count("*"), F.sum)}
-    cells = _cells(fingerprints, pivots)
-    shared = with_group_figures(cells, ["cell"], FINGERPRINT, size, F.col("size") > 1)
+    shared = shared_cells(fingerprints, pivots, _PARTS_PER_CELL * part_rows)
 
     n_parts = F.ceil(F.col("size") / part_rows)
     own = F.pmod(F.xxhash64("cell", FINGERPRINT), n_parts)
@@ -88,6 +91,44 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, part_rows: int =
     return in_order.mapInArrow(partial(_link_tiles, pivots), "a long, b long")
 
 
+def shared_cells(fingerprints: DataFrame, pivots: Pivots, max_size: int) -> DataFrame:
+    """Each ``fingerprint`` in each ``cell`` that it shares with others, and that cell's ``size``.
+
+    Linked fingerprints share at least one. Cells above ``max_size`` are split until they fit, or
+    vary in so few bits that the pieces would hold more pairs than the whole. Every split fixes
+    further bits, so this ends.
+    """
+    n_blocks = pivots.max_distance + 1
+    size = {"size": Figure(F.count("*"), F.sum)}
+    set_in = {
+        "some": Figure(F.bit_or(FINGERPRINT), F.bit_or),
+        "every": Figure(F.bit_and(FINGERPRINT), F.bit_and),
+    }
+    varying = F.col("some").bitwiseXOR(F.col("every"))
+    is_crowded = F.col("size") > max_size
+    is_worth_splitting = F.bit_count(varying) > n_blocks * math.log2(n_blocks)
+
+    cells, settled = _cells(fingerprints, pivots), []
+    while True:
+        sized = with_group_figures(cells, ["cell"], FINGERPRINT, size, F.col("size") > 1)
+        shared = materialize(sized)
+        settled.append(shared.where(~is_crowded))
+        if not shared.where(is_crowded).count():
+            return reduce(DataFrame.union, settled)
+        crowded = with_group_figures(shared.where(is_crowded), ["cell"], FINGERPRINT, set_in)
+        settled.append(crowded.where(~is_worth_splitting).select(shared.columns))
+        cells = materialize(_split(crowded.where(is_worth_splitting), varying, n_blocks))
+
+
+def _split(members: DataFrame, varying: Column, n_blocks: int) -> DataFrame:
+    """Deal the varying bits into more blocks than bits may differ; each block's value is a cell."""
+    places = F.filter(F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda at: F.getbit(varying, at) == 1)
+    spelled = members.withColumn("bits", F.transform(places, lambda at: F.getbit(FINGERPRINT, at)))
+    blocks = spelled.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    value = F.filter("bits", lambda _, index: index % n_blocks == F.col("block"))
+    return blocks.select(FINGERPRINT, F.xxhash64("cell", "block", value).alias("cell"))
+
+
 def _cells(fingerprints: DataFrame, pivots: Pivots) -> DataFrame:
     def distance(pivot: int) -> Column:
         return F.bit_count(F.col(FINGERPRINT).bitwiseXOR(F.lit(pivot).cast("long")))
