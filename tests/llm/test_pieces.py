@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tests.llm.corpora import (
@@ -16,6 +16,7 @@ from tests.llm.corpora import (
 )
 from tidebook.errors import SettingError
 from tidebook.llm import queries
+from tidebook.llm.character_map import CharacterMap
 from tidebook.llm.piece_transducer import load_piece_model
 from tidebook.llm.pieces import decode_pieces, encode_pieces
 from tidebook.llm.word_cache import ID_LISTS, WordCache
@@ -64,6 +65,50 @@ def test_a_unigram_model_that_squeezes_spaces(spark, model_file, tmp_path):
     assert [row.piece_ids for row in rows.collect()] == expected
 
 
+def compiled_map(rules):
+    proto = ModelProto.FromString(SentencePieceNormalizer(rule_name=rules).serialized_model_proto())
+    return proto.normalizer_spec.precompiled_charsmap
+
+
+def texts_to_rewrite():
+    draw = random.Random(0)
+    marks = "\u0301\u0308\u0323\u3099\uff9e\u1100\u1161\u11a8"
+    symbols = f"   aeoAE^▁\n\t\x00\x01\xa0\u200b\u3000¨ﬁ①ｶかΣ語😀𝔘{marks}"
+    return ["".join(draw.choices(symbols, k=n % 30)) for n in range(1500)]
+
+
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc_cf"])
+def test_a_character_map_rewrites_as_the_library_does(model_file, rules):
+    proto = ModelProto.FromString(model_file.read_bytes())
+    spec = proto.normalizer_spec
+    spec.precompiled_charsmap = compiled_map(rules)
+    spec.add_dummy_prefix = spec.escape_whitespaces = spec.remove_extra_whitespaces = False
+    normaliser = SentencePieceProcessor(model_proto=proto.SerializeToString())
+    rewrite = CharacterMap(spec.precompiled_charsmap).rewrite
+    planes = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x30000)]))
+    for text in [planes, *texts_to_rewrite()]:
+        assert rewrite(text) == normaliser.normalize(text)
+
+
+@pytest.mark.parametrize("has_bytes", [True, False])
+def test_a_model_with_a_character_map(spark, model_file, tmp_path, has_bytes):
+    proto = ModelProto.FromString(model_file.read_bytes())
+    proto.normalizer_spec.precompiled_charsmap = compiled_map("nmt_nfkc")
+    proto.normalizer_spec.remove_extra_whitespaces = True
+    if not has_bytes:
+        proto.trainer_spec.byte_fallback = False
+        for entry in proto.pieces:
+            entry.type = entry.CONTROL if entry.type == entry.BYTE else entry.type
+    (tmp_path / "mapped.model").write_bytes(proto.SerializeToString())
+    texts = [*filter(None, ODD_TEXTS), *texts_to_rewrite()]
+    encoded = encode_pieces(numbered(spark, texts), tmp_path / "mapped.model")
+    rows = sorted(encoded.collect())
+    mapped = SentencePieceProcessor(model_proto=proto.SerializeToString())
+    assert [row.piece_ids for row in rows] == mapped.encode(texts)
+    assert [row.decoded for row in rows] == [mapped.decode(row.piece_ids) for row in rows]
+    assert any(mapped.unk_id() in row.piece_ids for row in rows) != has_bytes
+
+
 def test_decoding_odd_ids(spark, model_file, library):
     hello = library.encode("Hello world")
     cut_short = [library.piece_to_id("<0xE2>"), library.piece_to_id("<0x82>")]
@@ -82,9 +127,9 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark, model_file, library):
 
 def test_a_model_that_cannot_be_compiled_is_refused(model_file, tmp_path):
     proto = ModelProto.FromString(model_file.read_bytes())
-    proto.trainer_spec.byte_fallback = False
+    proto.trainer_spec.model_type = proto.trainer_spec.WORD
     (tmp_path / "other.model").write_bytes(proto.SerializeToString())
-    with pytest.raises(SettingError, match="no byte fallback"):
+    with pytest.raises(SettingError, match="a type besides BPE and unigram"):
         load_piece_model(tmp_path / "other.model")
 
 

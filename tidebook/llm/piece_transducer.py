@@ -2,7 +2,8 @@
 
 The *normaliser* rewrites white space. The *lexicon* is a trie that reads a piece's characters,
 emits its id and returns to its root; a fallback arc there emits the bytes of a character without a
-piece. A text's encoding is the shortest path through its composition with both.
+piece, or the unknown id if the model has no bytes. A text's encoding is the shortest path through
+its composition with both. A model's :mod:`~tidebook.llm.character_map` comes before them.
 
 Unigram arcs weigh their negative log probability. The scores of a BPE model are merge ranks, which
 do not add up to a cost. But a path is the BPE encoding exactly if merging leaves every two of its
@@ -38,6 +39,8 @@ class PieceModel:
     scores: dict[str, float]
     byte_ids: dict[int, int]
     surfaces: list[bytes]
+    unknown_id: int
+    character_map: bytes
     is_bpe: bool
     adds_prefix: bool
     squeezes_spaces: bool
@@ -64,6 +67,8 @@ def load_piece_model(model_file: str | Path) -> PieceModel:
         scores,
         byte_ids,
         surfaces,
+        unknown_id=proto.trainer_spec.unk_id,
+        character_map=proto.normalizer_spec.precompiled_charsmap,
         is_bpe=proto.trainer_spec.model_type == proto.trainer_spec.BPE,
         adds_prefix=proto.normalizer_spec.add_dummy_prefix,
         squeezes_spaces=proto.normalizer_spec.remove_extra_whitespaces,
@@ -120,7 +125,12 @@ class PieceTransducer:
         while size:
             backwards += reversed(arrival[size].emits)
             size -= len(arrival[size].reads)
-        return backwards[::-1]
+        return backwards[::-1] if self._model.byte_ids else self._merge_unknown(backwards[::-1])
+
+    def _merge_unknown(self, ids: list[int]) -> list[int]:
+        """A run of characters without pieces has a single id."""
+        unknown = self._model.unknown_id
+        return [own for before, own in pairwise([None, *ids]) if not before == own == unknown]
 
     def _normalise(self, chunk: str) -> str:
         state, written = _BOUNDARY, []
@@ -135,7 +145,8 @@ class PieceTransducer:
         return "".join(written)
 
     def _fallback(self, symbol: str) -> _Arc:
-        ids = tuple(self._model.byte_ids[byte] for byte in symbol.encode())
+        model = self._model
+        ids = tuple(model.byte_ids.get(byte, model.unknown_id) for byte in symbol.encode())
         return _Arc(symbol, ids, self._fallback_weight)
 
     def _add_step(self, previous: str, following: str) -> float:
@@ -187,8 +198,9 @@ def _require_supported(proto: model_format.ModelProto) -> None:
     spans_words = re.compile(f"[^{SPACE_MARK}]{SPACE_MARK}").search
     unsupported = {
         "a type besides BPE and unigram": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
-        "no byte fallback": not trainer.byte_fallback,
-        "a character map": bool(normaliser.precompiled_charsmap),
+        "no way to spell a space": not trainer.byte_fallback
+        and all(entry.piece != SPACE_MARK for entry in proto.pieces),
+        "a character map for decoding": bool(proto.denormalizer_spec.precompiled_charsmap),
         "unescaped spaces": not normaliser.escape_whitespaces,
         "pieces that span words": any(spans_words(entry.piece) for entry in proto.pieces),
         "user-defined or unused pieces": any(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.llm import documents
+from tidebook.llm.character_map import CharacterMap
 from tidebook.llm.documents import TEXT
 from tidebook.llm.piece_transducer import (
     SPACE_MARK,
@@ -32,9 +33,10 @@ def encode_pieces(docs: DataFrame, model_file: str | Path) -> DataFrame:
     """Add ``piece_ids``, ``n_pieces``, the text ``decoded`` from the ids, and ``round_trips``.
 
     The ids are those that the SentencePiece library gives, without begin and end marks. Decoding
-    restores the text unless the model squeezes spaces or the text holds the model's own space mark,
-    U+2581, which comes back as a space. A null or empty text has no ids. Rows are independent and
-    nothing is shuffled; further columns are treated as :mod:`tidebook.llm.documents` says.
+    restores the text unless the model rewrites it or lacks its characters, or the text holds the
+    model's own space mark, U+2581, which comes back as a space. A text that is null, or empty once
+    rewritten, has no ids. Rows are independent and nothing is shuffled; further columns are treated
+    as :mod:`tidebook.llm.documents` says.
     """
     codec = _shared_codec(docs, model_file)
 
@@ -71,6 +73,7 @@ class _Codec:
 
     def __init__(self, model: PieceModel) -> None:
         search = PieceTransducer(model).shortest_path
+        self._characters = CharacterMap(model.character_map) if model.character_map else None
         self._chunks = WordCache(lambda chunks: pa.array(map(search, chunks), ID_LISTS))
         self._surfaces = pa.array([*model.surfaces, b""], pa.large_binary())
         self._has_prefix = np.zeros(len(self._surfaces), bool)
@@ -78,6 +81,8 @@ class _Codec:
             self._has_prefix[[i for piece, i in model.ids.items() if piece[0] == SPACE_MARK]] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        if self._characters:
+            texts = pa.array(map(self._characters.rewrite, texts.to_pylist()), pa.large_string())
         ids, offsets = self._chunks.encode(*_cut_before_spaces(texts))
         return pa.ListArray.from_arrays(offsets, ids)
 
