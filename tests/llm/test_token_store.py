@@ -96,3 +96,13 @@ def test_an_empty_table_and_an_unfinished_write(spark, tmp_path):
     assert read_tokens(spark, str(tmp_path / "tokens")).collect() == []
     with pytest.raises(MissingStoreError):
         read_tokens(spark, str(tmp_path))
+
+
+def test_looking_up_one_document_does_not_add_up_all_others(spark, tmp_path):
+    path, tokenizer = f"{tmp_path}/tokens", queries.tokenizer_file(queries.WORD_TOKENIZER)
+    docs = spark.range(100).selectExpr("id AS doc_id", "'one two' AS text")
+    write_tokens(docs, path, tokenizer, end_id=1, layout=OrcLayout(n_shards=4))
+    lookup = read_tokens(spark, path).where("doc_id = 90")
+    plan = plan_of(lookup)
+    assert "Aggregate" not in plan and "Window" not in plan
+    assert [(row.start, row.n_tokens) for row in lookup.collect()] == [(270, 3)]

@@ -2,7 +2,8 @@
 
 Each file holds one range of document ids, a *shard*, in ascending order. Ids are run-length encoded
 in stripes that can be read independently. Row indexes and Bloom filters on ``doc_id`` let a reader
-skip the stripes and row groups that lack the documents it wants.
+skip the stripes and row groups that lack the documents it wants. A small table in a hidden
+subfolder says where each shard starts in the whole stream.
 """
 
 import zlib
@@ -28,6 +29,7 @@ from tidebook.sources.folders import Folder
 TOKEN_IDS = "token_ids"
 
 _SCHEMA = f"{DOC_ID} long, shard int, offset long, n_tokens long, {TOKEN_IDS} array<int>"
+_SHARD_STARTS = "_index/shards"
 
 
 @dataclass(frozen=True)
@@ -81,19 +83,22 @@ def write_tokens(
     encoded = shards.mapInArrow(partial(_encode_shard, encoder, end_id), _SCHEMA)
     encoded.write.options(**layout.options()).orc(path)
 
+    stored = spark.read.schema(_SCHEMA).orc(path)
+    sizes = stored.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
+    before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
+    sizes.select("shard", before.alias("before")).write.orc(f"{path}/{_SHARD_STARTS}")
+
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """Each stored ``doc_id``, its ``start`` in the whole stream, ``n_tokens`` and ``token_ids``.
 
-    Filters on ``doc_id`` reach the files' indexes, and the ids are not shuffled: all that is
-    broadcast is one number per shard. A folder whose write did not finish is refused.
+    Filters on ``doc_id`` reach the files' indexes, and nothing is shuffled: all that is broadcast
+    is one number per shard. A folder whose write did not finish is refused.
     """
-    if not Folder(spark, path).exists("_SUCCESS"):
+    if not Folder(spark, path).exists(f"{_SHARD_STARTS}/_SUCCESS"):
         raise MissingStoreError(f"{path} holds no finished token files")
-    stored = spark.read.schema(_SCHEMA).orc(path)
-    sizes = stored.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
-    before = F.sum("size").over(Window.orderBy("shard")) - F.col("size")
-    placed = stored.join(F.broadcast(sizes.select("shard", before.alias("before"))), "shard")
+    starts = spark.read.schema("shard int, before long").orc(f"{path}/{_SHARD_STARTS}")
+    placed = spark.read.schema(_SCHEMA).orc(path).join(F.broadcast(starts), "shard")
     start = F.col("before") + F.col("offset")
     return placed.select(DOC_ID, start.alias("start"), "n_tokens", TOKEN_IDS)
 
