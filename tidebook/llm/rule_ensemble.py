@@ -1,5 +1,6 @@
 """Sparse ensembles of rules (Friedman and Popescu, 2008) that compile to column expressions."""
 
+import json
 import math
 import operator
 from collections.abc import Iterator, Sequence
@@ -69,6 +70,24 @@ class RuleEnsemble:
         intercept, *weights = _lasso(design, labels, sparsity / math.sqrt(len(labels)), intercept)
         return cls(intercept, {rule: w for rule, w in zip(shortest.values(), weights) if w})
 
+    @classmethod
+    def from_json(cls, text: str) -> "RuleEnsemble":
+        """The inverse of :meth:`to_json`."""
+        saved = json.loads(text)
+        weights = {
+            tuple(Condition(**condition) for condition in rule["conditions"]): rule["weight"]
+            for rule in saved["rules"]
+        }
+        return cls(saved["intercept"], weights)
+
+    def to_json(self) -> str:
+        """The exact rules as text, to review them and to apply them to other corpora."""
+        rules = [
+            {"weight": weight, "conditions": [condition._asdict() for condition in rule]}
+            for rule, weight in self.weights.items()
+        ]
+        return json.dumps({"intercept": self.intercept, "rules": rules}, indent=2)
+
     def probability(self, statistics: Column) -> Column:
         """The ensemble as one expression over a struct of the statistics."""
         terms = (
