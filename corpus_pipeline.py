@@ -3,8 +3,13 @@
 Each stage takes all that the one before it kept, and all but the last return the columns that they
 were given. Null texts count as empty, and further columns pass through whatever their names; see
 :mod:`tidebook.llm.documents` for null ids, repeated rows and empty tables.
+
+From a shell: ``python corpus_pipeline.py DATASET OUTPUT``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,8 @@ from tidebook.llm.quality import drop_poor_documents
 from tidebook.llm.queries import PIECE_MODEL, quality_model, tokenizer_file
 from tidebook.llm.simhash import drop_near_duplicates
 from tidebook.queries.dataset import table
-from tidebook.session import scratch_folder
+from tidebook.session import scratch_folder, session_builder
+from tidebook.sources.table import Table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +63,38 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the dataset's documents, writing each result to the shared folder."""
+    return run_into(spark, sf_dir, scratch_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Write each stage as Parquet to a subfolder of its name, and return the last one's rows.
+
+    A subfolder appears only once its stage is complete, and is then not computed again. So a
+    stopped run continues where it was, and a changed dataset needs a new folder.
+    """
     docs = table(spark, sf_dir, "documents")
-    folder = scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        result = Table(spark, f"{folder}/{name}")
+        if not result.is_own():
+            result.replace(stage(spark, docs, sf_dir))
+        docs = spark.read.parquet(result.path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or continue the pipeline, and print how many documents each stage kept."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("dataset", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder that gets a subfolder per stage")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or session_builder("corpus-pipeline").getOrCreate()
+    run_into(spark, args.dataset, args.output)
+    n_given = table(spark, args.dataset, "documents").count()
+    for name, _ in STAGES:
+        n_kept = spark.read.parquet(f"{args.output}/{name}").count()
+        print(f"{name}: kept {n_kept:,} of {n_given:,} documents")
+        n_given = n_kept
+
+
+if __name__ == "__main__":
+    main()
