@@ -46,6 +46,29 @@ def test_every_stage_takes_effect(spark, dataset_dir):
     assert all(row.round_trips and row.n_pieces == len(row.piece_ids) for row in rows.values())
 
 
+def test_a_stopped_run_continues_after_its_last_complete_stage(
+    spark, dataset_dir, tmp_path, monkeypatch, capsys
+):
+    def keep_even(spark, docs, sf_dir):
+        return docs.where("doc_id % 2 = 0")
+
+    def keep_labelled(spark, docs, sf_dir):
+        return docs.where("doc_id < 60")
+
+    def stop_while_writing(spark, docs, sf_dir):
+        return docs.where("if(doc_id = 100, raise_error('stopped'), true)")
+
+    arguments = [dataset_dir, str(tmp_path)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", keep_even), ("b", stop_while_writing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    assert not (tmp_path / "b").exists()
+
+    corpus_pipeline.STAGES[:] = [("a", stop_while_writing), ("b", keep_labelled)]
+    corpus_pipeline.main(arguments)
+    assert capsys.readouterr().out == "a: kept 33 of 66 documents\nb: kept 30 of 33 documents\n"
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, dataset_dir, name, stage):
     ordinary = [(None, prose(50, 1)), (20, prose(50, 2)), (20, prose(50, 2))]
