@@ -43,7 +43,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the dataset's benchmark, or a long line of one."""
+    """Drop the documents that hold a benchmark item, or what removing shared lines left of one."""
     return drop_contaminated(docs, with_lines_as_items(table(spark, sf_dir, "benchmark")))
 
 

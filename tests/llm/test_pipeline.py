@@ -46,6 +46,48 @@ def test_every_stage_takes_effect(spark, dataset_dir):
     assert all(row.round_trips and row.n_pieces == len(row.piece_ids) for row in rows.values())
 
 
+def test_no_copy_of_an_item_with_short_outer_lines_is_encoded(spark, dataset_dir, tmp_path):
+    item = "\n".join(f"{prose(60, 3000 + length)[: length - 1]}." for length in (33, 165, 59))
+    leaks = frame(spark, [(n, f"{prose(60, n)} {item} {prose(60, 2 * n)}") for n in (200, 201)])
+    docs = spark.read.parquet(f"{dataset_dir}/documents.parquet").drop("n_chars").union(leaks)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{dataset_dir}/labels.parquet").write.parquet(f"{tmp_path}/labels.parquet")
+    benchmark = spark.createDataFrame([(1, TEST_ITEM), (2, item)], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    encoded = corpus_pipeline.run_into(spark, str(tmp_path), f"{tmp_path}/stages")
+    searched = spark.read.parquet(f"{tmp_path}/stages/simhash_near_dedup")
+    assert searched.where("doc_id >= 200").count() == 2
+    assert sorted(row.doc_id for row in encoded.collect()) == [*range(30), 100, 101, 102]
+
+
+@pytest.mark.parametrize(
+    ("lengths", "edited", "left"),
+    [
+        ((33, 165, 59), None, (0, 2)),
+        ((20, 165, 5), None, (0, 2)),
+        ((12, 165, 15), None, (0, 2)),
+        ((8, 165, 9, 10, 8), None, (0, 2, 4)),
+        ((4, 165, 15, 70, 4), 2, (0, 2, 4)),
+    ],
+)
+def test_a_leak_is_dropped_after_losing_its_shared_lines(spark, tmp_path, lengths, edited, left):
+    # The item and its misspelt copy are made up for the test.
+    lines = [f"{prose(60, seed)[: length - 1]}." for seed, length in enumerate(lengths)]
+    item = "\n".join(lines)
+    first_copy = "\n".join(f"#{line}" if at == edited else line for at, line in enumerate(lines))
+    passages = [first_copy, item, lines[0][:12]]
+    texts = [f"{prose(60, 10 + n)} {one} {prose(60, 20 + n)}" for n, one in enumerate(passages)]
+    benchmark = frame(spark, enumerate([item, None, "\n"])).toDF("item_id", "text")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    cut = corpus_pipeline.remove_shared_lines(spark, frame(spark, enumerate(texts)), str(tmp_path))
+    rows = sorted(cut.collect())
+    assert rows[1].text == texts[1].replace(item, "\n".join(lines[at] for at in left))
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, frame(spark, rows), str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [2]
+
+
 def test_a_stopped_run_continues_after_its_last_complete_stage(
     spark, dataset_dir, tmp_path, monkeypatch, capsys
 ):

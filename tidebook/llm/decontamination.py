@@ -1,5 +1,6 @@
 """Finding the documents that contain items of a benchmark, so that no model trains on its test."""
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -71,13 +72,40 @@ def drop_contaminated(
     return matched.where(F.size(column(name)) == 0).drop(name)
 
 
-def with_lines_as_items(benchmark: DataFrame, min_chars: int = 60) -> DataFrame:
-    """The benchmark with each long line of an item as a further item of the same id.
+def with_lines_as_items(
+    benchmark: DataFrame, min_chars: int = Matching.min_item_chars, min_shared_chars: int = 10
+) -> DataFrame:
+    """The benchmark with what removing shared lines can leave of an item as items of the same id.
 
-    Removing shared lines can cut the middle out of a leaked item, and this still finds the rest.
+    Lines of ``min_shared_chars`` or more may be gone. Whichever of them are, the rest holds one of
+    these items if it still has ``min_chars`` characters. Texts are returned normalised.
     """
-    lines = F.filter(F.split(documents.text(), "\n"), lambda line: F.length(line) >= min_chars)
-    return benchmark.select(ITEM_ID, F.explode(F.array_append(lines, documents.text())).alias(TEXT))
+
+    def expand(items: pa.Array) -> pa.Array:
+        parts = (_remnants(item, min_chars, min_shared_chars) for item in items.to_pylist())
+        return pa.array([sorted(one) for one in parts], pa.list_(pa.string()))
+
+    remnants = map_slices(documents.text(), expand, "array<string>")
+    return benchmark.select(ITEM_ID, F.explode(remnants).alias(TEXT))
+
+
+def _remnants(item: str, min_chars: int, min_shared_chars: int) -> set[str]:
+    """The item, its long lines, its ends joined, and the runs in which its short lines can meet."""
+    lines = [
+        (text, len(line.strip(string.whitespace)) < min_shared_chars)
+        for line in item.split("\n")
+        if (text := normalise(line))
+    ]
+    ends = (line for at, (line, stays) in enumerate(lines) if stays or at in (0, len(lines) - 1))
+    parts = {" ".join(ends)}
+    too_short: set[str] = set()
+    for line, stays in lines:
+        runs = {line} if len(line) >= min_chars else {line, *(f"{run} {line}" for run in too_short)}
+        parts |= runs
+        if stays:
+            too_short.clear()
+        too_short |= {run for run in runs if len(run) < min_chars}
+    return {normalise(item), *(part for part in parts if len(part) >= min_chars)}
 
 
 def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[_Block]:
