@@ -1,3 +1,4 @@
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -71,6 +72,38 @@ def test_items_are_found_up_to_their_budget_in_any_number_of_blocks(spark):
         ]
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(block_chars=8)])
+def test_short_items_are_found_unedited_between_word_boundaries(spark, matching):
+    items = [(1, "yes"), (1, " YES"), (None, "c++"), (3, "日本語"), (4, "x" * 19), (5, "z" * 20)]
+    cases = [
+        ("Yes", [], [1]),
+        ("eyes, then (yes) and yes.", [], [1]),
+        ("eyes yesterday yes2 éyes yes\u0301 abc++", [], []),
+        ("yes, c++17 これは日本語です", [], [None, 1, 3]),
+        (f"{'x' * 19}\n{'z' * 19}", [(5, 1)], [4]),
+        (f"{'x' * 18} {'z' * 20}", [(5, 0)], []),
+        (None, [], []),
+    ]
+    docs = numbered(spark, [text for text, *_ in cases])
+    rows = match_benchmark(docs, benchmark_of(spark, [*items, (6, None), (7, " ")]), matching)
+    assert rows.orderBy("doc_id").select("text", "matches", "short_matches").collect() == cases
+
+
+def test_a_short_item_is_reported_and_its_document_stays(spark, tmp_path):
+    docs = numbered(spark, ["So: what is\n2 + 2?", QUESTION, ANSWER])
+    benchmark = benchmark_of(spark, [(1, "What is 2 + 2?"), (2, QUESTION)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    result = queries.benchmark_leaks(spark, str(tmp_path))
+    assert sorted(result.select("doc_id", "contaminated", "short_matches").collect()) == [
+        (0, False, [1]),
+        (1, True, []),
+        (2, False, []),
+    ]
+    kept = drop_contaminated(docs.withColumn("short_matches", docs.doc_id), benchmark)
+    assert sorted(kept.drop("text").collect()) == [(0, 0), (2, 2)]
+
+
 def test_the_query_finds_every_verbatim_item_without_a_shuffle(spark, sample_dir):
     items = [row.text for row in spark.read.parquet(f"{sample_dir}/benchmark.parquet").collect()]
     texts = sample_texts(sample_dir)

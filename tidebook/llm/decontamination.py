@@ -13,12 +13,13 @@ from tidebook.columns import column
 from tidebook.errors import SettingError
 from tidebook.llm import documents
 from tidebook.llm.documents import RANK, TEXT, VARIANT
-from tidebook.llm.edit_matching import ItemMatcher, normalise
+from tidebook.llm.edit_matching import ItemMatcher, WordMatcher, normalise
 from tidebook.llm.tasks import map_slices, per_worker
 from tidebook.session import materialize
 
 ITEM_ID = "item_id"
 MATCHES = "matches"
+SHORT_MATCHES = "short_matches"
 
 _Block = list[tuple[int | None, str]]
 
@@ -28,8 +29,9 @@ class Matching:
     """When a document counts as containing an item.
 
     Case and the amount of white space aside, ``error_rate`` of the item's characters may be edited.
-    Items shorter than ``min_item_chars`` turn up by chance and are no evidence. ``block_chars``
-    bounds how much of the benchmark is broadcast at a time, and has no effect on the result.
+    Items shorter than ``min_item_chars`` turn up by chance and are no evidence, so they are found
+    only unedited and between word boundaries, and are listed apart. ``block_chars`` bounds how much
+    of the benchmark is broadcast at a time, and has no effect on the result.
     """
 
     error_rate: float = 0.1
@@ -42,16 +44,22 @@ class Matching:
 
 
 def match_benchmark(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), name: str = MATCHES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    name: str = MATCHES,
+    short_name: str = SHORT_MATCHES,
 ) -> DataFrame:
     """Add the sorted list of each ``item_id`` that a text contains, with its edit ``distance``.
 
+    The ids of short items, as :class:`Matching` defines them, go to the sorted list ``short_name``.
+
     A benchmark of one block needs a single pass and no shuffle; each further block adds a pass.
     Items with a null or blank text match nothing, a repeated item counts once, and a null item id
     is reported as it is. A null text has no match, nor has any with an empty benchmark. Other odd
     rows are treated as :mod:`tidebook.llm.documents` says.
     """
-    search = partial(_matches, docs.sparkSession, matching.error_rate)
+    search = partial(_matches, docs.sparkSession, matching)
     blocks = _blocks(benchmark, matching)
     matched = documents.with_derived(docs, search(next(blocks)), lambda found: {name: found})
     if passes := [_pass(docs, search(block)) for block in blocks]:
@@ -60,16 +68,19 @@ def match_benchmark(
         matched = documents.attach(matched, hits.agg(F.collect_set("hit").alias("hits")), further)
         together = F.coalesce(F.concat(column(name), column(further)["hits"]), column(name))
         matched = matched.withColumn(name, together).drop(further)
-    return matched.withColumn(name, F.sort_array(column(name)))
+    short_ids = F.array_distinct(F.filter(column(name), lambda hit: hit["is_short"])[ITEM_ID])
+    long_hits = F.filter(column(name), lambda hit: ~hit["is_short"])
+    matches = F.transform(long_hits, lambda hit: hit.dropFields("is_short"))
+    return matched.withColumns({name: F.sort_array(matches), short_name: F.sort_array(short_ids)})
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows, unchanged, in which :func:`match_benchmark` finds no item."""
-    name = documents.free_name(docs, MATCHES)
-    matched = match_benchmark(docs, benchmark, matching, name)
-    return matched.where(F.size(column(name)) == 0).drop(name)
+    """The rows, unchanged, in which :func:`match_benchmark` finds no item, short ones aside."""
+    name, short_name = (documents.free_name(docs, one) for one in (MATCHES, SHORT_MATCHES))
+    matched = match_benchmark(docs, benchmark, matching, name, short_name)
+    return matched.where(F.size(column(name)) == 0).drop(name, short_name)
 
 
 def with_lines_as_items(
@@ -113,7 +124,7 @@ def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[_Block]:
     items = benchmark.select(F.col(ITEM_ID).cast("long"), documents.text()).distinct()
     block, n_chars = [], 0
     for item_id, text in items.toLocalIterator():
-        if len(item := normalise(text)) < matching.min_item_chars:
+        if not (item := normalise(text)):
             continue
         if block and n_chars + len(item) > matching.block_chars:
             yield block
@@ -123,18 +134,26 @@ def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[_Block]:
     yield block
 
 
-def _matches(spark: SparkSession, error_rate: float, block: _Block) -> Column:
-    ids = [item_id for item_id, _ in block]
-    matcher = per_worker(spark, partial(ItemMatcher, [item for _, item in block], error_rate))
+def _matches(spark: SparkSession, matching: Matching, block: _Block) -> Column:
+    long_ids, long_items, short_ids, short_items = [], [], [], []
+    for item_id, item in block:
+        is_short = len(item) < matching.min_item_chars
+        ids, items = (short_ids, short_items) if is_short else (long_ids, long_items)
+        ids.append(item_id)
+        items.append(item)
+    edited = per_worker(spark, partial(ItemMatcher, long_items, matching.error_rate))
+    exact = per_worker(spark, partial(WordMatcher, short_items))
+
+    def hits(text: str) -> list[tuple[int | None, int, bool]]:
+        found = [(long_ids[index], distance, False) for index, distance in edited().find(text)]
+        return found + [(short_ids[index], 0, True) for index in exact().find(text)]
 
     def search(texts: pa.Array) -> pa.Array:
-        found = map(matcher().find, texts.to_pylist())
-        return pa.array(
-            [[(ids[index], distance) for index, distance in one] for one in found],
-            pa.list_(pa.struct({ITEM_ID: pa.int64(), "distance": pa.int32()})),
-        )
+        hit = pa.struct({ITEM_ID: pa.int64(), "distance": pa.int32(), "is_short": pa.bool_()})
+        return pa.array([hits(text) for text in texts.to_pylist()], pa.list_(hit))
 
-    return map_slices(documents.text(), search, f"array<struct<{ITEM_ID}:long,distance:int>>")
+    kind = f"array<struct<{ITEM_ID}:long,distance:int,is_short:boolean>>"
+    return map_slices(documents.text(), search, kind)
 
 
 def _pass(docs: DataFrame, matches: Column) -> DataFrame:

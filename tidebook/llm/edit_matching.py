@@ -12,6 +12,10 @@ from functools import cached_property
 from itertools import pairwise
 
 import ahocorasick
+import regex
+
+# In scripts written without spaces, such as Chinese or Thai, a word may end after any character.
+_IN_WORD = regex.compile(r"[\w--[\p{Han}\p{Hiragana}\p{Katakana}\p{Line_Break=SA}]]{2}", regex.V1)
 
 
 def normalise(text: str) -> str:
@@ -92,6 +96,31 @@ class ItemMatcher:
                 yield index, distance
 
 
+class WordMatcher:
+    """Searches texts for many unedited items at once. Items must be normalised and not empty."""
+
+    def __init__(self, items: Iterable[str]) -> None:
+        self._indexes = defaultdict(list)
+        self._items = ahocorasick.Automaton()
+        for index, item in enumerate(items):
+            self._indexes[item].append(index)
+            self._items.add_word(item, item)
+        self._items.make_automaton()
+
+    def find(self, text: str) -> Iterator[int]:
+        """The index of each item that the text holds without starting or ending inside a word."""
+        if not self._indexes:
+            return
+        text = f" {normalise(text)}"
+        found = {
+            item
+            for last, item in self._items.iter(text)
+            if not (_IN_WORD.match(text, last - len(item)) or _IN_WORD.match(text, last))
+        }
+        for item in found:
+            yield from self._indexes[item]
+
+
 def _pieces(item: Pattern) -> Iterator[tuple[str, int, int, Pattern]]:
     """Each piece, where it ends in the item and in its pair of pieces, and that pair.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidebook.errors import SettingError
 from tidebook.llm import chat
-from tidebook.llm.decontamination import MATCHES, match_benchmark
+from tidebook.llm.decontamination import MATCHES, SHORT_MATCHES, match_benchmark
 from tidebook.llm.documents import DOC_ID, TEXT, words
 from tidebook.llm.lines import drop_shared_lines
 from tidebook.llm.pieces import encode_pieces
@@ -68,10 +68,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document contains benchmark items, and which ones with how many edits."""
+    """Whether each document contains benchmark items, and which ones with how many edits.
+
+    Items short enough to turn up by chance are listed apart, and do not make it contaminated.
+    """
     docs, benchmark = (table(spark, data_dir, name) for name in ("documents", "benchmark"))
     contaminated = (F.size(MATCHES) > 0).alias("contaminated")
-    return match_benchmark(docs, benchmark).select(DOC_ID, contaminated, MATCHES)
+    return match_benchmark(docs, benchmark).select(DOC_ID, contaminated, MATCHES, SHORT_MATCHES)
 
 
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
