@@ -1,10 +1,10 @@
 """Jobs that move data between CSV and Parquet. A failed write leaves the earlier one readable."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.columns import DATE, Keys
+from tidebook.columns import DATE, Keys, amount_columns, column
 from tidebook.operators.archives import file_entries, parse_files, rejected_files
 from tidebook.operators.shape import coerce_long, coerce_wide, split_total, wide_to_long
 from tidebook.session import materialize, run_together
@@ -16,6 +16,8 @@ from tidebook.sources.table import Table
 CSV = Layout(file_format="csv")
 PARQUET = Layout(partitions=by_year())
 
+_MAX_COLUMN_GROUPS = 8
+
 
 def export_store(spark: SparkSession, folder: str, to: str | None = None) -> dict[str, Table]:
     """Rewrite the wide and the long form of the store, as CSV and as Parquet, at fixed paths.
@@ -30,7 +32,7 @@ def export_store(spark: SparkSession, folder: str, to: str | None = None) -> dic
         "wide_csv": (wide, Layout((*store.keys, DATE), file_format="csv")),
         "wide_parquet": (wide, PARQUET),
         "long_csv": (long, CSV),
-        "long_parquet": (long, PARQUET),
+        "long_parquet": (_long_by_column_group(wide, store.keys), PARQUET),
     }
     to = to or f"{folder}/exports"
     actions = (
@@ -89,3 +91,15 @@ def append_archive(
     place = ("file_id", "row_no", "column_no")
     entries = load_archive(spark, archive, folder, keys, layout).read()
     return append_csv(spark, entries.orderBy(*place).drop(*place), path)
+
+
+def _long_by_column_group(wide: DataFrame, keys: Keys) -> DataFrame:
+    """The long form of a Parquet table, from several scans that each read some of the amounts.
+
+    A task that writes into subfolders first sorts its rows by folder. This way it holds a part of
+    its input's cells, where a single scan would give it a whole row for every one of them.
+    """
+    amounts = [column(name) for name in amount_columns(wide, keys)]
+    n_groups = min(len(amounts), _MAX_COLUMN_GROUPS)
+    groups = (wide.select(*keys, DATE, *amounts[first::n_groups]) for first in range(n_groups))
+    return reduce(DataFrame.union, (wide_to_long(group, keys) for group in groups))
