@@ -5,14 +5,39 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from tidebook.operators.dedupe import first_entries
+from tidebook.operators.hot_groups import MIN_SLICE_ROWS_SETTING
 from tidebook.operators.shape import wide_to_long
+from tidebook.operators.trends import category_trend
 from tidebook.plans.exports import export_store
 from tidebook.plans.loading import import_history
+from tidebook.session import TASK_CELLS_SETTING
 
 KEYS = ["fund"]
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """A session in which a thousand rows of five columns fill a task."""
+    session = spark.newSession()
+    session.conf.set(TASK_CELLS_SETTING, "5000")
+    session.conf.set(MIN_SLICE_ROWS_SETTING, "500")
+    return session
+
+
+def long_rows(spark, n_rows):
+    """Ten weeks of five categories per fund, each delivered twice."""
+    return spark.range(n_rows).selectExpr(
+        "id AS line_id",
+        "id div 100 AS fund",
+        "date_add(DATE '2024-12-04', int(id % 10) * 7) AS as_of_date",
+        "string(id % 50 div 10) AS category",
+        "cast(id AS decimal(24,2)) AS amount",
+    )
+
+
 def wide_rows(spark, n_rows, n_components=2):
     """Ten weeks per fund, all in one year."""
     return spark.range(n_rows).selectExpr(
@@ -38,3 +63,23 @@ def test_no_task_sorts_all_the_long_rows_of_its_input(spark, tmp_path, n_compone
     assert most_rows_written_by_a_task(export.path) <= most_rows
     expected = wide_to_long(store.snapshots(), KEYS)
     assert Counter(export.read().collect()) == Counter(expected.collect())
+
+
+@pytest.mark.parametrize("n_rows", [10_000, 40_000])
+def test_more_categories_make_more_trend_tasks_not_larger_ones(small_tasks, capsys, n_rows):
+    trend = category_trend(long_rows(small_tasks, n_rows), KEYS)
+    trend.explain()
+    assert "Aggregate" not in capsys.readouterr().out.rpartition("Exchange")[2]
+    rows = trend.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) <= 1000
+    assert sorted(row.amount for row in rows) == [n for n in range(n_rows) if n % 100 < 50]
+
+
+def test_a_much_copied_entry_collapses_before_the_shuffle(small_tasks, capsys):
+    rows = long_rows(small_tasks, 1000)
+    copies = small_tasks.range(1, 3001).selectExpr("-id", "0", "DATE '2024-12-04'", "'0'", "-id")
+    entries = first_entries(rows.union(copies), KEYS)
+    entries.explain()
+    assert "partial_min_by" in capsys.readouterr().out.rpartition("Exchange")[2]
+    expected = [-3000, *(n for n in range(1, 1000) if n % 100 < 50)]
+    assert sorted(row.amount for row in entries.collect()) == expected

@@ -1,7 +1,8 @@
 """One row per key, chosen by order of arrival.
 
 These are aggregations rather than windows, so copies collapse before the shuffle, however many of
-them one key has.
+them one key has. That takes memory for every key of a task's input, so where a compact file holds
+very many keys, only the much-copied ones collapse first and the others in tasks of bounded size.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,9 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tidebook.columns import CATEGORY, DATE, LINE, TOTAL, Keys, column, require_columns
+from tidebook.columns import CATEGORY, DATE, LINE, TOTAL, Keys, column, quoted, require_columns
 from tidebook.errors import SchemaError
 from tidebook.functions.names import is_total
+from tidebook.operators.hot_groups import in_oversized_group
+from tidebook.session import partitions_for
 
 
 def present_key(rows: DataFrame, key: Sequence[str]) -> list[str]:
@@ -46,13 +49,25 @@ def first_snapshots(wide: DataFrame, keys: Keys = ()) -> DataFrame:
 def first_entries(long: DataFrame, keys: Keys = (), merge_totals: bool = False) -> DataFrame:
     """The first row per series, date and category, among rows that have a date and a category.
 
-    With ``merge_totals``, all spellings of the total count as the one category ``total``.
+    With ``merge_totals``, all spellings of the total count as the one category ``total``. The rows
+    are read more than once, so pass a table scan or materialized rows.
     """
     category = F.col(CATEGORY)
     rows = dated(long).where(category.isNotNull())
     if merge_totals:
         rows = rows.withColumn(CATEGORY, F.when(is_total(category), TOTAL).otherwise(category))
-    return keep_first(rows, (*keys, DATE, CATEGORY))
+    key = (*keys, DATE, CATEGORY)
+    dealt = _collapse_hot_keys(rows, key).repartition(partitions_for(long), *map(column, key))
+    return keep_first(dealt, key)
+
+
+def _collapse_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The first row of each key that has too many for one task, and all rows of the other keys."""
+    require_columns(rows, (*key, LINE))
+    is_hot = in_oversized_group(rows, [quoted(name) for name in key])
+    if is_hot is None:
+        return rows
+    return rows.where(~is_hot).union(keep_first(rows.where(is_hot), key))
 
 
 def _keep(

@@ -172,6 +172,13 @@ def with_position(
     return OrderedGroups.of(rows, group, order).with_position(name).result()
 
 
+def in_oversized_group(rows: DataFrame, group: Sequence[str]) -> Column | None:
+    """Whether a row's group is oversized by a sample of the rows; none if no group is."""
+    salts = SaltedKeys.of(rows, group).salts
+    oversized = [] if salts is None else salts.agg(F.collect_list("_group")).first()[0]
+    return _group_hash(group).isin(oversized) if oversized else None
+
+
 def with_group_sum(
     rows: DataFrame,
     name: str,

@@ -13,6 +13,7 @@ from tidebook.operators.dedupe import first_entries
 from tidebook.operators.periods import with_run_start
 from tidebook.operators.shape import unpivot_amounts
 from tidebook.operators.trends import rolling_terms, weekly_change
+from tidebook.session import partitions_for
 from tidebook.settings import CHARTS
 
 GRAINS = ("month", "quarter", "year")
@@ -83,7 +84,8 @@ def largest_moves(long: DataFrame, keys: Keys = (), top: int = 10) -> DataFrame:
     """
     series_keys = (*keys, CATEGORY)
     entries = first_entries(long.where(~is_total(F.col(CATEGORY))), keys)
-    moves = entries.where(F.col(AMOUNT).isNotNull()).select(
+    known = entries.where(F.col(AMOUNT).isNotNull())
+    moves = known.repartition(partitions_for(long), *series_keys).select(
         week_start(F.col(DATE)).alias("week_start"),
         *series_keys,
         DATE,

@@ -14,6 +14,7 @@ from tidebook.functions.amounts import or_zero
 from tidebook.functions.dates import weekly_dates
 from tidebook.operators.dedupe import first_entries
 from tidebook.operators.periods import by_date, since_anchor, so_far, trailing_years, whole_series
+from tidebook.session import partitions_for
 from tidebook.settings import CHARTS, ChartSettings
 
 # A series' own window and years count only within this range.
@@ -99,7 +100,7 @@ def category_trend(long: DataFrame, keys: Keys = (), settings: ChartSettings = C
     """Weekly, rolling and cumulative change of every category of a log of long deliveries."""
     series_keys = (*keys, CATEGORY)
     series = first_entries(long, keys).withColumn(AMOUNT, or_zero(F.col(AMOUNT)))
-    return series.select(
+    return series.repartition(partitions_for(long), *series_keys).select(
         *series_keys,
         DATE,
         AMOUNT,

@@ -1,6 +1,7 @@
 """Sessions, shared scratch space and cutting lineage."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -13,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidebook.errors import TidebookError
 
+TASK_CELLS_SETTING = "spark.tidebook.taskCells"
+
+_DEFAULT_TASK_CELLS = "4000000"
+_MOST_CORES_PER_FULL_TASK = 16
+
 
 def session_builder(app_name: str = "tidebook") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. Master and sizing are the caller's."""
@@ -34,6 +40,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, growth: int = 1) -> int:
+    """Enough partitions that a task's share does not grow with the rows, which are counted.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that rows take.
+    ``growth`` is how many times larger a task makes them. While there are idle cores, shares are
+    smaller.
+    """
+    spark = rows.sparkSession
+    task_cells = int(spark.conf.get(TASK_CELLS_SETTING, _DEFAULT_TASK_CELLS))
+    full_tasks = rows.count() * len(rows.columns) * growth / task_cells
+    cores = min(spark.sparkContext.defaultParallelism, full_tasks * _MOST_CORES_PER_FULL_TASK)
+    return math.ceil(max(1, cores, full_tasks))
+
+
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Use all partitions for rows that are about to multiply; adaptive execution would use few."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys) if keys else rows
