@@ -1,10 +1,12 @@
 """How much one task holds, and how often rows are shuffled, as tables grow."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tidebook.operators.dedupe import first_entries
@@ -13,6 +15,7 @@ from tidebook.operators.shape import wide_to_long
 from tidebook.operators.trends import category_trend
 from tidebook.plans.exports import export_store
 from tidebook.plans.loading import import_history
+from tidebook.plans.weekly import write_charts
 from tidebook.session import TASK_CELLS_SETTING
 
 KEYS = ["fund"]
@@ -27,6 +30,20 @@ def small_tasks(spark):
     return session
 
 
+@pytest.fixture
+def shuffles(monkeypatch):
+    """The number of shuffles in the latest write of each table, by its name."""
+    counts, save = {}, DataFrameWriter.save
+
+    def counted_save(writer, path, *args, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        counts[re.search(r"/_(\w+)\.writes/", path)[1]] = len(re.findall(r"\bExchange ", plan))
+        save(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", counted_save)
+    return counts
+
+
 def long_rows(spark, n_rows):
     """Ten weeks of five categories per fund, each delivered twice."""
     return spark.range(n_rows).selectExpr(
@@ -49,6 +66,11 @@ def wide_rows(spark, n_rows, n_components=2):
     )
 
 
+def lines_in_file_order(folder):
+    parts = (pq.ParquetFile(path).read() for path in sorted(Path(folder).rglob("part-*.parquet")))
+    return [line for part in parts for line in part["line_id"].to_pylist()]
+
+
 def most_rows_written_by_a_task(folder):
     sizes = Counter()
     for path in Path(folder).rglob("part-*.parquet"):
@@ -83,3 +105,17 @@ def test_a_much_copied_entry_collapses_before_the_shuffle(small_tasks, capsys):
     assert "partial_min_by" in capsys.readouterr().out.rpartition("Exchange")[2]
     expected = [-3000, *(n for n in range(1, 1000) if n % 100 < 50)]
     assert sorted(row.amount for row in entries.collect()) == expected
+
+
+def test_a_history_is_deduplicated_and_sorted_in_one_shuffle(small_tasks, tmp_path, shuffles):
+    rows = wide_rows(small_tasks, 2000)
+    repeated = rows.withColumn("line_id", F.col("line_id") + 2000).union(rows)
+    store = import_history(small_tasks, tmp_path, repeated, KEYS)
+    assert shuffles["wide"] == 1
+    assert lines_in_file_order(store.wide.path) == list(range(2000))
+
+
+def test_no_task_sorts_more_than_its_share_of_chart_points(small_tasks, tmp_path):
+    points = write_charts(small_tasks, wide_rows(small_tasks, 2000), tmp_path, KEYS).points
+    assert points.read().count() == 16_000
+    assert most_rows_written_by_a_task(points.path) <= 4000

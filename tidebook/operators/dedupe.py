@@ -5,7 +5,7 @@ them one key has. That takes memory for every key of a task's input, so where a
 very many keys, only the much-copied ones collapse first and the others in tasks of bounded size.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,21 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str] = (LINE,
     return _keep(rows, key, order, F.max_by)
 
 
+def keep_first_in_ranges(
+    rows: DataFrame, key: Sequence[str], levels: Mapping[str, str]
+) -> DataFrame:
+    """As :func:`keep_first`, in the one shuffle that writing a sorted table takes anyway.
+
+    The result's partitions are consecutive ranges of the table's folder ``levels``, which are SQL
+    expressions of the key, and then of the key. The rows are read more than once.
+    """
+    folders = {name: F.expr(value) for name, value in levels.items()}
+    placed = _collapse_hot_keys(rows, key).withColumns(folders)
+    order = (column(name).asc_nulls_last() for name in (*levels, *key))
+    ranges = placed.repartitionByRange(partitions_for(rows), *order)
+    return keep_first(ranges, (*levels, *key)).select(*map(column, rows.columns))
+
+
 def dated(rows: DataFrame) -> DataFrame:
     """The rows that have a date."""
     return rows.where(F.col(DATE).isNotNull())

@@ -19,7 +19,7 @@ from tidebook.columns import (
     column,
     require_same_columns,
 )
-from tidebook.operators.dedupe import dated, first_snapshots, keep_last
+from tidebook.operators.dedupe import dated, first_snapshots, keep_first_in_ranges, keep_last
 from tidebook.operators.revisions import figures
 from tidebook.operators.rules import DATES, FAILURES, NEGATIVE_TOTAL, NUMERIC, checked_wide
 from tidebook.operators.shape import coerce_wide, typed_date
@@ -98,8 +98,13 @@ def _load(store: Store, source: Input, write: Callable[[DataFrame], None]) -> No
 
 def _add_first_rows(store: Store, rows: DataFrame, origin: str) -> None:
     amounts = amount_columns(rows, store.keys)
-    firsts = store.as_rows(first_snapshots(rows, store.keys), amounts, origin)
-    store.add(store.wide.absent(materialize(firsts)) if store.wide.exists() else firsts)
+    if store.wide.exists():
+        firsts = store.as_rows(first_snapshots(rows, store.keys), amounts, origin)
+        store.add(store.wide.absent(materialize(firsts)))
+    else:
+        layout = store.wide.layout
+        firsts = keep_first_in_ranges(rows, layout.key, layout.partitions)
+        store.replace(store.as_rows(firsts, amounts, origin), in_ranges=True)
 
 
 def _upsert_last_rows(store: Store, rows: DataFrame) -> None:

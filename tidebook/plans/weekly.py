@@ -19,7 +19,7 @@ from tidebook.operators.trends import change_since, with_trend
 from tidebook.plans.exports import export_store
 from tidebook.plans.ingest import update
 from tidebook.plans.validation import validate_long, validate_wide
-from tidebook.session import run_together
+from tidebook.session import partitions_for, run_together
 from tidebook.settings import CHARTS, RETRIES, TOLERANCE, ChartSettings, RetryPolicy, Tolerance
 from tidebook.sources.fetch import SnapshotSource
 from tidebook.sources.inputs import Input, read_deliveries
@@ -30,6 +30,9 @@ from tidebook.sources.table import Table
 _FOLDER_PER_CHART = Layout(partitions={"chart": "report"})
 _FIGURES = (TOTAL, "weekly_change", "rolling_change", "cumulative_change")
 
+# An amount becomes two labelled points, which a task holds until it has sorted them by chart.
+_POINT_GROWTH = 4
+
 
 class ChartTables(NamedTuple):
     """The points of the charts, a subfolder each, and a row on how to draw each line."""
@@ -42,7 +45,8 @@ def write_charts(
     spark: SparkSession, wide: Input, folder: str, keys: Keys = (), settings: ChartSettings = CHARTS
 ) -> ChartTables:
     """Replace the five chart datasets and their annotations, from one lenient load of wide rows."""
-    series = chart_series(read_deliveries(spark, wide, keys), keys)
+    rows = read_deliveries(spark, wide, keys)
+    series = _dealt_by_series(chart_series(rows, keys), rows, keys)
     return _replace_charts(series, folder, keys, settings)
 
 
@@ -75,8 +79,8 @@ def weekly_run(
     """
     exports = refresh_outputs(spark, folder, source, run_date, portfolios, policy)
     store = Store.open(spark, folder)
-    keys = store.keys
-    series = load_leniently(store.wide.read(), keys)
+    keys, rows = store.keys, store.wide.read()
+    series = _dealt_by_series(load_leniently(rows, keys), rows, keys)
 
     def check_exports() -> DataFrame:
         wide = validate_wide(spark, exports["wide_csv"].path, f"{folder}/checks", keys, tolerance)
@@ -91,6 +95,11 @@ def weekly_run(
     return Table(spark, f"{folder}/summary").replace(summary).read()
 
 
+def _dealt_by_series(series: DataFrame, source: DataFrame, keys: Keys) -> DataFrame:
+    """Whole series in tasks whose chart points fit in memory, by the size of their ``source``."""
+    return series.repartition(partitions_for(source, _POINT_GROWTH), *keys) if keys else series
+
+
 def _replace_charts(
     series: DataFrame, folder: str, keys: Keys, settings: ChartSettings
 ) -> ChartTables:

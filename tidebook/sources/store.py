@@ -103,11 +103,11 @@ class Store:
             self.long.upsert(self._long_form(rows))
         self.wide.upsert(rows)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows, and their columns, the whole store."""
+    def replace(self, rows: DataFrame, in_ranges: bool = False) -> None:
+        """Make the rows, and their columns, the whole store; see :meth:`Table.replace`."""
         if self.long.exists():
             self.long.replace(self._long_form(rows))
-        self.wide.replace(rows)
+        self.wide.replace(rows, in_ranges)
 
     def replace_range(self, rows: DataFrame, start: date, end: date) -> None:
         """Swap all rows dated from start to end for the given ones. Other years are not read."""

@@ -117,13 +117,16 @@ class Table:
         stored, key_bytes = self._probe(note, rows)
         return filter_by_keys(rows, stored, note.layout.key, key_bytes, "left_anti")
 
-    def replace(self, rows: DataFrame) -> Table:
-        """Make the rows the whole table. They may be computed from the table itself."""
+    def replace(self, rows: DataFrame, in_ranges: bool = False) -> Table:
+        """Make the rows the whole table. They may be computed from the table itself.
+
+        Rows already partitioned ``in_ranges`` of folder and key are not shuffled again.
+        """
         earlier, layout = self._own_note(), self.layout
         if not earlier and self._folder.names(_VISIBLE):
             if self._foreign_format() != layout.file_format:
                 raise TidebookError(f"{self.path} holds other files, which a table would displace")
-        write = self._stage(rows, layout)
+        write = self._stage(rows, layout, in_ranges)
         if layout.partitions and not Folder(self.spark, write.path).names(_VISIBLE):
             # Other readers need one file to learn the columns from.
             only_folder = "/".join(f"{name}=0" for name in layout.partitions)
@@ -244,9 +247,9 @@ class Table:
         write.swap(_NOTE)
         return self._commit(write, note)
 
-    def _stage(self, rows: DataFrame, layout: Layout) -> StagedWrite:
+    def _stage(self, rows: DataFrame, layout: Layout, in_ranges: bool = False) -> StagedWrite:
         write = StagedWrite(self._staging)
-        _save(rows, write.path, layout)
+        _save(rows, write.path, layout, in_ranges)
         return write
 
     def _commit(self, write: StagedWrite, note: _Note) -> Table:
@@ -260,12 +263,13 @@ class Table:
         return self
 
 
-def _save(rows: DataFrame, path: str, layout: Layout) -> None:
+def _save(rows: DataFrame, path: str, layout: Layout, in_ranges: bool = False) -> None:
     levels = list(layout.partitions)
     rows = rows.withColumns({name: F.expr(value) for name, value in layout.partitions.items()})
     if layout.key:
+        order = [*levels, *(column(name).asc_nulls_last() for name in layout.key)]
         # Range partitioning on the whole key spreads a large series over several files.
-        rows = rows.orderBy(*levels, *(column(name).asc_nulls_last() for name in layout.key))
+        rows = rows.sortWithinPartitions(*order) if in_ranges else rows.orderBy(*order)
     options = _CSV_WRITING if layout.file_format == "csv" else {}
     rows.write.save(path, layout.file_format, "errorifexists", levels, **options)
 
