@@ -13,10 +13,13 @@ from tidebook.operators.dedupe import first_entries
 from tidebook.operators.hot_groups import MIN_SLICE_ROWS_SETTING
 from tidebook.operators.shape import wide_to_long
 from tidebook.operators.trends import category_trend
-from tidebook.plans.exports import export_store
+from tidebook.plans.exports import PARQUET, export_store
 from tidebook.plans.loading import import_history
+from tidebook.plans.upkeep import compact
 from tidebook.plans.weekly import write_charts
-from tidebook.session import TASK_CELLS_SETTING
+from tidebook.session import TASK_CELLS_SETTING, partitions_for
+from tidebook.sources.files import read_csv_as_text
+from tidebook.sources.table import Table
 
 KEYS = ["fund"]
 
@@ -119,3 +122,25 @@ def test_no_task_sorts_more_than_its_share_of_chart_points(small_tasks, tmp_path
     points = write_charts(small_tasks, wide_rows(small_tasks, 2000), tmp_path, KEYS).points
     assert points.read().count() == 16_000
     assert most_rows_written_by_a_task(points.path) <= 4000
+
+
+def test_compaction_deduplicates_and_sorts_in_one_shuffle(small_tasks, tmp_path, shuffles):
+    table = Table(small_tasks, tmp_path / "long").append(long_rows(small_tasks, 10_000))
+    compact(small_tasks, table.path, [*KEYS, "as_of_date", "category"])
+    assert shuffles["long"] == 1
+    assert most_rows_written_by_a_task(table.path) <= 1000
+    firsts = (n for n in range(10_000) if n % 100 < 50)
+    by_year_and_key = sorted(firsts, key=lambda n: (n % 10 >= 4, n // 100, n % 10, n))
+    assert lines_in_file_order(table.path) == by_year_and_key
+
+
+def test_compaction_finds_copies_of_a_key_in_different_folders(spark, tmp_path):
+    table = Table(spark, tmp_path / "long", PARQUET).replace(long_rows(spark, 300))
+    assert lines_in_file_order(compact(spark, table.path, KEYS).path) == [0, 100, 200]
+
+
+def test_rows_of_plain_csv_files_can_be_counted_into_tasks(small_tasks, tmp_path):
+    (tmp_path / "rows.csv").write_text("m.b.s,total\n1,2\n,3\n4\n")
+    small_tasks.conf.set(TASK_CELLS_SETTING, "2")
+    rows = read_csv_as_text(small_tasks, str(tmp_path))
+    assert rows.count() == 3 and partitions_for(rows) >= 3

@@ -7,6 +7,7 @@ very many keys, only the much-copied ones collapse first and the others in tasks
 
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -42,10 +43,12 @@ def keep_first_in_ranges(
     """As :func:`keep_first`, in the one shuffle that writing a sorted table takes anyway.
 
     The result's partitions are consecutive ranges of the table's folder ``levels``, which are SQL
-    expressions of the key, and then of the key. The rows are read more than once.
+    expressions, and then of the key. Levels that use other columns can part the copies of a key,
+    and so cost a second shuffle. The rows are read more than once.
     """
     folders = {name: F.expr(value) for name, value in levels.items()}
-    placed = _collapse_hot_keys(rows, key).withColumns(folders)
+    collapse = _collapse_hot_keys if _follow_from_key(rows, key, folders) else keep_first
+    placed = collapse(rows, key).withColumns(folders)
     order = (column(name).asc_nulls_last() for name in (*levels, *key))
     ranges = placed.repartitionByRange(partitions_for(rows), *order)
     return keep_first(ranges, (*levels, *key)).select(*map(column, rows.columns))
@@ -85,6 +88,14 @@ def _collapse_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.where(~is_hot).union(keep_first(rows.where(is_hot), key))
 
 
+def _follow_from_key(rows: DataFrame, key: Sequence[str], values: dict[str, Column]) -> bool:
+    try:
+        rows.select(*map(column, key)).withColumns(values)
+    except AnalysisException:
+        return False
+    return True
+
+
 def _keep(
     rows: DataFrame,
     key: Sequence[str],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.columns import DATE, LINE, Keys, column
-from tidebook.operators.dedupe import keep_first, present_key
+from tidebook.operators.dedupe import keep_first_in_ranges, present_key
 from tidebook.operators.revisions import first_totals, trend_table, trend_updates, version_history
 from tidebook.operators.shape import coerce_wide
 from tidebook.session import materialize
@@ -28,10 +28,11 @@ def compact(spark: SparkSession, path: str, key: Sequence[str] | None = None) ->
     rows, layout = table.read(), table.layout
     key = present_key(rows, layout.key if key is None else key)
     numbered = in_file_order(rows, layout.file_format).withColumn(LINE, F.col(LINE).cast("long"))
-    kept = keep_first(numbered, key).select(*map(column, rows.columns))
     gains_years = layout.file_format == "parquet" and DATE in key and (DATE, "date") in rows.dtypes
     partitions = layout.partitions or (by_year() if gains_years else {})
-    return Table(spark, path, Layout(key, partitions, layout.file_format)).replace(kept)
+    kept = keep_first_in_ranges(numbered, key, partitions).select(*map(column, rows.columns))
+    compacted = Table(spark, path, Layout(key, partitions, layout.file_format))
+    return compacted.replace(kept, in_ranges=True)
 
 
 def write_version_history(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidebook.columns import LINE
+from tidebook.columns import LINE, column
 from tidebook.functions.csv_text import field_count, has_open_quote
 from tidebook.operators.hot_groups import with_position
 
@@ -53,7 +53,10 @@ def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
 
     uneven = F.col("_uneven")
     refusal = F.raise_error(F.concat(F.lit("a CSV row is longer than its header: "), uneven))
-    return rows.where(F.when(field_count(uneven) > len(names), refusal).isNull()).drop("_uneven")
+    fits = F.when(field_count(uneven) > len(names), refusal).isNull()
+    # Spark refuses a scan, such as a count's, that names no column of the file. This drops no row.
+    names_a_column = F.coalesce(uneven, *map(column, names[:1])).isNull()
+    return rows.where(fits | names_a_column).drop("_uneven")
 
 
 def listed_files(scan: DataFrame) -> DataFrame:
